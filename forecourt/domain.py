@@ -40,6 +40,7 @@ IS_COMBUSTION = "energy IN ('Essence', 'Diesel', 'GPL', 'Essence + GPL')"
 # The span of the history, and of the calendar unless a job is given another.
 HISTORY_START = date(2025, 10, 1)
 HISTORY_END = date(2025, 12, 31)
+LATEST_REGISTRATION_YEAR = 2026
 
 
 def listing_schema(**types: str) -> str:

@@ -7,24 +7,18 @@ array instead, to be matched with the header of the line's own file. Each takes
 
 # A field with the comma before it: either enclosed in double quotes, inner quotes doubled, or bare.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_UNQUOTE = """_field -> if(_field LIKE '"%"', replace(substring(_field, 2, length(_field) - 2), '""', '"'), _field)"""
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line, still quoted. Lines without quotes take a plain split."""
-    return f"""if(contains({line}, '"'), regexp_extract_all(concat(',', {line}), r'{_FIELD}'), split({line}, ',', -1))"""
+    """The fields of a line, unquoted. Lines without quotes, which are most, take a plain split."""
+    quoted_fields = f"transform(regexp_extract_all(concat(',', {line}), r'{_FIELD}'), {_UNQUOTE})"
+    return f"""if(contains({line}, '"'), {quoted_fields}, split({line}, ',', -1))"""
 
 
-def unquote(field: str) -> str:
-    return f"""if({field} LIKE '"%"', replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
-
-def field_value(field: str) -> str:
-    """The value of one element of `split_fields`: unquoted, and null when empty."""
-    return f"""if({field} IN ('', '""'), NULL, {unquote(field)})"""
-
-
-def header_names(line: str) -> str:
-    return f"transform({split_fields(line)}, _name -> {unquote('_name')})"
+def field_at(fields: str, position: str) -> str:
+    """The field at a position counted from 0; null if it is empty or the line has none there."""
+    return f"nullif(get({fields}, {position}), '')"
 
 
 def hide_line_breaks(text: str) -> str:

@@ -16,6 +16,7 @@ from forecourt.sources.tables import literal_table, read_table
 from forecourt.warehouse import Warehouse
 
 OPERATOR = "setup@hq.example"
+DEFAULT_ADMINS = (ADMIN, OPERATOR)
 TRIAL_GROUPS = ("GRP-01", "GRP-02")
 _STEP_SCHEMA = "step_no int, nb_visible bigint, nb_groups bigint, nb_mart_rows bigint, nb_mapping_rows bigint"
 
@@ -28,7 +29,7 @@ def stored_rules(warehouse: Warehouse) -> AccessRules:
     return AccessRules(warehouse.read("user_group_mapping"), warehouse.read("directory_members"))
 
 
-def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = (ADMIN, OPERATOR)) -> None:
+def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = DEFAULT_ADMINS) -> None:
     """Grant each dealer group to its directory group `dir-<group id>`, name the admins, and create the secured views.
 
     Other entries of the stored mapping stay. If there is none yet, it starts from the input table.

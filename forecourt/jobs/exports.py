@@ -45,22 +45,23 @@ def folder_totals(landed: DataFrame) -> DataFrame:
     return with_sale_date(per_folder)
 
 
-def export_history(landing: LandingFolder, raw: DataFrame) -> int:
-    """Replace the landing folder by the latest row of each listing, unvalidated. Returns the number of rows."""
-    return landing.replace_all(with_sale_date(latest_per_listing(raw)))
+def export_history(warehouse: Warehouse, raw: DataFrame) -> int:
+    """Replace the landed sales by the latest row of each listing, unvalidated. Returns the number of rows.
 
-
-def check_read_back(nb_written: int, nb_read: int) -> None:
-    if nb_read != nb_written:
-        raise ExportError(f"Exported {nb_written} listings but read {nb_read} back")
+    A new load starts first, or the next update would add the new files to the rows of the old ones.
+    """
+    warehouse.start_new_load()
+    return warehouse.landing.replace_all(with_sale_date(latest_per_listing(raw)))
 
 
-def publish_history(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def publish_history(warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END) -> DataFrame:
     """Publish the dimensions, export the history and verify it. Returns the totals of each folder, as read back."""
-    publish_dimensions(warehouse, data_dir)
-    nb_written = export_history(warehouse.landing, read_table(warehouse.spark, data_dir, "car_listings"))
+    publish_dimensions(warehouse, data_dir, calendar_end=calendar_end)
+    nb_written = export_history(warehouse, read_table(warehouse.spark, data_dir, "car_listings"))
     totals = materialize(folder_totals(warehouse.landing.read_history()))
-    check_read_back(nb_written, totals.selectExpr("coalesce(sum(nb_rows), 0)").first()[0])
+    nb_read = totals.selectExpr("coalesce(sum(nb_rows), 0)").first()[0]
+    if nb_read != nb_written:
+        raise ExportError(f"Exported {nb_written} listings but read {nb_read} back")
     return totals
 
 
@@ -79,13 +80,19 @@ def replace_delivered_days(landing: LandingFolder, delivery: DataFrame) -> DataF
 
     Returns the totals of all folders as read back, with the `outcome` `replaced`, `added` or `kept`.
     """
-    dated = with_sale_date(delivery).where("sale_date IS NOT NULL")
     existed = F.col("sale_date").isin(landing.days())
-    landing.replace_days(dated)
-    delivered = dated.select("sale_date").distinct().withColumn("outcome", F.when(existed, "replaced").otherwise("added"))
-    return folder_totals(landing.read_history()).join(delivered, "sale_date", "left").fillna({"outcome": "kept"})
+    delivered = F.col("sale_date").isin(landing.replace_days(with_sale_date(delivery).where("sale_date IS NOT NULL")))
+    outcome = F.when(delivered & existed, "replaced").when(delivered, "added").otherwise("kept")
+    return folder_totals(landing.read_history()).withColumn("outcome", outcome)
 
 
 def history_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history to a new warehouse, and return each date folder's totals."""
     return publish_history(Warehouse.scratch(spark, in_catalog=True), data_dir)
+
+
+def csv_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw listing as it comes back from the date-partitioned CSV folder, to show that its text survives."""
+    landing = Warehouse.scratch(spark).landing
+    landing.replace_all(with_sale_date(read_table(spark, data_dir, "car_listings")))
+    return with_sale_date(landing.read_history())

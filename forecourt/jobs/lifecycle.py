@@ -1,12 +1,13 @@
 """The two jobs that run the warehouse: the initial setup and the daily update. A failed step stops those after it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.domain import HISTORY_END
 from forecourt.functions.sql_text import quoted
-from forecourt.jobs.access import set_up_access
+from forecourt.jobs.access import DEFAULT_ADMINS, set_up_access
 from forecourt.jobs.exports import export_history, publish_dimensions
 from forecourt.jobs.refresh import load_and_refresh
 from forecourt.jobs.serving import publish_snapshots, set_up_roles
@@ -25,16 +26,16 @@ def update(warehouse: Warehouse, full_refresh: bool = False) -> None:
 def load_history(warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END) -> None:
     """Publish the dimensions, land the listing history, and build every table from those files."""
     publish_dimensions(warehouse, data_dir, calendar_end=calendar_end)
-    # The new load starts first: after a stop, no update can add the new files to the rows of the old ones.
-    warehouse.start_new_load()
-    export_history(warehouse.landing, read_table(warehouse.spark, data_dir, "car_listings"))
+    export_history(warehouse, read_table(warehouse.spark, data_dir, "car_listings"))
     update(warehouse)
 
 
-def set_up(warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END) -> None:
+def set_up(
+    warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END, admins: Sequence[str] = DEFAULT_ADMINS
+) -> None:
     """Build the whole warehouse from the input tables, with its grants and views. It needs a catalog schema."""
     load_history(warehouse, data_dir, calendar_end)
-    set_up_access(warehouse, data_dir)
+    set_up_access(warehouse, data_dir, admins)
     set_up_roles(warehouse, read_table(warehouse.spark, data_dir, "sp_group_mapping"))
 
 

@@ -8,7 +8,7 @@ from forecourt.jobs.refresh import store_marts
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import key_violations, split_by_violations, union_all
 from forecourt.plans.listings import read_clean_listings
-from forecourt.plans.marts import MARTS, Mart
+from forecourt.plans.marts import LISTINGS_DETAIL, MARTS, Mart, compute_mart
 from forecourt.security.mapping import create_mapping_if_absent, upsert_grants
 from forecourt.security.roles import totals_per_role
 from forecourt.security.views import create_views, role_snapshots
@@ -87,6 +87,14 @@ def warehouse_of_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving snapshot of the listing mart: the listings that can be looked up by their id."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.mart(LISTINGS_DETAIL).replace(compute_mart(spark, data_dir, LISTINGS_DETAIL))
+    publish_snapshot(warehouse, LISTINGS_DETAIL)
+    return warehouse.read(LISTINGS_DETAIL.snapshot_name)
+
+
 def serving_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up serving over the marts of the listing history, and return what each service role sees."""
     return set_up_serving(warehouse_of_marts(spark, data_dir), data_dir)

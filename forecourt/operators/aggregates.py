@@ -25,7 +25,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[s
     """
     sums = dict(sums or {})
     values = df.withColumn("_value", F.expr(value)).where("_value IS NOT NULL")
-    # The figures travel as one array, so both uses of `counts` need the same columns and share one scan.
+    # The figures travel as one array. Both uses of `counts` then need the same columns, so Spark computes it once.
     counts = (
         summarize(values, [*keys, "_value"], _figures=f"array({', '.join(['count(*)', *sums.values()])})")
         .selectExpr(f"struct({', '.join(keys)}, {_BAND} AS _number) AS _band", "_value", "_figures")
@@ -34,12 +34,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[s
     band_sums = {name: f"sum(_figures[{i}])" for i, name in enumerate(["_in_band", *sums])}
     group = Window.partitionBy(*keys)
     middle_bands = (
-        summarize(counts, ["_band"], **band_sums)
+        summarize(counts, ["_band"], _lowest="min(_value)", **band_sums)
         .select("*", "_band.*")
         .withColumns(
             {
                 "nb_values": F.sum("_in_band").over(group),
-                "_through_band": F.sum("_in_band").over(group.orderBy("_number")),
+                "_through_band": F.sum("_in_band").over(group.orderBy("_lowest")),
                 **{name: F.sum(name).over(group) for name in sums},
             }
         )

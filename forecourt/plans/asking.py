@@ -112,6 +112,7 @@ def read_question(words: Words, phrases: Phrases) -> Reading:
 
 def ask(question: str, read_mart: Callable[[Mart], DataFrame], glossary: Glossary = Glossary()) -> DataFrame:
     """Answer a question from the marts as `read_mart` gives them, which is where a caller's rights apply."""
+    read_mart = cache(read_mart)
     words, phrases = _words(question), _glossary_phrases(glossary)
     try:
         reading = read_question(words, phrases)
@@ -141,9 +142,4 @@ def natural_language_question(
 ) -> DataFrame:
     """The answer to a French question, over the marts as its caller may see them."""
     rules = AccessRules.read(spark, data_dir)
-
-    def read_mart(mart: Mart) -> DataFrame:
-        rows = compute_mart(spark, data_dir, mart)
-        return rules.visible_to(rows, caller) if mart.secured else rows
-
-    return ask(question, cache(read_mart))
+    return ask(question, lambda mart: rules.secured(mart, compute_mart(spark, data_dir, mart), caller))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.domain import INTEGER_COLUMNS, LISTING_COLUMNS
-from forecourt.functions.csv import field_value
+from forecourt.functions.csv import field_at
 from forecourt.functions.parsing import is_number, parse_date, parse_integer
 from forecourt.functions.sql_text import one_of, quoted
 from forecourt.operators.aggregates import summarize
@@ -25,7 +25,7 @@ _TYPES = ("int", "double", "date", "string")
 
 def aligned_listings(files: DataFrame) -> DataFrame:
     """Every data line as text, with the columns that newer files have added as `name=value` in `extra_fields`."""
-    extra = f"if({one_of('name', LISTING_COLUMNS)}, NULL, concat(name, '=', {field_value('get(fields, i)')}))"
+    extra = f"if({one_of('name', LISTING_COLUMNS)}, NULL, concat(name, '=', {field_at('fields', 'i')}))"
     extras = f"array_compact(transform(header, (name, i) -> {extra}))"
     return file_listings(files).selectExpr("file_path", "line_no", *LISTING_COLUMNS, f"{extras} AS extra_fields")
 
@@ -40,7 +40,7 @@ def infer_schema(files: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> Dat
         .selectExpr(
             "column_name",
             "line_no = 0 AND array_position(header, column_name) = position + 1 AS is_heading",
-            f"{field_value('get(fields, position)')} AS fits_string",
+            f"{field_at('fields', 'position')} AS fits_string",
         )
         .withColumns({"fits_int": parse_integer("fits_string"), "fits_date": parse_date("fits_string")})
         .withColumn("fits_double", F.when(F.expr("fits_int IS NOT NULL") | is_number("fits_string"), True))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.domain import CONDITIONS, ENERGIES, INTEGER_COLUMNS, LISTING_COLUMNS
+from forecourt.domain import CONDITIONS, ENERGIES, INTEGER_COLUMNS, LATEST_REGISTRATION_YEAR, LISTING_COLUMNS
 from forecourt.functions.parsing import parse_date, parse_integer
-from forecourt.functions.sql_text import one_of
+from forecourt.functions.sql_text import all_of, one_of
 from forecourt.operators.keyed import first_per_key
 from forecourt.operators.rules import Action, Rule, RuleSet, rule_report
-from forecourt.sources.stored import VersionedTable, scratch_table
+from forecourt.sources.stored import scratch_table
 from forecourt.sources.tables import read_table
 
 BRONZE_RULES = RuleSet(
@@ -21,7 +21,7 @@ BRONZE_RULES = RuleSet(
 )
 
 
-def silver_rules(latest_year: int = 2026) -> RuleSet:
+def silver_rules(latest_year: int = LATEST_REGISTRATION_YEAR) -> RuleSet:
     """The rules of clean listings; `latest_year` is the newest plausible registration year."""
     return RuleSet(
         "silver",
@@ -40,6 +40,9 @@ def silver_rules(latest_year: int = 2026) -> RuleSet:
 
 
 SILVER_RULES = silver_rules()
+LAYER_RULES = (BRONZE_RULES, SILVER_RULES)
+IS_CLEAN = all_of(rules.passes(Action.DROP) for rules in LAYER_RULES)
+HAS_WARNING = f"({all_of(rules.passes(Action.WARN) for rules in LAYER_RULES)}) IS NOT TRUE"
 
 
 def with_integers(raw: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def rejected(raw: DataFrame) -> DataFrame:
     """The rows that `clean` removes, as their original text, with the `layer` and its `failed_rules`."""
     typed = with_date_and_age(with_integers(raw.withColumn("_original", F.struct(*LISTING_COLUMNS))))
     passes_bronze = F.expr(BRONZE_RULES.passes(Action.DROP))
-    return typed.where(f"({BRONZE_RULES.passes(Action.DROP)} AND {SILVER_RULES.passes(Action.DROP)}) IS NOT TRUE").select(
+    return typed.where(f"({IS_CLEAN}) IS NOT TRUE").select(
         "_original.*",
         F.when(passes_bronze, SILVER_RULES.layer).otherwise(BRONZE_RULES.layer).alias("layer"),
         F.when(passes_bronze, SILVER_RULES.broken_rules(Action.DROP))
@@ -74,6 +77,11 @@ def rejected(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_warnings(listings: DataFrame) -> DataFrame:
+    """Add `warnings` to clean listings: the warn rules of either layer that a row breaks."""
+    return listings.withColumn("warnings", F.concat(*[rules.broken_rules(Action.WARN) for rules in LAYER_RULES]))
+
+
 def latest_per_listing(raw: DataFrame) -> DataFrame:
     """The last delivered row of each listing id. Of rows delivered together the smallest survives, column by column."""
     order = [F.desc("arrived_at"), *LISTING_COLUMNS[1:]]
@@ -92,15 +100,16 @@ def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the twelve rules checks and how many break it, from one scan."""
     typed = with_date_and_age(with_integers(read_table(spark, data_dir, "car_listings")))
-    return rule_report(typed, [BRONZE_RULES, SILVER_RULES])
+    return rule_report(typed, LAYER_RULES)
 
 
-def quarantine(raw: DataFrame, table: VersionedTable) -> DataFrame:
-    """Store the rejected rows, for sending back to the dealers."""
-    table.replace(rejected(raw))
-    return table.read()
+def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the drop rules remove, stored as a quarantine table to send back to the dealers."""
+    quarantine = scratch_table(spark, "quarantine")
+    quarantine.replace(rejected(read_table(spark, data_dir, "car_listings")))
+    return quarantine.read()
 
 
-def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of the listing history."""
-    return quarantine(read_table(spark, data_dir, "car_listings"), scratch_table(spark, "quarantine"))
+def warned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean listings that count in the marts although they break a warn rule, with the rules that they break."""
+    return with_warnings(read_clean_listings(spark, data_dir).where(HAS_WARNING))

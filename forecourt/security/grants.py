@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql_text import any_of, one_of, quoted
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.reachability import inherit_labels
-from forecourt.plans.marts import LISTINGS_DETAIL, compute_mart
+from forecourt.plans.marts import GROUP_SCORECARD, LISTINGS_DETAIL, Mart, compute_mart
 from forecourt.session import materialize
 from forecourt.sources.tables import read_table
 
@@ -57,6 +57,10 @@ class AccessRules:
         """The rows of `df` whose `group_id` the caller may see."""
         return self.visible_to_each(df, [caller]).drop("caller")
 
+    def secured(self, mart: Mart, rows: DataFrame, caller: str) -> DataFrame:
+        """A mart's rows as the caller sees them. A mart without groups is open to all."""
+        return self.visible_to(rows, caller) if mart.secured else rows
+
     def visible_to_each(self, df: DataFrame, callers: Sequence[str]) -> DataFrame:
         """Each row of `df` once for every one of `callers` who may see it, named in the column `caller`."""
         grants = self.grants().where(one_of("principal", callers))
@@ -84,15 +88,15 @@ def _join_grants(df: DataFrame, grants: DataFrame) -> DataFrame:
     return df.select(F.explode(admin_names).alias("caller"), "*").unionByName(df.join(limited, "group_id"))
 
 
-def _rows_per_group(df: DataFrame) -> tuple[DataFrame, int]:
-    counts = materialize(summarize(df, ["group_id"], group_rows="count(*)"))
-    return counts, counts.selectExpr("coalesce(sum(group_rows), 0)").first()[0]
+def _listings_per_group(scorecard: DataFrame) -> tuple[DataFrame, int, int]:
+    """The listings of each group, their total, and the number of groups."""
+    counts = materialize(summarize(scorecard, ["group_id"], group_rows="sum(nb_listings)"))
+    return counts, *counts.selectExpr("coalesce(sum(group_rows), 0)", "count(group_id)").first()
 
 
-def audit_access(df: DataFrame, rules: AccessRules) -> DataFrame:
-    """How many rows and groups of `df` each known name sees. `df` is counted once, however many names there are."""
-    counts, total = _rows_per_group(df)
-    nb_groups = counts.where("group_id IS NOT NULL").count()
+def audit_access(scorecard: DataFrame, rules: AccessRules) -> DataFrame:
+    """How many listings and groups each known name sees. Names are joined to group totals, never to listings."""
+    counts, total, nb_groups = _listings_per_group(scorecard)
     return summarize(
         rules.grants().join(counts, "group_id", "left"),
         ["principal"],
@@ -103,9 +107,9 @@ def audit_access(df: DataFrame, rules: AccessRules) -> DataFrame:
     )
 
 
-def compare_layers(df: DataFrame, rules: AccessRules, roles: DataFrame) -> DataFrame:
-    """Per service role, the rows of `df` that its serving grant and the secured views both allow, or only one does."""
-    counts, total = _rows_per_group(df)
+def compare_layers(scorecard: DataFrame, rules: AccessRules, roles: DataFrame) -> DataFrame:
+    """Per service role, the listings that its serving grant and the secured views both allow, or only one does."""
+    counts, total, _ = _listings_per_group(scorecard)
     granted = rules.grants().join(counts, "group_id", "left").selectExpr(
         "principal AS sp_role", "is_admin", "group_id AS granted_id", "group_rows AS granted_rows"
     )
@@ -146,13 +150,13 @@ def rls_filter(spark: SparkSession, data_dir: str, callers: Sequence[str] = HEAD
 
 def rls_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every known name, the listings and groups it sees against the unfiltered total."""
-    return audit_access(compute_mart(spark, data_dir, LISTINGS_DETAIL), AccessRules.read(spark, data_dir))
+    return audit_access(compute_mart(spark, data_dir, GROUP_SCORECARD), AccessRules.read(spark, data_dir))
 
 
 def access_layer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the secured views and the serving layer grant each service role the same listings."""
-    detail = compute_mart(spark, data_dir, LISTINGS_DETAIL)
-    return compare_layers(detail, AccessRules.read(spark, data_dir), read_table(spark, data_dir, "sp_group_mapping"))
+    scorecard = compute_mart(spark, data_dir, GROUP_SCORECARD)
+    return compare_layers(scorecard, AccessRules.read(spark, data_dir), read_table(spark, data_dir, "sp_group_mapping"))
 
 
 def nested_group_access(spark: SparkSession, data_dir: str) -> DataFrame:

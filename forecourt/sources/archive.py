@@ -6,11 +6,11 @@ They are read by the same rules as the files of a landing folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv import header_names, restore_line_breaks, split_fields
+from forecourt.functions.csv import restore_line_breaks, split_fields
 from forecourt.sources.landing import FOLDER_DATE, POSITIONS, with_listing_columns
 
 _LINES_PER_CHUNK = 1000
-_BYTE_ORDER_MARK = r"'﻿'"
+_BYTE_ORDER_MARK = "'\N{BYTE ORDER MARK}'"
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def file_lines(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, greatest(size(lines) - 1, 0), {_LINES_PER_CHUNK})) AS start")
         .selectExpr(*carried, "start", "get(lines, 0) AS header", f"slice(lines, start + 1, {_LINES_PER_CHUNK}) AS lines")
         .repartition("file_path", "start")
-        .withColumns({"header": F.expr(header_names("header")), "sale_date": F.expr(FOLDER_DATE)})
+        .withColumns({"header": F.expr(split_fields("header")), "sale_date": F.expr(FOLDER_DATE)})
         .withColumn("positions", F.expr(POSITIONS))
     )
     return (

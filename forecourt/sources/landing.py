@@ -4,15 +4,15 @@ A file's first non-empty line is its header. Fields go to columns by exact name;
 absent columns and missing trailing fields are null. The sale date always comes from the folder.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS, listing_schema
-from forecourt.functions.csv import field_value, header_names, hide_line_breaks, restore_line_breaks, split_fields
+from forecourt.functions.csv import field_at, hide_line_breaks, restore_line_breaks, split_fields
 from forecourt.session import materialize, session_settings
 from forecourt.sources.folders import Folder
 from forecourt.sources.tables import ANY_FILE_AGE
@@ -42,8 +42,8 @@ POSITIONS = "array({})".format(", ".join(f"int(array_position(header, '{name}'))
 
 def with_listing_columns(lines: DataFrame) -> DataFrame:
     """Add the 14 listing columns, as text, to lines that have their `fields` and their header's `positions`."""
-    picked = lines.selectExpr("*", *[f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(HISTORY_LAYOUT)])
-    return picked.selectExpr(*lines.columns, *[f"{field_value(name)} AS {name}" for name in HISTORY_LAYOUT])
+    columns = [f"{field_at('fields', f'positions[{i}]')} AS {name}" for i, name in enumerate(HISTORY_LAYOUT)]
+    return lines.selectExpr("*", *columns)
 
 
 class LandingFolder:
@@ -54,15 +54,15 @@ class LandingFolder:
 
     def days(self) -> list[date]:
         """The dates that have a folder, even an empty one."""
-        return [day for day in map(_as_date, self.sales.suffixes("sale_date=")) if day]
+        return _dates(self.sales.suffixes("sale_date="))
 
     def replace_all(self, listings: DataFrame) -> int:
         """Make the listings the whole content of `sales/`, and count them. Null dates share one folder."""
-        return self._write_by_day(listings, "static")
+        return self._write_by_day(listings, "static")["nb_rows"]
 
-    def replace_days(self, listings: DataFrame) -> int:
-        """Replace or add the days that have listings, and count those. The files of other days are left alone."""
-        return self._write_by_day(listings, "dynamic")
+    def replace_days(self, listings: DataFrame) -> list[date]:
+        """Replace or add the days that have listings, and return them. The files of other days are left alone."""
+        return _dates(self._write_by_day(listings, "dynamic")["folders"])
 
     def add_day(self, listings: DataFrame, day: date) -> None:
         """Write a new day's folder in the daily layout. It appears whole, so a stream never loads half a day."""
@@ -72,13 +72,13 @@ class LandingFolder:
     def read_history(self) -> DataFrame:
         """The listings as text, through Spark's own CSV reader. Fails unless every file has the history layout."""
         reader = self.spark.read.schema(listing_schema()).options(**_CSV_OPTIONS, enforceSchema=False)
-        with self.listing_in_bulk():
+        with self.small_file_settings():
             rows = reader.csv(self.sales.create().path)
         return rows.selectExpr(*[f"{restore_line_breaks(name)} AS {name}" for name in LISTING_COLUMNS])
 
     def read(self) -> DataFrame:
         """The `file_path` and the listing columns of every data line, as text, whatever the layouts."""
-        with self.listing_in_bulk():
+        with self.small_file_settings():
             text = self.spark.read.options(**_TEXT_OPTIONS).text(self.folder.create().path)
         return self._align(_located(text), materialize)
 
@@ -91,19 +91,23 @@ class LandingFolder:
         return self._align(lines, F.broadcast)
 
     @contextmanager
-    def listing_in_bulk(self) -> Iterator[None]:
-        """List files with one task per core, where Spark would start one for every folder or file."""
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    def small_file_settings(self) -> Iterator[None]:
+        """Suit the session to many small files, which Spark would list one to a task and read at most 32 to a task."""
+        settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        with session_settings(self.spark, settings):
             yield
 
-    def _write_by_day(self, listings: DataFrame, overwrite_mode: str) -> int:
+    def _write_by_day(self, listings: DataFrame, overwrite_mode: str) -> dict:
         # A rebalance gives one file per day, and several where a day is large.
         rows = _as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE}).hint("rebalance", "sale_date")
         written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS nb_rows")).write.mode("overwrite").partitionBy("sale_date")
+        counted = rows.observe(written, F.expr("count(*) AS nb_rows"), F.expr("collect_set(sale_date) AS folders"))
+        writer = counted.write.mode("overwrite").partitionBy("sale_date")
         writer.options(partitionOverwriteMode=overwrite_mode, **_CSV_OPTIONS).csv(self.sales.path)
-        return written.get["nb_rows"]
+        return written.get
 
     def _align(self, text: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Match lines with their file's header. `share` hands the headers to the tasks, so lines are not shuffled."""
@@ -116,7 +120,7 @@ class LandingFolder:
             .selectExpr(
                 "uri",
                 "first.row_id AS header_id",
-                f"{header_names('first.line')} AS header",
+                f"{split_fields('first.line')} AS header",
                 f"url_decode(replace(regexp_replace(uri, r'{root}', ''), '+', '%2B')) AS file_path",
             )
             .selectExpr("uri", "header_id", "file_path", f"{FOLDER_DATE} AS sale_date", f"{POSITIONS} AS positions")
@@ -142,9 +146,11 @@ def _as_text(listings: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return listings.selectExpr(*[f"{hide_line_breaks(f'string({name})')} AS {name}" for name in columns])
 
 
-def _as_date(text: str) -> date | None:
-    try:
-        day = date.fromisoformat(text)
-    except ValueError:
-        return None
-    return day if day.isoformat() == text else None
+def _dates(folder_names: Iterable[str]) -> list[date]:
+    """The names that are dates written as yyyy-MM-dd, in order."""
+    days = []
+    for name in sorted(folder_names):
+        with suppress(ValueError):
+            if (day := date.fromisoformat(name)).isoformat() == name:
+                days.append(day)
+    return days

@@ -167,7 +167,10 @@ class AppendOnlyTable:
                 before_commit()
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint, {PERIOD} string").parquet(self.folder.create().path)
+        """The rows so far, or those of some periods. Later batches do not change the returned DataFrame."""
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint, {PERIOD} string")
+        # Without the bound, a query that holds an older and a newer read would take them for the same scan.
+        rows = reader.parquet(self.folder.create().path).where(f"batch <= {self.last_batch()}")
         if periods is not None:
             rows = rows.where(one_of(PERIOD, periods))
         return rows.drop("batch", PERIOD)

@@ -47,7 +47,7 @@ class Layers:
 
     def load_landed(self, landing: LandingFolder) -> None:
         """Take the files not loaded before through bronze and silver. A file is known by its path."""
-        with landing.listing_in_bulk():
+        with landing.small_file_settings():
             self.load_bronze(landing.stream_lines(), landing.align_batch)
         self.load_silver()
 
@@ -98,7 +98,7 @@ def ingest_landed(landing: LandingFolder, folder: Folder) -> DataFrame:
     def append(lines: DataFrame, batch_id: int) -> None:
         table.append(with_sale_date(with_integers(landing.align_batch(lines))), batch_id)
 
-    with landing.listing_in_bulk():
+    with landing.small_file_settings():
         drain(landing.stream_lines(), folder / "_checkpoint", append)
     return table.read()
 

@@ -47,3 +47,5 @@ def accumulate(
                 totals.unpersist()
 
     drain(stream, table.folder / "_checkpoint", add)
+    if not table.number():
+        table.replace(total_batch(table.spark.createDataFrame([], stream.schema)))

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.domain import IS_ELECTRIC, IS_NEW
-from forecourt.functions.sql_text import all_of
 from forecourt.operators.aggregates import summarize
-from forecourt.operators.rules import Action
 from forecourt.plans.cost import PRODUCT, as_report, price_usage, sum_charges
-from forecourt.plans.listings import BRONZE_RULES, SILVER_RULES, clean, with_date_and_age, with_integers
+from forecourt.plans.listings import HAS_WARNING, IS_CLEAN, clean, with_date_and_age, with_integers
 from forecourt.plans.marts import MONTH_OF_SALE
 from forecourt.sources.folders import Folder, scratch_folder
 from forecourt.sources.stored import Layout, VersionedTable
@@ -41,8 +39,6 @@ def update_dealer_totals(raw: DataFrame, dealers: DataFrame, folder: Folder) ->
 def update_feed_quality(raw: DataFrame, folder: Folder) -> DataFrame:
     """Add new listings to the counts of dropped, warned and late rows per arrival day and group, and return them."""
     keys = ["arrival_date", "group_id"]
-    kept = all_of(rules.passes(Action.DROP) for rules in (BRONZE_RULES, SILVER_RULES))
-    unwarned = all_of(rules.passes(Action.WARN) for rules in (BRONZE_RULES, SILVER_RULES))
     counts = {
         "nb_rows": "count(*)",
         "nb_dropped": "count_if(NOT kept)",
@@ -54,8 +50,8 @@ def update_feed_quality(raw: DataFrame, folder: Folder) -> DataFrame:
         judged = with_date_and_age(with_integers(batch)).selectExpr(
             "date(arrived_at) AS arrival_date",
             "group_id",
-            f"({kept}) IS TRUE AS kept",
-            f"({unwarned}) IS NOT TRUE AS warned",
+            f"({IS_CLEAN}) IS TRUE AS kept",
+            f"{HAS_WARNING} AS warned",
             "datediff(date(arrived_at), sale_date) AS delay",
         )
         return summarize(judged, keys, **counts, max_delay_days="max(delay)")
