@@ -1,11 +1,12 @@
 """Fragments of Spark SQL, for rules and measures that are declared as text."""
 
+import re
 from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
-    """`text` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a string literal. Braces are escaped too, since Spark substitutes `${name}` even inside quotes."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def identifier(name: str) -> str:

@@ -1,18 +1,19 @@
 """Answering a French business question by the glossary terms and the names that it contains.
 
 This is keyword matching, not language understanding. A question with a word that means nothing to
-it is refused, since answering without a misspelt filter or a negation would look just as right.
+it is refused, since an answer that ignored a misspelt name or a negation would look just as right.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql_text import one_of
+from forecourt.functions.sql_text import any_of, one_of
 from forecourt.functions.text import fold
 from forecourt.plans import questions
 from forecourt.plans.glossary import VOLUME, Glossary, Request, Term, UnknownTermError, column_values
@@ -31,21 +32,20 @@ SAVED_QUESTIONS = {
     "Top 3 modèles par CA": (MODEL_PERFORMANCE, questions.models_by_revenue),
     "Le modèle le plus vendu ce mois-ci": (MODEL_PERFORMANCE, questions.best_selling_model),
 }
+EXAMPLE_QUESTION = "Quel est le top 5 des concessions par CA et prix moyen pour les brisanne d'occasion ?"
 
-_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
-_LATEST_MONTH = Term("ce mois-ci", "trunc(sale_date, 'month') = latest_month", ("ce mois",))
+_MONTH_NAMES = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+_MONTHS = [Term(name, f"month(sale_date) = {i}", column="sale_date") for i, name in enumerate(_MONTH_NAMES, start=1)]
+_LATEST_MONTH = Term("ce mois-ci", "trunc(sale_date, 'month') = latest_month", ("ce mois",), "sale_date")
 _HIGHEST = Term("top", "DESC", ("plus", "meilleur", "meilleure", "plus élevé", "plus élevée", "plus forte"))
 _LOWEST = Term("flop", "ASC", ("moins", "pire", "plus bas", "plus basse", "plus faible"))
-_FILLERS = """a annonce au aux avec chez classement d dans de des donne du en est et évolution il l la le les moi montre
-              ont par pour quel quelle qui sont t total un une véhicule vente voiture y""".split()
+_FILLERS = """a annonce au aux avec chez classement d dans de des donne du en est et évolution il l la le les moi
+              montre ont par pour quel quelle qui sont t total un une véhicule vente voiture y""".split()
 _DEFAULT_TOP = 10
 
 type Words = tuple[str, ...]
-type Phrases = Mapping[Words, tuple[str, Term | None]]
-
-
-def _words(text: str) -> Words:
-    return tuple(re.findall(r"[^\W_]+", fold(text)))
+# What each known run of words is to a question: its role, and its term.
+type Phrases = dict[Words, tuple[str, Term]]
 
 
 @dataclass(frozen=True)
@@ -57,16 +57,22 @@ class Reading:
     lowest_first: bool
 
 
-def _glossary_phrases(glossary: Glossary) -> Phrases:
-    months = [Term(name, f"month(sale_date) = {number}") for number, name in enumerate(_MONTHS, start=1)]
+def _words(text: str) -> Words:
+    return tuple(re.findall(r"[^\W_]+", fold(text)))
+
+
+def _glossary_phrases(glossary: Glossary, question: str) -> Phrases:
+    # A lone capital is a name, as in "segment A", and not the verb "a".
+    capitals = {letter.lower() for letter in re.findall(r"(?<=\s)[A-Z](?![\w'’])", question)}
+    years = [Term(year, f"year(sale_date) = {year}", column="year") for year in re.findall(r"\b20[0-9]{2}\b", question)]
     roles = {
-        "filler": [Term(word, "") for word in _FILLERS],
+        "filler": [Term(word, "") for word in _FILLERS if word not in capitals],
         "ranking": [_HIGHEST, _LOWEST],
         "measure": glossary.measures,
         "dimension": glossary.dimensions,
-        "filter": [*glossary.filters, *months, _LATEST_MONTH],
+        "filter": [*glossary.filters, *_MONTHS, _LATEST_MONTH, *years],
     }
-    singular = {_words(text): (role, term) for role, terms in roles.items() for term in terms for text in term.spellings}
+    singular = {_words(text): (role, term) for role in roles for term in roles[role] for text in term.spellings}
     plural = {
         (*words[:-1], words[-1] + "s"): ("dimensions" if role == "dimension" else role, term)
         for words, (role, term) in singular.items()
@@ -74,25 +80,37 @@ def _glossary_phrases(glossary: Glossary) -> Phrases:
     return plural | singular
 
 
-def _named_values(words: Words, detail: DataFrame, glossary: Glossary) -> Phrases:
-    """Filters for the values in `detail` that the question names. Variant spellings share one filter."""
-    spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+def _name_phrases(words: Words, detail: DataFrame, known: Phrases) -> Phrases:
+    """Filters for the values in `detail` that the question names, alone or after their title, as in "groupe X".
+
+    Variant spellings share one filter. A name that occurs in two columns means the one with more listings.
+    """
+    spaced = F.format_string(" %s ", F.trim(F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " ")))
     named = column_values(detail).where(F.lit(f" {' '.join(words)} ").contains(spaced))
-    spellings: dict[tuple[str, Words], list[str]] = {}
-    for row in named.orderBy("nb_listings", "value_text").collect():
-        spellings.setdefault((row.column_name, _words(row.value_text)), []).append(row.value_text)
+    spellings = defaultdict(list)
+    for row in sorted(named.collect(), key=lambda row: (-row.nb_listings, row)):
+        spellings[row.column_name, _words(row.value_text)].append(row.value_text)
+
     phrases = {}
     for (column, name), values in spellings.items():
-        titles = [_words(text) for term in glossary.dimensions if term.name == column for text in term.spellings]
-        for title in [(), *titles]:
-            phrases[title + name] = ("filter", Term(column, one_of(column, values)))
+        if name not in known or known[name][0] != "filler":
+            titles = [title for title, (role, term) in known.items() if (role, term.name) == ("dimension", column)]
+            for title in [(), *titles]:
+                phrases.setdefault(title + name, ("filter", Term(values[0], one_of(column, values), column=column)))
     return phrases
 
 
-def read_question(words: Words, phrases: Phrases) -> Reading:
+def _as_alternatives(filters: Iterable[Term]) -> tuple[Term, ...]:
+    """One filter per column: "en octobre et novembre" means either month, not both at once."""
+    conditions = defaultdict(set)
+    for term in filters:
+        conditions[term.column or term.name].add(term.sql)
+    return tuple(Term(column, any_of(sorted(conditions[column]))) for column in sorted(conditions))
+
+
+def _read(words: Words, phrases: Phrases) -> Reading:
     """Take the longest known phrase at each point of the question."""
-    found: dict[str, list] = {role: [] for role in ("filler", "ranking", "measure", "dimension", "filter", "number")}
-    several, start = False, 0
+    found, several, start = defaultdict(list), False, 0
     while start < len(words):
         end = next((end for end in range(len(words), start, -1) if words[start:end] in phrases), None)
         if end is None and not words[start].isdecimal():
@@ -102,43 +120,42 @@ def read_question(words: Words, phrases: Phrases) -> Reading:
         found[role.removesuffix("s")].append(meaning)
         start = end or start + 1
 
-    measures, dimensions, filters = (tuple(dict.fromkeys(found[role])) for role in ("measure", "dimension", "filter"))
+    measures, dimensions = (tuple(dict.fromkeys(found[role])) for role in ("measure", "dimension"))
+    if not (measures or dimensions or found["filter"]):
+        raise UnknownTermError("The question names no measure, dimension or filter")
     is_ranking = bool(found["ranking"] and dimensions)
     if len(found["number"]) > is_ranking or (found["ranking"] and not dimensions):
         raise UnknownTermError("A number or a superlative is understood only in a ranking, as in 'top 5 des marques'")
     limit = next(iter(found["number"]), _DEFAULT_TOP if several else 1) if is_ranking else None
-    return Reading(Request(measures or (VOLUME,), dimensions, filters), limit, _LOWEST in found["ranking"])
+    request = Request(measures or (VOLUME,), dimensions, _as_alternatives(found["filter"]))
+    return Reading(request, limit, lowest_first=_LOWEST in found["ranking"])
 
 
 def ask(question: str, read_mart: Callable[[Mart], DataFrame], glossary: Glossary = Glossary()) -> DataFrame:
     """Answer a question from the marts as `read_mart` gives them, which is where a caller's rights apply."""
     read_mart = cache(read_mart)
-    words, phrases = _words(question), _glossary_phrases(glossary)
+    words, phrases = _words(question), _glossary_phrases(glossary, question)
     try:
-        reading = read_question(words, phrases)
+        reading = _read(words, phrases)
     except UnknownTermError:
-        reading = read_question(words, {**_named_values(words, read_mart(LISTINGS_DETAIL), glossary), **phrases})
+        reading = _read(words, _name_phrases(words, read_mart(LISTINGS_DETAIL), phrases) | phrases)
 
-    standard = _glossary_phrases(Glossary())
     for saved, (mart, answer) in SAVED_QUESTIONS.items():
-        if read_question(_words(saved), standard) == reading:
+        if _read(_words(saved), _glossary_phrases(Glossary(), saved)) == reading:
             return answer(read_mart(mart))
 
-    detail, request = read_mart(LISTINGS_DETAIL), reading.request
-    if _LATEST_MONTH in request.filters:
-        detail = detail.withColumn("latest_month", detail.selectExpr("trunc(max(sale_date), 'month')").scalar())
-    labels = [term.name for term in request.dimensions]
+    # Spark drops this subquery unless a filter uses it.
+    detail = read_mart(LISTINGS_DETAIL)
+    detail = detail.withColumn("latest_month", detail.selectExpr("trunc(max(sale_date), 'month')").scalar())
+    answer, lead = reading.request.answer(detail), reading.request.measures[0].name
+    labels = [term.name for term in reading.request.dimensions]
     if reading.limit is None:
-        return request.answer(detail).orderBy(*labels or [request.measures[0].name])
-    lead = (F.asc if reading.lowest_first else F.desc)(request.measures[0].name)
-    return request.answer(detail).orderBy(lead, *labels).limit(reading.limit)
+        return answer.orderBy(*labels, lead)
+    return answer.orderBy(F.asc(lead) if reading.lowest_first else F.desc(lead), *labels).limit(reading.limit)
 
 
 def natural_language_question(
-    spark: SparkSession,
-    data_dir: str,
-    question: str = "Quel est le top 5 des concessions par chiffre d'affaires et prix moyen pour les brisanne d'occasion ?",
-    caller: str = SALES_LEAD,
+    spark: SparkSession, data_dir: str, question: str = EXAMPLE_QUESTION, caller: str = SALES_LEAD
 ) -> DataFrame:
     """The answer to a French question, over the marts as its caller may see them."""
     rules = AccessRules.read(spark, data_dir)

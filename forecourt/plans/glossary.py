@@ -27,6 +27,8 @@ class Term:
     name: str
     sql: str
     synonyms: tuple[str, ...] = ()
+    # The column that a filter tests.
+    column: str | None = None
 
     @property
     def spellings(self) -> tuple[str, ...]:
@@ -34,13 +36,13 @@ class Term:
 
 
 def brand_filter(brand: str) -> Term:
-    return Term(brand, f"brand = {quoted(brand)}")
+    return Term(brand, f"brand = {quoted(brand)}", column="brand")
 
 
 FILTERS = (
-    Term("VN", IS_NEW, ("neuf", "neufs", "neuve")),
-    Term("VO", IS_USED, ("occasion", "occasions")),
-    Term("EV", IS_ELECTRIC, ("VE", "électrique")),
+    Term("VN", IS_NEW, ("neuf", "neufs", "neuve"), "etat"),
+    Term("VO", IS_USED, ("occasion", "occasions"), "etat"),
+    Term("EV", IS_ELECTRIC, ("VE", "électrique"), "energy"),
     brand_filter("Veltrane"),
     brand_filter("Orsique"),
 )

@@ -13,13 +13,12 @@ from tests.support import open_duckdb
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(work / "shared"),
         "spark.sql.warehouse.dir": str(work / "catalog"),
     }
-    # Hundreds of tiny queries never repay the optimising compiler.
-    os.environ["JAVA_TOOL_OPTIONS"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    os.environ["PYSPARK_SUBMIT_ARGS"] = "--conf spark.driver.memory=4g pyspark-shell"
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -3,9 +3,10 @@
 import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.sources.landing import LandingFolder
 from forecourt.sources.tables import SCHEMAS
 
 
@@ -94,6 +96,24 @@ def deliver(data_dir: Path, name: str, table: pa.Table) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def land(landing: LandingFolder, contents: Mapping[str, str]) -> None:
+    for name, content in contents.items():
+        path = Path(landing.folder.path, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+
+
+def stopping_after(owner: type, method: str) -> AbstractContextManager:
+    """Within the block, the method does its work and then fails, as if the job were killed right after it."""
+    original = getattr(owner, method)
+
+    def stop(*args: object, **kwargs: object) -> None:
+        original(*args, **kwargs)
+        raise InterruptedError("stopped by the test")
+
+    return patch.object(owner, method, stop)
+
+
 def listing(**changes: object) -> dict:
     """A raw listing that breaks no rule, but for `changes`."""
     return {
