@@ -47,6 +47,11 @@ def _export_next_day(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return f"Exported {exports.export_next_day(warehouse.landing, raw)}"
 
 
+def _adopt_schema(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Infer the landed files' schema, so that later loads keep the columns that files have added."""
+    return refresh.adopt_landed_schema(warehouse).orderBy("column_name")
+
+
 def _publish_dimensions(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Replace the dimensions and the calendar, and rebuild the marts and snapshots that use them."""
     exports.publish_dimensions(warehouse, options.input, calendar_end=options.calendar_end)
@@ -141,6 +146,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "update": (_update, ("--full-refresh",)),
     "export-history": (_export_history, ("--input", "--calendar-end")),
     "export-next-day": (_export_next_day, ("--input",)),
+    "adopt-schema": (_adopt_schema, ()),
     "publish-dimensions": (_publish_dimensions, ("--input", "--calendar-end")),
     "setup-serving": (_setup_serving, ("--input",)),
     "refresh-serving": (_refresh_serving, ()),

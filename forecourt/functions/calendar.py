@@ -17,11 +17,6 @@ OPEN_DAYS_PER_WEEK = 6
 _A_MONDAY = "DATE '1970-01-05'"
 
 
-def iso_weekday(day: str) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.expr(f"weekday({day}) + 1")
-
-
 def is_open(day: str) -> Column:
     return F.expr(f"weekday({day}) < {OPEN_DAYS_PER_WEEK}")
 

@@ -26,6 +26,10 @@ def parse_date(name: str) -> Column:
     return F.expr(f"CASE WHEN {name} RLIKE r'{DATE_PATTERN}' THEN try_cast({name} AS date) END")
 
 
-def is_number(name: str) -> Column:
-    """Whether the text is an integer of any size, optionally with a point and more digits."""
-    return F.col(name).rlike(NUMBER_PATTERN)
+def parse_number(name: str) -> Column:
+    """An integer of any size, optionally with a point and more digits."""
+    return F.expr(f"CASE WHEN {name} RLIKE r'{NUMBER_PATTERN}' THEN double({name}) END")
+
+
+# By the type that they give, narrowest first.
+PARSERS = {"int": parse_integer, "double": parse_number, "date": parse_date, "string": F.expr}

@@ -36,7 +36,8 @@ def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = D
     """
     spark = warehouse.spark
     warehouse.table("directory_members").replace(read_table(spark, data_dir, "directory_members"))
-    mapping = create_mapping_if_absent(warehouse.table("user_group_mapping"), read_table(spark, data_dir, "user_group_mapping"))
+    initial = read_table(spark, data_dir, "user_group_mapping")
+    mapping = create_mapping_if_absent(warehouse.table("user_group_mapping"), initial)
     directory_grants = warehouse.read("dim_concession_group").selectExpr(
         "concat('dir-', lower(group_id)) AS user_or_group", "group_id", "group_name", "false AS is_admin"
     )

@@ -19,7 +19,8 @@ def merge_corrections(table: VersionedTable, files: DataFrame) -> None:
     The column `outcome` tells what this merge did to each row: `inserted`, `updated` or `kept`.
     """
     latest_first = [F.desc("arrived_at"), F.desc("file_path"), F.desc("line_no")]
-    winners = materialize(first_per_key(clean(file_listings(files)), ["listing_id"], latest_first).select(*LISTING_COLUMNS))
+    lines = clean(file_listings(files))
+    winners = materialize(first_per_key(lines, ["listing_id"], latest_first).select(*LISTING_COLUMNS))
     stored = table.read().select(*LISTING_COLUMNS)
     kept = stored.join(winners, "listing_id", "left_anti").withColumn("outcome", F.lit("kept"))
     # The table is only ever probed by the delivery, so a delivery of ordinary size never makes it shuffle.

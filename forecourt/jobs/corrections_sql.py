@@ -9,4 +9,5 @@ LISTING_CORRECTIONS_MERGE = f"""
                 WHEN bool_or(file_path IS NULL) OVER (PARTITION BY listing_id) THEN 'updated'
                 ELSE 'inserted' END AS outcome
     FROM ({clean(DEDUPE_LISTINGS)} UNION ALL BY NAME {clean(LANDED_LINES)})
-    QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY arrived_at DESC NULLS LAST, file_path DESC, line_no DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY listing_id
+                               ORDER BY arrived_at DESC NULLS LAST, file_path DESC, line_no DESC) = 1"""

@@ -38,9 +38,14 @@ def publish_dimensions(
 
 def folder_totals(landed: DataFrame) -> DataFrame:
     """Rows, distinct dealers and the sum of the integer prices per date folder."""
-    per_dealer = summarize(with_integers(landed), ["sale_date", "concession_id"], listed="count(*)", priced="sum(price)")
+    typed = with_integers(landed)
+    per_dealer = summarize(typed, ["sale_date", "concession_id"], listed="count(*)", priced="sum(price)")
     per_folder = summarize(
-        per_dealer, ["sale_date"], nb_rows="sum(listed)", nb_dealers="count(concession_id)", revenue="coalesce(sum(priced), 0)"
+        per_dealer,
+        ["sale_date"],
+        nb_rows="sum(listed)",
+        nb_dealers="count(concession_id)",
+        revenue="coalesce(sum(priced), 0)",
     )
     return with_sale_date(per_folder)
 
@@ -81,7 +86,7 @@ def replace_delivered_days(landing: LandingFolder, delivery: DataFrame) -> DataF
     Returns the totals of all folders as read back, with the `outcome` `replaced`, `added` or `kept`.
     """
     existed = F.col("sale_date").isin(landing.days())
-    delivered = F.col("sale_date").isin(landing.replace_days(with_sale_date(delivery).where("sale_date IS NOT NULL")))
+    delivered = F.col("sale_date").isin(landing.replace_days(with_sale_date(delivery)))
     outcome = F.when(delivered & existed, "replaced").when(delivered, "added").otherwise("kept")
     return folder_totals(landing.read_history()).withColumn("outcome", outcome)
 

@@ -11,6 +11,7 @@ from forecourt.jobs.access import DEFAULT_ADMINS, set_up_access
 from forecourt.jobs.exports import export_history, publish_dimensions
 from forecourt.jobs.refresh import load_and_refresh
 from forecourt.jobs.serving import publish_snapshots, set_up_roles
+from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
 from forecourt.plans.marts import MARTS
 from forecourt.sources.tables import read_table
@@ -41,13 +42,19 @@ def set_up(
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """The rows and revenue of bronze, silver, the marts and the snapshots, as they are stored at this moment."""
+
+    def totals(name: str, rows: DataFrame, revenue: str) -> DataFrame:
+        sums = summarize(rows, [], nb_rows="count(*)", revenue=f"coalesce(sum({revenue}), 0)")
+        return sums.selectExpr(f"{quoted(name)} AS table_name", "*")
+
     layers = warehouse.layers()
-    tables = [("bronze_listings", layers.bronze.read(), "price"), ("silver_listings", layers.silver.read(), "price")]
-    tables += [(name, warehouse.read(name), mart.revenue) for mart in MARTS for name in (mart.name, mart.snapshot_name)]
-    return union_all(
-        rows.selectExpr(f"{quoted(name)} AS table_name", "count(*) AS nb_rows", f"coalesce(sum({revenue}), 0) AS revenue")
-        for name, rows, revenue in tables
-    )
+    tables = [
+        totals("bronze_listings", layers.bronze.read(), "price"),
+        totals("silver_listings", layers.silver.read(), "price"),
+    ]
+    for mart in MARTS:
+        tables += [totals(name, warehouse.read(name), mart.revenue) for name in (mart.name, mart.snapshot_name)]
+    return union_all(tables)
 
 
 def initial_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql_text import quoted
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
+from forecourt.plans.deliveries import TYPE_HINTS, added_columns, infer_schema
 from forecourt.plans.marts import MARTS, Mart
-from forecourt.session import run_each
+from forecourt.session import materialize, run_each
 from forecourt.streaming.layers import Layers
 from forecourt.warehouse import Warehouse
 
@@ -36,9 +37,13 @@ def refresh_mart(warehouse: Warehouse, mart: Mart) -> list[str] | None:
     basis = {"load": warehouse.load_number(), **{name: warehouse.table(name).number() for name in mart.dimensions}}
     last_batch, notes = silver.last_batch(), table.notes()
     months = silver.periods_after(notes["silver_batch"]) if notes.get("basis") == basis else None
-    if months != []:
+    if months == []:
+        # An earlier run may have stopped between writing the mart and telling the catalog.
+        table.register()
+    else:
         log.info("Rewriting %s for %s", mart.name, months or "all months")
-        table.replace(_build(warehouse, mart, silver.read(months)), months, {"basis": basis, "silver_batch": last_batch})
+        rows = _build(warehouse, mart, silver.read(months))
+        table.replace(rows, months, notes={"basis": basis, "silver_batch": last_batch})
     return months
 
 
@@ -52,15 +57,33 @@ def load_and_refresh(warehouse: Warehouse, full_refresh: bool = False) -> Layers
         warehouse.start_new_load()
     layers = warehouse.layers()
     layers.load_landed(warehouse.landing)
+    warehouse.register_layers()
     refresh_marts(warehouse)
     return layers
 
 
+def adopt_landed_schema(warehouse: Warehouse) -> DataFrame:
+    """Infer and store the schema of the landed files. Later loads then keep the columns that files have added.
+
+    A column keeps the type it was first adopted with, since stored rows have it. A full refresh
+    fills the added columns in for the files that were loaded before.
+    """
+    table = warehouse.table("landing_schema")
+    adopted = table.notes().get("added_columns", {})
+    inferred = materialize(infer_schema(warehouse.landing.read_files(), TYPE_HINTS | adopted))
+    table.replace(inferred, notes={"added_columns": adopted | added_columns(inferred)})
+    return table.read()
+
+
 def after_takeover(dealers: DataFrame, buyer_id: str, bought_id: str, new_name: str) -> DataFrame:
     """The dealer table once one group has bought another and both trade under a new name."""
     merged = F.col("group_id").isin(buyer_id, bought_id)
-    new_values = {"group_id": buyer_id, "group_name": new_name}
-    return dealers.withColumns({name: F.when(merged, value).otherwise(F.col(name)) for name, value in new_values.items()})
+    return dealers.withColumns(
+        {
+            "group_id": F.when(merged, buyer_id).otherwise(F.col("group_id")),
+            "group_name": F.when(merged, new_name).otherwise(F.col("group_name")),
+        }
+    )
 
 
 def republish_dimension(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

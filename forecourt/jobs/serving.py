@@ -25,16 +25,18 @@ def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
     """
     snapshot = warehouse.table(mart.snapshot_name)
     notes = {"mart_version": warehouse.mart(mart).number()}
-    if snapshot.notes() != notes:
-        rows = warehouse.read(mart.name)
-        accepted, refused = split_by_violations(rows, materialize(key_violations(rows, mart.key)), mart.key)
-        warehouse.table(mart.refused_name).replace(refused)
-        snapshot.replace(accepted, notes=notes)
+    if snapshot.notes() == notes:
+        snapshot.register()
+        return
+    rows = warehouse.read(mart.name)
+    accepted, refused = split_by_violations(rows, materialize(key_violations(rows, mart.key)), mart.key)
+    warehouse.table(mart.refused_name).replace(refused)
+    snapshot.replace(accepted, notes=notes)
 
 
 def publish_snapshots(warehouse: Warehouse, keep_existing: bool = False) -> None:
     """Publish all four snapshots. A copy that fails keeps its old snapshot and fails the job."""
-    due = [mart for mart in MARTS if not (keep_existing and warehouse.table(mart.snapshot_name).number())]
+    due = [mart for mart in MARTS if not (keep_existing and warehouse.table(mart.snapshot_name).exists())]
     run_each(warehouse.spark, lambda mart: publish_snapshot(warehouse, mart), due)
 
 

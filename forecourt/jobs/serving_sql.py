@@ -4,9 +4,11 @@ from forecourt.plans.marts_sql import revenue, snapshots
 
 
 def _seen(name: str, snapshot: str) -> str:
-    rows = f"FROM ({snapshot}) AS shown" + ("" if name == "model_performance" else " WHERE shown.group_id = role.group_id")
+    is_shown = "true" if name == "model_performance" else "shown.group_id = role.group_id"
+    rows = f"FROM ({snapshot}) AS shown WHERE {is_shown}"
     return f"""
-        SELECT sp_role, '{name}' AS mart, (SELECT count(*) {rows}) AS nb_visible, (SELECT {revenue(name)} {rows}) AS revenue
+        SELECT sp_role, '{name}' AS mart, (SELECT count(*) {rows}) AS nb_visible,
+               (SELECT {revenue(name)} {rows}) AS revenue
         FROM sp_group_mapping AS role"""
 
 

@@ -21,6 +21,7 @@ _FEATURES = {
     "km_in_5000s": "least(ceil(km / 5000), 60)",
     "photos_in_5s": "if(nb_photos BETWEEN 0 AND 30, nb_photos DIV 5, -1)",
 }
+_TREE_SHAPE = {"maxDepth": 7, "maxBins": 64, "minWeightFractionPerNode": 0.002, "seed": 0}
 _CONDITION_LIST = f"array({', '.join(map(quoted, CONDITIONS))})"
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CONDITIONS)}}
 
@@ -45,7 +46,7 @@ class ConditionModel:
             F.expr(f"double(array_position({_CONDITION_LIST}, etat) - 1)").alias("label", metadata=_LABEL_METADATA),
             "weight",
         )
-        grower = DecisionTreeClassifier(weightCol="weight", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.002, seed=0)
+        grower = DecisionTreeClassifier(weightCol="weight", **_TREE_SHAPE)
         return cls(grower.fit(examples))
 
     def predict(self, listings: DataFrame) -> DataFrame:

@@ -59,4 +59,5 @@ def with_peer_sets(features: DataFrame, nb_sets: int = 4) -> DataFrame:
 
 def dealer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dealer with listings, its features and one of four peer sets."""
-    return with_peer_sets(dealer_features(read_clean_listings(spark, data_dir), read_table(spark, data_dir, "dim_concession")))
+    dealers = read_table(spark, data_dir, "dim_concession")
+    return with_peer_sets(dealer_features(read_clean_listings(spark, data_dir), dealers))

@@ -46,6 +46,12 @@ def _with_profile(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _PROFILE.items()])
 
 
+def _centered(value: str) -> str:
+    """A value less its weighted mean over the cells of the same model."""
+    over_model = "OVER (PARTITION BY model_id)"
+    return f"{value} - sum(weight * {value}) {over_model} / sum(weight) {over_model}"
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """log(price) = the model's own level + a linear effect of age, mileage, condition and energy."""
@@ -61,23 +67,20 @@ class PriceModel:
         One scan reduces the listings to a cell per model and profile. A cell weighs the square root
         of its size, which keeps a flood of copies from deciding the fit.
         """
-        cells = materialize(
-            summarize(_with_profile(listings), ["model_id", *_PROFILE], log_price="avg(ln(price))", weight="sqrt(count(*))")
-        )
+        measures = {"log_price": "avg(ln(price))", "weight": "sqrt(count(*))"}
+        cells = materialize(summarize(_with_profile(listings), ["model_id", *_PROFILE], **measures))
         if cells.isEmpty():
             return cls("0D", cells.selectExpr("model_id", "log_price AS level"), math.log(_PRICE_WITHOUT_HISTORY))
 
-        def centered(value: str) -> str:
-            return f"{value} - sum(weight * {value}) OVER (PARTITION BY model_id) / sum(weight) OVER (PARTITION BY model_id)"
+        features = f"array({', '.join(map(_centered, _FEATURES))})"
+        examples = cells.selectExpr(f"{features} AS features", f"{_centered('log_price')} AS label", "weight")
+        regression = LinearRegression(weightCol="weight", regParam=1e-5, solver="normal")
+        slopes = regression.fit(examples.withColumn("features", array_to_vector(F.col("features")))).coefficients
 
-        examples = cells.selectExpr(
-            f"array({', '.join(map(centered, _FEATURES))}) AS features", f"{centered('log_price')} AS label", "weight"
-        ).withColumn("features", array_to_vector(F.col("features")))
-        slopes = LinearRegression(weightCol="weight", regParam=1e-5, solver="normal").fit(examples).coefficients
         effect = " + ".join(f"{slope:.12f}D * {feature}" for slope, feature in zip(slopes.toArray(), _FEATURES))
-        levels = summarize(cells, ["model_id"], level=f"sum(weight * (log_price - ({effect}))) / sum(weight)")
-        usual = cells.selectExpr(f"sum(weight * (log_price - ({effect}))) / sum(weight)").first()[0]
-        return cls(effect, levels, usual)
+        level = f"sum(weight * (log_price - ({effect}))) / sum(weight)"
+        levels = materialize(summarize(cells, ["model_id"], level=level))
+        return cls(effect, levels, usual_level=cells.selectExpr(level).first()[0])
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_price`, in whole units. A listing's own price plays no part."""
@@ -92,9 +95,14 @@ def fit_depreciation(listings: DataFrame, models: DataFrame) -> DataFrame:
     The curve is the weighted isotonic regression of the medians, in closed form: its value at an
     age is the least, over the ages up to it, of the greatest weighted mean from there to it or beyond.
     """
-    bands = models.selectExpr("model_id", "segment", "(double(price_min) + price_max) / 2 AS midpoint").where("midpoint > 0")
-    aged = listings.where("age IS NOT NULL").selectExpr("model_id", "price", f"least(greatest(age, 0), {OLDEST_AGE}) AS age")
-    medians = exact_median(aged.join(bands, "model_id"), ["segment", "age"], "price / midpoint")
+    midpoints = models.selectExpr("model_id", "segment", "(double(price_min) + price_max) / 2 AS midpoint")
+    ratios = (
+        listings.select("model_id", "age", "price")
+        .join(midpoints, "model_id")
+        .where("age IS NOT NULL AND midpoint > 0")
+        .selectExpr("segment", f"least(greatest(age, 0), {OLDEST_AGE}) AS age", "price / midpoint AS ratio")
+    )
+    medians = exact_median(ratios, ["segment", "age"], "ratio", band_width=1 / 16)
     # At most one point per age, so eleven.
     curves = summarize(medians, ["segment"], points="sort_array(collect_list(struct(age, nb_values, median)))")
 

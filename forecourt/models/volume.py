@@ -101,11 +101,13 @@ def forecast_volume(
     capped = history.selectExpr(
         "concession_id", "least(listed, 3 * percentile(listed, 0.9) OVER (PARTITION BY concession_id)) AS listed"
     )
-    levels = dealers.select("concession_id").join(summarize(capped, ["concession_id"], level="sum(listed)"), "concession_id", "left")
+    levels = summarize(capped, ["concession_id"], level="sum(listed)")
+    every_dealer = dealers.select("concession_id").join(levels, "concession_id", "left")
     return (
-        on_open_days(levels, trained_until + timedelta(days=1), last_day)
+        on_open_days(every_dealer, trained_until + timedelta(days=1), last_day)
         .join(counts.where(F.col("sale_date") > trained_until), ["concession_id", "sale_date"], "left")
-        .selectExpr("concession_id", "sale_date", "coalesce(listed, 0) AS actual", f"coalesce(level, 0) * {day_share} AS forecast")
+        .fillna(0)
+        .selectExpr("concession_id", "sale_date", "listed AS actual", f"level * {day_share} AS forecast")
     )
 
 

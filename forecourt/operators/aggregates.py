@@ -5,30 +5,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values within about 1.6% of each other share a band; all positive 32-bit integers take under 1,400 bands.
-_BAND = "floor(64 * signum(_value) * log1p(abs(double(_value))))"
-
 
 def summarize(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per value of `keys`, with each named SQL aggregate."""
     return df.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, str] | None = None) -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, str] | None = None, band_width: float = 2**14
+) -> DataFrame:
     """Per group, null keys included: `nb_values`, their exact `median`, and the counts or integer sums in `sums`.
 
     Rows with a null value are left out. With an even count the median is the mean of the middle two.
 
     `percentile` would gather all distinct values of a group in the memory of one task. Here equal
-    values are counted first and spread over tasks in narrow bands. The band totals show which band
-    holds the middle of the group, and only that band is walked in order.
+    values are counted first and spread over tasks in bands of `band_width`. The band totals show
+    which band holds the middle of the group, and only that band is walked in order. Of 32-bit
+    integers a task so meets at most 2^14 values or 2^18 band totals per group, however large it is.
     """
     sums = dict(sums or {})
     values = df.withColumn("_value", F.expr(value)).where("_value IS NOT NULL")
     # The figures travel as one array. Both uses of `counts` then need the same columns, so Spark computes it once.
     counts = (
         summarize(values, [*keys, "_value"], _figures=f"array({', '.join(['count(*)', *sums.values()])})")
-        .selectExpr(f"struct({', '.join(keys)}, {_BAND} AS _number) AS _band", "_value", "_figures")
+        .selectExpr(f"struct({', '.join(keys)}, floor(_value / {band_width}D)) AS _band", "_value", "_figures")
         .repartition("_band")
     )
     band_sums = {name: f"sum(_figures[{i}])" for i, name in enumerate(["_in_band", *sums])}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql_text import all_of, any_of
+from forecourt.session import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,12 +45,13 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     """Overwrite every target row that has a source row's key, and insert the other source rows.
 
     Repeated target rows stay repeated and a null key matches nothing. A key that occurs twice in
-    the source is ambiguous and fails the query.
+    the source is ambiguous and raises an error.
     """
     key = list(key)
     values = [name for name in target.columns if name not in key]
     only_row = f"if(count(*) = 1, first(struct({', '.join(values)})), raise_error('Repeated key in an upsert source'))"
-    updates = source.groupBy(*key).agg(F.expr(only_row).alias("_new"))
+    # Stored, because Spark cannot split a hot target key in a join whose other side ends in an aggregation.
+    updates = materialize(source.groupBy(*key).agg(F.expr(only_row).alias("_new")))
     overwritten = target.join(updates, key, "left").selectExpr(
         *key, *[f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in values]
     )
@@ -78,6 +80,7 @@ def split_by_violations(df: DataFrame, violations: DataFrame, key: Sequence[str]
 
 def with_sound_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is complete and their own, in a single pass. Repeats collapse before the shuffle."""
-    others = [name for name in df.columns if name not in key]
-    grouped = df.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("_rows"), F.first(F.struct(*others)).alias("_row"))
+    row = F.struct(*[name for name in df.columns if name not in key])
+    complete = df.dropna(subset=list(key))
+    grouped = complete.groupBy(*key).agg(F.count("*").alias("_rows"), F.first(row).alias("_row"))
     return grouped.where("_rows = 1").select(*key, "_row.*").select(*df.columns)

@@ -19,6 +19,7 @@ from forecourt.plans import questions
 from forecourt.plans.glossary import VOLUME, Glossary, Request, Term, UnknownTermError, column_values
 from forecourt.plans.marts import DAILY_KPIS, GROUP_SCORECARD, LISTINGS_DETAIL, MODEL_PERFORMANCE, Mart, compute_mart
 from forecourt.security.grants import SALES_LEAD, AccessRules
+from forecourt.session import materialize
 
 # Questions with a prepared answer from a summary mart. Any wording with the same terms gets that answer.
 SAVED_QUESTIONS = {
@@ -43,9 +44,9 @@ _FILLERS = """a annonce au aux avec chez classement d dans de des donne du en es
               montre ont par pour quel quelle qui sont t total un une véhicule vente voiture y""".split()
 _DEFAULT_TOP = 10
 
-type Words = tuple[str, ...]
+Words = tuple[str, ...]
 # What each known run of words is to a question: its role, and its term.
-type Phrases = dict[Words, tuple[str, Term]]
+Phrases = dict[Words, tuple[str, Term]]
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def _name_phrases(words: Words, detail: DataFrame, known: Phrases) -> Phrases:
     Variant spellings share one filter. A name that occurs in two columns means the one with more listings.
     """
     spaced = F.format_string(" %s ", F.trim(F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " ")))
-    named = column_values(detail).where(F.lit(f" {' '.join(words)} ").contains(spaced))
+    # Stored first, or Spark would push the test down and fold the accents of every listing instead of every value.
+    named = materialize(column_values(detail)).where(F.lit(f" {' '.join(words)} ").contains(spaced))
     spellings = defaultdict(list)
     for row in sorted(named.collect(), key=lambda row: (-row.nb_listings, row)):
         spellings[row.column_name, _words(row.value_text)].append(row.value_text)

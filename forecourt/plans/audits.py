@@ -1,6 +1,6 @@
 """Checks for what the row-by-row quality rules cannot see: broken links, broken keys, lost revenue, odd prices."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from forecourt.plans.marts import (
     MODEL_COLUMNS,
     MODEL_PERFORMANCE,
     Mart,
+    build_model_totals,
     compute_mart,
     with_sale_month,
 )
@@ -32,6 +33,13 @@ _REVENUE_COLUMNS = {
 }
 
 
+def _truths(dimension: DataFrame, subject: str, claim: Sequence[str]) -> DataFrame:
+    """What a dimension says of each of its ids. `claim` is the id's column, then those that listings repeat."""
+    key, *attributes = claim
+    true_values = [f"{name} AS true_{name}" for name in attributes]
+    return dimension.selectExpr(f"'{subject}' AS subject", f"{key} AS ref_id", "true AS known", *true_values)
+
+
 def dimension_mismatches(listings: DataFrame, dealers: DataFrame, models: DataFrame) -> DataFrame:
     """Listings whose dealer or model is unknown or disagrees with its dimension, summed per issue and id.
 
@@ -41,28 +49,30 @@ def dimension_mismatches(listings: DataFrame, dealers: DataFrame, models: DataFr
     dealer_claim, model_claim = ["concession_id", "group_id"], ["model_id", *MODEL_COLUMNS]
     claims = listings.groupingSets([dealer_claim, model_claim], *dealer_claim, *model_claim).agg(
         F.expr("if(grouping(model_id) = 1, 'dealer', 'model') AS subject"),
-        F.expr("struct(count(*) AS listed, sum(price) AS revenue, min(sale_date) AS since, max(sale_date) AS until) AS of"),
+        F.count("*").alias("listed"),
+        F.sum("price").alias("revenue"),
+        F.min("sale_date").alias("first_date"),
+        F.max("sale_date").alias("last_date"),
     )
-    truths = dealers.selectExpr("'dealer' AS subject", "concession_id AS ref_id", "group_id AS true_group_id").unionByName(
-        models.selectExpr("'model' AS subject", "model_id AS ref_id", *[f"{c} AS true_{c}" for c in MODEL_COLUMNS]),
-        allowMissingColumns=True,
+    truths = _truths(dealers, "dealer", dealer_claim).unionByName(
+        _truths(models, "model", model_claim), allowMissingColumns=True
     )
     differs = any_of(f"{name} IS DISTINCT FROM true_{name}" for name in ("group_id", *MODEL_COLUMNS))
     issue = f"""CASE WHEN known IS NULL THEN concat('unknown_', subject)
                      WHEN {differs} THEN if(subject = 'dealer', 'group_mismatch', 'model_mismatch') END"""
     issues = (
         claims.withColumn("ref_id", F.coalesce("concession_id", "model_id"))
-        .join(truths.withColumn("known", F.lit(True)), ["subject", "ref_id"], "left")
+        .join(truths, ["subject", "ref_id"], "left")
         .withColumn("issue", F.expr(issue))
         .where("issue IS NOT NULL")
     )
     return summarize(
         issues,
         ["issue", "ref_id"],
-        nb_listings="sum(of.listed)",
-        revenue="sum(of.revenue)",
-        first_date="min(of.since)",
-        last_date="max(of.until)",
+        nb_listings="sum(listed)",
+        revenue="sum(revenue)",
+        first_date="min(first_date)",
+        last_date="max(last_date)",
     )
 
 
@@ -78,14 +88,16 @@ def mart_key_violations(marts: Mapping[Mart, DataFrame]) -> DataFrame:
     return union_all(map(listed, marts))
 
 
-def reconcile(listings: DataFrame, marts: Mapping[Mart, DataFrame], dealers: DataFrame, calendar: DataFrame) -> DataFrame:
+def reconcile(
+    listings: DataFrame, marts: Mapping[Mart, DataFrame], dealers: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Monthly revenue in silver and in each mart, with the listings that lack a dealer or a calendar day."""
-    dealer_days = (
-        summarize(listings, ["concession_id", "sale_date"], listed="count(*)", revenue="sum(price)")
-        .join(dealers.selectExpr("concession_id", "true AS has_dealer"), "concession_id", "left")
-        .join(calendar.selectExpr("date_key AS sale_date", "true AS has_day"), "sale_date", "left")
+    dated = listings.join(calendar.selectExpr("date_key AS sale_date", "true AS has_day"), "sale_date", "left")
+    dealer_months = summarize(
+        with_sale_month(dated), ["concession_id", "year", "month", "has_day"], listed="count(*)", revenue="sum(price)"
     )
-    figures = with_sale_month(dealer_days).selectExpr(
+    known = dealers.selectExpr("concession_id", "true AS has_dealer")
+    figures = dealer_months.join(known, "concession_id", "left").selectExpr(
         "year",
         "month",
         "listed AS nb_silver",
@@ -98,7 +110,8 @@ def reconcile(listings: DataFrame, marts: Mapping[Mart, DataFrame], dealers: Dat
         rows = with_sale_month(marts[mart]) if "sale_date" in marts[mart].columns else marts[mart]
         revenue = summarize(rows, ["year", "month"], **{name: f"sum({mart.revenue})"})
         figures = figures.unionByName(revenue, allowMissingColumns=True)
-    columns = ["nb_silver", "revenue_silver", *_REVENUE_COLUMNS.values(), "nb_no_dealer", "revenue_no_dealer", "nb_no_calendar"]
+    explanations = ["nb_no_dealer", "revenue_no_dealer", "nb_no_calendar"]
+    columns = ["nb_silver", "revenue_silver", *_REVENUE_COLUMNS.values(), *explanations]
     return summarize(figures, ["year", "month"], **{name: f"coalesce(sum({name}), 0)" for name in columns})
 
 
@@ -137,7 +150,10 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that keep mart rows out of the serving snapshots."""
-    return mart_key_violations(_compute_marts(spark, data_dir, read_clean_listings(spark, data_dir)))
+    listings = read_clean_listings(spark, data_dir)
+    # The model totals have the model mart's keys without the work of its medians.
+    marts = _compute_marts(spark, data_dir, listings) | {MODEL_PERFORMANCE: build_model_totals(listings)}
+    return mart_key_violations(marts)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

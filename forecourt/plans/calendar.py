@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.domain import HISTORY_END, HISTORY_START
 from forecourt.functions.calendar import DAY_NAMES, is_open, month_factor, weekday_factor

@@ -137,7 +137,8 @@ def project_usage(usage: DataFrame, flows: DataFrame, scope: CostScope, flow_nam
     flagged = _with_attribution(usage).withColumn("tagged", F.expr(scope.has_project_tag))
     per_flow = summarize(flagged, ["pipeline_id", "tagged", "sku_name"], quantity="sum(usage_quantity)")
     kept = _tagged_or_in_flows(per_flow, flows.where(F.col("name").contains(flow_name_part)))
-    return summarize(kept, ["sku_name"], dbus="cast(sum(quantity) AS decimal(38, 2))").orderBy(F.desc("dbus"), "sku_name")
+    per_sku = summarize(kept, ["sku_name"], dbus="cast(sum(quantity) AS decimal(38, 2))")
+    return per_sku.orderBy(F.desc("dbus"), "sku_name")
 
 
 def price_coverage(usage: DataFrame, prices: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ EFFECTIVE_PRICE_JOIN = f"""
     FROM ({CHARGES})"""
 
 COST_BY_TAG = _report("billing_origin_product, sku_name", "project = 'showroom'")
-COST_BY_FLOW = _report("billing_origin_product, sku_name, pipeline_name", "true", f"JOIN ({_TAGGED_FLOWS}) USING (pipeline_id)")
+COST_BY_FLOW = _report(
+    "billing_origin_product, sku_name, pipeline_name", "true", join=f"JOIN ({_TAGGED_FLOWS}) USING (pipeline_id)"
+)
 COST_ALL_SOURCES = _report(
     "billing_origin_product", f"project = 'showroom' OR pipeline_id IN (SELECT pipeline_id FROM ({_TAGGED_FLOWS}))"
 )
@@ -38,7 +40,8 @@ USAGE_BY_SKU = """
     FROM billing_usage AS record
     SELECT sku_name, round(sum(usage_quantity), 2)::DECIMAL(38, 2) AS dbus
     WHERE custom_tags['project'] = 'showroom'
-       OR EXISTS (FROM etl_flows WHERE pipeline_id = record.usage_metadata.dlt_pipeline_id AND contains(name, 'Showroom'))
+       OR EXISTS (FROM etl_flows
+                  WHERE pipeline_id = record.usage_metadata.dlt_pipeline_id AND contains(name, 'Showroom'))
     GROUP BY ALL ORDER BY 2 DESC, 1"""
 
 PRICE_COVERAGE_AUDIT = f"""

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sql_text import rounded_percent, rounded_ratio
 from forecourt.operators.aggregates import summarize
-from forecourt.operators.keyed import union_all
 from forecourt.plans.listings import read_clean_listings
 from forecourt.plans.marts import DAILY_KPIS, MONTH_OF_SALE, build_model_totals, compute_mart
 from forecourt.plans.questions import DEALER_LABEL
 from forecourt.security.grants import AccessRules
-from forecourt.security.profiles import top_per_profile, totals_per_profile, user_profiles
+from forecourt.security.profiles import hand_out, top_per_profile, totals_per_profile, user_profiles
 from forecourt.session import materialize
 
 TOP = 10
@@ -31,9 +30,8 @@ def dashboard_datasets(kpis: DataFrame, models: DataFrame, rules: AccessRules) -
 
     `place` is set in the top lists only. The model mart has no groups, so even a user without a grant gets that page.
     """
-    monthly = materialize(
-        summarize(kpis.withColumn("sale_month", F.expr(MONTH_OF_SALE)), ["group_id", *DEALER_LABEL, "sale_month"], **_SUMS)
-    )
+    dealer_days = kpis.withColumn("sale_month", F.expr(MONTH_OF_SALE))
+    monthly = materialize(summarize(dealer_days, ["group_id", *DEALER_LABEL, "sale_month"], **_SUMS))
     profiles = materialize(user_profiles(rules, monthly))
 
     entries = monthly.selectExpr(
@@ -46,9 +44,9 @@ def dashboard_datasets(kpis: DataFrame, models: DataFrame, rules: AccessRules) -
     top_dealers = top_per_profile(profiles, per_dealer, DEALER_LABEL, _MEASURES, TOP).selectExpr(
         "profile", "'dealers' AS page", "'top_dealers' AS dataset", "concession_name AS label", "place", *_MEASURES
     )
-    secured = profiles.join(breakdowns.unionByName(top_dealers, allowMissingColumns=True), "profile").drop("profile")
+    secured = hand_out(profiles, breakdowns.unionByName(top_dealers, allowMissingColumns=True))
 
-    return union_all([secured, _top_models_for(rules.users(), models)]).selectExpr(
+    return secured.unionByName(_top_models_for(rules.users(), models)).selectExpr(
         "principal AS viewer",
         *_ENTRY,
         "place",
@@ -61,7 +59,8 @@ def dashboard_datasets(kpis: DataFrame, models: DataFrame, rules: AccessRules) -
 
 
 def _top_models_for(viewers: DataFrame, models: DataFrame) -> DataFrame:
-    leaders = summarize(models, ["brand", "model"], **_SUMS).orderBy(F.desc("total_revenue"), "brand", "model").limit(TOP)
+    per_model = summarize(models, ["brand", "model"], **_SUMS)
+    leaders = per_model.orderBy(F.desc("total_revenue"), "brand", "model").limit(TOP)
     in_order = f"sort_array(collect_list(struct(-total_revenue AS behind, brand, model, {', '.join(_MEASURES)})))"
     return viewers.select("principal", F.posexplode(leaders.selectExpr(in_order).scalar())).selectExpr(
         "principal",

@@ -3,7 +3,8 @@
 from forecourt.plans.marts_sql import CONCESSION_DAILY_KPIS, MODEL_PERFORMANCE
 from forecourt.security.grants_sql import USERS, visible
 
-_SUMS = ", ".join(f"sum({name})::BIGINT AS {name}" for name in ("nb_listings", "total_revenue", "nb_neuf", "nb_electrique"))
+_MEASURES = ("nb_listings", "total_revenue", "nb_neuf", "nb_electrique")
+_SUMS = ", ".join(f"sum({name})::BIGINT AS {name}" for name in _MEASURES)
 _DEALER_MONTHS = f"""
     SELECT group_id, concession_name, region, group_name, strftime(sale_date, '%Y-%m') AS sale_month, {_SUMS}
     FROM ({CONCESSION_DAILY_KPIS}) GROUP BY ALL"""

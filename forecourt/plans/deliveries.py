@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import INTEGER_COLUMNS, LISTING_COLUMNS
 from forecourt.functions.csv import field_at
-from forecourt.functions.parsing import is_number, parse_date, parse_integer
+from forecourt.functions.parsing import PARSERS
 from forecourt.functions.sql_text import one_of, quoted
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import first_per_key
@@ -19,8 +19,7 @@ from forecourt.sources.stored import scratch_table
 from forecourt.sources.tables import read_table
 
 TYPE_HINTS = dict.fromkeys(INTEGER_COLUMNS, "int")
-# Narrowest first. Every value fits `string`.
-_TYPES = ("int", "double", "date", "string")
+MAX_ADDED_COLUMNS = 100
 
 
 def aligned_listings(files: DataFrame) -> DataFrame:
@@ -32,25 +31,24 @@ def aligned_listings(files: DataFrame) -> DataFrame:
 
 def infer_schema(files: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> DataFrame:
     """Per column name: the narrowest type that fits every value, the type after `hints`, and what misfits that."""
-    if unknown := set(hints.values()) - set(_TYPES):
-        raise ValueError(f"Hints must be among {_TYPES}, not {sorted(unknown)}")
+    if unknown := set(hints.values()) - PARSERS.keys():
+        raise ValueError(f"Hints must be among {list(PARSERS)}, not {sorted(unknown)}")
     cells = (
         file_lines(files.select("file_path", "content"))
         .selectExpr("line_no", "header", "fields", "posexplode(header) AS (position, column_name)")
         .selectExpr(
             "column_name",
             "line_no = 0 AND array_position(header, column_name) = position + 1 AS is_heading",
-            f"{field_at('fields', 'position')} AS fits_string",
+            f"{field_at('fields', 'position')} AS text",
         )
-        .withColumns({"fits_int": parse_integer("fits_string"), "fits_date": parse_date("fits_string")})
-        .withColumn("fits_double", F.when(F.expr("fits_int IS NOT NULL") | is_number("fits_string"), True))
+        .withColumns({f"as_{kind}": parse("text") for kind, parse in PARSERS.items()})
     )
-    counts = summarize(
-        cells, ["column_name"], nb_files="count_if(is_heading)", **{f"nb_{kind}": f"count(fits_{kind})" for kind in _TYPES}
-    )
-    narrowest = " ".join(f"WHEN nb_{kind} THEN '{kind}'" for kind in _TYPES)
+    fits = {f"nb_{kind}": f"count(as_{kind})" for kind in PARSERS}
+    counts = summarize(cells, ["column_name"], nb_files="count_if(is_heading)", **fits)
+
+    narrowest = " ".join(f"WHEN nb_{kind} THEN '{kind}'" for kind in PARSERS)
     hinted = [f"if(column_name = {quoted(name)}, '{kind}', NULL)" for name, kind in hints.items()]
-    fitting = " ".join(f"WHEN '{kind}' THEN nb_{kind}" for kind in _TYPES)
+    fitting = " ".join(f"WHEN '{kind}' THEN nb_{kind}" for kind in PARSERS)
     return counts.selectExpr(
         "column_name",
         "nb_files",
@@ -61,6 +59,15 @@ def infer_schema(files: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> Dat
     )
 
 
+def added_columns(inferred: DataFrame) -> dict[str, str]:
+    """The types of the inferred columns that are not a listing's. A table cannot tell names apart by case alone."""
+    others = inferred.where(f"NOT {one_of('column_name', [*LISTING_COLUMNS, ''])}").select("column_name", "final_type")
+    types = dict(sorted(others.limit(MAX_ADDED_COLUMNS + 1).collect()))
+    if len(types) > MAX_ADDED_COLUMNS or len({name.lower() for name in types}) < len(types):
+        raise ValueError(f"Too many added columns, or some that differ only in case: {list(types)}")
+    return types
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its layout, its lines and ragged lines, its delay, and the earlier file that it repeats."""
 
@@ -78,10 +85,11 @@ def audit_files(files: DataFrame) -> DataFrame:
             nb_ragged="count_if(line_no > 0 AND size(fields) != size(header))",
         )
     )
-    originals = first_per_key(per_file.where("nb_lines > 0"), ["digest"], ["arrived_at", "file_path"])
+    earliest = first_per_key(per_file.where("nb_lines > 0"), ["digest"], ["arrived_at", "file_path"])
+    originals = materialize(earliest.selectExpr("digest", "file_path AS original"))
     return (
         with_sale_date(per_file)
-        .join(originals.selectExpr("digest", "file_path AS original"), "digest", "left")
+        .join(originals, "digest", "left")
         .selectExpr(
             "file_path",
             "layout",

@@ -45,7 +45,9 @@ LANDING_FILE_AUDIT = f"""
            CASE WHEN header IS NULL THEN 'empty' WHEN header = {_HISTORY_NAMES} THEN 'history'
                 WHEN header = {sorted(_NAMES)} THEN 'daily' ELSE 'other' END AS layout,
            len(data) AS nb_lines, len([1 FOR line IN data IF len(line) <> len(header)]) AS nb_ragged,
-           {valid_date("sale_date")} AS sale_date, (arrived_at::DATE - {valid_date("sale_date")})::INTEGER AS delay_days,
+           {valid_date("sale_date")} AS sale_date,
+           (arrived_at::DATE - {valid_date("sale_date")})::INTEGER AS delay_days,
            if(len(data) > 0, first(file_path) OVER earlier, NULL) AS copy_of
     FROM ({_FILES})
-    WINDOW earlier AS (PARTITION BY content ORDER BY arrived_at, file_path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    WINDOW earlier AS (PARTITION BY content ORDER BY arrived_at, file_path
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""

@@ -16,10 +16,11 @@ from forecourt.security.grants import SALES_LEAD, AccessRules
 
 # The columns whose values a question may name.
 ENTITY_COLUMNS = ("brand", "concession_name", "energy", "etat", "group_name", "model", "region", "segment")
+EXAMPLE_SELECTIONS = ("VN+EV", "occasions+Veltrane", "VO+électrique+Orsique")
 
 
 class UnknownTermError(ValueError):
-    pass
+    """A request or question uses a word that the glossary does not define."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,11 @@ MEASURES = (
         rounded_percent(f"count_if({IS_ELECTRIC})", "count(*)"),
         ("part EV", "part VE", "part d'électrique", "part de véhicules électriques"),
     ),
-    Term("part_neuf_pct", rounded_percent(f"count_if({IS_NEW})", "count(*)"), ("part de neuf", "part de véhicules neufs")),
+    Term(
+        "part_neuf_pct",
+        rounded_percent(f"count_if({IS_NEW})", "count(*)"),
+        ("part de neuf", "part de véhicules neufs"),
+    ),
 )
 DIMENSIONS = (
     Term("concession_name", "concession_name", ("concession", "concessionnaire")),
@@ -98,7 +103,9 @@ class Glossary:
     measures: tuple[Term, ...] = MEASURES
     dimensions: tuple[Term, ...] = DIMENSIONS
 
-    def request(self, measures: Iterable[str] = (), dimensions: Iterable[str] = (), filters: Iterable[str] = ()) -> Request:
+    def request(
+        self, measures: Iterable[str] = (), dimensions: Iterable[str] = (), filters: Iterable[str] = ()
+    ) -> Request:
         """Look up terms by any spelling, whatever its case and accents. An unknown one is refused."""
         return Request(
             _look_up(measures, self.measures), _look_up(dimensions, self.dimensions), _look_up(filters, self.filters)
@@ -139,9 +146,7 @@ def with_usual_spelling(values: DataFrame) -> DataFrame:
     return values.selectExpr("*", f"first(value_text) OVER ({most_frequent}) AS usual_value")
 
 
-def named_filters(
-    spark: SparkSession, data_dir: str, requests: Sequence[str] = ("VN+EV", "occasions+Veltrane", "VO+électrique+Orsique")
-) -> DataFrame:
+def named_filters(spark: SparkSession, data_dir: str, requests: Sequence[str] = EXAMPLE_SELECTIONS) -> DataFrame:
     """The listings that some combinations of named filters select."""
     detail = compute_mart(spark, data_dir, LISTINGS_DETAIL)
     return select_by_filters(detail, requests).select(

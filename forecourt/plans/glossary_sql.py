@@ -22,7 +22,8 @@ NAMED_MEASURES = f"""
 
 ENTITY_VALUE_INDEX = f"""
     SELECT *, arg_min(value_text, (-nb_listings, value_text)) OVER (PARTITION BY column_name, match_key) AS usual_value
-    FROM (SELECT column_name, value_text, count(*) AS nb_listings, trim(lower(strip_accents(value_text)), ' ') AS match_key
+    FROM (SELECT column_name, value_text, count(*) AS nb_listings,
+                 trim(lower(strip_accents(value_text)), ' ') AS match_key
           FROM (UNPIVOT ({LISTINGS_DETAIL}) ON brand, concession_name, energy, etat, group_name, model, region, segment
                 INTO NAME column_name VALUE value_text)
           GROUP BY ALL)"""

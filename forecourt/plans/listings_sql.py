@@ -80,6 +80,7 @@ REJECTED_LISTINGS = f"""
     WHERE len(failed_rules) > 0"""
 
 WARNED_LISTINGS = f"""
-    SELECT {COLUMNS}, try_cast(year(sale_date) - year_immat AS INTEGER) AS age, [rule.rule_name FOR rule IN broken] AS warnings
+    SELECT {COLUMNS}, try_cast(year(sale_date) - year_immat AS INTEGER) AS age,
+           [rule.rule_name FOR rule IN broken] AS warnings
     FROM (SELECT *, [rule FOR rule IN outcomes IF rule.holds IS NOT TRUE] AS broken FROM ({JUDGED_LISTINGS}))
     WHERE list_distinct([rule.action FOR rule IN broken]) = ['warn']"""

@@ -32,7 +32,9 @@ def with_sale_month(listings: DataFrame) -> DataFrame:
 
 
 def _with_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
-    return df.join(calendar.selectExpr("date_key AS sale_date", *CALENDAR_COLUMNS), "sale_date", "left")
+    # Once Spark knows that days are unique, it leaves the join out of queries that use no calendar column.
+    days = calendar.selectExpr("date_key AS sale_date", *CALENDAR_COLUMNS).dropDuplicates(["sale_date"])
+    return df.join(days, "sale_date", "left")
 
 
 def build_daily_kpis(listings: DataFrame, dealers: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from forecourt.plans.calendar_sql import HISTORY_CALENDAR
 from forecourt.plans.listings_sql import CLEAN_LISTINGS
 
 SALE_MONTH = "year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month"
+_RANKED_BY = {"rank_revenue": "total_revenue", "rank_volume": "nb_listings", "rank_ev_share": "ev_share_pct"}
 KEYS = {
     "listings_detail": "listing_id",
     "concession_daily_kpis": "concession_id, sale_date",
@@ -42,7 +43,7 @@ def marts(listings: str = CLEAN_LISTINGS, dealers: str = "FROM dim_concession")
     ranks = ", ".join(
         f"""(SELECT 1 + count(*) FROM groups AS rival
              WHERE (rival.year, rival.month) = (own.year, own.month) AND rival.{by} > own.{by})::INTEGER AS {rank}"""
-        for rank, by in (("rank_revenue", "total_revenue"), ("rank_volume", "nb_listings"), ("rank_ev_share", "ev_share_pct"))
+        for rank, by in _RANKED_BY.items()
     )
     scorecard = f"""
         WITH groups AS (

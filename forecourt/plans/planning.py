@@ -14,6 +14,7 @@ from forecourt.operators.assignment import assign_by_hash, assign_within_area, r
 from forecourt.plans.calendar import with_day_weights
 from forecourt.plans.listings import read_clean_listings
 from forecourt.plans.marts import with_sale_month
+from forecourt.session import spread
 from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,11 @@ def within(first_day: date, last_day: date) -> str:
 
 
 def on_open_days(dealers: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each dealer once per open `sale_date` of a span.
-
-    Dealers are few bytes but many rows once expanded, so they are spread over all cores first.
-    """
+    """Each dealer once per open `sale_date` of a span."""
     if last_day < first_day:
         raise ValueError(f"The span {first_day} to {last_day} ends before it starts")
-    spread = dealers.repartition(dealers.sparkSession.sparkContext.defaultParallelism, "concession_id")
     days = F.expr(f"explode(sequence(DATE '{first_day}', DATE '{last_day}'))")
-    return spread.withColumn("sale_date", days).where(is_open("sale_date"))
+    return spread(dealers, "concession_id").withColumn("sale_date", days).where(is_open("sale_date"))
 
 
 def plan_volume(

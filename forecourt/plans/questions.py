@@ -61,7 +61,8 @@ def groups_by_revenue(kpis: DataFrame) -> DataFrame:
     totals = summarize(
         kpis, ["group_name"], ca="sum(total_revenue)", part_neuf_pct=rounded_percent("sum(nb_neuf)", "sum(nb_listings)")
     )
-    return totals.selectExpr("*", "rank() OVER (ORDER BY ca DESC) AS rank_revenue").orderBy("rank_revenue", "group_name")
+    ranked = totals.selectExpr("*", "rank() OVER (ORDER BY ca DESC) AS rank_revenue")
+    return ranked.orderBy("rank_revenue", "group_name")
 
 
 def electric_share_by_month(kpis: DataFrame) -> DataFrame:
@@ -79,7 +80,11 @@ def electric_share_by_month(kpis: DataFrame) -> DataFrame:
 def models_by_volume(models: DataFrame, k: int = 10) -> DataFrame:
     """`prix_moyen` is the mean of the monthly mean prices, every month counting alike."""
     totals = summarize(
-        models, MODEL_COLUMNS, nb_annonces="sum(nb_listings)", ca="sum(total_revenue)", prix_moyen="round(avg(avg_price))"
+        models,
+        MODEL_COLUMNS,
+        nb_annonces="sum(nb_listings)",
+        ca="sum(total_revenue)",
+        prix_moyen="round(avg(avg_price))",
     )
     return totals.orderBy(F.desc("nb_annonces"), *MODEL_COLUMNS).limit(k)
 

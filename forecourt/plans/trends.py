@@ -55,7 +55,8 @@ def rolling_kpis(kpis: DataFrame) -> DataFrame:
         f"{trailing('total_revenue', 7)} AS revenue_7d",
         f"{trailing('total_revenue', 28)} AS revenue_28d",
     )
-    return sums.selectExpr("*", "rank() OVER (PARTITION BY group_id, sale_date ORDER BY revenue_28d DESC) AS rank_in_group")
+    rank = "rank() OVER (PARTITION BY group_id, sale_date ORDER BY revenue_28d DESC)"
+    return sums.selectExpr("*", f"{rank} AS rank_in_group")
 
 
 def silent_spells(listings: DataFrame, dealers: DataFrame, min_open_days: int = 6) -> DataFrame:

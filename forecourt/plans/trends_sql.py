@@ -36,7 +36,8 @@ SILENT_DEALER_SPELLS = f"""
         FROM ({days("(SELECT min(sale_date) FROM listings)", "(SELECT max(sale_date) FROM listings)")})
         WHERE isodow(date_key) < 7),
     dealer_days AS (
-        SELECT concession_id, unnest(dates) AS sale_date, generate_subscripts(dates, 1) AS day_no, dates[-1] AS final_day
+        SELECT concession_id, unnest(dates) AS sale_date, generate_subscripts(dates, 1) AS day_no,
+               dates[-1] AS final_day
         FROM (SELECT concession_id, (FROM open_days) AS dates FROM dim_concession)),
     silent AS (
         SELECT *, day_no - row_number() OVER (PARTITION BY concession_id ORDER BY day_no) AS spell

@@ -78,7 +78,8 @@ def depreciated_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings with missing conditions and energies filled by draws that depend on age and segment."""
-    filled = with_filled_categories(read_clean_listings(spark, data_dir), key=["listing_id", "sale_date", "price", "km"])
+    listings = read_clean_listings(spark, data_dir)
+    filled = with_filled_categories(listings, key=["listing_id", "sale_date", "price", "km"])
     return filled.select("listing_id", "age", "segment", "etat", "energy", "etat_filled", "energy_filled")
 
 

@@ -16,7 +16,8 @@ def visible(rows: str, callers: str) -> str:
         WITH shown AS ({rows}), asking AS ({callers})
         SELECT unnest((SELECT list(caller) FROM asking SEMI JOIN ({ADMINS}) USING (caller))) AS caller, * FROM shown
         UNION ALL BY NAME
-        FROM (FROM asking ANTI JOIN ({ADMINS}) USING (caller)) JOIN ({_GRANTED}) USING (caller) JOIN shown USING (group_id)"""
+        FROM (FROM asking ANTI JOIN ({ADMINS}) USING (caller))
+        JOIN ({_GRANTED}) USING (caller) JOIN shown USING (group_id)"""
 
 
 _PER_GROUP = f"SELECT group_id, count(*) AS listed FROM ({LISTINGS_DETAIL}) GROUP BY ALL"
@@ -36,7 +37,8 @@ RLS_AUDIT = f"""
     GROUP BY caller"""
 
 ACCESS_LAYER_DRIFT = f"""
-    SELECT sp_role, role.group_id, coalesce(sum(seen.listed) FILTER (seen.group_id = role.group_id), 0)::BIGINT AS nb_both,
+    SELECT sp_role, role.group_id,
+           coalesce(sum(seen.listed) FILTER (seen.group_id = role.group_id), 0)::BIGINT AS nb_both,
            coalesce(any_value(own.listed), 0) - nb_both AS nb_role_only,
            coalesce(sum(seen.listed), 0)::BIGINT - nb_both AS nb_view_only, nb_role_only + nb_view_only = 0 AS in_sync
     FROM sp_group_mapping AS role
@@ -50,7 +52,8 @@ NESTED_GROUP_ACCESS = f"""
         UNION ALL
         SELECT DISTINCT step.user_name, directory_group, step.hops + 1
         FROM reached AS step JOIN directory_members ON member_name = step.name
-        WHERE NOT EXISTS (FROM recurring.reached AS old WHERE old.user_name = step.user_name AND old.name = directory_group))
+        WHERE NOT EXISTS (FROM recurring.reached AS old
+                          WHERE old.user_name = step.user_name AND old.name = directory_group))
     SELECT DISTINCT ON (user_name, group_id) user_name, group_id, hops, name AS granted_to
     FROM reached JOIN user_group_mapping ON user_or_group = name
     WHERE group_id IS NOT NULL

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sql_text import one_of
 from forecourt.operators.keyed import first_per_key, replace_by_key, upsert
+from forecourt.session import materialize
 from forecourt.sources.stored import VersionedTable, scratch_table
 from forecourt.sources.tables import SCHEMAS, literal_table, read_table
 
@@ -23,7 +24,7 @@ def latest_changes(changes: DataFrame, *kinds: str) -> DataFrame:
 
 
 def create_mapping_if_absent(table: VersionedTable, initial: DataFrame | None = None) -> VersionedTable:
-    if table.current() is None:
+    if not table.exists():
         table.replace(grant_rows(table.spark) if initial is None else initial)
     return table
 
@@ -60,5 +61,6 @@ def mapping_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_reassign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mapping after the pending moves to another group or to admin."""
     table = _stored_mapping(spark, data_dir)
-    reassign_grants(table, latest_changes(read_table(spark, data_dir, "mapping_changes"), "reassign"))
+    moves = latest_changes(read_table(spark, data_dir, "mapping_changes"), "reassign")
+    reassign_grants(table, materialize(moves))
     return table.read()

@@ -14,7 +14,7 @@ from forecourt.operators.keyed import top_per_key
 from forecourt.plans.marts import DAILY_KPIS, compute_mart
 from forecourt.plans.questions import DEALER_LABEL
 from forecourt.security.grants import AccessRules
-from forecourt.session import materialize
+from forecourt.session import broadcast_if_small, materialize, spread
 
 # Every other profile lists at least one group.
 _ADMIN_PROFILE = "cast(array() AS array<string>)"
@@ -28,7 +28,7 @@ def user_profiles(rules: AccessRules, figures: DataFrame) -> DataFrame:
     return summarize(grants, ["principal"], profile=profile).join(rules.users(), "principal", "left_semi")
 
 
-def _spread(profiles: DataFrame, figures: DataFrame, for_admins: DataFrame) -> DataFrame:
+def _under_profiles(profiles: DataFrame, figures: DataFrame, for_admins: DataFrame) -> DataFrame:
     """Each row of `figures` under every profile that holds its group, and `for_admins` under the admins' profile."""
     members = profiles.select("profile").distinct().withColumn("group_id", F.explode("profile"))
     return members.join(figures, "group_id").unionByName(for_admins.withColumn("profile", F.expr(_ADMIN_PROFILE)))
@@ -38,9 +38,11 @@ def _sum_per_profile(rows: DataFrame, label: Sequence[str], measures: Sequence[s
     return summarize(rows, ["profile", *label], **{name: f"sum({name})" for name in measures})
 
 
-def totals_per_profile(profiles: DataFrame, figures: DataFrame, label: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def totals_per_profile(
+    profiles: DataFrame, figures: DataFrame, label: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """Sum `figures`, given per `group_id` and `label`, over the groups of each profile."""
-    return _sum_per_profile(_spread(profiles, figures, figures), label, measures)
+    return _sum_per_profile(_under_profiles(profiles, figures, figures), label, measures)
 
 
 def top_per_profile(
@@ -55,17 +57,22 @@ def top_per_profile(
     marked = figures.withColumn("shared", F.count("*").over(Window.partitionBy(*label)) > 1)
     leaders = top_per_key(marked.where("NOT shared"), ["group_id"], order, k, "place").drop("place")
     candidates = leaders.unionByName(marked.where("shared")).drop("shared")
-    totals = _sum_per_profile(_spread(profiles, candidates, figures), label, measures)
+    totals = _sum_per_profile(_under_profiles(profiles, candidates, figures), label, measures)
     return top_per_key(totals, ["profile"], order, k, "place")
 
 
+def hand_out(profiles: DataFrame, per_profile: DataFrame) -> DataFrame:
+    """Give every `principal` its profile's rows. Work is split by caller, since most may share one profile."""
+    return spread(profiles, "principal").join(broadcast_if_small(per_profile), "profile").drop("profile")
+
+
 def leading_dealers_per_user(kpis: DataFrame, rules: AccessRules, k: int = 10) -> DataFrame:
     figures = materialize(
         summarize(kpis, ["group_id", *DEALER_LABEL], ca="sum(total_revenue)", nb_annonces="sum(nb_listings)")
     )
     profiles = materialize(user_profiles(rules, figures))
     leaders = top_per_profile(profiles, figures, DEALER_LABEL, ["ca", "nb_annonces"], k)
-    return profiles.join(leaders, "profile").selectExpr("principal AS caller", "place", *DEALER_LABEL, "ca", "nb_annonces")
+    return hand_out(profiles, leaders).selectExpr("principal AS caller", "place", *DEALER_LABEL, "ca", "nb_annonces")
 
 
 def top_dealers_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:

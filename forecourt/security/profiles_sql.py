@@ -9,8 +9,10 @@ _DEALERS = f"""
 
 TOP_DEALERS_PER_CALLER = f"""
     SELECT caller,
-           (row_number() OVER (PARTITION BY caller ORDER BY ca DESC, concession_name, region, group_name))::INTEGER AS place,
+           (row_number() OVER (PARTITION BY caller
+                               ORDER BY ca DESC, concession_name, region, group_name))::INTEGER AS place,
            * EXCLUDE (caller)
-    FROM (SELECT caller, concession_name, region, group_name, sum(revenue)::BIGINT AS ca, sum(listed)::BIGINT AS nb_annonces
+    FROM (SELECT caller, concession_name, region, group_name,
+                 sum(revenue)::BIGINT AS ca, sum(listed)::BIGINT AS nb_annonces
           FROM ({visible(_DEALERS, USERS)}) GROUP BY ALL)
     QUALIFY place <= 10"""

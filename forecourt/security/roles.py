@@ -68,4 +68,5 @@ def scoped_page(spark: SparkSession, data_dir: str, offsets: Sequence[int] = (0,
     """Pages of each service role's listings, in the order of their ids."""
     detail = compute_mart(spark, data_dir, LISTINGS_DETAIL).select(*PAGE_COLUMNS)
     snapshot = materialize(with_sound_key(detail, LISTINGS_DETAIL.key))
-    return pages_per_role(snapshot, read_table(spark, data_dir, "sp_group_mapping"), LISTINGS_DETAIL.key, offsets, limit)
+    roles = read_table(spark, data_dir, "sp_group_mapping")
+    return pages_per_role(snapshot, roles, LISTINGS_DETAIL.key, offsets, limit)

@@ -3,7 +3,8 @@
 from forecourt.plans.marts_sql import snapshots
 
 ROLE_SCOPED_VIEW = f"""
-    SELECT sp_role, snapshot.* FROM sp_group_mapping JOIN ({snapshots()["group_scorecard"]}) AS snapshot USING (group_id)"""
+    SELECT sp_role, snapshot.*
+    FROM sp_group_mapping JOIN ({snapshots()["group_scorecard"]}) AS snapshot USING (group_id)"""
 
 SCOPED_PAGE = f"""
     SELECT sp_role, row_number() OVER (PARTITION BY sp_role ORDER BY listing_id) AS row_no,

@@ -16,7 +16,7 @@ from forecourt.plans.marts import MARTS
 from forecourt.warehouse import Warehouse
 
 # Gives the SQL of each view by name, from a warehouse and an expression for the caller.
-type Definitions = Callable[[Warehouse, str], dict[str, str]]
+Definitions = Callable[[Warehouse, str], dict[str, str]]
 
 _CALLER_VARIABLE = "session.forecourt_caller"
 
@@ -35,7 +35,8 @@ def secured_marts(warehouse: Warehouse, caller: str) -> dict[str, str]:
 
 
 def role_snapshots(warehouse: Warehouse, caller: str) -> dict[str, str]:
-    allowed = f"group_id = (SELECT r.group_id FROM {warehouse.sql_name('sp_group_mapping')} AS r WHERE sp_role = {caller})"
+    roles = warehouse.sql_name("sp_group_mapping")
+    allowed = f"group_id = (SELECT roles.group_id FROM {roles} AS roles WHERE sp_role = {caller})"
     return {
         f"v_{mart.snapshot_name}": f"SELECT * FROM {warehouse.sql_name(mart.snapshot_name)} WHERE {allowed}"
         for mart in MARTS

@@ -5,10 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -52,14 +56,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and read it back.
 
     The result survives the loss of any executor and has no lineage. Spark also learns its true
-    size, so a later join broadcasts it when it is small and shuffles it when it is not.
+    size, so a later join broadcasts it when it is small, and otherwise is free to split hot keys.
     """
     path = new_work_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_each[Item, Result](spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """`df` stored and counted, and marked for a broadcast join only if it has at most `max_rows` rows."""
+    stored = materialize(df)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are few bytes now but are about to be multiplied, over all cores."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def run_each(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `task` on every item at once, so that small Spark jobs fill the cores that large ones leave idle.
 
     All calls finish before the first failure is raised.

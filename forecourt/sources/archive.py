@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv import restore_line_breaks, split_fields
-from forecourt.sources.landing import FOLDER_DATE, POSITIONS, with_listing_columns
+from forecourt.sources.landing import FOLDER_DATE, positions_in_header, with_listing_columns
 
 _LINES_PER_CHUNK = 1000
 _BYTE_ORDER_MARK = "'\N{BYTE ORDER MARK}'"
@@ -22,13 +22,14 @@ def file_lines(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "content"]
     text = f"if(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), content)"
+    chunk = f"slice(lines, start + 1, {_LINES_PER_CHUNK})"
     chunks = (
         files.selectExpr(*carried, rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '') AS lines")
         .selectExpr("*", f"explode(sequence(0, greatest(size(lines) - 1, 0), {_LINES_PER_CHUNK})) AS start")
-        .selectExpr(*carried, "start", "get(lines, 0) AS header", f"slice(lines, start + 1, {_LINES_PER_CHUNK}) AS lines")
+        .selectExpr(*carried, "start", "get(lines, 0) AS header", f"{chunk} AS lines")
         .repartition("file_path", "start")
         .withColumns({"header": F.expr(split_fields("header")), "sale_date": F.expr(FOLDER_DATE)})
-        .withColumn("positions", F.expr(POSITIONS))
+        .withColumn("positions", F.expr(positions_in_header()))
     )
     return (
         chunks.selectExpr("*", "posexplode_outer(lines) AS (index, line)")

@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can write to. Nothing here deletes."""
+"""Folders on any file system that Spark can write to. Nothing here deletes or overwrites."""
 
 import json
 import uuid
@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 from forecourt.session import new_work_folder
 
 
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -20,13 +24,6 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _hadoop_path(self, *names: str) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")("/".join([self.path, *names]))
-
-    @cached_property
-    def _file_system(self) -> Any:
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def absolute_path(self) -> str:
         """The path with its scheme, as any other session would name it."""
         return self._file_system.makeQualified(self._hadoop_path()).toString()
@@ -42,12 +39,33 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(name))
 
-    def suffixes(self, prefix: str) -> list[str]:
-        """What follows `prefix` in the names of the entries that start with it; none if the folder is absent."""
+    def names(self) -> list[str]:
+        """The entries of the folder; none if it is absent."""
         if not self._file_system.exists(self._hadoop_path()):
             return []
-        names = [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path())]
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path()))
+
+    def suffixes(self, prefix: str) -> list[str]:
+        """What follows `prefix` in the names that start with it."""
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free. Both names may lead through existing subfolders."""
+        if self.holds(new_name):
+            raise FileExistsError(f"Another writer has already made {self.path}/{new_name}")
+        if not self._file_system.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
+
+    @contextmanager
+    def staged(self, name: str) -> Iterator["Folder"]:
+        """Write to a hidden path, which becomes the entry `name` only if the block succeeds.
+
+        Spark skips names that start with an underscore, so readers see all of the content or none.
+        For a folder this needs an atomic rename, as a streaming checkpoint does.
+        """
+        hidden = unique_name("_staged")
+        yield self / hidden
+        self.rename(hidden, name)
 
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open(self._hadoop_path(name))
@@ -57,26 +75,20 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Write a new small file; an existing one is never replaced."""
-        stream = self._file_system.create(self._hadoop_path(name), False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        """Write a new small file, which appears whole."""
+        with self.staged(name) as hidden:
+            stream = self._file_system.create(hidden._hadoop_path(), False)
+            try:
+                stream.write(json.dumps(content).encode())
+            finally:
+                stream.close()
 
-    @contextmanager
-    def staged(self, name: str) -> Iterator["Folder"]:
-        """Fill a hidden folder, which becomes the subfolder `name` only if the block succeeds.
+    def _hadoop_path(self, *names: str) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")("/".join([self.path, *names]))
 
-        Spark skips names that start with an underscore, so readers see all of the content or none.
-        Like a streaming checkpoint, this needs a file system on which a rename is atomic.
-        """
-        hidden = f"_staged-{uuid.uuid4().hex}"
-        yield self / hidden
-        if self.holds(name):
-            raise FileExistsError(f"Another writer has already made {self.path}/{name}")
-        if not self._file_system.rename(self._hadoop_path(hidden), self._hadoop_path(name)):
-            raise OSError(f"Could not publish {self.path}/{name}")
+    @cached_property
+    def _file_system(self) -> Any:
+        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:

@@ -2,9 +2,12 @@
 
 A file's first non-empty line is its header. Fields go to columns by exact name; empty fields,
 absent columns and missing trailing fields are null. The sale date always comes from the folder.
+
+Landed files may be a dealer's only copy, so an export never deletes them. What it replaces is
+kept under `_replaced-<id>/`, where no load looks.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from datetime import date
 
@@ -13,18 +16,17 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS, listing_schema
 from forecourt.functions.csv import field_at, hide_line_breaks, restore_line_breaks, split_fields
-from forecourt.session import materialize, session_settings
-from forecourt.sources.folders import Folder
-from forecourt.sources.tables import ANY_FILE_AGE
+from forecourt.functions.parsing import PARSERS
+from forecourt.functions.sql_text import identifier, quoted
+from forecourt.session import broadcast_if_small, session_settings
+from forecourt.sources.folders import Folder, unique_name
+from forecourt.sources.tables import FILE_STREAM_OPTIONS
 
 # The two column orders that the exports use.
 HISTORY_LAYOUT = tuple(name for name in LISTING_COLUMNS if name != "sale_date")
 DAILY_LAYOUT = tuple(sorted(LISTING_COLUMNS))
 UNKNOWN_DATE = "unknown"
 
-# A micro-batch broadcasts a path and 14 positions per file; this keeps that to some tens of megabytes.
-MAX_FILES_PER_BATCH = 100_000
-
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -36,33 +38,56 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _DATE_FOLDER = "(?:^|/)sale_date=([^/]*)/"
 FOLDER_DATE = f"if(file_path RLIKE '{_DATE_FOLDER}', regexp_extract(file_path, '{_DATE_FOLDER}'), NULL)"
-# Where each listing column stands in a `header` array, counting from 0, or -1.
-POSITIONS = "array({})".format(", ".join(f"int(array_position(header, '{name}')) - 1" for name in HISTORY_LAYOUT))
+
+
+def positions_in_header(added_names: Iterable[str] = ()) -> str:
+    """SQL for where the listing columns, and then any others, stand in a `header` array: from 0, or -1 if absent."""
+    positions = [f"int(array_position(header, {quoted(name)})) - 1" for name in (*HISTORY_LAYOUT, *added_names)]
+    return f"array({', '.join(positions)})"
+
+
+def _field(index: int) -> str:
+    return field_at("fields", f"positions[{index}]")
 
 
 def with_listing_columns(lines: DataFrame) -> DataFrame:
     """Add the 14 listing columns, as text, to lines that have their `fields` and their header's `positions`."""
-    columns = [f"{field_at('fields', f'positions[{i}]')} AS {name}" for i, name in enumerate(HISTORY_LAYOUT)]
-    return lines.selectExpr("*", *columns)
+    return lines.selectExpr("*", *[f"{_field(index)} AS {name}" for index, name in enumerate(HISTORY_LAYOUT)])
+
+
+def with_added_struct(schema: str, added_columns: Mapping[str, str]) -> str:
+    """A DDL schema followed by the struct `added`, if there are any added columns."""
+    fields = ", ".join(f"{identifier(name)}: {kind}" for name, kind in added_columns.items())
+    return f"{schema}, added struct<{fields}>" if fields else schema
 
 
 class LandingFolder:
-    def __init__(self, folder: Folder) -> None:
+    """Reads ignore columns beyond a listing's, except `added_columns` (name and type), which form a struct `added`."""
+
+    def __init__(self, folder: Folder, added_columns: Mapping[str, str] | None = None) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.sales = folder / "sales"
+        self.added_columns = dict(added_columns or {})
 
     def days(self) -> list[date]:
         """The dates that have a folder, even an empty one."""
-        return _dates(self.sales.suffixes("sale_date="))
+        return _days_in(self.sales)
 
     def replace_all(self, listings: DataFrame) -> int:
         """Make the listings the whole content of `sales/`, and count them. Null dates share one folder."""
-        return self._write_by_day(listings, "static")["nb_rows"]
+        staging = unique_name("_staged")
+        nb_rows = _write_by_day(listings, self.folder / staging / "sales")
+        self._put_in_place(staging, ["sales"])
+        return nb_rows
 
     def replace_days(self, listings: DataFrame) -> list[date]:
         """Replace or add the days that have listings, and return them. The files of other days are left alone."""
-        return _dates(self._write_by_day(listings, "dynamic")["folders"])
+        staging = unique_name("_staged")
+        _write_by_day(listings.where("sale_date IS NOT NULL"), self.folder / staging / "sales")
+        days = _days_in(self.folder / staging / "sales")
+        self._put_in_place(staging, [f"sales/sale_date={day}" for day in days])
+        return days
 
     def add_day(self, listings: DataFrame, day: date) -> None:
         """Write a new day's folder in the daily layout. It appears whole, so a stream never loads half a day."""
@@ -80,50 +105,64 @@ class LandingFolder:
         """The `file_path` and the listing columns of every data line, as text, whatever the layouts."""
         with self.small_file_settings():
             text = self.spark.read.options(**_TEXT_OPTIONS).text(self.folder.create().path)
-        return self._align(_located(text), materialize)
+        return self._align(_located(text), broadcast_if_small)
+
+    def read_files(self) -> DataFrame:
+        """One row per file, with its `file_path` and `content`, like an archive of landed files. Up to 2 GB each."""
+        with self.small_file_settings():
+            text = self.spark.read.text(self.folder.create().path, wholetext=True, recursiveFileLookup=True)
+        return text.selectExpr(f"{self._relative('_metadata.file_path')} AS file_path", "value AS content")
 
     def stream_lines(self) -> DataFrame:
         """The lines of files not seen before. Turn each micro-batch into listings with `align_batch`."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **_TEXT_OPTIONS, **ANY_FILE_AGE)
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, **FILE_STREAM_OPTIONS)
         return _located(reader.text(self.folder.create().path))
 
     def align_batch(self, lines: DataFrame) -> DataFrame:
+        """The broadcast is a path and a few positions per file, and a micro-batch has a bounded number of files."""
         return self._align(lines, F.broadcast)
 
     @contextmanager
     def small_file_settings(self) -> Iterator[None]:
         """Suit the session to many small files, which Spark would list one to a task and read at most 32 to a task."""
+        cores = self.spark.sparkContext.defaultParallelism
         settings = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
         }
         with session_settings(self.spark, settings):
             yield
 
-    def _write_by_day(self, listings: DataFrame, overwrite_mode: str) -> dict:
-        # A rebalance gives one file per day, and several where a day is large.
-        rows = _as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE}).hint("rebalance", "sale_date")
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS nb_rows"), F.expr("collect_set(sale_date) AS folders"))
-        writer = counted.write.mode("overwrite").partitionBy("sale_date")
-        writer.options(partitionOverwriteMode=overwrite_mode, **_CSV_OPTIONS).csv(self.sales.path)
-        return written.get
+    def _put_in_place(self, staging: str, paths: Iterable[str]) -> None:
+        keeping = unique_name("_replaced")
+        for path in paths:
+            parent = path.rpartition("/")[0]
+            (self.folder / parent).create()
+            if self.folder.holds(path):
+                (self.folder / keeping / parent).create()
+                self.folder.rename(path, f"{keeping}/{path}")
+            self.folder.rename(f"{staging}/{path}", path)
+
+    def _relative(self, uri: str) -> str:
+        """SQL for a file's path inside the landing folder, from its URI."""
+        root = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{self.folder.depth()}}}/"
+        return f"url_decode(replace(regexp_replace({uri}, r'{root}', ''), '+', '%2B'))"
 
     def _align(self, text: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Match lines with their file's header. `share` hands the headers to the tasks, so lines are not shuffled."""
         # A task reads a split from start to end, so this id orders the lines of a split, also when the task is rerun.
         lines = text.withColumn("row_id", F.monotonically_increasing_id()).where("line != ''")
-        root = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{self.folder.depth()}}}/"
         headers = (
             lines.groupBy("uri")
             .agg(F.expr("min(struct(split_start, row_id, line)) AS first"))
+            .selectExpr("*", f"{split_fields('first.line')} AS header", f"{self._relative('uri')} AS file_path")
             .selectExpr(
                 "uri",
+                "file_path",
                 "first.row_id AS header_id",
-                f"{split_fields('first.line')} AS header",
-                f"url_decode(replace(regexp_replace(uri, r'{root}', ''), '+', '%2B')) AS file_path",
+                f"{FOLDER_DATE} AS sale_date",
+                f"{positions_in_header(self.added_columns)} AS positions",
             )
-            .selectExpr("uri", "header_id", "file_path", f"{FOLDER_DATE} AS sale_date", f"{POSITIONS} AS positions")
         )
         data = (
             lines.join(share(headers), "uri")
@@ -131,7 +170,12 @@ class LandingFolder:
             .withColumn("line", F.expr(restore_line_breaks("line")))
             .withColumn("fields", F.expr(split_fields("line")))
         )
-        return with_listing_columns(data).select("file_path", *LISTING_COLUMNS)
+        columns = ["file_path", *LISTING_COLUMNS]
+        if self.added_columns:
+            numbered = enumerate(self.added_columns.items(), start=len(HISTORY_LAYOUT))
+            added = [PARSERS[kind](_field(index)).alias(name) for index, (name, kind) in numbered]
+            columns.append(F.struct(*added).alias("added"))
+        return with_listing_columns(data).select(*columns)
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -142,14 +186,22 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(listings: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return listings.selectExpr(*[f"{hide_line_breaks(f'string({name})')} AS {name}" for name in columns])
+def _as_text(listings: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return listings.selectExpr(*[hide_line_breaks(f"string({name})") + f" AS {name}" for name in columns])
+
+
+def _write_by_day(listings: DataFrame, folder: Folder) -> int:
+    """Write one file per day, or several where a day is large, and count the rows."""
+    rows = _as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE}).hint("rebalance", "sale_date")
+    written = Observation()
+    counted = rows.observe(written, F.expr("count(*) AS nb_rows"))
+    counted.write.partitionBy("sale_date").options(**_CSV_OPTIONS).csv(folder.path)
+    return written.get["nb_rows"]
 
 
-def _dates(folder_names: Iterable[str]) -> list[date]:
-    """The names that are dates written as yyyy-MM-dd, in order."""
+def _days_in(sales: Folder) -> list[date]:
     days = []
-    for name in sorted(folder_names):
+    for name in sales.suffixes("sale_date="):
         with suppress(ValueError):
             if (day := date.fromisoformat(name)).isoformat() == name:
                 days.append(day)

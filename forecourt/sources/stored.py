@@ -1,21 +1,19 @@
 """Parquet tables that are safe to read while they are written and safe to write again after a stop.
 
-Every write goes to a new folder that appears whole, and no file is ever changed or deleted.
-A table has one writer at a time.
+Every write is an ordinary Spark write to a new folder, which counts only once it is complete.
+No file is ever changed or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.sql_text import identifier, one_of
-from forecourt.sources.folders import Folder, scratch_folder
-from forecourt.sources.tables import ANY_FILE_AGE
-
-PERIOD = "period"
+from forecourt.functions.sql_text import identifier
+from forecourt.sources.folders import Folder, scratch_folder, unique_name
+from forecourt.sources.tables import FILE_STREAM_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -30,9 +28,9 @@ class Layout:
     sort_by: tuple[str, ...] = ()
 
     def write(self, df: DataFrame, folder: Folder) -> None:
-        partition = [PERIOD] if self.period else []
+        partition = []
         if self.period:
-            df = df.withColumn(PERIOD, F.expr(self.period))
+            df, partition = df.withColumn("period", F.expr(self.period)), ["period"]
         if self.sort_by:
             # Unlike a repartition, a rebalance splits a hot value over several tasks.
             df = df.hint("rebalance", *partition, self.sort_by[0]).sortWithinPartitions(*partition, *self.sort_by)
@@ -44,16 +42,23 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `periods` tells which version wrote each period; `notes` are the writer's own."""
+    """One state of a table: the folder written for it, the folder that holds each period, and its writer's notes."""
 
     number: int
     schema: dict
-    periods: dict[str, int]
+    folder: str
+    periods: dict[str, str]
     notes: dict
 
+    def paths(self, periods: Collection[str] | None = None) -> list[str]:
+        if not self.periods:
+            return [self.folder]
+        chosen = self.periods.keys() if periods is None else self.periods.keys() & set(periods)
+        return [f"{self.periods[period]}/period={period}" for period in sorted(chosen)]
+
 
 class VersionedTable:
-    """A table that is replaced whole or by period, under `version-<n>` folders. The highest is current.
+    """A table that is replaced whole or by period. The highest `version-<n>` file names its current folders.
 
     With `catalog_name`, a catalog view of that name follows the current version.
     """
@@ -66,64 +71,51 @@ class VersionedTable:
 
     def number(self) -> int:
         """The current version's number, or 0 before the first write."""
-        return max(self._numbers(), default=0)
+        return max(map(int, self.folder.suffixes("version-")), default=0)
 
-    def current(self) -> Version | None:
-        number = self.number()
-        return Version(**self.folder.read_json(f"version-{number}/_version.json")) if number else None
+    def exists(self) -> bool:
+        return self.number() > 0
+
+    def current(self) -> Version:
+        if not (number := self.number()):
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
+        return Version(**self.folder.read_json(f"version-{number}"))
 
     def notes(self) -> dict:
-        version = self.current()
-        return version.notes if version else {}
+        return self.current().notes if self.exists() else {}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later writes do not change the returned DataFrame."""
-        version = self._required()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[(self.folder / name).path for name in _data_folders(version, periods)])
+        version = self.current()
+        return _read(self.folder, version.paths(periods), StructType.fromJson(version.schema))
 
     def replace(self, df: DataFrame, periods: Collection[str] | None = None, notes: Mapping | None = None) -> None:
         """Make `df` the whole table, rows and columns, or the whole content of `periods`."""
-        previous = self.current()
-        number = previous.number + 1 if previous else 1
-        kept = {}
-        if previous and periods is not None:
-            kept = {period: writer for period, writer in previous.periods.items() if period not in periods}
-        with self.folder.staged(f"version-{number}") as staging:
-            self.layout.write(df, staging)
-            written = dict.fromkeys(staging.suffixes(f"{PERIOD}="), number)
-            if periods is not None and not written.keys() <= set(periods):
-                raise ValueError(f"Rows for {sorted(written)} were given to replace only {sorted(periods)}")
-            if self.layout.period and not kept and not written:
-                # A partitioned write of no rows leaves no file from which SQL readers could learn the columns.
-                df.limit(0).write.mode("append").parquet(staging.path)
-            version = Version(number, df.schema.jsonValue(), kept | written, dict(notes or {}))
-            staging.write_json("_version.json", vars(version))
+        number, kept = self.number() + 1, {}
+        if number > 1 and periods is not None:
+            kept = {period: folder for period, folder in self.current().periods.items() if period not in periods}
+
+        name = unique_name("data")
+        self.layout.write(df, self.folder / name)
+        written = dict.fromkeys((self.folder / name).suffixes("period="), name) if self.layout.period else {}
+        if periods is not None and not written.keys() <= set(periods):
+            raise ValueError(f"Rows for {sorted(written)} were given to replace only {sorted(periods)}")
+
+        version = Version(number, df.schema.jsonValue(), name, kept | written, dict(notes or {}))
+        self.folder.write_json(f"version-{number}", vars(version))
         self.register()
 
     def register(self) -> None:
         """Point the catalog view at the current version."""
-        if not self.catalog_name:
-            return
-        version = self._required()
-        columns = ", ".join(identifier(field["name"]) for field in version.schema["fields"])
-        files = identifier(f"{self.folder.absolute_path()}/{{{','.join(_data_folders(version))}}}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS SELECT {columns} FROM parquet.{files}")
+        if self.catalog_name:
+            version = self.current()
+            _create_view(self.catalog_name, self.folder, version.paths(), StructType.fromJson(version.schema))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to expire."""
-        version = self._required()
-        in_use = {version.number, *version.periods.values()}
-        return [(self.folder / f"version-{number}").path for number in self._numbers() if number not in in_use]
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(number) for number in self.folder.suffixes("version-"))
-
-    def _required(self) -> Version:
+        """The data folders that the current version does not use, those of failed and running writes included."""
         version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        return version
+        unused = set(self.folder.names()) - {version.folder, *version.periods.values()}
+        return sorted((self.folder / name).path for name in unused if name.startswith("data-"))
 
 
 def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) -> VersionedTable:
@@ -131,23 +123,13 @@ def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) ->
     return VersionedTable(scratch_folder(spark, name), layout)
 
 
-def _data_folders(version: Version, periods: Collection[str] | None = None) -> list[str]:
-    if not version.periods:
-        return [f"version-{version.number}"]
-    return [
-        f"version-{writer}/{PERIOD}={period}"
-        for period, writer in sorted(version.periods.items())
-        if periods is None or period in periods
-    ]
-
-
 class AppendOnlyTable:
     """A table that grows by numbered `batch=<n>` folders, and can itself be read as a stream."""
 
     def __init__(self, folder: Folder, schema: str, layout: Layout = Layout()) -> None:
         self.spark = folder.spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.layout = layout
 
     def last_batch(self) -> int:
@@ -156,8 +138,7 @@ class AppendOnlyTable:
 
     def periods_after(self, batch_id: int) -> list[str]:
         """The periods that later batches added rows to. This lists folders and reads no data."""
-        later = [number for number in self.folder.suffixes("batch=") if int(number) > batch_id]
-        return sorted({p for number in later for p in (self.folder / f"batch={number}").suffixes(f"{PERIOD}=")})
+        return sorted({period for _, period in self._period_folders(after=batch_id)})
 
     def append(self, df: DataFrame, batch_id: int, before_commit: Callable[[], None] = lambda: None) -> None:
         """Add a batch, unless an earlier attempt already did. Suits `foreachBatch`."""
@@ -167,14 +148,44 @@ class AppendOnlyTable:
                 before_commit()
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows so far, or those of some periods. Later batches do not change the returned DataFrame."""
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint, {PERIOD} string")
-        # Without the bound, a query that holds an older and a newer read would take them for the same scan.
-        rows = reader.parquet(self.folder.create().path).where(f"batch <= {self.last_batch()}")
-        if periods is not None:
-            rows = rows.where(one_of(PERIOD, periods))
-        return rows.drop("batch", PERIOD)
+        """The rows so far, or those of some periods. Later batches do not change the returned DataFrame.
+
+        The folders are named one by one. Two reads of the table's root would look like the same
+        scan to Spark, and a query that held an older and a newer one would get the same rows twice.
+        """
+        if periods is None:
+            return _read(self.folder, self._batch_folders(), self.schema)
+        paths = [f"{batch}/period={period}" for batch, period in self._period_folders() if period in periods]
+        return _read(self.folder, paths, self.schema)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
         return reader.parquet(self.folder.create().path)
+
+    def register(self, catalog_name: str) -> None:
+        """Make a catalog view of the batches so far."""
+        _create_view(catalog_name, self.folder, self._batch_folders(), self.schema)
+
+    def _batch_folders(self, after: int = -1) -> list[str]:
+        return [f"batch={number}" for number in self.folder.suffixes("batch=") if int(number) > after]
+
+    def _period_folders(self, after: int = -1) -> list[tuple[str, str]]:
+        batches = self._batch_folders(after)
+        return [(batch, period) for batch in batches for period in (self.folder / batch).suffixes("period=")]
+
+
+def _read(folder: Folder, paths: Iterable[str], schema: StructType) -> DataFrame:
+    reader = folder.spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*[(folder / path).path for path in paths])
+
+
+def _create_view(name: str, folder: Folder, paths: list[str], schema: StructType) -> None:
+    """A view is resolved on every read. A catalog table would be cached, and other sessions would keep old grants."""
+    if any(not entry.startswith("_") for path in paths for entry in (folder / path).names()):
+        files = identifier(f"{folder.absolute_path()}/{{{','.join(paths)}}}")
+        columns = ", ".join(map(identifier, schema.names))
+        query = f"SELECT {columns} FROM parquet.{files} WITH (recursiveFileLookup = true)"
+    else:
+        columns = ", ".join(f"NULL::{field.dataType.simpleString()} AS {identifier(field.name)}" for field in schema)
+        query = f"SELECT {columns} WHERE false"
+    folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -40,9 +40,12 @@ SCHEMAS = {
     "etl_flows": "pipeline_id string, name string, tags map<string,string>, change_time timestamp_ntz",
 }
 
-# A file stream ignores files a week older than the newest it has seen, unless told otherwise.
-# Files that are copied in with their original timestamps must still be loaded.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+FILE_STREAM_OPTIONS = {
+    # By default a stream skips files a week older than the newest it has seen, such as copies that kept their date.
+    "maxFileAge": "36500d",
+    # Bounds the work that a failure repeats, and whatever a micro-batch holds per file.
+    "maxFilesPerTrigger": 50_000,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,7 +56,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An append-only input table as a stream of its files."""
     # A file stream takes a folder or a pattern. As a pattern, the path may be a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

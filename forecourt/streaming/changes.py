@@ -1,11 +1,11 @@
 """Streams that repeat themselves or arrive out of order: resent listings, and changes to the access mapping."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS, listing_schema
 from forecourt.operators.keyed import join_null_safe, replace_by_key
 from forecourt.security.mapping import GRANT_COLUMNS, GRANT_KEY, create_mapping_if_absent, latest_changes
+from forecourt.session import materialize
 from forecourt.sources.folders import Folder, scratch_folder
 from forecourt.sources.stored import AppendOnlyTable, Layout, VersionedTable, scratch_table
 from forecourt.sources.tables import literal_table, read_table, stream_table
@@ -43,28 +43,23 @@ def apply_mapping_changes(changes: DataFrame, mapping: VersionedTable) -> None:
     """
     create_mapping_if_absent(mapping)
     applied = VersionedTable(mapping.folder / "_applied_changes")
+    nothing_applied = literal_table(mapping.spark, [], "user_or_group string, applied_id bigint")
 
     def apply(batch: DataFrame, _: int) -> None:
-        last = applied.read() if applied.current() else literal_table(batch.sparkSession, [], "user_or_group string, applied_id bigint")
-        newer = (
-            latest_changes(batch, "upsert", "reassign", "revoke")
-            .join(last, list(GRANT_KEY), "left")
-            .where("applied_id IS NULL OR applied_id < change_id")
-            .persist()
-        )
-        try:
-            granted = newer.where("change_kind != 'revoke'").select(*GRANT_COLUMNS)
-            mapping.replace(mapping.read().join(newer, list(GRANT_KEY), "left_anti").unionByName(granted))
-            applied.replace(replace_by_key(last, newer.select(*GRANT_KEY, F.expr("change_id AS applied_id")), GRANT_KEY))
-        finally:
-            newer.unpersist()
+        last = applied.read() if applied.exists() else nothing_applied
+        arrived = latest_changes(batch, "upsert", "reassign", "revoke").join(last, list(GRANT_KEY), "left")
+        newer = materialize(arrived.where("applied_id IS NULL OR applied_id < change_id"))
+        granted = newer.where("change_kind != 'revoke'").select(*GRANT_COLUMNS)
+        mapping.replace(mapping.read().join(newer, list(GRANT_KEY), "left_anti").unionByName(granted))
+        applied.replace(replace_by_key(last, newer.selectExpr(*GRANT_KEY, "change_id AS applied_id"), GRANT_KEY))
 
     drain(changes, mapping.folder / "_checkpoint", apply)
 
 
 def stream_dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing stream without resent copies. Corrections differ in some value, so they pass."""
-    return append_unseen_listings(stream_table(spark, data_dir, "car_listings"), scratch_folder(spark, "unique_listings"))
+    raw = stream_table(spark, data_dir, "car_listings")
+    return append_unseen_listings(raw, scratch_folder(spark, "unique_listings"))
 
 
 def stream_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.domain import INTEGER_COLUMNS, LISTING_COLUMNS, listing_schema
+from forecourt.domain import INTEGER_COLUMNS, listing_schema
 from forecourt.operators.rules import REPORT_SCHEMA, RuleSet
 from forecourt.plans.listings import BRONZE_RULES, SILVER_RULES, with_date_and_age, with_integers, with_sale_date
 from forecourt.plans.marts import MONTH_OF_SALE
 from forecourt.sources.folders import Folder, scratch_folder
-from forecourt.sources.landing import LandingFolder
+from forecourt.sources.landing import LandingFolder, with_added_struct
 from forecourt.sources.stored import AppendOnlyTable, Layout
 from forecourt.sources.tables import stream_table
 from forecourt.streaming.runs import drain
@@ -35,32 +35,41 @@ class RunCounts:
 
 
 class Layers:
-    """One run over the bronze and silver tables in `folder`, which also holds their progress and rule counts."""
+    """One run over the bronze and silver tables in `folder`, which also holds their progress and rule counts.
 
-    def __init__(self, folder: Folder, silver_rules: RuleSet = SILVER_RULES) -> None:
+    A folder's bronze has one source for life: a landing folder, or another stream of raw listings.
+    """
+
+    def __init__(
+        self, folder: Folder, silver_rules: RuleSet = SILVER_RULES, added_columns: Mapping[str, str] | None = None
+    ) -> None:
+        bronze_schema = with_added_struct(BRONZE_SCHEMA, added_columns or {})
+        silver_schema = with_added_struct(SILVER_SCHEMA, added_columns or {})
         self.folder = folder
         self.silver_rules = silver_rules
-        self.bronze = AppendOnlyTable(folder / "bronze_listings", BRONZE_SCHEMA)
-        self.silver = AppendOnlyTable(folder / "silver_listings", SILVER_SCHEMA, Layout(MONTH_OF_SALE))
+        self.bronze = AppendOnlyTable(folder / "bronze_listings", bronze_schema)
+        self.silver = AppendOnlyTable(folder / "silver_listings", silver_schema, Layout(MONTH_OF_SALE))
         self.run_id = uuid.uuid4().hex
         self.bronze_counts, self.silver_counts = RunCounts(), RunCounts()
 
     def load_landed(self, landing: LandingFolder) -> None:
         """Take the files not loaded before through bronze and silver. A file is known by its path."""
+
+        def append(lines: DataFrame, batch_id: int) -> None:
+            self.append_bronze(landing.align_batch(lines), batch_id)
+
         with landing.small_file_settings():
-            self.load_bronze(landing.stream_lines(), landing.align_batch)
+            drain(landing.stream_lines(), self.folder / "checkpoints/bronze", append)
         self.load_silver()
 
-    def load_bronze(self, stream: DataFrame, to_listings: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Append the new rows of a stream to bronze. A folder's bronze has one source for life."""
-        drain(stream, self.folder / "checkpoints/bronze", lambda rows, number: self.append_bronze(to_listings(rows), number))
+    def load_bronze(self, raw: DataFrame) -> None:
+        drain(raw, self.folder / "checkpoints/bronze", self.append_bronze)
 
     def load_silver(self) -> None:
         drain(self.bronze.stream(), self.folder / "checkpoints/silver", self.append_silver)
 
     def append_bronze(self, raw: DataFrame, batch_id: int) -> None:
-        typed = with_integers(raw.select(*LISTING_COLUMNS))
-        self._append_checked(typed, batch_id, self.bronze, BRONZE_RULES, self.bronze_counts)
+        self._append_checked(with_integers(raw), batch_id, self.bronze, BRONZE_RULES, self.bronze_counts)
 
     def append_silver(self, bronze_rows: DataFrame, batch_id: int) -> None:
         typed = with_date_and_age(bronze_rows).withColumn("_ingestion_ts", F.current_timestamp())
@@ -69,31 +78,31 @@ class Layers:
     def rule_counts(self) -> DataFrame:
         """The rows checked and failed, per rule, batch and run."""
         reader = self.folder.spark.read.schema(f"run_id string, batch_id bigint, {REPORT_SCHEMA}")
-        return reader.option("recursiveFileLookup", True).json((self.folder / "rule_counts").create().path)
+        return reader.json((self.folder / "rule_counts").create().path)
 
     def _append_checked(
         self, typed: DataFrame, batch_id: int, table: AppendOnlyTable, rules: RuleSet, counts: RunCounts
     ) -> None:
-        """The rules are counted by the pass that writes the rows, and recorded before those rows appear."""
+        """The rules are counted by the tasks that write the rows, and recorded before those rows appear."""
         observation = Observation()
 
         def record() -> None:
             counted = observation.get
             counts.nb_checked += counted["nb_checked"]
             counts.nb_added += counted["nb_kept"]
-            log.info("%s batch %d keeps %d of %d rows", rules.layer, batch_id, counted["nb_kept"], counted["nb_checked"])
-            reports, name = self.folder / "rule_counts", f"{rules.layer}-{batch_id}"
+            log.info("%s keeps %d of %d new rows", rules.layer, counted["nb_kept"], counted["nb_checked"])
+            reports, name = self.folder / "rule_counts", f"{rules.layer}-{batch_id}.json"
             if not reports.holds(name):
-                with reports.staged(name) as staging:
-                    origin = {"run_id": self.run_id, "batch_id": batch_id}
-                    staging.write_json("counts.json", [origin | row for row in rules.report_rows(counted)])
+                origin = {"run_id": self.run_id, "batch_id": batch_id}
+                reports.write_json(name, [origin | row for row in rules.report_rows(counted)])
 
-        table.append(rules.enforce(typed.observe(observation, *rules.counters())), batch_id, before_commit=record)
+        checked = typed.select(*table.schema.names).observe(observation, *rules.counters())
+        table.append(rules.enforce(checked), batch_id, before_commit=record)
 
 
 def ingest_landed(landing: LandingFolder, folder: Folder) -> DataFrame:
-    """Append every line of the new landed files to the table in `folder`, typed but unfiltered, and return the table."""
-    table = AppendOnlyTable(folder, f"file_path string, {TYPED_SCHEMA}")
+    """Append every line of the new landed files to the table in `folder`, typed but unfiltered, and return it."""
+    table = AppendOnlyTable(folder, with_added_struct(f"file_path string, {TYPED_SCHEMA}", landing.added_columns))
 
     def append(lines: DataFrame, batch_id: int) -> None:
         table.append(with_sale_date(with_integers(landing.align_batch(lines))), batch_id)

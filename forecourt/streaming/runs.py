@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from forecourt.session import materialize
 from forecourt.sources.folders import Folder
 from forecourt.sources.stored import VersionedTable
 
@@ -39,13 +40,10 @@ def accumulate(
         if last_added is None:
             table.replace(total_batch(batch), notes={"batch": batch_id})
         elif last_added < batch_id:
-            totals = total_batch(batch).persist()
-            try:
-                periods = table.layout.periods_in(totals)
-                table.replace(combine(table.read(periods).unionByName(totals)), periods, {"batch": batch_id})
-            finally:
-                totals.unpersist()
+            totals = materialize(total_batch(batch))
+            periods = table.layout.periods_in(totals)
+            table.replace(combine(table.read(periods).unionByName(totals)), periods, notes={"batch": batch_id})
 
     drain(stream, table.folder / "_checkpoint", add)
-    if not table.number():
+    if not table.exists():
         table.replace(total_batch(table.spark.createDataFrame([], stream.schema)))

@@ -33,7 +33,8 @@ def update_dealer_totals(raw: DataFrame, dealers: DataFrame, folder: Folder) ->
         lambda batch: summarize(clean(batch), keys, **measures),
         lambda totals: summarize(totals, keys, **{name: f"sum({name})" for name in measures}),
     )
-    return table.read().join(dealers.select("concession_id", "group_id"), "concession_id").select(*keys, "group_id", *measures)
+    known = table.read().join(dealers.select("concession_id", "group_id"), "concession_id")
+    return known.select(*keys, "group_id", *measures)
 
 
 def update_feed_quality(raw: DataFrame, folder: Folder) -> DataFrame:
@@ -57,7 +58,8 @@ def update_feed_quality(raw: DataFrame, folder: Folder) -> DataFrame:
         return summarize(judged, keys, **counts, max_delay_days="max(delay)")
 
     def combine(totals: DataFrame) -> DataFrame:
-        return summarize(totals, keys, **{name: f"sum({name})" for name in counts}, max_delay_days="max(max_delay_days)")
+        sums = {name: f"sum({name})" for name in counts}
+        return summarize(totals, keys, **sums, max_delay_days="max(max_delay_days)")
 
     table = VersionedTable(folder, Layout("substring(string(arrival_date), 1, 7)"))
     accumulate(raw, table, total_batch, combine)
@@ -82,7 +84,8 @@ def update_hourly_cost(usage: DataFrame, prices: DataFrame, folder: Folder) -> D
 def stream_dealer_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dealer-day volume and revenue, kept up to date from the listing stream."""
     dealers = read_table(spark, data_dir, "dim_concession")
-    return update_dealer_totals(stream_table(spark, data_dir, "car_listings"), dealers, scratch_folder(spark, "dealer_totals"))
+    raw = stream_table(spark, data_dir, "car_listings")
+    return update_dealer_totals(raw, dealers, scratch_folder(spark, "dealer_totals"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +96,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly cost of every project tag and product, kept up to date from the usage stream."""
     prices = read_table(spark, data_dir, "list_prices")
-    return update_hourly_cost(stream_table(spark, data_dir, "billing_usage"), prices, scratch_folder(spark, "hourly_cost"))
+    usage = stream_table(spark, data_dir, "billing_usage")
+    return update_hourly_cost(usage, prices, scratch_folder(spark, "hourly_cost"))

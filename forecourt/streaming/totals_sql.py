@@ -11,8 +11,10 @@ STREAM_DEALER_DAILY_TOTALS = f"""
 STREAM_QUALITY_MONITOR = f"""
     SELECT arrival_date, group_id, count(*) AS nb_rows, count(*) FILTER ('drop' IN actions) AS nb_dropped,
            count(*) FILTER ('warn' IN actions AND 'drop' NOT IN actions) AS nb_warned,
-           count(*) FILTER (arrival_date - sale_date > 1) AS nb_late, max(arrival_date - sale_date)::INTEGER AS max_delay_days
-    FROM (SELECT *, arrived_at::DATE AS arrival_date, [rule.action FOR rule IN outcomes IF rule.holds IS NOT TRUE] AS actions
+           count(*) FILTER (arrival_date - sale_date > 1) AS nb_late,
+           max(arrival_date - sale_date)::INTEGER AS max_delay_days
+    FROM (SELECT *, arrived_at::DATE AS arrival_date,
+                 [rule.action FOR rule IN outcomes IF rule.holds IS NOT TRUE] AS actions
           FROM ({JUDGED_LISTINGS}))
     GROUP BY ALL"""
 

@@ -1,8 +1,8 @@
 """Where a warehouse keeps its tables.
 
-    <root>/landing/sales/sale_date=<date>/   CSV files, unless the landing folder lies elsewhere
-    <root>/loads/load-<n>/                   bronze, silver, their progress and rule counts
-    <root>/tables/<name>/version-<n>/        dimensions, marts, snapshots, grants and reports
+<root>/landing/sales/sale_date=<date>/   CSV files, unless the landing folder lies elsewhere
+<root>/loads/load-<n>/                   bronze, silver, their progress and rule counts
+<root>/tables/<name>/                    dimensions, marts, snapshots, grants and reports
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,9 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self.landing = LandingFolder(Folder(spark, landing) if landing else self.root / "landing")
         self.schema = schema
         self.silver_rules = silver_rules
+        self._landing = Folder(spark, landing) if landing else self.root / "landing"
         if schema:
             location = quoted((self.root / "catalog").absolute_path())
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} LOCATION {location}")
@@ -44,42 +44,56 @@ class Warehouse:
         root = new_work_folder(spark, "warehouse")
         return cls(spark, root, schema=root.rpartition("/")[2].replace("-", "_") if in_catalog else None)
 
-    def sql_name(self, name: str) -> str:
-        if not self.schema:
-            raise ValueError("SQL views need a warehouse with a catalog schema")
-        return f"{identifier(self.schema)}.{identifier(name)}"
+    @property
+    def landing(self) -> LandingFolder:
+        return LandingFolder(self._landing, self._added_columns())
+
+    def layers(self) -> Layers:
+        """The current bronze and silver tables."""
+        return Layers(self.root / f"loads/load-{self.load_number()}", self.silver_rules, self._added_columns())
+
+    def load_number(self) -> int:
+        return max(map(int, (self.root / "loads").suffixes("load-")), default=0)
+
+    def start_new_load(self) -> None:
+        """Switch to empty bronze and silver tables with no load progress. The earlier ones stay on disk, unused."""
+        (self.root / f"loads/load-{self.load_number() + 1}").create()
 
     def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
         return VersionedTable(self.root / "tables" / name, layout, self.sql_name(name) if self.schema else None)
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
     def mart(self, mart: Mart) -> VersionedTable:
         return self.table(mart.name, mart.layout)
 
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
     def tables(self) -> dict[str, VersionedTable]:
         """The tables that have been written, by name."""
-        found = {name: self.table(name) for name in (self.root / "tables").suffixes("")}
-        return {name: table for name, table in found.items() if table.current()}
+        found = {name: self.table(name) for name in (self.root / "tables").names()}
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def sql_name(self, name: str) -> str:
+        if not self.schema:
+            raise ValueError("SQL views need a warehouse with a catalog schema")
+        return f"{identifier(self.schema)}.{identifier(name)}"
+
+    def register_layers(self) -> None:
+        if self.schema:
+            layers = self.layers()
+            layers.bronze.register(self.sql_name("bronze_listings"))
+            layers.silver.register(self.sql_name("silver_listings"))
 
     def register_tables(self) -> None:
         """Enter all tables in the catalog, for a session whose catalog does not outlive it."""
+        self.register_layers()
         run_each(self.spark, VersionedTable.register, self.tables().values())
 
-    def load_number(self) -> int:
-        return max(map(int, (self.root / "loads").suffixes("load-")), default=0)
-
-    def layers(self) -> Layers:
-        """The current bronze and silver tables."""
-        return Layers(self.root / f"loads/load-{self.load_number()}", self.silver_rules)
-
-    def start_new_load(self) -> None:
-        """Switch to empty bronze and silver tables with no load progress. The earlier ones stay on disk, unused."""
-        (self.root / f"loads/load-{self.load_number() + 1}").create()
-
     def superseded_folders(self) -> list[str]:
-        """Folders that nothing current reads. The library deletes nothing; expire these once old readers are done."""
-        loads, current = self.root / "loads", self.load_number()
-        old_loads = [(loads / f"load-{number}").path for number in loads.suffixes("load-") if int(number) != current]
+        """The earlier loads and table versions, which nothing current reads. Ask while no job is writing."""
+        loads, current = self.root / "loads", f"load-{self.load_number()}"
+        old_loads = [(loads / name).path for name in loads.names() if name != current]
         return old_loads + [folder for table in self.tables().values() for folder in table.superseded_folders()]
+
+    def _added_columns(self) -> dict[str, str]:
+        return self.table("landing_schema").notes().get("added_columns", {})

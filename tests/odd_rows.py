@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of them, the corrupted text and the names included, are made up for the tests."""
+"""Awkward rows for every input table. The names and the corrupted text are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,15 +10,19 @@ import pyarrow.parquet as pq
 from forecourt.sources.tables import SCHEMAS
 from tests.support import arrow_table, dealer, grant, listing, member
 
-NUMBERS = ["+12", " 12 ", "0012", "\t12", "12\n", "1 2", "12.0", "1e3", "٣", "", " ", "-", "2147483647", "2147483648", "-2147483648"]
-DATES = ["2025-02-30", "2025-1-5", " 2025-10-04", "2025-10-04\n", "0000-01-01", "2024-02-29", "2025-09-28", "2026-01-18", ""]
-TEXTS = ['a,"b"', '"', '""', "back\\slash\\", "two\nlines", "cr\r", "# hash", " padded ", "", "NULL", "l'été", "🚗", "ｚ", None]
+NUMBERS = ["+12", " 12 ", "0012", "\t12", "12\n", "1 2", "12.0", "1e3", "٣", "", " ", "-"]
+NUMBERS += ["2147483647", "2147483648", "-2147483648"]
+DATES = ["2025-02-30", "2025-1-5", " 2025-10-04", "2025-10-04\n", "0000-01-01", ""]
+DATES += ["2024-02-29", "2025-09-28", "2026-01-18"]
+TEXTS = ['a,"b"', '"', '""', "back\\slash\\", "two\nlines", "cr\r", "# hash", " padded "]
+TEXTS += ["", "NULL", "l'été", "🚗", "ｚ", None]
 
 
 def _listings() -> list[dict]:
     changes = [{name: text} for name in ("price", "km", "year_immat", "nb_photos") for text in NUMBERS]
     changes += [{"sale_date": text} for text in DATES]
-    changes += [{name: text} for name in ("concession_id", "group_id", "model_id", "brand", "version", "etat") for text in TEXTS]
+    for name in ("concession_id", "group_id", "model_id", "brand", "version", "etat"):
+        changes += [{name: text} for text in TEXTS]
     changes += [{"concession_id": f"TWIN-{i}", "group_id": f"GRP-0{i}", "price": "900000000"} for i in (1, 2)]
     changes += [{"model": spelling} for spelling in ("BRISANNE", "Brisanne ", "Brisânne")]
     odd = [listing(listing_id=f"ODD-{i}", **change) for i, change in enumerate(changes)]
@@ -32,7 +36,9 @@ def _files() -> list[dict]:
     contents = {
         "sale_date=2026-01-20/blank start.csv": f"\n\r\n{header}\n\n{line}\r\n \n,\n",
         "sale_date=2026-01-20/header+again%20é.csv": f"{header}\n{header}\n{line}\n9100,10,LATE-1",
-        "sale_date=2026-01-20/quoted.csv": '"price","km","listing_id","a ""b""",brand\n"1","2","x,""y""","z,",""\n3,4,"""",,"a"',
+        "sale_date=2026-01-20/quoted.csv": (
+            '"price","km","listing_id","a ""b""",brand\n"1","2","x,""y""","z,",""\n3,4,"""",,"a"'
+        ),
         "sale_date=2025-10-04/correction.csv": f"{header},sale_date\n7,7,FLOOD,CON-000,2020-01-01,surplus\n",
         "sale_date=2025-10-06/header only.csv": f"{header},never_filled\n",
         "sale_date=2025-10-07/empty.csv": "\r\n\n",
@@ -67,7 +73,7 @@ def _members() -> list[dict]:
 def _usage() -> list[dict]:
     return [
         {
-            "record_id": i,
+            "record_id": day,
             "sku_name": "ODD_SKU",
             "usage_quantity": Decimal(quantity),
             "usage_start_time": datetime(2026, 2, day),
@@ -75,7 +81,7 @@ def _usage() -> list[dict]:
             "custom_tags": {"project": "showroom"},
             "usage_metadata": {"dlt_pipeline_id": "odd-flow"},
         }
-        for i, (day, quantity) in enumerate([(1, "-0.00005"), (2, "999999999999.999999"), (3, "0.00005"), (4, "1"), (5, "1")])
+        for day, quantity in enumerate(["-0.00005", "999999999999.999999", "0.00005", "1", "1"], start=1)
     ]
 
 
@@ -84,28 +90,38 @@ def _prices() -> list[dict]:
         span = {"price_start_time": datetime(2026, 2, start), "price_end_time": datetime(2026, 2, end)}
         return {"sku_name": "ODD_SKU", **span, "pricing": {"default": amount and Decimal(amount)}}
 
-    return [price(1, 2, "1"), price(2, 4, "999999.9999"), price(3, 4, "1"), price(3, 4, "1"), price(4, 5, None), price(5, 1, "1")]
+    overlapping = [price(2, 4, "999999.9999"), price(3, 4, "1"), price(3, 4, "1")]
+    return [price(1, 2, "1"), *overlapping, price(4, 5, None), price(5, 1, "1")]
 
 
 def _odd_rows() -> dict[str, list[dict]]:
     def change(change_id: int, kind: str, group_id: str | None = None) -> dict:
-        return {"change_id": change_id, "change_kind": kind, "changed_at": datetime(2026, 1, 1), **grant("o'deep", group_id)}
+        request = {"change_id": change_id, "change_kind": kind, "changed_at": datetime(2026, 1, 1)}
+        return request | grant("o'deep", group_id)
 
     flow = {"pipeline_id": "odd-flow", "tags": {"project": "showroom"}, "change_time": datetime(2026, 1, 1)}
     return {
         "car_listings": _listings(),
         "landing_files": _files(),
         "dim_concession": [
-            *[dealer(f"TWIN-{i}", f"GRP-0{i}", concession_name="Jumeaux", group_name="Commun", size="s") for i in (1, 2)],
+            dealer("TWIN-1", "GRP-01", concession_name="Jumeaux", group_name="Commun", size="s"),
+            dealer("TWIN-2", "GRP-02", concession_name="Jumeaux", group_name="Commun", size="s"),
             dealer("IDLE", "GRP-12", size="XXL"),
         ],
         "user_group_mapping": [
             *[grant("level-13", "GRP-03"), grant("level-9", "GRP-06"), grant("level-11", "GRP-06")],
             *[grant("o'deep", "GRP-07", None)] * 2,
-            *[grant("chief", "GRP-01", True), grant("chief", "GRP-02"), grant("setup@hq.example"), grant("setup@hq.example")],
-            *[grant(None, "GRP-01", True), grant(None), grant("lead@hq.example", "l'été"), grant("lead@hq.example", "back\\slash\\")],
+            *[grant("chief", "GRP-01", True), grant("chief", "GRP-02")],
+            *[grant("setup@hq.example")] * 2,
+            *[grant(None, "GRP-01", True), grant(None)],
+            *[grant("lead@hq.example", "l'été"), grant("lead@hq.example", "back\\slash\\")],
+        ],
+        "mapping_changes": [
+            change(3, "upsert", "GRP-08"),
+            change(1, "revoke"),
+            change(2, "reassign"),
+            change(4, "audit"),
         ],
-        "mapping_changes": [change(3, "upsert", "GRP-08"), change(1, "revoke"), change(2, "reassign"), change(4, "audit")],
         "directory_members": _members(),
         "billing_usage": _usage(),
         "list_prices": _prices(),

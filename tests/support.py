@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.plans.listings import clean
 from forecourt.sources.landing import LandingFolder
 from forecourt.sources.tables import SCHEMAS
 
@@ -65,8 +66,8 @@ def _close(got: object, wanted: object) -> bool:
     return math.isclose(got, wanted, rel_tol=1e-12) if both_floats else got == wanted
 
 
-def assert_same_as_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str, ordered: bool = False) -> None:
-    assert_same_rows(actual, pa.table(connection.sql(sql)), ordered)
+def assert_same_as_sql(actual: pa.Table, duck: duckdb.DuckDBPyConnection, sql: str, ordered: bool = False) -> None:
+    assert_same_rows(actual, pa.table(duck.sql(sql)), ordered)
 
 
 def plan_of(df: DataFrame) -> str:
@@ -89,6 +90,10 @@ def frame(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
 
 
+def cleaned(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
+    return clean(frame(spark, "car_listings", records))
+
+
 def deliver(data_dir: Path, name: str, table: pa.Table) -> None:
     """Add one more file to an input table that is a folder."""
     folder = data_dir / f"{name}.parquet"

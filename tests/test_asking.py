@@ -22,7 +22,8 @@ def read_mart(spark, data_dir):
 def test_synonyms_make_the_same_request():
     glossary = Glossary(filters=(*FILTERS, brand_filter("Calmèze")))
     by_name = glossary.request(["ca_total", "prix_moyen"], ["brand"], ["VO", "Calmèze"])
-    assert glossary.request(["chiffre d'affaires", "CA", "average price"], ["marque"], ["occasions", "calmeze"]) == by_name
+    measures = ["chiffre d'affaires", "CA", "average price"]
+    assert glossary.request(measures, ["marque"], ["occasions", "calmeze"]) == by_name
     with pytest.raises(UnknownTermError, match="marge"):
         glossary.request(["marge"])
     with pytest.raises(UnknownTermError):
@@ -62,7 +63,10 @@ def test_standing_questions_get_their_saved_answer(read_mart, duck, question, an
             "Les 2 villes avec le CA le plus faible ce mois-ci",
             "city, sum(price) WHERE sale_date >= '2026-01-01' GROUP BY 1 ORDER BY 2, 1 LIMIT 2",
         ),
-        ("Quel segment a le plus de Dovrik en 2026 ?", "segment, count(*) WHERE brand = 'Dovrik' AND year(sale_date) = 2026 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1"),
+        (
+            "Quel segment a le plus de Dovrik en 2026 ?",
+            "segment, count(*) WHERE brand = 'Dovrik' AND year(sale_date) = 2026 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1",
+        ),
         ("Volume du segment A", "count(*) WHERE segment = 'A'"),
         (
             "CA des Orsique et des Dovrik en octobre et novembre",
@@ -74,7 +78,9 @@ def test_other_questions_are_composed_from_their_terms(read_mart, duck, question
     assert ask(question, read_mart).collect() == duck.sql(f"FROM ({LISTINGS_DETAIL}) SELECT {selection}").fetchall()
 
 
-@pytest.mark.parametrize("question", ["CA des Dovrick", "CA sauf occasion", "CA par marque à 20000", "Plus de 5 annonces", "?"])
+@pytest.mark.parametrize(
+    "question", ["CA des Dovrick", "CA sauf occasion", "CA par marque à 20000", "Plus de 5 annonces", "?"]
+)
 def test_a_question_that_is_not_fully_understood_is_refused(read_mart, question):
     with pytest.raises(UnknownTermError):
         ask(question, read_mart)

@@ -16,17 +16,19 @@ def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
     report = run("setup", *inputs, "--admin", "boss", "--calendar-end", "2026-12-31")
     assert all(f"{mart}_synced" in report for mart in KEYS)
     assert spark.table("first_days.listings_detail").where("year = 2026").count() > 0
+    assert 0 < spark.table("first_days.silver_listings").count() < spark.table("first_days.bronze_listings").count()
 
     assert run("export-next-day", *inputs) == "Exported 2026-01-19\n"
     assert run("update") == report
     assert "valid_photos" in run("rule-counts")
 
     count = "SELECT concat('seen=', count(*)) FROM v_listings_detail"
-    assert f"seen={Warehouse(spark, tmp_path).read('listings_detail').count()}|" in run("sql", count, "--caller", "boss")
+    total = Warehouse(spark, tmp_path).read("listings_detail").count()
+    assert f"seen={total}|" in run("sql", count, "--caller", "boss")
     assert "seen=0|" in run("sql", count, "--caller", "nobody")
     assert "Jumeaux" in run("ask", "Top 10 concessions par CA", "--caller", "boss")
     assert "cost_daily_trend" in run("cost-report", *inputs, "--as-of", "2026-02-05")
-    assert "user_group_mapping/version-1" in run("superseded")
+    assert "user_group_mapping/data-" in run("superseded")
 
 
 def test_setup_needs_a_named_admin(tmp_path):

@@ -37,15 +37,18 @@ def test_integers_are_a_sign_and_ascii_digits_within_32_bits(spark):
 
 def test_dates_must_be_real_and_written_in_full(spark):
     parsed = apply(spark, parse_date("text"), [*DATES, "2025-10-04T00", "12025-10-04", "2025-10", "9999-12-31", None])
-    assert sorted(str(day) for day in parsed.values() if day) == ["2024-02-29", "2025-09-28", "2026-01-18", "9999-12-31"]
+    accepted = sorted(str(day) for day in parsed.values() if day)
+    assert accepted == ["2024-02-29", "2025-09-28", "2026-01-18", "9999-12-31"]
 
 
 def test_fields_split_as_the_csv_module_wrote_them(spark):
     generator, lines = random.Random(1), {}
     for _ in range(500):
-        fields = ["".join(generator.choices('a,"\\ é', k=generator.randrange(4))) for _ in range(generator.randrange(2, 6))]
+        lengths = generator.choices(range(4), k=generator.randrange(2, 6))
+        fields = ["".join(generator.choices('a,"\\ é', k=length)) for length in lengths]
         written = io.StringIO()
-        csv.writer(written, lineterminator="", quoting=generator.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(fields)
+        quoting = generator.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(written, lineterminator="", quoting=quoting).writerow(fields)
         lines[written.getvalue()] = fields
     lines['"' + 'x,""' * 100_000 + '",end'] = ['x,"' * 100_000, "end"]
     assert apply(spark, F.expr(split_fields("text")), lines) == lines
@@ -61,7 +64,8 @@ def test_ratios_are_rounded_half_up_exactly(spark):
     table = literal_table(spark, [*pairs, (1, 0)], "a bigint, b bigint")
     found = table.selectExpr(rounded_ratio("a", "b"), rounded_percent("a", "b")).collect()
     half = Fraction(1, 2)
-    assert found == [(int(Fraction(a, b) + half), int(Fraction(1000 * a, b) + half) / 10) for a, b in pairs] + [(None, None)]
+    expected = [(int(Fraction(a, b) + half), int(Fraction(1000 * a, b) + half) / 10) for a, b in pairs]
+    assert found == [*expected, (None, None)]
 
 
 def test_open_days_are_numbered_without_gaps(spark):

@@ -40,7 +40,8 @@ def test_files_on_disk_read_like_archived_ones_however_they_are_split(spark, dat
     extra = frame(spark, "landing_files", [{"file_path": path, "content": text} for path, text in contents.items()])
     files = read_table(spark, data_dir, "landing_files").unionByName(extra)
     land(landing, dict(files.select("file_path", "content").collect()))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}):
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, splitting):
         found = rows(landing.read())
     assert found == rows(file_listings(files).select("file_path", *LISTING_COLUMNS))
 
@@ -48,7 +49,8 @@ def test_files_on_disk_read_like_archived_ones_however_they_are_split(spark, dat
 def test_any_text_survives_an_export(spark, landing):
     raw = frame(spark, "car_listings", [listing(listing_id=text, nb_photos=text) for text in TEXTS] + [{}])
     assert landing.replace_all(with_sale_date(raw)) == len(TEXTS) + 1
-    expected = raw.select(*[F.nullif(name, F.lit("")).alias(name) for name in LISTING_COLUMNS]).fillna("unknown", "sale_date")
+    without_empty_text = raw.select(*[F.nullif(name, F.lit("")).alias(name) for name in LISTING_COLUMNS])
+    expected = without_empty_text.fillna({"sale_date": "unknown"})
     assert rows(landing.read_history()) == rows(landing.read().drop("file_path")) == rows(expected)
     assert [text.splitlines()[0] for text in files_of(landing, "2025-10-04").values()] == [",".join(HISTORY_LAYOUT)]
 
@@ -66,6 +68,20 @@ def test_only_delivered_days_are_replaced(spark, landing):
     assert files_of(landing, "2025-10-01") == untouched
 
 
+def test_replaced_files_are_kept_and_a_failed_export_changes_nothing(spark, landing):
+    land(landing, {f"sales/sale_date=2025-10-0{day}/own-{day}.csv": "price\n1" for day in (1, 2)})
+    failing = with_sale_date(on_days(spark, "2025-10-01")).withColumn("km", F.raise_error("km").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        landing.replace_all(failing)
+    assert rows(landing.read().select("price")) == [("1",), ("1",)]
+
+    landing.replace_days(with_sale_date(on_days(spark, "2025-10-01")))
+    landing.replace_all(with_sale_date(on_days(spark, "2025-10-03")))
+    assert rows(landing.read().select("sale_date")) == [("2025-10-03",)]
+    kept = Path(landing.folder.path).glob("_replaced-*/sales/*/own-*")
+    assert sorted(path.name for path in kept) == ["own-1.csv", "own-2.csv"]
+
+
 def test_daily_exports_skip_sundays_and_move_past_empty_days(spark, landing):
     raw = on_days(spark, "2025-10-04", "2025-10-04", "2025-10-05", "2025-10-07")
     saturday = exports.export_next_day(landing, raw, first_day=date(2025, 10, 4))

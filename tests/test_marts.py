@@ -9,7 +9,7 @@ from forecourt.plans import marts, questions
 from forecourt.plans.calendar import build_calendar
 from forecourt.plans.listings import clean, rejected, silver_rules, with_warnings
 from forecourt.plans.trends import silent_spells
-from tests.support import dealer, frame, listing, rows
+from tests.support import cleaned, dealer, frame, listing, rows
 
 FIELDS = ("listing_id", "sale_date", "concession_id", "group_id", "etat", "energy", "price", "km")
 LISTINGS = [
@@ -57,7 +57,8 @@ def test_detail_loses_unknown_dealers_but_not_days_beyond_the_calendar(spark, ra
 
 def test_a_null_condition_is_neither_new_nor_used(spark, raw, dealers):
     kpis = marts.build_daily_kpis(clean(raw), dealers, build_calendar(spark)).where("sale_date = '2025-10-04'")
-    shown = kpis.select("concession_id", "nb_listings", "nb_neuf", "nb_occasion", "revenue_neuf", "revenue_occasion", "nb_thermique")
+    measures = ["nb_listings", "nb_neuf", "nb_occasion", "revenue_neuf", "revenue_occasion", "nb_thermique"]
+    shown = kpis.select("concession_id", *measures)
     assert rows(shown) == [("CON-000", 2, 1, 1, 30000, 10000, 1), ("CON-001", 1, 0, 0, 0, 0, 0)]
 
 
@@ -82,7 +83,7 @@ def test_tied_groups_share_a_rank_and_leave_a_gap(raw, dealers):
 
 def test_sundays_neither_count_in_a_silent_spell_nor_break_it(spark, dealers):
     days = {"CON-000": ["2025-10-05", "2025-10-12", "2025-10-19"], "CON-001": ["2025-10-08", "2025-10-16"]}
-    listings = clean(frame(spark, "car_listings", [listing(concession_id=c, sale_date=day) for c in days for day in days[c]]))
+    listings = cleaned(spark, [listing(concession_id=name, sale_date=day) for name in days for day in days[name]])
     assert rows(silent_spells(listings, dealers)) == [
         ("CON-000", date(2025, 10, 6), date(2025, 10, 18), 12, True),
         ("CON-001", date(2025, 10, 9), date(2025, 10, 15), 6, False),

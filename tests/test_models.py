@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import CONDITIONS, HISTORY_END, HISTORY_START
 from forecourt.models import condition, peers, pricing, volume
-from forecourt.plans.listings import clean, read_clean_listings
+from forecourt.plans.listings import read_clean_listings
 from forecourt.plans.listings_sql import CLEAN_LISTINGS
 from forecourt.plans.planning_sql import DEALER_DAYS
 from forecourt.sources.tables import literal_table, read_table
-from tests.support import assert_same_as_sql, frame, listing, open_duckdb, rows
+from tests.support import assert_same_as_sql, cleaned, frame, listing, open_duckdb, rows
 
 TRAINING = f"FROM ({CLEAN_LISTINGS}) WHERE sale_date <= '2025-12-31'"
 TRAINING_DAYS = f"""
@@ -57,7 +57,7 @@ def test_conditions_beat_the_most_frequent_one(spark, tables):
 def test_any_vehicle_gets_a_prediction_that_ignores_its_own_answer(spark, data_dir, nb_examples):
     examples = read_clean_listings(spark, data_dir).limit(nb_examples)
     oddities = [{}, {"model_id": None}, {"model_id": "new", "energy": "?"}, {"year_immat": None, "km": "2147483647"}]
-    vehicles = clean(frame(spark, "car_listings", [listing(**oddity) for oddity in oddities]))
+    vehicles = cleaned(spark, [listing(**oddity) for oddity in oddities])
 
     prices, conditions = pricing.PriceModel.fit(examples), condition.ConditionModel.fit(examples)
     predicted = rows(prices.predict(vehicles).select("predicted_price"))
@@ -72,14 +72,15 @@ def test_a_rise_in_the_medians_is_pooled_by_weight(spark):
     prices = {"2025": [100], "2024": [60, 60, 60], "2023": [80], "2000": [10]}
     records = [listing(year_immat=year, price=str(price)) for year in prices for price in prices[year]]
     models = frame(spark, "dim_model", [{"model_id": "MOD-001", "segment": "B", "price_min": 50, "price_max": 150}])
-    curve = rows(pricing.fit_depreciation(clean(frame(spark, "car_listings", records)), models).select("age", "depreciation"))
+    curve = rows(pricing.fit_depreciation(cleaned(spark, records), models).select("age", "depreciation"))
     assert curve == [(0, 1.0), (1, pytest.approx(0.65)), (2, pytest.approx(0.65)), (10, 0.1)]
 
 
 def test_fitted_volumes_are_products_that_reproduce_every_slice(spark, tables):
     fitted = volume.volume_factor_fit(spark, tables).toArrow()
     cells = f"""SELECT size, month(sale_date)::INTEGER AS month, isodow(sale_date)::INTEGER AS day_of_week,
-                       count(*) AS nb_dealer_days, sum(listed)::BIGINT AS nb_listings FROM ({TRAINING_DAYS}) GROUP BY ALL"""
+                       count(*) AS nb_dealer_days, sum(listed)::BIGINT AS nb_listings
+                FROM ({TRAINING_DAYS}) GROUP BY ALL"""
     assert_same_as_sql(fitted.drop_columns("fitted_per_day"), open_duckdb(tables), cells)
 
     table = fitted.to_pandas().eval("expected = fitted_per_day * nb_dealer_days")

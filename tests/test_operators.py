@@ -25,7 +25,7 @@ def assert_even(counts: Counter, nb_members: int) -> None:
 
 def test_median_is_exact_for_any_group(spark):
     generator = random.Random(2)
-    groups = {f"g{size}": [generator.randint(-3000, 3000) for _ in range(size)] for size in range(1, 40)}
+    groups = {f"g{size}": [generator.randint(-3000, 3000) * size for _ in range(size)] for size in range(1, 40)}
     groups |= {
         None: [1, 2],
         "far apart": [-(2**31), 2**31 - 1],
@@ -65,7 +65,8 @@ def test_a_null_breaks_a_rule_and_only_drop_rules_remove_rows(spark):
     second = RuleSet("second", (Rule("small", "n < 2", Action.WARN),))
     table = literal_table(spark, zip([None, 0, 1, 2]), "n int")
     assert rows(second.enforce(first.enforce(table))) == [(1,), (2,)]
-    assert rows(table.select("n", first.broken_rules(Action.WARN))) == [(None, ["even"]), (0, []), (1, ["even"]), (2, [])]
+    warnings = table.select("n", first.broken_rules(Action.WARN))
+    assert rows(warnings) == [(None, ["even"]), (0, []), (1, ["even"]), (2, [])]
     assert rows(rule_report(table, [first, second])) == [
         ("first", "even", "warn", 4, 2),
         ("first", "it's positive", "drop", 4, 2),
@@ -98,7 +99,8 @@ def test_assignment_keeps_to_the_covering_members_where_there_are_any(spark):
     assert sorted(row.id for row in found) == list(range(6000))
     for area, covered, candidates in (("north", True, "ab"), ("south", True, "b"), ("North", False, "abc")):
         here = [row for row in found if row.area == area]
-        assert {(row.covered, row.nb_candidates, row.member) for row in here} == {(covered, len(candidates), m) for m in candidates}
+        assert {(row.covered, row.nb_candidates) for row in here} == {(covered, len(candidates))}
+        assert {row.member for row in here} == set(candidates)
         assert_even(Counter(row.member for row in here), len(candidates))
 
 
@@ -122,5 +124,7 @@ def test_labels_reach_every_descendant_by_the_shortest_path(spark):
             seen |= frontier
             frontier, hops = {child for parent, child in edges if parent in frontier} - seen, hops + 1
 
-    found = inherit_labels(literal_table(spark, seeds, "node int, label string"), literal_table(spark, edges, "parent int, child int"))
+    found = inherit_labels(
+        literal_table(spark, seeds, "node int, label string"), literal_table(spark, edges, "parent int, child int")
+    )
     assert rows(found) == sorted((*key, *min(paths)) for key, paths in expected.items())

@@ -5,9 +5,9 @@ from collections import Counter
 from datetime import date
 
 from forecourt.plans import planning, vehicles
-from forecourt.plans.listings import clean, read_clean_listings
+from forecourt.plans.listings import read_clean_listings
 from forecourt.sources.tables import literal_table, read_table
-from tests.support import dealer, frame, listing, rows
+from tests.support import cleaned, dealer, frame, listing, rows
 
 
 def assert_shares(values, percentages):
@@ -33,7 +33,7 @@ def test_missing_categories_are_drawn_by_age_and_segment(spark):
         for segment in ("B-EV", "B-ev", None)
         for i in range(500)
     ]
-    filled = vehicles.with_filled_categories(clean(frame(spark, "car_listings", records))).collect()
+    filled = vehicles.with_filled_categories(cleaned(spark, records)).collect()
     for year, shares in by_year.items():
         assert_shares([row.etat_filled for row in filled if row.year_immat == (year and int(year))], shares)
     assert_shares([row.energy_filled for row in filled if row.segment == "B-EV"], {"Électrique": 100})
@@ -82,7 +82,8 @@ def test_every_listing_id_gets_one_real_model(spark, data_dir, duck):
     assigned = rows(planning.hash_assign(spark, data_dir))
     ids = duck.sql("SELECT DISTINCT listing_id FROM car_listings WHERE listing_id IS NOT NULL ORDER BY 1").fetchall()
     assert [row[:1] for row in assigned] == ids
-    assert {row[1:] for row in assigned} == set(duck.sql("SELECT model_id, brand, model, version FROM dim_model").fetchall())
+    models = duck.sql("SELECT model_id, brand, model, version FROM dim_model").fetchall()
+    assert {row[1:] for row in assigned} == set(models)
 
 
 def test_every_dealer_gets_a_group_that_covers_it_if_one_does(spark, data_dir):

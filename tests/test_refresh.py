@@ -11,7 +11,7 @@ from tests.support import dealer, frame, land, rows
 
 
 def land_day(warehouse, day, *listings):
-    lines = [f"{listing_id},{price},0,CON-{group},GRP-{group},Veltrane,Brisanne,I" for listing_id, price, group in listings]
+    lines = [f"{name},{price},0,CON-{group},GRP-{group},Veltrane,Brisanne,I" for name, price, group in listings]
     header = "listing_id,price,km,concession_id,group_id,brand,model,version"
     land(warehouse.landing, {f"sales/sale_date={day}/export.csv": "\n".join([header, *lines])})
 
@@ -38,7 +38,8 @@ def fail_to_write(monkeypatch, table_name):
 @pytest.fixture
 def warehouse(spark):
     warehouse = Warehouse.scratch(spark)
-    warehouse.table("dim_concession").replace(frame(spark, "dim_concession", [dealer(f"CON-{i}", f"GRP-{i}") for i in (1, 2)]))
+    dealers = [dealer(f"CON-{i}", f"GRP-{i}") for i in (1, 2)]
+    warehouse.table("dim_concession").replace(frame(spark, "dim_concession", dealers))
     warehouse.table("dim_date").replace(build_calendar(spark))
     land_day(warehouse, "2025-10-04", ("A", 100, 1), ("B", 200, 2))
     land_day(warehouse, "2025-11-04", ("C", 300, 1))
@@ -93,3 +94,20 @@ def test_a_new_dimension_rebuilds_only_what_depends_on_it(warehouse, monkeypatch
     with pytest.raises(OSError, match="disk full"):
         serving.publish_snapshots(warehouse)
     assert rows(warehouse.read(LISTINGS_DETAIL.snapshot_name)) == old_snapshot
+
+
+def test_added_columns_reach_silver_once_their_schema_is_adopted(spark):
+    warehouse = Warehouse.scratch(spark)
+
+    def load(name, content, adopt):
+        land(warehouse.landing, {f"sales/sale_date=2026-01-02/{name}.csv": content})
+        if adopt:
+            refresh.adopt_landed_schema(warehouse)
+        warehouse.layers().load_landed(warehouse.landing)
+        return warehouse.layers().silver.read()
+
+    assert "added" not in load("a", "listing_id,price,km,nb portes\nA,1,0,3", adopt=False).columns
+    load("b", "listing_id,price,km,nb portes\nB,1,0,5", adopt=True)
+    silver = load("c", "listing_id,remise,price,km,nb portes\nC,2.5,1,0,cinq", adopt=True)
+    assert silver.select("added.*").dtypes == [("nb portes", "int"), ("remise", "double")]
+    assert rows(silver.select("listing_id", "added.*")) == [("A", None, None), ("B", 5, None), ("C", None, 2.5)]

@@ -6,10 +6,9 @@ from forecourt.domain import LISTING_COLUMNS
 from forecourt.jobs.corrections import merge_corrections
 from forecourt.jobs.cost_reports import store_cost_reports
 from forecourt.plans.cost import CostScope
-from forecourt.plans.listings import clean
 from forecourt.sources.stored import VersionedTable
 from forecourt.warehouse import Warehouse
-from tests.support import frame, listing, rows
+from tests.support import cleaned, frame, listing, rows
 
 
 def test_cost_reports_are_replaced_by_date(spark, data_dir):
@@ -23,7 +22,7 @@ def test_cost_reports_are_replaced_by_date(spark, data_dir):
 
 def test_merging_the_same_files_again_changes_no_listing(spark, folder):
     table = VersionedTable(folder)
-    table.replace(clean(frame(spark, "car_listings", [listing(listing_id=name) for name in "AB"])).select(*LISTING_COLUMNS))
+    table.replace(cleaned(spark, [listing(listing_id=name) for name in "AB"]).select(*LISTING_COLUMNS))
     content = "listing_id,price,km\nA,1,0\nA,2,0\nB,0,0\nC,3,0"
     files = frame(spark, "landing_files", [{"file_path": "sales/sale_date=2026-01-02/a.csv", "content": content}])
     merge_corrections(table, files)

@@ -5,13 +5,12 @@ import pytest
 from forecourt.jobs import access, serving
 from forecourt.jobs.refresh import store_marts
 from forecourt.plans.calendar import build_calendar
-from forecourt.plans.listings import clean
 from forecourt.security import grants, views
 from forecourt.security.mapping import add_grants, grant_rows, reassign_grants
 from forecourt.security.roles import page_after, pages_per_role
 from forecourt.sources.tables import literal_table
 from forecourt.warehouse import Warehouse
-from tests.support import dealer, frame, grant, listing, member, rows
+from tests.support import cleaned, dealer, frame, grant, listing, member, rows
 
 GROUPS = [None, "GRP-01", "GRP-02", "GRP-03"]
 MAPPING = [
@@ -53,7 +52,7 @@ def warehouse(spark):
     for name, records in tables.items():
         warehouse.table(name).replace(frame(spark, name, records))
     warehouse.table("dim_date").replace(build_calendar(spark))
-    store_marts(warehouse, clean(frame(spark, "car_listings", [listing(listing_id=f"{g}", group_id=g) for g in GROUPS])))
+    store_marts(warehouse, cleaned(spark, [listing(listing_id=str(group), group_id=group) for group in GROUPS]))
     return warehouse
 
 

@@ -25,7 +25,8 @@ def test_a_replacement_changes_rows_and_columns_but_not_earlier_reads(spark, fol
     earlier = table.read()
     table.replace(earlier.selectExpr("string(id + 1) AS name"), notes={"why": "renamed"})
     assert (rows(earlier), rows(table.read()), table.notes()) == ([(0,), (1,)], [("1",), ("2",)], {"why": "renamed"})
-    assert table.superseded_folders() == [f"{folder.path}/version-1"]
+    [superseded] = table.superseded_folders()
+    assert all(superseded in path for path in earlier.inputFiles())
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):

@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from tests.support import arrow_table, assert_same_as_sql, deliver, land, rows,
 def in_waves(spark, data_dir, tmp_path):
     """Feeds a shuffled table to `run` in two waves. The second is stopped after a write, before it is acknowledged."""
 
-    def feed(name, run, writer, method):
+    def feed(name, run, writer=VersionedTable, method="replace"):
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         table = table.take(random.Random(4).sample(range(table.num_rows), table.num_rows))
         deliver(tmp_path, name, table.slice(0, table.num_rows // 2))
@@ -49,34 +50,36 @@ def test_layers_hold_each_row_and_each_rule_count_once(in_waves, folder, duck):
 
 def test_dealer_totals(spark, data_dir, in_waves, folder, duck):
     dealers = read_table(spark, data_dir, "dim_concession")
-    result = in_waves("car_listings", lambda raw: totals.update_dealer_totals(raw, dealers, folder), VersionedTable, "replace")
+    result = in_waves("car_listings", lambda raw: totals.update_dealer_totals(raw, dealers, folder))
     assert_same_as_sql(result, duck, totals_sql.STREAM_DEALER_DAILY_TOTALS)
 
 
 def test_feed_quality(in_waves, folder, duck):
-    result = in_waves("car_listings", lambda raw: totals.update_feed_quality(raw, folder), VersionedTable, "replace")
+    result = in_waves("car_listings", lambda raw: totals.update_feed_quality(raw, folder))
     assert_same_as_sql(result, duck, totals_sql.STREAM_QUALITY_MONITOR)
 
 
 def test_hourly_cost(spark, data_dir, in_waves, folder, duck):
     prices = read_table(spark, data_dir, "list_prices")
-    result = in_waves("billing_usage", lambda usage: totals.update_hourly_cost(usage, prices, folder), VersionedTable, "replace")
+    result = in_waves("billing_usage", lambda usage: totals.update_hourly_cost(usage, prices, folder))
     assert_same_as_sql(result, duck, totals_sql.STREAM_HOURLY_COST)
 
 
 def test_copies_are_remembered_across_runs(in_waves, folder, duck):
-    result = in_waves("car_listings", lambda raw: changes.append_unseen_listings(raw, folder), AppendOnlyTable, "append")
+    run = partial(changes.append_unseen_listings, folder=folder)
+    result = in_waves("car_listings", run, AppendOnlyTable, "append")
     assert_same_as_sql(result, duck, changes_sql.STREAM_DEDUPE_LISTINGS)
 
 
 def test_a_late_change_never_undoes_a_newer_one(spark, data_dir, in_waves, folder, duck):
-    mapping = create_mapping_if_absent(VersionedTable(folder), read_table(spark, data_dir, "user_group_mapping").distinct())
+    initial = read_table(spark, data_dir, "user_group_mapping").distinct()
+    mapping = create_mapping_if_absent(VersionedTable(folder), initial)
 
     def run(stream):
         changes.apply_mapping_changes(stream, mapping)
         return mapping.read()
 
-    assert_same_as_sql(in_waves("mapping_changes", run, VersionedTable, "replace"), duck, changes_sql.STREAM_MAPPING_CHANGES)
+    assert_same_as_sql(in_waves("mapping_changes", run), duck, changes_sql.STREAM_MAPPING_CHANGES)
 
 
 def test_a_revocation_outlasts_an_older_grant_that_arrives_later(spark, folder, tmp_path):
