@@ -33,7 +33,7 @@ SAVED_QUESTIONS = {
     "Top 3 modèles par CA": (MODEL_PERFORMANCE, questions.models_by_revenue),
     "Le modèle le plus vendu ce mois-ci": (MODEL_PERFORMANCE, questions.best_selling_model),
 }
-EXAMPLE_QUESTION = "Quel est le top 5 des concessions par CA et prix moyen pour les brisanne d'occasion ?"
+EXAMPLE_QUESTION = "Quel est le top 5 des concessions par CA et prix moyen pour les Veltrane d'occasion ?"
 
 _MONTH_NAMES = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
 _MONTHS = [Term(name, f"month(sale_date) = {i}", column="sale_date") for i, name in enumerate(_MONTH_NAMES, start=1)]

@@ -67,6 +67,11 @@ def test_standing_questions_get_their_saved_answer(read_mart, duck, question, an
             "Quel segment a le plus de Dovrik en 2026 ?",
             "segment, count(*) WHERE brand = 'Dovrik' AND year(sale_date) = 2026 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1",
         ),
+        (
+            "Prix moyen des brisanne d'occasion par année d'immatriculation",
+            """year_immat, round(mean(price)) WHERE trim(lower(strip_accents(model))) = 'brisanne' AND etat <> 'Neuf'
+               GROUP BY 1 ORDER BY 1 NULLS FIRST""",
+        ),
         ("Volume du segment A", "count(*) WHERE segment = 'A'"),
         (
             "CA des Orsique et des Dovrik en octobre et novembre",
