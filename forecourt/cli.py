@@ -12,6 +12,7 @@ from forecourt.jobs import access, cost_reports, exports, lifecycle, refresh, se
 from forecourt.plans.asking import ask
 from forecourt.plans.cost import CostScope
 from forecourt.plans.dashboard import dashboard_datasets
+from forecourt.plans.glossary import UnknownTermError
 from forecourt.plans.listings import silver_rules
 from forecourt.plans.marts import DAILY_KPIS, MODEL_PERFORMANCE
 from forecourt.security.views import CallerViews, role_snapshots
@@ -30,9 +31,14 @@ def _setup(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return lifecycle.table_totals(warehouse)
 
 
-def _update(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """Load newly landed files and refresh the marts and snapshots."""
-    lifecycle.update(warehouse, options.full_refresh)
+    layers = lifecycle.update(warehouse, options.full_refresh)
+    return f"Read {layers.bronze_counts.nb_checked} lines and added {layers.silver_counts.nb_added} clean listings"
+
+
+def _totals(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Count the rows and revenue of bronze, silver, the marts and the snapshots."""
     return lifecycle.table_totals(warehouse)
 
 
@@ -53,11 +59,10 @@ def _adopt_schema(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
 
 
 def _publish_dimensions(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Replace the dimensions and the calendar, and rebuild the marts and snapshots that use them."""
+    """Replace the dimensions and the calendar, then update, which rebuilds what uses them."""
     exports.publish_dimensions(warehouse, options.input, calendar_end=options.calendar_end)
-    refresh.refresh_marts(warehouse)
-    serving.publish_snapshots(warehouse)
-    return refresh.group_totals(warehouse)
+    lifecycle.update(warehouse)
+    return refresh.group_totals(warehouse).orderBy("mart", "group_id", "group_name")
 
 
 def _setup_serving(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -130,7 +135,7 @@ _OPTIONS = {
     "--latest-year": {"type": int, "default": LATEST_REGISTRATION_YEAR, "help": "newer registration years are warned"},
     "--show": {"type": int, "default": 100, "help": "how many rows of the result to print (default: %(default)s)"},
     "--input": {"required": True, "help": "the folder of input tables"},
-    "--calendar-end": {"type": date.fromisoformat, "default": HISTORY_END, "help": "default: %(default)s"},
+    "--calendar-end": {"type": date.fromisoformat, "help": f"default: as before, at first {HISTORY_END}"},
     "--full-refresh": {"action": "store_true", "help": "rebuild everything from all landed files"},
     "--admin": {"action": "append", "required": True, "help": "a name that sees all rows; may be repeated"},
     "--as-of": {"type": date.fromisoformat, "required": True},
@@ -154,6 +159,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "apply-grants": (_apply_grants, ("--input",)),
     "refresh-dashboard": (_refresh_dashboard, ()),
     "cost-report": (_cost_report, ("--input", "--as-of", "--lookback-days", "--project-tag", "--policy-tag")),
+    "totals": (_totals, ()),
     "rule-counts": (_rule_counts, ()),
     "ask": (_ask, ("--caller", "text")),
     "sql": (_sql, ("--caller", "text")),
@@ -178,7 +184,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("forecourt").setLevel(logging.INFO)
     rules = silver_rules(options.latest_year)
     warehouse = Warehouse(build_session(), options.warehouse, options.landing, options.schema, rules)
-    result = options.command(warehouse, options)
+    try:
+        result = options.command(warehouse, options)
+    except (UnknownTermError, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from error
     if isinstance(result, DataFrame):
         result.show(options.show, truncate=60)
     else:

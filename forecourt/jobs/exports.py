@@ -24,14 +24,21 @@ class ExportError(RuntimeError):
 
 
 def publish_dimensions(
-    warehouse: Warehouse, data_dir: str, names: Sequence[str] = DIMENSIONS, calendar_end: date = HISTORY_END
+    warehouse: Warehouse, data_dir: str, names: Sequence[str] = DIMENSIONS, calendar_end: date | None = None
 ) -> None:
-    """Replace tables of the warehouse, rows and columns, by the input tables of those names. `dim_date` is built."""
+    """Replace tables of the warehouse, rows and columns, by the input tables of those names.
+
+    The calendar `dim_date` is built instead. Without a `calendar_end` it ends where it did, or with the history.
+    """
     spark = warehouse.spark
 
     def publish(name: str) -> None:
-        rows = build_calendar(spark, last_day=calendar_end) if name == "dim_date" else read_table(spark, data_dir, name)
-        warehouse.table(name).replace(rows)
+        table = warehouse.table(name)
+        if name == "dim_date":
+            last_day = calendar_end or date.fromisoformat(table.notes().get("last_day", str(HISTORY_END)))
+            table.replace(build_calendar(spark, last_day=last_day), notes={"last_day": str(last_day)})
+        else:
+            table.replace(read_table(spark, data_dir, name))
 
     run_each(spark, publish, names)
 
@@ -59,7 +66,7 @@ def export_history(warehouse: Warehouse, raw: DataFrame) -> int:
     return warehouse.landing.replace_all(with_sale_date(latest_per_listing(raw)))
 
 
-def publish_history(warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END) -> DataFrame:
+def publish_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None = None) -> DataFrame:
     """Publish the dimensions, export the history and verify it. Returns the totals of each folder, as read back."""
     publish_dimensions(warehouse, data_dir, calendar_end=calendar_end)
     nb_written = export_history(warehouse, read_table(warehouse.spark, data_dir, "car_listings"))

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.domain import HISTORY_END
 from forecourt.functions.sql_text import quoted
 from forecourt.jobs.access import DEFAULT_ADMINS, set_up_access
 from forecourt.jobs.exports import export_history, publish_dimensions
@@ -15,16 +14,18 @@ from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
 from forecourt.plans.marts import MARTS
 from forecourt.sources.tables import read_table
+from forecourt.streaming.layers import Layers
 from forecourt.warehouse import Warehouse
 
 
-def update(warehouse: Warehouse, full_refresh: bool = False) -> None:
+def update(warehouse: Warehouse, full_refresh: bool = False) -> Layers:
     """Load newly landed files, bring the marts up to date, and only then replace the serving snapshots."""
-    load_and_refresh(warehouse, full_refresh)
+    layers = load_and_refresh(warehouse, full_refresh)
     publish_snapshots(warehouse)
+    return layers
 
 
-def load_history(warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END) -> None:
+def load_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None = None) -> None:
     """Publish the dimensions, land the listing history, and build every table from those files."""
     publish_dimensions(warehouse, data_dir, calendar_end=calendar_end)
     export_history(warehouse, read_table(warehouse.spark, data_dir, "car_listings"))
@@ -32,7 +33,7 @@ def load_history(warehouse: Warehouse, data_dir: str, calendar_end: date = HISTO
 
 
 def set_up(
-    warehouse: Warehouse, data_dir: str, calendar_end: date = HISTORY_END, admins: Sequence[str] = DEFAULT_ADMINS
+    warehouse: Warehouse, data_dir: str, calendar_end: date | None = None, admins: Sequence[str] = DEFAULT_ADMINS
 ) -> None:
     """Build the whole warehouse from the input tables, with its grants and views. It needs a catalog schema."""
     load_history(warehouse, data_dir, calendar_end)

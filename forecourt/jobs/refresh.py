@@ -33,16 +33,18 @@ def refresh_mart(warehouse: Warehouse, mart: Mart) -> list[str] | None:
     has new rows is computed again. Each version of a mart notes what it was built from: a refresh
     that stops midway resumes with the marts still behind, and a new load or dimension rebuilds all months.
     """
-    table, silver = warehouse.mart(mart), warehouse.layers().silver
+    table, layers = warehouse.mart(mart), warehouse.layers()
     basis = {"load": warehouse.load_number(), **{name: warehouse.table(name).number() for name in mart.dimensions}}
-    last_batch, notes = silver.last_batch(), table.notes()
-    months = silver.periods_after(notes["silver_batch"]) if notes.get("basis") == basis else None
+    last_batch, notes = layers.silver.last_batch(), table.notes()
+    if notes and notes["basis"]["load"] != basis["load"] and not layers.has_caught_up():
+        raise RuntimeError(f"Silver is being loaded anew; finish the update before {mart.name} is rebuilt from it")
+    months = layers.silver.periods_after(notes["silver_batch"]) if notes.get("basis") == basis else None
     if months == []:
         # An earlier run may have stopped between writing the mart and telling the catalog.
         table.register()
     else:
         log.info("Rewriting %s for %s", mart.name, months or "all months")
-        rows = _build(warehouse, mart, silver.read(months))
+        rows = _build(warehouse, mart, layers.silver.read(months))
         table.replace(rows, months, notes={"basis": basis, "silver_batch": last_batch})
     return months
 

@@ -13,25 +13,45 @@ from forecourt.security.mapping import create_mapping_if_absent, upsert_grants
 from forecourt.security.roles import totals_per_role
 from forecourt.security.views import create_views, role_snapshots
 from forecourt.session import materialize, run_each
+from forecourt.sources.stored import Layout, Version
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 
 
 def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
-    """Replace `<mart>_synced` if the mart has changed. Rows with a null or shared key go to `<mart>_refused`.
+    """Replace `<mart>_synced` by the current mart. Rows with a null or shared key go to `<mart>_refused` instead.
 
-    The bad keys are found first, from the key columns alone. They are normally few enough to be
-    broadcast, and the mart's full rows are then copied without a shuffle.
+    Readers switch from the whole old snapshot to the whole new one, but the two share the files of
+    the months in which nothing differs. The bad keys are found first, from the key columns alone.
+    They are normally few enough to be broadcast, and full rows are then copied without a shuffle.
     """
-    snapshot = warehouse.table(mart.snapshot_name)
-    notes = {"mart_version": warehouse.mart(mart).number()}
-    if snapshot.notes() == notes:
+    source, by_month = warehouse.mart(mart), Layout(mart.layout.period)
+    snapshot, set_aside = warehouse.table(mart.snapshot_name, by_month), warehouse.table(mart.refused_name, by_month)
+    version, copied = source.current(), snapshot.notes()
+    months = version.changed_since(copied["mart_periods"]) if copied else None
+    if months == []:
         snapshot.register()
         return
-    rows = warehouse.read(mart.name)
-    accepted, refused = split_by_violations(rows, materialize(key_violations(rows, mart.key)), mart.key)
-    warehouse.table(mart.refused_name).replace(refused)
-    snapshot.replace(accepted, notes=notes)
+    if set_aside.notes() != copied:
+        # An earlier run stopped between its two writes, so the refused rows no longer describe the snapshot.
+        months = None
+
+    violations = materialize(key_violations(source.read(None if mart.key_spans_months else months), mart.key))
+    if months and mart.key_spans_months:
+        months = sorted({*months, *_months_with_other_verdicts(mart, source.read(), violations, set_aside.read())})
+    accepted, refused = split_by_violations(source.read(months), violations, mart.key)
+    notes = {"mart_periods": version.periods}
+    set_aside.replace(refused, months, notes)
+    snapshot.replace(accepted, months, notes)
+
+
+def _months_with_other_verdicts(mart: Mart, rows: DataFrame, violations: DataFrame, before: DataFrame) -> list[str]:
+    """The months in which other keys are refused than `before`, as when a new row repeats an old row's id."""
+    _, now = split_by_violations(rows, violations, mart.key)
+    columns = [f"{mart.layout.period} AS _month", *mart.key]
+    refusals = now.selectExpr(*columns, "true AS _now").unionByName(before.selectExpr(*columns, "false AS _now"))
+    per_key = summarize(refusals, ["_month", *mart.key], both_times="bool_or(_now) AND bool_or(NOT _now)")
+    return [row[0] for row in per_key.where("NOT both_times").select("_month").distinct().collect()]
 
 
 def publish_snapshots(warehouse: Warehouse, keep_existing: bool = False) -> None:
@@ -42,24 +62,28 @@ def publish_snapshots(warehouse: Warehouse, keep_existing: bool = False) -> None
 
 def refresh_snapshots(warehouse: Warehouse) -> DataFrame:
     """Replace the existing snapshots, and report per mart the rows before and after and the keys added and removed."""
-    before = {mart: warehouse.read(mart.snapshot_name) for mart in MARTS}
+    before = {mart: warehouse.table(mart.snapshot_name).current() for mart in MARTS}
     publish_snapshots(warehouse)
+    return union_all(_changes(warehouse, mart, before[mart]) for mart in MARTS)
+
 
-    def changes(mart: Mart) -> DataFrame:
-        old = before[mart].selectExpr(*mart.key, "true AS was_in", "false AS is_in")
-        new = warehouse.read(mart.snapshot_name).selectExpr(*mart.key, "false AS was_in", "true AS is_in")
-        keys = summarize(old.unionByName(new), mart.key, was_in="bool_or(was_in)", is_in="bool_or(is_in)")
-        refused = warehouse.read(mart.refused_name).selectExpr("true AS refused")
-        return keys.unionByName(refused, allowMissingColumns=True).selectExpr(
-            f"{quoted(mart.name)} AS mart",
-            "count_if(was_in) AS rows_before",
-            "count_if(is_in) AS rows_after",
-            "count_if(refused) AS nb_refused",
-            "count_if(is_in AND NOT was_in) AS nb_added",
-            "count_if(was_in AND NOT is_in) AS nb_removed",
-        )
-
-    return union_all(map(changes, MARTS))
+def _changes(warehouse: Warehouse, mart: Mart, before: Version) -> DataFrame:
+    """Keys are compared in the rewritten months only. The rows of the others are just counted."""
+    snapshot = warehouse.table(mart.snapshot_name)
+    rewritten = snapshot.current().changed_since(before.periods)
+    old = snapshot.read(rewritten, before).selectExpr(*mart.key, "true AS was_in", "false AS is_in")
+    new = snapshot.read(rewritten).selectExpr(*mart.key, "false AS was_in", "true AS is_in")
+    compared = summarize(old.unionByName(new), mart.key, was_in="bool_or(was_in)", is_in="bool_or(is_in)")
+    shared = snapshot.read(before.periods.keys() - rewritten).selectExpr("true AS was_in", "true AS is_in")
+    refused = warehouse.read(mart.refused_name).selectExpr("false AS was_in", "false AS is_in")
+    return union_all([compared.drop(*mart.key), shared, refused]).selectExpr(
+        f"{quoted(mart.name)} AS mart",
+        "count_if(was_in) AS rows_before",
+        "count_if(is_in) AS rows_after",
+        "count_if(NOT was_in AND NOT is_in) AS nb_refused",
+        "count_if(is_in AND NOT was_in) AS nb_added",
+        "count_if(was_in AND NOT is_in) AS nb_removed",
+    )
 
 
 def set_up_roles(warehouse: Warehouse, roles: DataFrame) -> None:

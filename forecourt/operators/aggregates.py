@@ -50,7 +50,9 @@ def exact_median(
         .withColumn("_through_value", F.expr("sum(_figures[0]) OVER (PARTITION BY _band ORDER BY _value)"))
         .where(_holds_middle("_through_band - _in_band + _through_value", "_figures[0]"))
     )
-    return summarize(middle_values, [*keys, "nb_values", *sums], median="avg(_value)")
+    # The keys are returned as an aggregate: a later filter on them would be pushed into one use of `counts` only.
+    totals = f"first(struct({', '.join([*keys, 'nb_values', *sums])}))"
+    return summarize(middle_values, keys, _totals=totals, median="avg(_value)").select("_totals.*", "median")
 
 
 def _holds_middle(last_position: str, length: str) -> str:

@@ -156,6 +156,10 @@ class Mart:
     # Whether rows have a `group_id`, and so are hidden from other groups.
     secured: bool = True
 
+    @property
+    def key_spans_months(self) -> bool:
+        return not {"sale_date", "month"} & set(self.key)
+
     @property
     def snapshot_name(self) -> str:
         return f"{self.name}_synced"

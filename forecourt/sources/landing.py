@@ -76,17 +76,22 @@ class LandingFolder:
 
     def replace_all(self, listings: DataFrame) -> int:
         """Make the listings the whole content of `sales/`, and count them. Null dates share one folder."""
-        staging = unique_name("_staged")
-        nb_rows = _write_by_day(listings, self.folder / staging / "sales")
-        self._put_in_place(staging, ["sales"])
+        with self.folder.staged("sales") as staging:
+            nb_rows = _write_by_day(listings, staging)
+            if self.folder.holds("sales"):
+                self.folder.rename("sales", unique_name("_replaced"))
         return nb_rows
 
     def replace_days(self, listings: DataFrame) -> list[date]:
         """Replace or add the days that have listings, and return them. The files of other days are left alone."""
-        staging = unique_name("_staged")
-        _write_by_day(listings.where("sale_date IS NOT NULL"), self.folder / staging / "sales")
-        days = _days_in(self.folder / staging / "sales")
-        self._put_in_place(staging, [f"sales/sale_date={day}" for day in days])
+        aside = unique_name("_replaced")
+        _write_by_day(listings.where("sale_date IS NOT NULL"), self.folder / aside / "incoming")
+        days = _days_in(self.folder / aside / "incoming")
+        self.sales.create()
+        for name in (f"sale_date={day}" for day in days):
+            if self.sales.holds(name):
+                self.folder.rename(f"sales/{name}", f"{aside}/{name}")
+            self.folder.rename(f"{aside}/incoming/{name}", f"sales/{name}")
         return days
 
     def add_day(self, listings: DataFrame, day: date) -> None:
@@ -133,16 +138,6 @@ class LandingFolder:
         with session_settings(self.spark, settings):
             yield
 
-    def _put_in_place(self, staging: str, paths: Iterable[str]) -> None:
-        keeping = unique_name("_replaced")
-        for path in paths:
-            parent = path.rpartition("/")[0]
-            (self.folder / parent).create()
-            if self.folder.holds(path):
-                (self.folder / keeping / parent).create()
-                self.folder.rename(path, f"{keeping}/{path}")
-            self.folder.rename(f"{staging}/{path}", path)
-
     def _relative(self, uri: str) -> str:
         """SQL for a file's path inside the landing folder, from its URI."""
         root = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{self.folder.depth()}}}/"

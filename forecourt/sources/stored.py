@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.sql_text import identifier
 from forecourt.sources.folders import Folder, scratch_folder, unique_name
-from forecourt.sources.tables import FILE_STREAM_OPTIONS
+from forecourt.sources.tables import FILE_STREAM_OPTIONS, literal_table
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,15 @@ class Version:
     notes: dict
 
     def paths(self, periods: Collection[str] | None = None) -> list[str]:
-        if not self.periods:
+        if periods is None and set(self.periods.values()) <= {self.folder}:
             return [self.folder]
         chosen = self.periods.keys() if periods is None else self.periods.keys() & set(periods)
         return [f"{self.periods[period]}/period={period}" for period in sorted(chosen)]
 
+    def changed_since(self, earlier: Mapping[str, str]) -> list[str]:
+        """The periods that were added, rewritten or emptied since an earlier version's `periods`."""
+        return sorted({period for period, _ in self.periods.items() ^ earlier.items()})
+
 
 class VersionedTable:
     """A table that is replaced whole or by period. The highest `version-<n>` file names its current folders.
@@ -84,9 +88,9 @@ class VersionedTable:
     def notes(self) -> dict:
         return self.current().notes if self.exists() else {}
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some periods. Later writes do not change the returned DataFrame."""
-        version = self.current()
+    def read(self, periods: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not change the returned DataFrame."""
+        version = version or self.current()
         return _read(self.folder, version.paths(periods), StructType.fromJson(version.schema))
 
     def replace(self, df: DataFrame, periods: Collection[str] | None = None, notes: Mapping | None = None) -> None:
@@ -109,7 +113,9 @@ class VersionedTable:
         """Point the catalog view at the current version."""
         if self.catalog_name:
             version = self.current()
-            _create_view(self.catalog_name, self.folder, version.paths(), StructType.fromJson(version.schema))
+            is_empty = not version.periods and not (self.folder / version.folder).suffixes("part-")
+            folders = [] if is_empty else [self.folder / path for path in version.paths()]
+            _create_view(self.spark, self.catalog_name, folders, StructType.fromJson(version.schema))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, those of failed and running writes included."""
@@ -163,8 +169,10 @@ class AppendOnlyTable:
         return reader.parquet(self.folder.create().path)
 
     def register(self, catalog_name: str) -> None:
-        """Make a catalog view of the batches so far."""
-        _create_view(catalog_name, self.folder, self._batch_folders(), self.schema)
+        """Make a catalog view of the table, without struct columns, whose fields may differ between batches."""
+        schema = StructType([field for field in self.schema if not isinstance(field.dataType, StructType)])
+        has_files = any(name[0] != "_" for batch in self._batch_folders() for name in (self.folder / batch).names())
+        _create_view(self.spark, catalog_name, [self.folder] if has_files else [], schema)
 
     def _batch_folders(self, after: int = -1) -> list[str]:
         return [f"batch={number}" for number in self.folder.suffixes("batch=") if int(number) > after]
@@ -174,18 +182,17 @@ class AppendOnlyTable:
         return [(batch, period) for batch in batches for period in (self.folder / batch).suffixes("period=")]
 
 
-def _read(folder: Folder, paths: Iterable[str], schema: StructType) -> DataFrame:
+def _read(folder: Folder, paths: Collection[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return literal_table(folder.spark, [], schema.toNullable().toDDL())
     reader = folder.spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(*[(folder / path).path for path in paths])
 
 
-def _create_view(name: str, folder: Folder, paths: list[str], schema: StructType) -> None:
+def _create_view(spark: SparkSession, name: str, folders: Iterable[Folder], schema: StructType) -> None:
     """A view is resolved on every read. A catalog table would be cached, and other sessions would keep old grants."""
-    if any(not entry.startswith("_") for path in paths for entry in (folder / path).names()):
-        files = identifier(f"{folder.absolute_path()}/{{{','.join(paths)}}}")
-        columns = ", ".join(map(identifier, schema.names))
-        query = f"SELECT {columns} FROM parquet.{files} WITH (recursiveFileLookup = true)"
-    else:
-        columns = ", ".join(f"NULL::{field.dataType.simpleString()} AS {identifier(field.name)}" for field in schema)
-        query = f"SELECT {columns} WHERE false"
-    folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    columns = ", ".join(map(identifier, schema.names))
+    reads = [f"SELECT {columns} FROM parquet.{identifier(folder.absolute_path())}" for folder in folders]
+    nulls = ", ".join(f"NULL::{field.dataType.simpleString()} AS {identifier(field.name)}" for field in schema)
+    query = " UNION ALL ".join(reads) or f"SELECT {nulls} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -25,10 +25,13 @@ def append_unseen_listings(raw: DataFrame, folder: Folder) -> DataFrame:
     table = AppendOnlyTable(folder, listing_schema(), Layout(_CLAIMED_MONTH))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
+        rows = batch.distinct()
         if table.last_batch() >= 0:
-            unseen = join_null_safe(unseen, table.read(table.layout.periods_in(batch)), LISTING_COLUMNS, "left_anti")
-        table.append(unseen, batch_id)
+            rows = materialize(rows)
+            # The table is probed by the batch first, so that a batch of ordinary size never makes it shuffle.
+            seen = join_null_safe(table.read(table.layout.periods_in(rows)), rows, LISTING_COLUMNS, "left_semi")
+            rows = join_null_safe(rows, seen, LISTING_COLUMNS, "left_anti")
+        table.append(rows, batch_id)
 
     drain(raw.select(*LISTING_COLUMNS), folder / "_checkpoint", append)
     return table.read()

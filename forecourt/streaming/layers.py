@@ -67,6 +67,12 @@ class Layers:
 
     def load_silver(self) -> None:
         drain(self.bronze.stream(), self.folder / "checkpoints/silver", self.append_silver)
+        if not self.has_caught_up():
+            self.folder.write_json("caught_up.json", {"run_id": self.run_id})
+
+    def has_caught_up(self) -> bool:
+        """Whether a run has reached the end of silver. Until then these tables hold only a part of their source."""
+        return self.folder.holds("caught_up.json")
 
     def append_bronze(self, raw: DataFrame, batch_id: int) -> None:
         self._append_checked(with_integers(raw), batch_id, self.bronze, BRONZE_RULES, self.bronze_counts)

@@ -19,7 +19,8 @@ def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
     assert 0 < spark.table("first_days.silver_listings").count() < spark.table("first_days.bronze_listings").count()
 
     assert run("export-next-day", *inputs) == "Exported 2026-01-19\n"
-    assert run("update") == report
+    assert run("update") == "Read 0 lines and added 0 clean listings\n"
+    assert run("totals") == report
     assert "valid_photos" in run("rule-counts")
 
     count = "SELECT concat('seen=', count(*)) FROM v_listings_detail"
@@ -28,6 +29,11 @@ def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
     assert "seen=0|" in run("sql", count, "--caller", "nobody")
     assert "Jumeaux" in run("ask", "Top 10 concessions par CA", "--caller", "boss")
     assert "cost_daily_trend" in run("cost-report", *inputs, "--as-of", "2026-02-05")
+    with pytest.raises(SystemExit, match="sauf"):
+        run("ask", "CA sauf occasion", "--caller", "boss")
+
+    run("export-history", *inputs)
+    assert spark.table("first_days.dim_date").selectExpr("string(max(date_key))").first()[0] == "2026-12-31"
     assert "user_group_mapping/data-" in run("superseded")
 
 

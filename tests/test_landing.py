@@ -78,7 +78,7 @@ def test_replaced_files_are_kept_and_a_failed_export_changes_nothing(spark, land
     landing.replace_days(with_sale_date(on_days(spark, "2025-10-01")))
     landing.replace_all(with_sale_date(on_days(spark, "2025-10-03")))
     assert rows(landing.read().select("sale_date")) == [("2025-10-03",)]
-    kept = Path(landing.folder.path).glob("_replaced-*/sales/*/own-*")
+    kept = Path(landing.folder.path).glob("_replaced-*/*/own-*")
     assert sorted(path.name for path in kept) == ["own-1.csv", "own-2.csv"]
 
 

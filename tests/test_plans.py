@@ -36,7 +36,9 @@ def test_copies_are_reduced_before_they_are_shuffled(spark, data_dir):
 
 
 def test_the_median_and_the_totals_share_one_scan(spark, data_dir):
-    assert final_plan(compute_mart(spark, data_dir, MODEL_PERFORMANCE)).count("Scan parquet") == 1
+    models = compute_mart(spark, data_dir, MODEL_PERFORMANCE)
+    assert final_plan(models).count("Scan parquet") == 1
+    assert final_plan(models.where("brand IS NOT NULL").select("median_price")).count("Scan parquet") == 1
 
 
 def test_a_hot_dealer_is_split_when_dealers_are_too_many_to_broadcast(spark, data_dir):

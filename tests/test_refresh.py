@@ -1,11 +1,14 @@
 """The stored marts and snapshots follow their sources and do no more work than needed."""
 
+from datetime import date
+
 import pytest
 
 from forecourt.jobs import lifecycle, refresh, serving
 from forecourt.plans.calendar import build_calendar
 from forecourt.plans.marts import GROUP_SCORECARD, LISTINGS_DETAIL, MARTS, MODEL_PERFORMANCE
 from forecourt.sources.stored import Layout
+from forecourt.sources.tables import literal_table
 from forecourt.warehouse import Warehouse
 from tests.support import dealer, frame, land, rows
 
@@ -73,6 +76,10 @@ def test_an_interrupted_update_resumes_and_equals_a_full_refresh(warehouse, monk
     assert refresh.load_and_refresh(warehouse).bronze_counts.nb_checked == 0
     assert (warehouse.root / "loads/load-0").path in warehouse.superseded_folders()
 
+    warehouse.start_new_load()
+    with pytest.raises(RuntimeError, match="loaded anew"):
+        refresh.refresh_marts(warehouse)
+
 
 def test_a_new_dimension_rebuilds_only_what_depends_on_it(warehouse, monkeypatch):
     old_snapshot = rows(warehouse.read(LISTINGS_DETAIL.snapshot_name))
@@ -96,6 +103,37 @@ def test_a_new_dimension_rebuilds_only_what_depends_on_it(warehouse, monkeypatch
     assert rows(warehouse.read(LISTINGS_DETAIL.snapshot_name)) == old_snapshot
 
 
+def test_a_snapshot_rewrites_only_the_months_in_which_it_differs(spark, monkeypatch):
+    warehouse = Warehouse.scratch(spark)
+    mart, snapshot = warehouse.mart(LISTINGS_DETAIL), warehouse.table(LISTINGS_DETAIL.snapshot_name)
+
+    def set_month(month, ids):
+        listed = [(listing_id, date(2025, month, 1), "CON-1") for listing_id in ids]
+        table = literal_table(spark, listed, "listing_id string, sale_date date, concession_id string")
+        mart.replace(table, [f"2025-{month}"])
+
+    def publish():
+        before = snapshot.current().periods if snapshot.exists() else {}
+        serving.publish_snapshot(warehouse, LISTINGS_DETAIL)
+        return "".join(row[0] for row in rows(snapshot.read())), snapshot.current().changed_since(before)
+
+    set_month(10, "AB")
+    set_month(11, ["C", "X", "X", None])
+    assert publish() == ("ABC", ["2025-10", "2025-11"])
+    set_month(12, "D")
+    assert publish() == ("ABCD", ["2025-12"])
+    set_month(12, "AD")
+    assert publish() == ("BCD", ["2025-10", "2025-12"])
+    set_month(12, "")
+    assert publish() == ("ABC", ["2025-10", "2025-12"])
+
+    set_month(12, "B")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        fail_to_write(patch, LISTINGS_DETAIL.snapshot_name)
+        publish()
+    assert publish()[0] == "AC"
+
+
 def test_added_columns_reach_silver_once_their_schema_is_adopted(spark):
     warehouse = Warehouse.scratch(spark)
 
