@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql_text import all_of, any_of
 from forecourt.session import materialize
 
+_SALTS = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -24,11 +26,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def top_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int, place: str) -> DataFrame:
     """The first `k` rows of each key in `order`, numbered from 1 in the column `place`.
 
-    For k up to 1,000 Spark applies the limit in every input partition before it shuffles, so a
-    key that holds most of the rows sends only k rows per partition.
+    A key that holds most of the rows never sends them all to one task. Spark applies a small limit
+    in every input partition before it shuffles; a larger one is applied to salted parts of the key.
     """
-    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return df.withColumn(place, number).where(f"{place} <= {k:d}")
+
+    def first_rows(rows: DataFrame, *partition: Column | str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return rows.withColumn(place, number).where(f"{place} <= {k:d}")
+
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = first_rows(df.withColumn("_salt", F.spark_partition_id() % _SALTS), *key, "_salt").drop("_salt", place)
+    return first_rows(df, *key)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

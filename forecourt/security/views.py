@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from forecourt.plans.marts import MARTS
+from forecourt.plans.marts import MARTS, Mart
+from forecourt.session import run_each
 from forecourt.warehouse import Warehouse
 
 # Gives the SQL of each view by name, from a warehouse and an expression for the caller.
@@ -22,16 +23,24 @@ _CALLER_VARIABLE = "session.forecourt_caller"
 
 
 def secured_marts(warehouse: Warehouse, caller: str) -> dict[str, str]:
-    """The caller's rights are reduced to two scalars first, so the mart is only filtered and never joined."""
-    mapping, members = warehouse.sql_name("user_group_mapping"), warehouse.sql_name("directory_members")
-    is_admin = f"SELECT bool_or(is_admin) FROM {mapping} WHERE user_or_group = {caller}"
-    names = f"SELECT {caller} AS user_or_group UNION SELECT directory_group FROM {members} WHERE member_name = {caller}"
-    groups = f"SELECT collect_set(granted.group_id) FROM {mapping} AS granted JOIN ({names}) USING (user_or_group)"
-    allowed = f"({is_admin}) OR array_contains(({groups}), group_id)"
-    return {
-        f"v_{mart.name}": f"SELECT * FROM {warehouse.sql_name(mart.name)} WHERE {allowed if mart.secured else 'true'}"
-        for mart in MARTS
-    }
+    """The caller's rights are reduced to one value first, so the mart is only filtered and never joined."""
+    rights = f"""
+        SELECT struct(bool_or(is_own AND is_admin) AS sees_all, collect_set(granted.group_id) AS groups)
+        FROM {warehouse.sql_name("user_group_mapping")} AS granted
+        JOIN (SELECT {caller} AS user_or_group, true AS is_own
+              UNION
+              SELECT directory_group, false FROM {warehouse.sql_name("directory_members")} WHERE member_name = {caller})
+        USING (user_or_group)"""
+
+    def definition(mart: Mart) -> str:
+        if not mart.secured:
+            return f"SELECT * FROM {warehouse.sql_name(mart.name)}"
+        return f"""
+            SELECT * EXCEPT (rights)
+            FROM (SELECT *, ({rights}) AS rights FROM {warehouse.sql_name(mart.name)})
+            WHERE rights.sees_all OR array_contains(rights.groups, group_id)"""
+
+    return {f"v_{mart.name}": definition(mart) for mart in MARTS}
 
 
 def role_snapshots(warehouse: Warehouse, caller: str) -> dict[str, str]:
@@ -46,8 +55,9 @@ def role_snapshots(warehouse: Warehouse, caller: str) -> dict[str, str]:
 
 def create_views(warehouse: Warehouse, definitions: Definitions) -> None:
     """Create or replace the views in the warehouse's schema."""
-    for name, query in definitions(warehouse, "current_user()").items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.sql_name(name)} AS {query}")
+    queries = definitions(warehouse, "current_user()")
+    statements = [f"CREATE OR REPLACE VIEW {warehouse.sql_name(name)} AS {query}" for name, query in queries.items()]
+    run_each(warehouse.spark, warehouse.spark.sql, statements)
 
 
 class CallerViews:
@@ -56,8 +66,9 @@ class CallerViews:
     def __init__(self, warehouse: Warehouse, definitions: Definitions = secured_marts) -> None:
         self.spark = warehouse.spark
         self.spark.sql(f"DECLARE OR REPLACE VARIABLE {_CALLER_VARIABLE} string")
-        for name, query in definitions(warehouse, _CALLER_VARIABLE).items():
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+        queries = definitions(warehouse, _CALLER_VARIABLE)
+        statements = [f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}" for name, query in queries.items()]
+        run_each(self.spark, self.spark.sql, statements)
 
     def act_as(self, caller: str | None) -> None:
         """Set the caller for the SQL statements that follow. Without one, the secured views are empty."""

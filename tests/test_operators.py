@@ -10,7 +10,14 @@ from pyspark.errors import SparkRuntimeException
 
 from forecourt.operators.aggregates import exact_median
 from forecourt.operators.assignment import assign_by_hash, assign_within_area, number_rows, repeat_rows
-from forecourt.operators.keyed import key_violations, replace_by_key, split_by_violations, upsert, with_sound_key
+from forecourt.operators.keyed import (
+    key_violations,
+    replace_by_key,
+    split_by_violations,
+    top_per_key,
+    upsert,
+    with_sound_key,
+)
 from forecourt.operators.reachability import inherit_labels
 from forecourt.operators.rules import Action, Rule, RuleSet, rule_report
 from forecourt.sources.tables import literal_table
@@ -40,6 +47,16 @@ def test_median_is_exact_for_any_group(spark):
     }
 
 
+@pytest.mark.parametrize("k", [3, 1200])
+def test_the_first_rows_of_each_key_are_exact_for_any_limit(spark, k):
+    table = spark.range(6000, numPartitions=3).selectExpr("if(id % 100 = 0, 'rare', NULL) AS key", "-id AS value")
+    expected = []
+    for key in (None, "rare"):
+        values = [value for row_key, value in rows(table) if row_key == key]
+        expected += [(key, value, place) for place, value in enumerate(values[:k], start=1)]
+    assert rows(top_per_key(table, ["key"], ["value"], k, "place")) == expected
+
+
 def test_upsert_overwrites_every_match_and_is_idempotent(spark):
     target = literal_table(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, value int")
     source = literal_table(spark, [("a", None), ("c", 5)], "key string, value int")
