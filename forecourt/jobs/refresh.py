@@ -50,6 +50,7 @@ def refresh_mart(warehouse: Warehouse, mart: Mart) -> list[str] | None:
 
 
 def refresh_marts(warehouse: Warehouse) -> dict[Mart, list[str] | None]:
+    """Refresh the four marts side by side, and return what each rewrote."""
     return dict(zip(MARTS, run_each(warehouse.spark, lambda mart: refresh_mart(warehouse, mart), MARTS)))
 
 

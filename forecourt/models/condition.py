@@ -12,7 +12,7 @@ from forecourt.domain import CONDITIONS, HISTORY_END
 from forecourt.functions.sql_text import one_of, quoted
 from forecourt.functions.vehicles import usual_condition
 from forecourt.operators.aggregates import summarize
-from forecourt.plans.listings import read_clean_listings
+from forecourt.plans.listings import read_clean_listings, sold_within
 from forecourt.session import materialize
 
 # Coarse enough that any number of listings reduces to a bounded number of examples. Unknown is -1.
@@ -61,7 +61,7 @@ class ConditionModel:
 
 def condition_model(spark: SparkSession, data_dir: str, trained_until: date = HISTORY_END) -> DataFrame:
     """A suggested condition for every listing that is later than `trained_until` or has no valid one."""
-    listings = read_clean_listings(spark, data_dir)
-    is_example = f"({one_of('etat', CONDITIONS)} AND sale_date <= DATE '{trained_until}')"
-    others = ConditionModel.fit(listings.where(is_example)).predict(listings.where(f"{is_example} IS NOT TRUE"))
+    is_example = f"{one_of('etat', CONDITIONS)} AND {sold_within(last_day=trained_until)}"
+    model = ConditionModel.fit(read_clean_listings(spark, data_dir, is_example))
+    others = model.predict(read_clean_listings(spark, data_dir, f"({is_example}) IS NOT TRUE"))
     return others.select("listing_id", "sale_date", "etat", "predicted_etat")

@@ -18,7 +18,7 @@ _STARTS = 4
 
 def dealer_features(listings: DataFrame, dealers: DataFrame) -> DataFrame:
     """The shares of new and electric vehicles and the exact median price and mileage of each known dealer."""
-    measured = listings.unpivot(["concession_id", "etat", "energy"], ["price", "km"], "measure", "amount")
+    measured = listings.selectExpr("*", "stack(2, 'price', price, 'km', km) AS (measure, amount)")
     counts = {"nb_new": f"count_if({IS_NEW})", "nb_electric": f"count_if({IS_ELECTRIC})"}
     features = summarize(
         exact_median(measured, ["concession_id", "measure"], "amount", counts),

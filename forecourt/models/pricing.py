@@ -14,14 +14,14 @@ from forecourt.functions.sql_text import one_of, quoted
 from forecourt.functions.vehicles import OLDEST_AGE
 from forecourt.operators.aggregates import exact_median, summarize
 from forecourt.operators.keyed import join_null_safe
-from forecourt.plans.listings import read_clean_listings
+from forecourt.plans.listings import read_clean_listings, sold_within
 from forecourt.session import materialize
 from forecourt.sources.tables import read_table
 
 # A vehicle as the price model sees it. Implausible and unknown values become null, which bounds the combinations.
 _PROFILE = {
     "_age": "if(age BETWEEN 0 AND 40, age, NULL)",
-    "_km": "if(km <= 500000, round(km / 5000) / 20, NULL)",
+    "_km": "if(km <= 500000, ((km + 2500) DIV 5000) / 20, NULL)",
     "_etat": f"if({one_of('etat', CONDITIONS)}, etat, NULL)",
     "_energy": f"if({one_of('energy', ENERGIES)}, energy, NULL)",
 }
@@ -75,7 +75,8 @@ class PriceModel:
         features = f"array({', '.join(map(_centered, _FEATURES))})"
         examples = cells.selectExpr(f"{features} AS features", f"{_centered('log_price')} AS label", "weight")
         regression = LinearRegression(weightCol="weight", regParam=1e-5, solver="normal")
-        slopes = regression.fit(examples.withColumn("features", array_to_vector(F.col("features")))).coefficients
+        vectors = materialize(examples).withColumn("features", array_to_vector(F.col("features")))
+        slopes = regression.fit(vectors).coefficients
 
         effect = " + ".join(f"{slope:.12f}D * {feature}" for slope, feature in zip(slopes.toArray(), _FEATURES))
         level = f"sum(weight * (log_price - ({effect}))) / sum(weight)"
@@ -84,7 +85,7 @@ class PriceModel:
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_price`, in whole units. A listing's own price plays no part."""
-        price = f"round(exp(coalesce(level, {self.usual_level:.12f}D) + {self.effect_sql}))"
+        price = f"rint(exp(coalesce(level, {self.usual_level:.12f}D) + {self.effect_sql}))"
         leveled = join_null_safe(_with_profile(listings), self.levels, ["model_id"], "left")
         return leveled.selectExpr(*listings.columns, f"least(greatest({price}, 1D), {2**31 - 1}D) AS predicted_price")
 
@@ -122,9 +123,9 @@ def fit_depreciation(listings: DataFrame, models: DataFrame) -> DataFrame:
 
 def price_model(spark: SparkSession, data_dir: str, trained_until: date = HISTORY_END) -> DataFrame:
     """A suggested price for every listing after `trained_until`, learned from the listings up to it."""
-    listings = read_clean_listings(spark, data_dir)
-    model = PriceModel.fit(listings.where(F.col("sale_date") <= trained_until))
-    later = model.predict(listings.where(F.col("sale_date") > trained_until))
+    is_example = sold_within(last_day=trained_until)
+    model = PriceModel.fit(read_clean_listings(spark, data_dir, is_example))
+    later = model.predict(read_clean_listings(spark, data_dir, f"NOT ({is_example})"))
     return later.select("listing_id", "sale_date", "model_id", "price", "predicted_price")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from forecourt.domain import HISTORY_END, HISTORY_START
 from forecourt.functions.calendar import OPEN_DAYS_PER_WEEK, is_open, open_days
 from forecourt.operators.aggregates import summarize
-from forecourt.plans.listings import read_clean_listings
-from forecourt.plans.planning import on_open_days, within
+from forecourt.plans.listings import read_clean_listings, sold_within
+from forecourt.plans.planning import on_open_days
 from forecourt.session import materialize
 from forecourt.sources.tables import read_table
 
@@ -19,7 +19,7 @@ _MAX_SCALING_STEPS = 10_000
 
 def _open_day_counts(listings: DataFrame, dealers: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """`listed` per known dealer and open day of a span, with the dealer's `size`. Days without listings have no row."""
-    in_span = listings.where(within(first_day, last_day))
+    in_span = listings.where(sold_within(first_day, last_day))
     per_day = summarize(in_span, ["concession_id", "sale_date"], listed="count(*)").where(is_open("sale_date"))
     return per_day.join(dealers.select("concession_id", "size"), "concession_id")
 
@@ -86,7 +86,7 @@ def forecast_volume(
     more than three of the dealer's busy ones.
     """
     counts = materialize(_open_day_counts(listings, dealers, first_day, last_day).drop("size"))
-    history, training_days = counts.where(within(first_day, trained_until)), open_days(first_day, trained_until)
+    history, training_days = counts.where(sold_within(first_day, trained_until)), open_days(first_day, trained_until)
 
     network = dict(summarize(history, ["sale_date"], listed="sum(listed)").collect())
     # One listing is added to each weekday's median, so that a thin history gives a flat pattern.
@@ -113,7 +113,8 @@ def forecast_volume(
 
 def volume_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, month and weekday factors that the history shows, to hold against the plan's."""
-    return fit_volume_factors(read_clean_listings(spark, data_dir), read_table(spark, data_dir, "dim_concession"))
+    listings = read_clean_listings(spark, data_dir, sold_within(HISTORY_START, HISTORY_END))
+    return fit_volume_factors(listings, read_table(spark, data_dir, "dim_concession"))
 
 
 def dealer_volume_forecast(spark: SparkSession, data_dir: str, last_day: date = date(2026, 1, 17)) -> DataFrame:

@@ -16,6 +16,7 @@ def hand_down(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def nearest(labels: DataFrame) -> DataFrame:
+    """For each node and label, the row with the fewest hops, and of those the smallest origin."""
     return first_per_key(labels, ["node", "label"], ["hops", "origin"])
 
 

@@ -13,12 +13,16 @@ REPORT_SCHEMA = "layer string, rule_name string, action string, nb_checked bigin
 
 
 class Action(StrEnum):
+    """What happens to a row that breaks a rule: it is only counted, or also removed."""
+
     WARN = "warn"
     DROP = "drop"
 
 
 @dataclass(frozen=True)
 class Rule:
+    """A SQL condition that every row should meet."""
+
     name: str
     condition: str
     action: Action

@@ -97,6 +97,7 @@ def _tagged_or_in_flows(sums: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def tagged_cost(charges: DataFrame, scope: CostScope) -> DataFrame:
+    """Charges with the project tag, by product and SKU."""
     return _dearest_first(charges.where(scope.has_project_tag), [PRODUCT, "sku_name"])
 
 
@@ -119,21 +120,25 @@ def flow_cost(charges: DataFrame, flows: DataFrame, scope: CostScope) -> DataFra
 
 
 def project_cost(charges: DataFrame, flows: DataFrame, scope: CostScope) -> DataFrame:
+    """Charges with the project tag or in a tagged flow, each counted once, by product."""
     flagged = charges.withColumn("tagged", F.expr(scope.has_project_tag))
     per_flow = sum_charges(flagged, ["pipeline_id", "tagged", PRODUCT])
     return _dearest_first(_tagged_or_in_flows(per_flow, _tagged_flows(flows, scope)), [PRODUCT])
 
 
 def policy_cost(charges: DataFrame, scope: CostScope, keys: Sequence[str]) -> DataFrame:
+    """Charges with the project or the policy tag, by `keys`."""
     return _dearest_first(charges.where(scope.has_either_tag), keys)
 
 
 def daily_policy_cost(charges: DataFrame, scope: CostScope) -> DataFrame:
+    """`policy_cost` by day and product, newest day first."""
     per_day = policy_cost(charges, scope, ["usage_date", PRODUCT])
     return per_day.orderBy(F.desc("usage_date"), F.desc("cost_usd"), PRODUCT)
 
 
 def project_usage(usage: DataFrame, flows: DataFrame, scope: CostScope, flow_name_part: str) -> DataFrame:
+    """Unpriced quantities per SKU, of usage with the project tag or in a flow whose name holds `flow_name_part`."""
     flagged = _with_attribution(usage).withColumn("tagged", F.expr(scope.has_project_tag))
     per_flow = summarize(flagged, ["pipeline_id", "tagged", "sku_name"], quantity="sum(usage_quantity)")
     kept = _tagged_or_in_flows(per_flow, flows.where(F.col("name").contains(flow_name_part)))

@@ -35,7 +35,8 @@ def infer_schema(files: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> Dat
         raise ValueError(f"Hints must be among {list(PARSERS)}, not {sorted(unknown)}")
     cells = (
         file_lines(files.select("file_path", "content"))
-        .selectExpr("line_no", "header", "fields", "posexplode(header) AS (position, column_name)")
+        .selectExpr("line_no", "header", "fields", "posexplode_outer(header) AS (position, column_name)")
+        .where("position IS NOT NULL")
         .selectExpr(
             "column_name",
             "line_no = 0 AND array_position(header, column_name) = position + 1 AS is_heading",

@@ -25,6 +25,8 @@ class UnknownTermError(ValueError):
 
 @dataclass(frozen=True)
 class Term:
+    """A business word and the SQL that it stands for."""
+
     name: str
     sql: str
     synonyms: tuple[str, ...] = ()
@@ -82,6 +84,8 @@ DIMENSIONS = (
 
 @dataclass(frozen=True)
 class Request:
+    """Resolved terms that together make a query."""
+
     measures: tuple[Term, ...]
     dimensions: tuple[Term, ...] = ()
     filters: tuple[Term, ...] = ()
@@ -99,6 +103,8 @@ class Request:
 
 @dataclass(frozen=True)
 class Glossary:
+    """The terms in use. Pass other tuples to add brands or measures of your own."""
+
     filters: tuple[Term, ...] = FILTERS
     measures: tuple[Term, ...] = MEASURES
     dimensions: tuple[Term, ...] = DIMENSIONS

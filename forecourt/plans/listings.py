@@ -1,5 +1,7 @@
 """From raw exports to clean listings: the bronze and silver layers and their quality rules."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +100,17 @@ def latest_per_listing(raw: DataFrame) -> DataFrame:
     return first_per_key(raw, ["listing_id"], order).select(*LISTING_COLUMNS)
 
 
-def read_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_table(spark, data_dir, "car_listings").drop("arrived_at"))
+def sold_within(first_day: date = date.min, last_day: date = date.max) -> str:
+    """SQL for a `sale_date` in a span, ends included. Valid dates sort as their text does, so it suits either type."""
+    return f"sale_date BETWEEN '{first_day}' AND '{last_day}'"
+
+
+def read_clean_listings(spark: SparkSession, data_dir: str, raw_condition: str = "true") -> DataFrame:
+    """The listing history as silver would hold it, as a lazy plan.
+
+    A filter on parsed values cannot reach the scan. `raw_condition` tests the text instead, and so can.
+    """
+    return clean(read_table(spark, data_dir, "car_listings").where(raw_condition).drop("arrived_at"))
 
 
 def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:

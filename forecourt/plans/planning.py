@@ -12,7 +12,7 @@ from forecourt.functions.draws import draw_or_middle
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.assignment import assign_by_hash, assign_within_area, repeat_rows
 from forecourt.plans.calendar import with_day_weights
-from forecourt.plans.listings import read_clean_listings
+from forecourt.plans.listings import read_clean_listings, sold_within
 from forecourt.plans.marts import with_sale_month
 from forecourt.session import spread
 from forecourt.sources.tables import read_table
@@ -25,10 +25,6 @@ MIN_DAILY_LISTINGS, MAX_DAILY_LISTINGS = 2, 15
 SIZE_FACTOR = "CASE size WHEN 'S' THEN 0.6D WHEN 'M' THEN 1D ELSE 1.5D END"
 
 
-def within(first_day: date, last_day: date) -> str:
-    return f"sale_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
-
-
 def on_open_days(dealers: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each dealer once per open `sale_date` of a span."""
     if last_day < first_day:
@@ -96,7 +92,7 @@ def expand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_against_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's monthly listings against the volume that its size and the calendar suggest."""
-    listings = read_clean_listings(spark, data_dir).where(within(HISTORY_START, HISTORY_END))
+    listings = read_clean_listings(spark, data_dir, sold_within(HISTORY_START, HISTORY_END))
     return compare_with_plan(plan_volume(read_table(spark, data_dir, "dim_concession")), listings)
 
 

@@ -26,6 +26,7 @@ MEAN_PRICE = rounded_ratio("sum(price)", "count(*)")
 
 
 def dealers_by_revenue(kpis: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` dealers with the most revenue. `prix_moyen` is revenue over volume."""
     totals = summarize(
         kpis,
         DEALER_LABEL,
@@ -37,11 +38,13 @@ def dealers_by_revenue(kpis: DataFrame, k: int = 10) -> DataFrame:
 
 
 def dealers_by_new_vehicles(kpis: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` dealer names with the most new vehicles; namesakes count together."""
     totals = summarize(kpis, ["concession_name"], nb_neuf="sum(nb_neuf)")
     return totals.orderBy(F.desc("nb_neuf"), "concession_name").limit(k)
 
 
 def groups_by_electric_share(scorecard: DataFrame) -> DataFrame:
+    """Each group's electric share over all months, highest first."""
     shares = summarize(
         scorecard,
         ["group_name"],
@@ -53,11 +56,12 @@ def groups_by_electric_share(scorecard: DataFrame) -> DataFrame:
 
 
 def most_electric_group(scorecard: DataFrame) -> DataFrame:
+    """The group with the highest share once that is rounded to one decimal."""
     return groups_by_electric_share(scorecard).limit(1).select("group_name", "part_ev_pct")
 
 
 def groups_by_revenue(kpis: DataFrame) -> DataFrame:
-    """The rank is taken over one row per dealer group."""
+    """Groups ranked by revenue, with their share of new vehicles. The window holds one row per dealer group."""
     totals = summarize(
         kpis, ["group_name"], ca="sum(total_revenue)", part_neuf_pct=rounded_percent("sum(nb_neuf)", "sum(nb_listings)")
     )
@@ -90,6 +94,7 @@ def models_by_volume(models: DataFrame, k: int = 10) -> DataFrame:
 
 
 def models_by_revenue(models: DataFrame, k: int = 3) -> DataFrame:
+    """The `k` model versions with the most revenue, whatever segment they were listed in."""
     label = ["brand", "model", "version"]
     return summarize(models, label, ca="sum(total_revenue)").orderBy(F.desc("ca"), *label).limit(k)
 
@@ -103,6 +108,7 @@ def best_selling_model(models: DataFrame, year_month: tuple[int, int] | None = N
 
 
 def used_prices_of_model(detail: DataFrame, model: str) -> DataFrame:
+    """Mean price and mileage of a model's used listings per registration year, newest first."""
     used = detail.where(IS_USED).where(F.col("model") == model)
     means = summarize(
         used, ["year_immat"], nb="count(*)", prix_moyen=MEAN_PRICE, km_moyen=rounded_ratio("sum(km)", "count(*)")
@@ -111,6 +117,7 @@ def used_prices_of_model(detail: DataFrame, model: str) -> DataFrame:
 
 
 def used_prices_of_brand(detail: DataFrame, brand: str) -> DataFrame:
+    """The mean price of a brand's used listings per model."""
     used = detail.where(IS_USED).where(F.col("brand") == brand)
     return summarize(used, ["model"], nb="count(*)", prix_moyen=MEAN_PRICE)
 

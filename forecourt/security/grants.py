@@ -28,6 +28,8 @@ MAX_GRANTS_IN_FILTER = 1000
 
 @dataclass(frozen=True)
 class AccessRules:
+    """The grants of `user_group_mapping` and the memberships of `directory_members`."""
+
     mapping: DataFrame
     members: DataFrame
 

@@ -7,7 +7,8 @@ USERS = "SELECT DISTINCT member_name AS caller FROM directory_members WHERE memb
 _GRANTED = """
     SELECT user_or_group AS caller, group_id FROM user_group_mapping
     UNION
-    SELECT member_name, group_id FROM directory_members JOIN user_group_mapping ON user_or_group = directory_group"""
+    SELECT member_name, group_id
+    FROM directory_members JOIN (SELECT DISTINCT * FROM user_group_mapping) ON user_or_group = directory_group"""
 
 
 def visible(rows: str, callers: str) -> str:

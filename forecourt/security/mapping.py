@@ -24,6 +24,7 @@ def latest_changes(changes: DataFrame, *kinds: str) -> DataFrame:
 
 
 def create_mapping_if_absent(table: VersionedTable, initial: DataFrame | None = None) -> VersionedTable:
+    """Start the table from `initial`, or empty. An existing mapping is left as it is."""
     if not table.exists():
         table.replace(grant_rows(table.spark) if initial is None else initial)
     return table

@@ -67,6 +67,7 @@ def hand_out(profiles: DataFrame, per_profile: DataFrame) -> DataFrame:
 
 
 def leading_dealers_per_user(kpis: DataFrame, rules: AccessRules, k: int = 10) -> DataFrame:
+    """Each directory user's `k` dealers with the most revenue, among the groups that the user may see."""
     figures = materialize(
         summarize(kpis, ["group_id", *DEALER_LABEL], ca="sum(total_revenue)", nb_annonces="sum(nb_listings)")
     )

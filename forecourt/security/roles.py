@@ -16,6 +16,7 @@ PAGE_COLUMNS = ("listing_id", "brand", "model", "price", "etat", "concession_nam
 
 
 def rows_per_role(snapshot: DataFrame, roles: DataFrame) -> DataFrame:
+    """Each snapshot row once for every role of its group."""
     return snapshot.join(roles, "group_id").select("sp_role", *snapshot.columns)
 
 

@@ -44,6 +44,7 @@ def secured_marts(warehouse: Warehouse, caller: str) -> dict[str, str]:
 
 
 def role_snapshots(warehouse: Warehouse, caller: str) -> dict[str, str]:
+    """A role has one group, so its view is a plain filter. The model snapshot has no groups and needs no view."""
     roles = warehouse.sql_name("sp_group_mapping")
     allowed = f"group_id = (SELECT roles.group_id FROM {roles} AS roles WHERE sp_role = {caller})"
     return {

@@ -17,6 +17,8 @@ def unique_name(prefix: str) -> str:
 
 
 class Folder:
+    """A path, handled through Hadoop's file system API with the session's own settings and credentials."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")

@@ -49,6 +49,7 @@ FILE_STREAM_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table under its declared schema, so that no job is spent on inferring one."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -2,11 +2,12 @@
 
 import re
 
-from forecourt.plans import cost, listings, questions
+from forecourt.models.peers import dealer_features
+from forecourt.plans import cost, listings, planning, questions
 from forecourt.plans.marts import LISTINGS_DETAIL, MODEL_PERFORMANCE, compute_mart
 from forecourt.security.grants import SALES_LEAD, rls_filter
 from forecourt.session import materialize, session_settings
-from tests.support import plan_of
+from tests.support import dealer, frame, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -27,6 +28,10 @@ def test_the_cost_window_and_the_flow_id_reach_the_scan(spark, data_dir):
     assert "usage_metadata:struct<dlt_pipeline_id:string>" in plan
 
 
+def test_a_span_of_sale_dates_reaches_the_scan(spark, data_dir):
+    assert "LessThanOrEqual(sale_date,2025-12-31)" in plan_of(planning.volume_against_plan(spark, data_dir))
+
+
 def test_a_callers_groups_reach_the_scan(spark, data_dir):
     assert re.search(r"PushedFilters:.*In\(group_id, \[GRP-01,", plan_of(rls_filter(spark, data_dir, [SALES_LEAD])))
 
@@ -41,6 +46,12 @@ def test_the_median_and_the_totals_share_one_scan(spark, data_dir):
     assert final_plan(models.where("brand IS NOT NULL").select("median_price")).count("Scan parquet") == 1
 
 
+def test_both_medians_of_a_dealer_come_from_one_scan(spark, data_dir):
+    dealers = frame(spark, "dim_concession", [dealer("CON-000", "GRP-01")])
+    features = dealer_features(listings.read_clean_listings(spark, data_dir), dealers)
+    assert final_plan(features).count("Scan parquet") == 1
+
+
 def test_a_hot_dealer_is_split_when_dealers_are_too_many_to_broadcast(spark, data_dir):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
