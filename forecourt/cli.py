@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from forecourt.domain import HISTORY_END, LATEST_REGISTRATION_YEAR
-from forecourt.jobs import access, cost_reports, exports, lifecycle, refresh, serving
+from forecourt.jobs import access, cost_reports, exports, lifecycle, monitoring, refresh, serving
 from forecourt.plans.asking import ask
 from forecourt.plans.cost import CostScope
 from forecourt.plans.dashboard import dashboard_datasets
@@ -98,6 +98,16 @@ def _refresh_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> str:
     return f"The dashboard has {table.read().count()} rows"
 
 
+def _audit(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Audit the stored tables for lost revenue, broken links and keys, odd prices and silent dealers."""
+    return monitoring.store_audits(warehouse)
+
+
+def _monitor(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Update the running dealer totals, feed quality and hourly cost from new input files."""
+    return monitoring.update_running_totals(warehouse, options.input)
+
+
 def _cost_report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Store the six cost reports of a date."""
     scope = CostScope(options.as_of, options.lookback_days, options.project_tag, options.policy_tag)
@@ -158,6 +168,8 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "setup-access": (_setup_access, ("--input", "--admin")),
     "apply-grants": (_apply_grants, ("--input",)),
     "refresh-dashboard": (_refresh_dashboard, ()),
+    "audit": (_audit, ()),
+    "monitor": (_monitor, ("--input",)),
     "cost-report": (_cost_report, ("--input", "--as-of", "--lookback-days", "--project-tag", "--policy-tag")),
     "totals": (_totals, ()),
     "rule-counts": (_rule_counts, ()),

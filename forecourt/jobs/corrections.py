@@ -4,33 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS
-from forecourt.operators.keyed import first_per_key
+from forecourt.operators.keyed import first_per_key, replace_by_key
 from forecourt.plans.listings import clean, latest_per_listing
+from forecourt.plans.marts import MONTH_OF_SALE
 from forecourt.session import materialize
 from forecourt.sources.archive import file_listings
-from forecourt.sources.stored import VersionedTable, scratch_table
+from forecourt.sources.folders import Folder, scratch_folder
+from forecourt.sources.stored import Layout, VersionedTable
 from forecourt.sources.tables import read_table
 
 
-def merge_corrections(table: VersionedTable, files: DataFrame) -> None:
-    """Merge the clean lines of landed files into a table keyed by `listing_id`. Nothing is deleted.
+def current_listings(folder: Folder, history: DataFrame) -> VersionedTable:
+    """The table in `folder`. If there is none, it starts with the latest row of each listing, where that is clean."""
+    table = VersionedTable(folder, Layout(MONTH_OF_SALE))
+    if not table.exists():
+        table.replace(clean(latest_per_listing(history)).select(*LISTING_COLUMNS))
+    return table
+
+
+def merge_corrections(table: VersionedTable, files: DataFrame) -> DataFrame:
+    """Merge the clean lines of landed files by `listing_id`. Returns each id's `outcome`: `inserted` or `updated`.
 
     Of several lines for one id, the last to arrive wins, then the greatest path, then the last line.
-    The column `outcome` tells what this merge did to each row: `inserted`, `updated` or `kept`.
+    Only the months that gain or lose a row are rewritten. Of the others just the ids are read, and
+    a delivery of ordinary size is broadcast to them.
     """
     latest_first = [F.desc("arrived_at"), F.desc("file_path"), F.desc("line_no")]
     lines = clean(file_listings(files))
     winners = materialize(first_per_key(lines, ["listing_id"], latest_first).select(*LISTING_COLUMNS))
-    stored = table.read().select(*LISTING_COLUMNS)
-    kept = stored.join(winners, "listing_id", "left_anti").withColumn("outcome", F.lit("kept"))
-    # The table is only ever probed by the delivery, so a delivery of ordinary size never makes it shuffle.
-    matched = stored.join(winners, "listing_id", "left_semi").selectExpr("listing_id", "'updated' AS outcome")
-    table.replace(kept.unionByName(winners.join(matched, "listing_id", "left").fillna({"outcome": "inserted"})))
+    replaced = materialize(table.read().select("listing_id", "sale_date").join(winners, "listing_id", "left_semi"))
+
+    months = table.layout.periods_in(replaced.unionByName(winners.select(*replaced.columns)))
+    table.replace(replace_by_key(table.read(months), winners, ["listing_id"]), months)
+
+    updated = replaced.selectExpr("listing_id", "'updated' AS outcome")
+    return winners.select("listing_id").join(updated, "listing_id", "left").fillna({"outcome": "inserted"})
 
 
 def listing_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest clean row of each listing in the history, after merging in the landed files."""
-    table = scratch_table(spark, "current_listings")
-    table.replace(clean(latest_per_listing(read_table(spark, data_dir, "car_listings"))).select(*LISTING_COLUMNS))
-    merge_corrections(table, read_table(spark, data_dir, "landing_files"))
-    return table.read().select("listing_id", "sale_date", "concession_id", "model_id", "km", "price", "outcome")
+    """The current listings after merging the landed files into the history, with what the merge did to each."""
+    table = current_listings(scratch_folder(spark, "current_listings"), read_table(spark, data_dir, "car_listings"))
+    outcomes = materialize(merge_corrections(table, read_table(spark, data_dir, "landing_files")))
+    shown = table.read().select("listing_id", "sale_date", "concession_id", "model_id", "km", "price")
+    return shown.join(outcomes, "listing_id", "left").fillna({"outcome": "kept"})

@@ -25,10 +25,11 @@ def exact_median(
     """
     sums = dict(sums or {})
     values = df.withColumn("_value", F.expr(value)).where("_value IS NOT NULL")
+    band = [*keys, f"floor(_value / {band_width}D)"]
     # The figures travel as one array. Both uses of `counts` then need the same columns, so Spark computes it once.
     counts = (
         summarize(values, [*keys, "_value"], _figures=f"array({', '.join(['count(*)', *sums.values()])})")
-        .selectExpr(f"struct({', '.join(keys)}, floor(_value / {band_width}D)) AS _band", "_value", "_figures")
+        .selectExpr(f"struct({', '.join(band)}) AS _band", "_value", "_figures")
         .repartition("_band")
     )
     band_sums = {name: f"sum(_figures[{i}])" for i, name in enumerate(["_in_band", *sums])}

@@ -120,8 +120,12 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, those of failed and running writes included."""
         version = self.current()
-        unused = set(self.folder.names()) - {version.folder, *version.periods.values()}
-        return sorted((self.folder / name).path for name in unused if name.startswith("data-"))
+        in_use = {version.folder, *version.periods.values()}
+        unused = {name for name in self.folder.names() if name.startswith("data-")} - in_use
+        for name in in_use:
+            periods = (self.folder / name).suffixes("period=")
+            unused |= {f"{name}/period={period}" for period in periods if version.periods.get(period) != name}
+        return sorted((self.folder / name).path for name in unused)
 
 
 def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) -> VersionedTable:

@@ -3,6 +3,7 @@
 <root>/landing/sales/sale_date=<date>/   CSV files, unless the landing folder lies elsewhere
 <root>/loads/load-<n>/                   bronze, silver, their progress and rule counts
 <root>/tables/<name>/                    dimensions, marts, snapshots, grants and reports
+<root>/running/                          running totals and the progress of their streams
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -29,6 +29,11 @@ def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
     assert "seen=0|" in run("sql", count, "--caller", "nobody")
     assert "Jumeaux" in run("ask", "Top 10 concessions par CA", "--caller", "boss")
     assert "cost_daily_trend" in run("cost-report", *inputs, "--as-of", "2026-02-05")
+    assert "hourly_cost" in run("monitor", *inputs)
+    assert "audit_prices" in run("audit")
+    for month in spark.table("first_days.audit_revenue").collect():
+        assert month.revenue_models == month.revenue_silver == month.revenue_detail + month.revenue_no_dealer
+        assert month.revenue_kpis == month.revenue_scorecard == month.revenue_detail
     with pytest.raises(SystemExit, match="sauf"):
         run("ask", "CA sauf occasion", "--caller", "boss")
 

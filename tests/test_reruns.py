@@ -2,13 +2,11 @@
 
 from datetime import date
 
-from forecourt.domain import LISTING_COLUMNS
-from forecourt.jobs.corrections import merge_corrections
+from forecourt.jobs.corrections import current_listings, merge_corrections
 from forecourt.jobs.cost_reports import store_cost_reports
 from forecourt.plans.cost import CostScope
-from forecourt.sources.stored import VersionedTable
 from forecourt.warehouse import Warehouse
-from tests.support import cleaned, frame, listing, rows
+from tests.support import frame, listing, rows
 
 
 def test_cost_reports_are_replaced_by_date(spark, data_dir):
@@ -20,17 +18,18 @@ def test_cost_reports_are_replaced_by_date(spark, data_dir):
     assert rows(store_cost_reports(warehouse, data_dir, CostScope())) == first
 
 
-def test_merging_the_same_files_again_changes_no_listing(spark, folder):
-    table = VersionedTable(folder)
-    table.replace(cleaned(spark, [listing(listing_id=name) for name in "AB"]).select(*LISTING_COLUMNS))
+def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, folder):
+    history = [listing(listing_id="A", sale_date="2025-10-04"), listing(listing_id="B", sale_date="2025-11-04")]
+    table = current_listings(folder, frame(spark, "car_listings", history))
+    before = table.current()
     content = "listing_id,price,km\nA,1,0\nA,2,0\nB,0,0\nC,3,0"
     files = frame(spark, "landing_files", [{"file_path": "sales/sale_date=2026-01-02/a.csv", "content": content}])
-    merge_corrections(table, files)
+
+    assert rows(merge_corrections(table, files)) == [("A", "updated"), ("C", "inserted")]
     merged = table.read()
-    assert rows(merged.select("listing_id", "price", "brand", "outcome")) == [
-        ("A", 2, None, "updated"),
-        ("B", 10000, "Veltrane", "kept"),
-        ("C", 3, None, "inserted"),
-    ]
+    shown = merged.select("listing_id", "price", "brand")
+    assert rows(shown) == [("A", 2, None), ("B", 10000, "Veltrane"), ("C", 3, None)]
+    assert table.current().changed_since(before.periods) == ["2025-10", "2026-01"]
+
     merge_corrections(table, files)
-    assert rows(table.read().drop("outcome")) == rows(merged.drop("outcome"))
+    assert rows(table.read()) == rows(merged)

@@ -45,7 +45,9 @@ def test_periods_are_replaced_added_and_emptied_alone(spark, folder):
     untouched = table.read(["a"]).inputFiles()
     table.replace(months(spark, ("b", 20), ("d", 40)), ["b", "c", "d"])
     assert rows(table.read()) == rows(spark.table("by_month")) == [("a", 1), ("b", 20), ("d", 40)]
-    assert table.read(["a"]).inputFiles() == untouched and table.superseded_folders() == []
+    assert table.read(["a"]).inputFiles() == untouched
+    assert [path.rpartition("/")[2] for path in table.superseded_folders()] == ["period=b", "period=c"]
+    assert not any(old in path for old in table.superseded_folders() for path in table.read().inputFiles())
     assert rows(table.read(["c"])) == []
     with pytest.raises(ValueError, match="replace only"):
         table.replace(months(spark, ("a", 0)), ["b"])
