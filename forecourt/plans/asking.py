@@ -43,6 +43,7 @@ _LOWEST = Term("flop", "ASC", ("moins", "pire", "plus bas", "plus basse", "plus
 _FILLERS = """a annonce au aux avec chez classement d dans de des donne du en est et évolution il l la le les moi
               montre ont par pour quel quelle qui sont t total un une véhicule vente voiture y""".split()
 _DEFAULT_TOP = 10
+_MAX_SPELLINGS = 10_000
 
 Words = tuple[str, ...]
 # What each known run of words is to a question: its role, and its term.
@@ -89,8 +90,11 @@ def _name_phrases(words: Words, detail: DataFrame, known: Phrases) -> Phrases:
     spaced = F.format_string(" %s ", F.trim(F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " ")))
     # Stored first, or Spark would push the test down and fold the accents of every listing instead of every value.
     named = materialize(column_values(detail)).where(F.lit(f" {' '.join(words)} ").contains(spaced))
+    matches = named.limit(_MAX_SPELLINGS + 1).collect()
+    if len(matches) > _MAX_SPELLINGS:
+        raise UnknownTermError(f"The question's names match more than {_MAX_SPELLINGS} values in the data")
     spellings = defaultdict(list)
-    for row in sorted(named.collect(), key=lambda row: (-row.nb_listings, row)):
+    for row in sorted(matches, key=lambda row: (-row.nb_listings, row)):
         spellings[row.column_name, _words(row.value_text)].append(row.value_text)
 
     phrases = {}

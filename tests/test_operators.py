@@ -45,6 +45,8 @@ def test_median_is_exact_for_any_group(spark):
     assert {key: tuple(rest) for key, *rest in found} == {
         key: (len(members), sum(members), statistics.median(members)) for key, members in groups.items()
     }
+    known = [value for _, value in values if value is not None]
+    assert rows(exact_median(table, [], "value")) == [(len(known), statistics.median(known))]
 
 
 @pytest.mark.parametrize("k", [3, 1200])
