@@ -39,7 +39,8 @@ def data_dir(spark, samples, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    return open_duckdb(data_dir)
+    with open_duckdb(data_dir) as connection:
+        yield connection
 
 
 @pytest.fixture
