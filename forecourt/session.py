@@ -9,10 +9,13 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -63,10 +66,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """`df` stored and counted, and marked for a broadcast join only if it has at most `max_rows` rows."""
+def fits_broadcast(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows take at most `max_bytes`. They are measured as JSON, since files hide width by compression."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """`df` stored and measured, and marked for a broadcast join only if it takes at most `max_bytes`."""
     stored = materialize(df)
-    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+    return stored.hint("broadcast") if fits_broadcast(stored, max_bytes) else stored
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

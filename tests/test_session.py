@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from forecourt.session import materialize, run_each, session_settings, shared_folder
+from forecourt.session import fits_broadcast, materialize, run_each, session_settings, shared_folder
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -30,3 +30,10 @@ def test_settings_are_put_back(spark):
     with session_settings(spark, changed):
         assert {key: spark.conf.get(key) for key in changed} == changed
     assert {key: spark.conf.get(key) for key in changed} == before
+
+
+def test_a_broadcast_is_decided_by_bytes_before_compression(spark):
+    narrow, wide = (materialize(spark.range(100).selectExpr(f"repeat('x', {n}) AS text")) for n in (10, 10_000))
+    assert fits_broadcast(narrow, max_bytes=100_000)
+    assert not fits_broadcast(wide, max_bytes=100_000)
+    assert fits_broadcast(wide.limit(0), max_bytes=0)
