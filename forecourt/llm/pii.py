@@ -87,7 +87,7 @@ class Recogniser:
     pattern: str
     score: float
     supporting_words: str
-    validator: Callable[[Column], Column] | None = None
+    validator: Callable[[Column], Column] = F.isnotnull
 
 
 CORE_RECOGNISERS = (
@@ -141,39 +141,44 @@ RECOGNISERS = (
 )
 
 
-def _score(recogniser: Recogniser, before: Column, after: Column) -> Column:
-    def mentions(context: Column, alternatives: str) -> Column:
-        return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{alternatives})(?!\p{{L}})").cast("int")
+def _any_word(alternatives: str) -> Column:
+    return F.lit(rf"(?iu)(?<!\p{{L}})(?:{alternatives})(?!\p{{L}})")
 
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CHARS_BEFORE)), F.left(after, F.lit(CHARS_AFTER)))
-    lean = let(nearby, lambda text: mentions(text, recogniser.supporting_words) - mentions(text, IMPERSONAL_WORDS))
-    return F.round(F.least(recogniser.score + CONTEXT_WEIGHT * lean, F.lit(1.0)), 4)
 
+def _proposals(text: Column, recogniser: Recogniser) -> Column:
+    """A struct of the recogniser's `matches`, whether each is `valid`, and the `gaps` around them; null if none."""
 
-def _confirmed_spans(text: Column, recogniser: Recogniser) -> Column:
-    """Spark reports no positions of matches, so they are summed from the lengths of the matches and the gaps."""
+    def if_any(matches: Column) -> Column:
+        proposals = F.struct(
+            F.lit(recogniser.kind).alias("kind"),
+            F.lit(recogniser.score).alias("score"),
+            _any_word(recogniser.supporting_words).alias("support"),
+            matches.alias("matches"),
+            F.transform(matches, recogniser.validator).alias("valid"),
+            F.split(text, recogniser.pattern).alias("gaps"),
+        )
+        return F.when(F.size(matches) > 0, proposals)
 
-    def describe(matches: Column, gaps: Column, ends: Column) -> Column:
-        def span(match: Column, i: Column) -> Column:
-            found = F.struct(
-                (ends[i] - F.length(match)).alias("start"),
-                ends[i].alias("end"),
-                F.lit(recogniser.kind).alias("kind"),
-                _score(recogniser, gaps[i], gaps[i + 1]).alias("score"),
-            )
-            return F.when(recogniser.validator(match), found) if recogniser.validator else found
+    return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
 
-        return F.filter(F.transform(matches, span), lambda found: found.isNotNull())
 
-    def locate(matches: Column, gaps: Column) -> Column:
-        steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return let(running(steps, lambda total, step: total + step), lambda ends: describe(matches, gaps, ends))
+def _scored_spans(proposals: Column) -> Column:
+    """A span for each valid match and null for the others.
 
-    def if_any(matches: Column) -> Column:
-        spans = let(F.split(text, recogniser.pattern), lambda gaps: locate(matches, gaps))
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+    Spark reports no positions of matches, so they are summed from the lengths of the matches and the gaps.
+    """
+    matches, gaps = proposals["matches"], proposals["gaps"]
 
-    return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
+    def span(match: Column, i: Column, end: Column) -> Column:
+        nearby = F.concat_ws(" ", F.right(gaps[i], F.lit(CHARS_BEFORE)), F.left(gaps[i + 1], F.lit(CHARS_AFTER)))
+        lean = F.rlike(nearby, proposals["support"]).cast("int") - F.rlike(nearby, _any_word(IMPERSONAL_WORDS)).cast("int")
+        score = F.round(F.least(proposals["score"] + CONTEXT_WEIGHT * lean, F.lit(1.0)), 4)
+        fields = {"start": end - F.length(match), "end": end, "kind": proposals["kind"], "score": score}
+        return F.when(proposals["valid"][i], F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
+    ends = running(steps, lambda total, step: total + step)
+    return let(ends, lambda known: F.transform(matches, lambda match, i: span(match, i, known[i])))
 
 
 def find_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, threshold: float = THRESHOLD) -> Column:
@@ -182,8 +187,8 @@ def find_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, th
     Positions count code points from 0 and `end` is exclusive. Spans come in the order of the
     recognisers, then by position. Spans of different kinds may overlap.
     """
-    confirmed = F.concat(*(_confirmed_spans(text, recogniser) for recogniser in recognisers))
-    accepted = F.filter(confirmed, lambda span: span["score"] >= threshold)
+    proposals = F.array_compact(F.array(*(_proposals(text, recogniser) for recogniser in recognisers)))
+    accepted = F.filter(F.flatten(F.transform(proposals, _scored_spans)), lambda span: span["score"] >= threshold)
     return F.when(text.rlike("[0-9@:]"), accepted).otherwise(F.array())
 
 

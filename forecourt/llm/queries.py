@@ -5,12 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import bpe, mixing, pii, quality, sharding, simhash
+from forecourt.llm import bpe, languages, licenses, mixing, neighbours, pii, quality, sharding, simhash
+from forecourt.llm.pages import extraction
 from forecourt.session import new_work_folder
 
 N_SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+N_NEIGHBOURS = 10
+TARGET_RECALL = 0.98
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,3 +114,46 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the bytes that they decode to."""
     return tokenized(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text of its article. The pages carry no labels, so the model learns from drawn layouts."""
+    extractor = extraction.fit_extractor(extraction.drawn_pages(spark))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", extractor.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its confirmed licenses, sorted and joined by commas, and all findings as JSON."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    confirmed = F.array_sort(F.array_distinct(F.filter("findings", lambda finding: finding["confirmed"])["license"]))
+    return docs.select("doc_id", licenses.scan(F.col("text")).alias("findings")).select(
+        "doc_id",
+        F.size(confirmed).cast("long").alias("n_licenses"),
+        F.array_join(confirmed, ",").alias("licenses"),
+        F.to_json("findings").alias("findings"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings for each one whose id is divisible by 100, with their distances."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    radius = index.radius_for(TARGET_RECALL, N_NEIGHBOURS)
+    found = index.search(embeddings.filter(F.col("vec_id") % 100 == 0), N_NEIGHBOURS, radius)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its main language and, as JSON, all its languages' shares. A fifth is held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = languages.fit_languages(docs.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.identify(F.col("text")).alias("verdict")).select(
+        "doc_id",
+        "held_out",
+        F.col("verdict.lang").alias("lang_pred"),
+        "verdict.score",
+        F.to_json("verdict.mixture").alias("mixture"),
+    )
