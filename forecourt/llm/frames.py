@@ -23,9 +23,9 @@ def carried(df: DataFrame, name: str) -> Column:
 
 def restore(work: DataFrame, df: DataFrame, **outputs: Column) -> DataFrame:
     """The columns of `df` that were set aside in `work`, under their own names. `outputs` are added or replace them."""
-    pending = {name.lower(): column for name, column in outputs.items()}
-    own = [pending.pop(name.lower(), F.col(f"_carried_{place}")).alias(name) for place, name in enumerate(df.columns)]
-    return work.select(*own, *(column.alias(name) for name, column in pending.items()))
+    pending = {name.lower(): column.alias(name) for name, column in outputs.items()}
+    own = [pending.pop(name.lower(), F.col(f"_carried_{place}").alias(name)) for place, name in enumerate(df.columns)]
+    return work.select(*own, *pending.values())
 
 
 def look_up(
