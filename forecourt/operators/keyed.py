@@ -44,6 +44,32 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return top_per_key(df, key, order, 1, "_place").drop("_place")
 
 
+def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each non-null `group` from 1 in `order`, which should be nearly unique, in the column `name`.
+
+    Rows are cut into ranges, and each range numbers its own rows from the count of those before it.
+    No task sees a whole group.
+    """
+    # Spark samples the bounds of its ranges anew in every job, so they are fixed by storing them.
+    ranged = materialize(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(group, "_range").count().select(group, "_range", before.alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    return ranged.join(offsets, [group, "_range"]).withColumn(name, number).drop("_range", "_before")
+
+
+def number_copies(df: DataFrame, name: str, chunk: int = 100_000) -> DataFrame:
+    """The same rows, with identical ones numbered from 1 in the column `name`, whatever their order.
+
+    Copies are counted before the shuffle and made again in chunks, which are spread over the tasks.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    chunks = counted.withColumn("_first", F.expr(f"explode(sequence(1, _copies, {chunk:d}))"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {chunk - 1:d}, _copies)))")
+    spread_out = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns, "_first")
+    return spread_out.withColumn(name, numbers).drop("_first", "_copies")
+
+
 def replace_by_key(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Delete the target rows whose key occurs in `source`, then add the source rows."""
     return target.join(source, list(key), "left_anti").unionByName(source).select(*target.columns)

@@ -1,6 +1,7 @@
 """The volume plan, and the assignments that lay out a network: models to listing ids, groups to dealers."""
 
-import logging
+import sys
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,6 @@ from forecourt.plans.marts import with_sale_month
 from forecourt.session import spread
 from forecourt.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # The fewest and the most listings planned for an open day. A medium dealer on an ordinary day gets their mean.
 MIN_DAILY_LISTINGS, MAX_DAILY_LISTINGS = 2, 15
 # Volume relative to a medium dealer; any size but small and medium counts as large.
@@ -78,11 +77,22 @@ def compare_with_plan(plan: DataFrame, listings: DataFrame) -> DataFrame:
     return months.where("planned IS NOT NULL")
 
 
-def volume_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dealer's expected listings on every open day of the history. The totals are logged."""
-    plan = plan_volume(read_table(spark, data_dir, "dim_concession"))
-    log.info("The plan covers %d dealer-days and %d listings", *plan_totals(plan))
-    return plan
+def expected_totals(dealers: DataFrame) -> tuple[int, int]:
+    """`plan_totals` of the noiseless plan, from one dealer of each size instead of every dealer-day."""
+    sizes = summarize(dealers, ["size"], concession_id="min(concession_id)", group_id="min(group_id)", alike="count(*)")
+    plan = plan_volume(sizes).join(sizes.select("concession_id", "alike"), "concession_id")
+    return tuple(plan.selectExpr("coalesce(sum(alike), 0)", "coalesce(sum(alike * nb_sales), 0)").first())
+
+
+def _to_terminal(message: str) -> None:
+    print(message, file=sys.stderr)
+
+
+def volume_spine(spark: SparkSession, data_dir: str, report: Callable[[str], None] = _to_terminal) -> DataFrame:
+    """Every dealer's expected listings on every open day of the history. The totals are told to `report`."""
+    dealers = read_table(spark, data_dir, "dim_concession")
+    report("The plan covers {} dealer-days and {} listings".format(*expected_totals(dealers)))
+    return plan_volume(dealers)
 
 
 def expand_rows(spark: SparkSession, data_dir: str) -> DataFrame:

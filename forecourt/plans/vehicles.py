@@ -1,13 +1,13 @@
 """Valuing listed vehicles, and filling in or repairing what the dealer left out."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.domain import IS_NEW, LISTING_COLUMNS
+from forecourt.domain import IS_NEW
 from forecourt.functions import vehicles
 from forecourt.functions.draws import draw_or_middle, uniform_draw
+from forecourt.functions.sql_text import identifier
+from forecourt.operators.keyed import number_copies
 from forecourt.plans.listings import read_clean_listings, with_integers, with_sale_date
 from forecourt.sources.tables import read_table
 
@@ -34,15 +34,24 @@ def with_book_price(listings: DataFrame, seed: str | None = None) -> DataFrame:
     return valued.drop("_in_band", "_margin")
 
 
-def with_filled_categories(listings: DataFrame, key: Sequence[str] = LISTING_COLUMNS, seed: str = "") -> DataFrame:
-    """Add `etat_filled` and `energy_filled`: the dealer's value, or a weighted draw fixed by the `key` columns."""
-    drawn = listings.withColumns({f"_{name}": uniform_draw(f"{seed}/{name}", *key) for name in ("etat", "energy")})
+def with_filled_categories(listings: DataFrame, seed: str = "") -> DataFrame:
+    """Add `etat_filled` and `energy_filled`: the dealer's value, or a weighted draw.
+
+    A draw is fixed by the whole row and its number among identical rows, so copies draw independently
+    and row order does not matter. Only the rows that lack a value are shuffled for that.
+    """
+    is_complete = F.expr("etat IS NOT NULL AND energy IS NOT NULL")
+    numbered = number_copies(listings.where(~is_complete), "_copy")
+    # As JSON, since a hash of the columns themselves would not show which of them is null.
+    row = f"to_json(struct({', '.join(map(identifier, numbered.columns))}))"
+    draws = {f"_{name}": uniform_draw(f"{seed}/{name}", row) for name in ("etat", "energy")}
+    drawn = numbered.withColumns(draws).unionByName(listings.where(is_complete), allowMissingColumns=True)
     return drawn.withColumns(
         {
             "etat_filled": F.coalesce("etat", vehicles.usual_condition("age", "_etat")),
             "energy_filled": F.coalesce("energy", vehicles.usual_energy("segment", "_energy")),
         }
-    ).drop("_etat", "_energy")
+    ).drop("_copy", "_etat", "_energy")
 
 
 def with_repaired_numbers(listings: DataFrame, seed: str | None = None) -> DataFrame:
@@ -79,8 +88,7 @@ def depreciated_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings with missing conditions and energies filled by draws that depend on age and segment."""
     listings = read_clean_listings(spark, data_dir)
-    filled = with_filled_categories(listings, key=["listing_id", "sale_date", "price", "km"])
-    return filled.select("listing_id", "age", "segment", "etat", "energy", "etat_filled", "energy_filled")
+    return with_filled_categories(listings.select("listing_id", "age", "segment", "etat", "energy"))
 
 
 def bounded_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ import math
 from collections import Counter
 from datetime import date
 
+from forecourt.operators.keyed import number_copies
 from forecourt.plans import planning, vehicles
 from forecourt.plans.listings import read_clean_listings
 from forecourt.sources.tables import literal_table, read_table
-from tests.support import cleaned, dealer, frame, listing, rows
+from tests.support import arrow_table, cleaned, dealer, deliver, frame, listing, rows
 
 
 def assert_shares(values, percentages):
@@ -41,6 +42,31 @@ def test_missing_categories_are_drawn_by_age_and_segment(spark):
     assert_shares([row.energy_filled for row in filled if row.segment != "B-EV"], others)
 
 
+def test_copies_of_one_listing_draw_independently_under_any_partitioning(spark, tmp_path):
+    def fill(n_files):
+        for _ in range(n_files):
+            copies = [listing(etat=None, energy=None)] * (10_000 // n_files)
+            deliver(tmp_path / str(n_files), "car_listings", arrow_table("car_listings", copies))
+        return rows(vehicles.weighted_category(spark, str(tmp_path / str(n_files))).select("etat_filled", "energy_filled"))
+
+    filled = fill(1)
+    conditions, energies = zip(*filled)
+    assert_shares(conditions, {"Occasion - Excellent": 40, "Occasion - Bon": 40, "Occasion - Correct": 20})
+    assert_shares(energies, {"Essence": 35, "Diesel": 25, "Hybride": 25, "GPL": 5, "Essence + GPL": 10})
+    assert len(filled) == 10_000 and fill(5) == filled
+
+
+def test_copies_are_numbered_across_chunks(spark):
+    copies = literal_table(spark, [("a",)] * 7 + [(None,)] * 3, "name string")
+    assert rows(number_copies(copies, "copy", chunk=3)) == [(None, n) for n in (1, 2, 3)] + [("a", n) for n in range(1, 8)]
+
+
+def test_the_plan_reports_its_totals(spark, data_dir):
+    reports = []
+    plan = planning.volume_spine(spark, data_dir, reports.append)
+    assert reports == ["The plan covers {} dealer-days and {} listings".format(*planning.plan_totals(plan))]
+
+
 def test_given_categories_are_kept(spark, data_dir):
     filled = vehicles.weighted_category(spark, data_dir).collect()
     assert len(filled) == read_clean_listings(spark, data_dir).count()
