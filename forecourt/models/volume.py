@@ -36,8 +36,8 @@ def _fit_rates(listed: np.ndarray, days: np.ndarray) -> np.ndarray:
         columns = scale(listed.sum(axis=0), rows @ days)
         rates, previous = np.outer(rows, columns), rates
         if np.allclose(rates, previous, rtol=1e-14, atol=0):
-            break
-    return rates
+            return rates
+    raise ArithmeticError(f"The month and weekday factors did not converge in {_MAX_SCALING_STEPS} steps")
 
 
 def fit_volume_factors(
@@ -77,13 +77,13 @@ def fit_volume_factors(
 
 
 def forecast_volume(
-    listings: DataFrame, dealers: DataFrame, first_day: date, trained_until: date, last_day: date
+    listings: DataFrame, dealers: DataFrame, first_day: date, trained_until: date, last_day: date, max_surge: float = 3
 ) -> DataFrame:
     """Each dealer's `forecast` and `actual` listings on the open days after `trained_until`, up to `last_day`.
 
     A forecast is the dealer's level times the network's weekday pattern. Both shrug off a day on
     which a whole stock was sent again: the pattern comes from median days, and no day counts for
-    more than three of the dealer's busy ones.
+    more than `max_surge` of the dealer's busy ones.
     """
     counts = materialize(_open_day_counts(listings, dealers, first_day, last_day).drop("size"))
     history, training_days = counts.where(sold_within(first_day, trained_until)), open_days(first_day, trained_until)
@@ -98,9 +98,8 @@ def forecast_volume(
     day_share = f"array({', '.join(f'{volume / exposure:.17e}' for volume in typical)})[weekday(sale_date)]"
 
     # The window holds one dealer's training days.
-    capped = history.selectExpr(
-        "concession_id", "least(listed, 3 * percentile(listed, 0.9) OVER (PARTITION BY concession_id)) AS listed"
-    )
+    busy_day = "percentile(listed, 0.9) OVER (PARTITION BY concession_id)"
+    capped = history.selectExpr("concession_id", f"least(listed, {max_surge} * {busy_day}) AS listed")
     levels = summarize(capped, ["concession_id"], level="sum(listed)")
     every_dealer = dealers.select("concession_id").join(levels, "concession_id", "left")
     return (
@@ -120,4 +119,5 @@ def volume_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_volume_forecast(spark: SparkSession, data_dir: str, last_day: date = date(2026, 1, 17)) -> DataFrame:
     """Each dealer's expected listings per open day after the history, beside those it really had."""
     dealers = read_table(spark, data_dir, "dim_concession")
-    return forecast_volume(read_clean_listings(spark, data_dir), dealers, HISTORY_START, HISTORY_END, last_day)
+    listings = read_clean_listings(spark, data_dir, sold_within(HISTORY_START, last_day))
+    return forecast_volume(listings, dealers, HISTORY_START, HISTORY_END, last_day)

@@ -135,8 +135,16 @@ def outlying_prices(listings: DataFrame, min_peers: int = 5, factor: int = 3) ->
     )
 
 
+def _stored_once(listings: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The listings with only the `needed` columns stored and the others null, for marts that would each parse them."""
+    blanks = {name: F.lit(None).cast(kind) for name, kind in listings.dtypes if name not in needed}
+    return materialize(listings.select(*needed)).withColumns(blanks)
+
+
 def _compute_marts(spark: SparkSession, data_dir: str, listings: DataFrame) -> dict[Mart, DataFrame]:
-    return {mart: compute_mart(spark, data_dir, mart, listings) for mart in MARTS}
+    """The model totals are the model mart's keys and revenue without the work of its medians."""
+    marts = {mart: compute_mart(spark, data_dir, mart, listings) for mart in MARTS if mart != MODEL_PERFORMANCE}
+    return marts | {MODEL_PERFORMANCE: build_model_totals(listings)}
 
 
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,15 +158,13 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that keep mart rows out of the serving snapshots."""
-    listings = read_clean_listings(spark, data_dir)
-    # The model totals have the model mart's keys without the work of its medians.
-    marts = _compute_marts(spark, data_dir, listings) | {MODEL_PERFORMANCE: build_model_totals(listings)}
-    return mart_key_violations(marts)
+    keys = ["listing_id", "sale_date", "concession_id", "group_id", *MODEL_COLUMNS]
+    return mart_key_violations(_compute_marts(spark, data_dir, _stored_once(read_clean_listings(spark, data_dir), keys)))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the marts' monthly revenue differs from silver's: only listings without a known dealer may explain it."""
-    listings = read_clean_listings(spark, data_dir)
+    listings = _stored_once(read_clean_listings(spark, data_dir), ["sale_date", "concession_id", "group_id", "price"])
     dealers = read_table(spark, data_dir, "dim_concession")
     return reconcile(listings, _compute_marts(spark, data_dir, listings), dealers, build_calendar(spark))
 

@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(work / "shared"),
         "spark.sql.warehouse.dir": str(work / "catalog"),
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -137,3 +137,9 @@ def test_as_many_peer_sets_occur_as_dealers_differ(spark, nb_kinds):
     schema = ", ".join(f"{name} double" for name in peers.FEATURES)
     found = peers.with_peer_sets(literal_table(spark, [(0.1, 0.3, price, 5.0) for price in prices], schema)).collect()
     assert len(found) == len(prices) and {row.peer_set for row in found} == set(range(min(nb_kinds, 4)))
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(volume, "_MAX_SCALING_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        volume.volume_factor_fit(spark, data_dir)

@@ -2,8 +2,10 @@
 
 import re
 
+import pytest
+
 from forecourt.models.peers import dealer_features
-from forecourt.plans import cost, listings, planning, questions
+from forecourt.plans import audits, cost, listings, planning, questions
 from forecourt.plans.marts import LISTINGS_DETAIL, MODEL_PERFORMANCE, compute_mart
 from forecourt.security.grants import SALES_LEAD, rls_filter
 from forecourt.session import materialize, session_settings
@@ -62,3 +64,11 @@ def test_a_hot_dealer_is_split_when_dealers_are_too_many_to_broadcast(spark, dat
     hot = materialize(clean.unionByName(busy.drop("km").withColumnRenamed("n", "km")).repartition(8))
     with session_settings(spark, NO_BROADCAST | tiny_partitions):
         assert "skew=true" in final_plan(compute_mart(spark, data_dir, LISTINGS_DETAIL, hot))
+
+
+@pytest.mark.parametrize("audit", [audits.mart_reconciliation, audits.snapshot_key_violations])
+def test_an_audit_scans_the_raw_listings_once(spark, data_dir, audit, monkeypatch):
+    steps = []
+    monkeypatch.setattr(audits, "materialize", lambda df: steps.append(df) or materialize(df))
+    steps.append(audit(spark, data_dir))
+    assert sum(plan_of(step).count("car_listings.parquet") for step in steps) == 1
