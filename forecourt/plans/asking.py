@@ -1,49 +1,65 @@
 """Answering a French business question by the glossary terms and the names that it contains.
 
-This is keyword matching, not language understanding. A question with a word that means nothing to
-it is refused, since an answer that ignored a misspelt name or a negation would look just as right.
+This is keyword matching, not language understanding. A question with a word or a combination that
+means nothing to it is refused, since an answer that ignored a misspelt name or a negation would look
+just as right.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql_text import any_of, one_of
+from forecourt.functions.sql_text import all_of, any_of, one_of
 from forecourt.functions.text import fold
 from forecourt.plans import questions
-from forecourt.plans.glossary import VOLUME, Glossary, Request, Term, UnknownTermError, column_values
+from forecourt.plans.glossary import SALE_MONTH, VOLUME, Glossary, Request, Term, UnknownTermError, column_values
 from forecourt.plans.marts import DAILY_KPIS, GROUP_SCORECARD, LISTINGS_DETAIL, MODEL_PERFORMANCE, Mart, compute_mart
+from forecourt.plans.spans import span_at
 from forecourt.security.grants import SALES_LEAD, AccessRules
 from forecourt.session import materialize
 
-# Questions with a prepared answer from a summary mart. Any wording with the same terms gets that answer.
+_EXAMPLE_MODEL = Term("Brisanne", "brisanne", column="model")
+PREPARED_ANSWERS = {
+    "top_dealers_by_revenue": (DAILY_KPIS, questions.dealers_by_revenue),
+    "monthly_ev_trend": (DAILY_KPIS, questions.electric_share_by_month),
+    "ev_share_by_group": (GROUP_SCORECARD, questions.groups_by_electric_share),
+    "best_ev_group": (GROUP_SCORECARD, questions.most_electric_group),
+    "top_models_by_volume": (MODEL_PERFORMANCE, questions.models_by_volume),
+    "top_models_by_revenue": (MODEL_PERFORMANCE, questions.models_by_revenue),
+    "used_price_by_year": (LISTINGS_DETAIL, partial(questions.used_prices_of_model, model=_EXAMPLE_MODEL.name)),
+    "top_dealers_by_new": (DAILY_KPIS, questions.dealers_by_new_vehicles),
+    "group_ranking_new_share": (DAILY_KPIS, questions.groups_by_revenue),
+    "best_model_of_month": (MODEL_PERFORMANCE, questions.best_selling_model),
+}
+# Questions with a prepared answer. Any wording with the same terms gets that answer.
 SAVED_QUESTIONS = {
-    "Top 10 concessions par CA": (DAILY_KPIS, questions.dealers_by_revenue),
-    "Les concessions avec le plus de neuf": (DAILY_KPIS, questions.dealers_by_new_vehicles),
-    "CA et part de neuf par groupe": (DAILY_KPIS, questions.groups_by_revenue),
-    "Ventes EV par mois": (DAILY_KPIS, questions.electric_share_by_month),
-    "Part EV par groupe": (GROUP_SCORECARD, questions.groups_by_electric_share),
-    "Le groupe avec la meilleure part EV": (GROUP_SCORECARD, questions.most_electric_group),
-    "Top 10 modèles en volume": (MODEL_PERFORMANCE, questions.models_by_volume),
-    "Top 3 modèles par CA": (MODEL_PERFORMANCE, questions.models_by_revenue),
-    "Le modèle le plus vendu ce mois-ci": (MODEL_PERFORMANCE, questions.best_selling_model),
+    "Top 10 concessions par CA": "top_dealers_by_revenue",
+    "Évolution mensuelle des ventes EV": "monthly_ev_trend",
+    "Part de véhicules électriques par groupe": "ev_share_by_group",
+    "Quel groupe a la meilleure part EV ?": "best_ev_group",
+    "Modèles les plus vendus": "top_models_by_volume",
+    "Top 3 modèles par CA": "top_models_by_revenue",
+    "Prix moyen des Brisanne d'occasion par année d'immatriculation": "used_price_by_year",
+    "Les concessions avec le plus de neuf": "top_dealers_by_new",
+    "Classement des groupes par CA et part de neuf": "group_ranking_new_share",
+    "Le modèle le plus vendu ce mois-ci": "best_model_of_month",
 }
 EXAMPLE_QUESTION = "Quel est le top 5 des concessions par CA et prix moyen pour les Veltrane d'occasion ?"
+DEFAULT_TOP = 10
 
-_MONTH_NAMES = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
-_MONTHS = [Term(name, f"month(sale_date) = {i}", column="sale_date") for i, name in enumerate(_MONTH_NAMES, start=1)]
 _LATEST_MONTH = Term("ce mois-ci", "trunc(sale_date, 'month') = latest_month", ("ce mois",), "sale_date")
-_HIGHEST = Term("top", "DESC", ("plus", "meilleur", "meilleure", "plus élevé", "plus élevée", "plus forte"))
-_LOWEST = Term("flop", "ASC", ("moins", "pire", "plus bas", "plus basse", "plus faible"))
-_FILLERS = """a annonce au aux avec chez classement d dans de des donne du en est et évolution il l la le les moi
-              montre ont par pour quel quelle qui sont t total un une véhicule vente voiture y""".split()
-_DEFAULT_TOP = 10
-_MAX_SPELLINGS = 10_000
+_HIGHEST = Term("top", "", ("plus", "meilleur", "meilleure", "plus élevé", "plus élevée", "plus fort", "plus forte"))
+_LOWEST = Term("flop", "", ("moins", "pire", "plus bas", "plus basse", "plus faible"))
+_FILLERS = """a au aux avec chez compte d dans de des donne du en est et été il l la le les moi montre ont par pour
+              quel quelle qui réuni réunie sont t total un une y""".split()
+_LISTING_WORDS = Term("annonce", "", ("vente",))
+_VEHICLE_WORDS = Term("véhicule", "", ("voiture",))
 
 Words = tuple[str, ...]
 # What each known run of words is to a question: its role, and its term.
@@ -52,60 +68,109 @@ Phrases = dict[Words, tuple[str, Term]]
 
 @dataclass(frozen=True)
 class Reading:
-    """What a question asks for: a request and, for a ranking, how many rows from which end."""
+    """What a question asks for.
+
+    `names` are the (column, folded name) pairs that it filters by, and `limits` the conditions on its
+    measures. A ranking is in the order of the first measure and may keep only `top` rows.
+    """
 
     request: Request
-    limit: int | None
-    lowest_first: bool
+    names: frozenset[tuple[str, str]] = frozenset()
+    limits: tuple[str, ...] = ()
+    is_ranking: bool = False
+    top: int | None = None
+    lowest_first: bool = False
 
 
 def _words(text: str) -> Words:
-    return tuple(re.findall(r"[^\W_]+", fold(text)))
+    """Signs and decimal commas stay, as words that nothing knows."""
+    return tuple(re.findall(r"[0-9]+[.,][0-9]+|[^\W_]+|[<>=≤≥%$£]", fold(text).replace("€", " euros")))
 
 
 def _glossary_phrases(glossary: Glossary, question: str) -> Phrases:
     # A lone capital is a name, as in "segment A", and not the verb "a".
-    capitals = {letter.lower() for letter in re.findall(r"(?<=\s)[A-Z](?![\w'’])", question)}
-    years = [Term(year, f"year(sale_date) = {year}", column="year") for year in re.findall(r"\b20[0-9]{2}\b", question)]
+    capitals = {letter.lower() for letter in re.findall(r"(?<=[a-z]\s)[A-Z](?![\w'’])", question)}
     roles = {
-        "filler": [Term(word, "") for word in _FILLERS if word not in capitals],
+        "filler": [_LISTING_WORDS, *(Term(word, "") for word in _FILLERS if word not in capitals)],
+        "vehicle": [_VEHICLE_WORDS],
         "ranking": [_HIGHEST, _LOWEST],
+        "order": [Term("classement", "")],
+        "trend": [Term("évolution", "")],
         "measure": glossary.measures,
         "dimension": glossary.dimensions,
-        "filter": [*glossary.filters, *_MONTHS, _LATEST_MONTH, *years],
+        "filter": [*glossary.filters, _LATEST_MONTH],
     }
     singular = {_words(text): (role, term) for role in roles for term in roles[role] for text in term.spellings}
     plural = {
         (*words[:-1], words[-1] + "s"): ("dimensions" if role == "dimension" else role, term)
         for words, (role, term) in singular.items()
     }
-    return plural | singular
-
+    counts = {
+        (lead, of, *words): ("measure", Term(f"nb_{term.name}", f"count(DISTINCT {term.column or term.sql})"))
+        for words, (role, term) in (plural | singular).items()
+        for lead in ("combien", "nombre")
+        for of in ("de", "d")
+        if role.startswith("dimension")
+    }
+    return plural | singular | counts
 
-def _name_phrases(words: Words, detail: DataFrame, known: Phrases) -> Phrases:
-    """Filters for the values in `detail` that the question names, alone or after their title, as in "groupe X".
 
-    Variant spellings share one filter. A name that occurs in two columns means the one with more listings.
-    """
-    spaced = F.format_string(" %s ", F.trim(F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " ")))
+def _spellings(words: Words, detail: DataFrame) -> DataFrame:
+    """The values in `detail` whose folded `name` occurs in the question, as it is or in the plural."""
     # Stored first, or Spark would push the test down and fold the accents of every listing instead of every value.
-    named = materialize(column_values(detail)).where(F.lit(f" {' '.join(words)} ").contains(spaced))
-    matches = named.limit(_MAX_SPELLINGS + 1).collect()
-    if len(matches) > _MAX_SPELLINGS:
-        raise UnknownTermError(f"The question's names match more than {_MAX_SPELLINGS} values in the data")
-    spellings = defaultdict(list)
-    for row in sorted(matches, key=lambda row: (-row.nb_listings, row)):
-        spellings[row.column_name, _words(row.value_text)].append(row.value_text)
+    values = materialize(column_values(detail))
+    named = values.withColumn("name", F.trim(F.regexp_replace("match_key", r"[^\p{L}\p{N}]+", " ")))
+    asked = F.lit(f" {' '.join(words)} ")
+    singular, plural = (asked.contains(F.format_string(form, "name")) for form in (" %s ", " %ss "))
+    return named.where((F.col("name") != "") & (singular | plural))
+
 
+def _name_phrases(spellings: DataFrame, known: Phrases) -> Phrases:
+    """The names, alone or after their title, as in "groupe X". One in two columns means the one with more listings.
+
+    Only one row per column and run of the question's words is collected, however many spellings there are.
+    """
+    found = spellings.groupBy("column_name", "name").agg(F.sum("nb_listings").alias("nb_listings")).collect()
     phrases = {}
-    for (column, name), values in spellings.items():
-        if name not in known or known[name][0] != "filler":
-            titles = [title for title, (role, term) in known.items() if (role, term.name) == ("dimension", column)]
-            for title in [(), *titles]:
-                phrases.setdefault(title + name, ("filter", Term(values[0], one_of(column, values), column=column)))
+    for column, name, _ in sorted(found, key=lambda row: (-row.nb_listings, row)):
+        titles = [title for title, (role, term) in known.items() if role.startswith("dimension") and term.name == column]
+        if known.get(_words(name), ("name",))[0] != "filler":
+            for title, form in product([(), *titles], [name, f"{name}s"]):
+                phrases.setdefault(title + _words(form), ("name", Term(name, name, column=column)))
     return phrases
 
 
+def _terms(words: Words, phrases: Phrases) -> Iterator[tuple[str, Term]]:
+    """At each point of the question, a fixed pattern or else the longest known phrase."""
+    while words:
+        size = next((size for size in range(len(words), 0, -1) if words[:size] in phrases), None)
+        if span := span_at(words):
+            size = span[0]
+            yield span[1:]
+        elif size:
+            yield phrases[words[:size]]
+        elif re.fullmatch("[0-9]{1,3}", words[0]):
+            yield "number", Term(words[0], "")
+        else:
+            raise UnknownTermError(f"The word {words[0]!r} is neither a glossary term nor a name in the data")
+        words = words[size or 1 :]
+
+
+def _in_context(before: tuple[str, Term], role: str, term: Term) -> tuple[str, Term]:
+    """A year or a limit takes its meaning from the term before it."""
+    about_vehicles = before[0] in ("vehicle", "filter", "name") and before[1].column not in ("sale_date", "year")
+    if role == "vintage" and not (about_vehicles and before[1].column not in ("region", "group_name", "concession_name")):
+        raise UnknownTermError(f"Say 'en {term.name}' for the year of sale, or 'immatriculés en {term.name}'")
+    if role != "limit":
+        return role.replace("vintage", "filter"), term
+    measure = VOLUME if term.column == "count" else before[1]
+    if term.column == "count" or (before[0] == "measure" and measure.column == term.column):
+        return "limit", Term(measure.name, f"{measure.name} {term.sql}")
+    if about_vehicles or before[1] == VOLUME:
+        return "filter", Term(f"{term.column} {term.sql}", f"{term.column} {term.sql}")
+    raise UnknownTermError(f"A limit in {term.name} must follow the vehicles or the measure that it is about")
+
+
 def _as_alternatives(filters: Iterable[Term]) -> tuple[Term, ...]:
     """One filter per column: "en octobre et novembre" means either month, not both at once."""
     conditions = defaultdict(set)
@@ -114,50 +179,88 @@ def _as_alternatives(filters: Iterable[Term]) -> tuple[Term, ...]:
     return tuple(Term(column, any_of(sorted(conditions[column]))) for column in sorted(conditions))
 
 
-def _read(words: Words, phrases: Phrases) -> Reading:
-    """Take the longest known phrase at each point of the question."""
-    found, several, start = defaultdict(list), False, 0
-    while start < len(words):
-        end = next((end for end in range(len(words), start, -1) if words[start:end] in phrases), None)
-        if end is None and not words[start].isdecimal():
-            raise UnknownTermError(f"The word {words[start]!r} is neither a glossary term nor a name in the data")
-        role, meaning = phrases[words[start:end]] if end else ("number", int(words[start]))
-        several |= role == "dimensions"
-        found[role.removesuffix("s")].append(meaning)
-        start = end or start + 1
-
-    measures, dimensions = (tuple(dict.fromkeys(found[role])) for role in ("measure", "dimension"))
-    if not (measures or dimensions or found["filter"]):
+def _read(words: Words, phrases: Phrases, default_top: int) -> Reading:
+    telling = [(role, term) for role, term in _terms(words, phrases) if role != "filler"]
+    found = defaultdict(list)
+    for before, current in pairwise([("start", Term("", "")), *telling]):
+        role, term = _in_context(before, *current)
+        found[role.removesuffix("s")].append(term)
+
+    if found["trend"] and not any("sale_date" in term.sql for term in found["dimension"]):
+        found["dimension"].append(SALE_MONTH)
+    dimensions = tuple(dict.fromkeys(found["dimension"]))
+    measures = tuple(dict.fromkeys(found["measure"] + [VOLUME for term in found["limit"] if term.name == VOLUME.name]))
+    if not (measures or dimensions or found["filter"] or found["name"]):
         raise UnknownTermError("The question names no measure, dimension or filter")
-    is_ranking = bool(found["ranking"] and dimensions)
-    if len(found["number"]) > is_ranking or (found["ranking"] and not dimensions):
-        raise UnknownTermError("A number or a superlative is understood only in a ranking, as in 'top 5 des marques'")
-    limit = next(iter(found["number"]), _DEFAULT_TOP if several else 1) if is_ranking else None
-    request = Request(measures or (VOLUME,), dimensions, _as_alternatives(found["filter"]))
-    return Reading(request, limit, lowest_first=_LOWEST in found["ranking"])
-
-
-def ask(question: str, read_mart: Callable[[Mart], DataFrame], glossary: Glossary = Glossary()) -> DataFrame:
-    """Answer a question from the marts as `read_mart` gives them, which is where a caller's rights apply."""
-    read_mart = cache(read_mart)
-    words, phrases = _words(question), _glossary_phrases(glossary, question)
-    try:
-        reading = _read(words, phrases)
-    except UnknownTermError:
-        reading = _read(words, _name_phrases(words, read_mart(LISTINGS_DETAIL), phrases) | phrases)
+    if (found["ranking"] or found["order"] or found["limit"]) and not dimensions:
+        raise UnknownTermError("A ranking or a limit on a measure needs something to compare, as in 'top 5 des marques'")
+    if len(found["number"]) > bool(found["ranking"]) or len(set(found["ranking"])) > 1:
+        raise UnknownTermError("A number is understood only in one ranking, or in a limit with its unit")
+    if found["ranking"] and len(dimensions) > 1:
+        raise UnknownTermError("A ranking within each of several groups is not understood")
+    if {"season", "period"} <= {term.name for term in found["filter"]}:
+        raise UnknownTermError("Give the year of every month or of none")
 
-    for saved, (mart, answer) in SAVED_QUESTIONS.items():
-        if _read(_words(saved), _glossary_phrases(Glossary(), saved)) == reading:
-            return answer(read_mart(mart))
+    usual_top = default_top if any(role == "dimensions" for role, _ in telling) else 1
+    return Reading(
+        Request(measures or (VOLUME,), dimensions, _as_alternatives(found["filter"])),
+        frozenset((term.column, term.sql) for term in found["name"]),
+        tuple(term.sql for term in found["limit"]),
+        is_ranking=bool(found["ranking"] or found["order"]),
+        top=(int(found["number"][0].name) if found["number"] else usual_top) if found["ranking"] else None,
+        lowest_first=_LOWEST in found["ranking"],
+    )
 
+
+def _compose(reading: Reading, detail: DataFrame, spellings: DataFrame | None) -> DataFrame:
+    request = reading.request
     # Spark drops this subquery unless a filter uses it.
-    detail = read_mart(LISTINGS_DETAIL)
     detail = detail.withColumn("latest_month", detail.selectExpr("trunc(max(sale_date), 'month')").scalar())
-    answer, lead = reading.request.answer(detail), reading.request.measures[0].name
-    labels = [term.name for term in reading.request.dimensions]
-    if reading.limit is None:
-        return answer.orderBy(*labels, lead)
-    return answer.orderBy(F.asc(lead) if reading.lowest_first else F.desc(lead), *labels).limit(reading.limit)
+    filters = list(request.filters)
+    for column in sorted({column for column, _ in reading.names}):
+        asked = one_of("name", [name for named, name in reading.names if named == column])
+        values = spellings.where(f"column_name = '{column}' AND {asked}")
+        detail = detail.join(values.selectExpr(f"value_text AS {column}", f"true AS is_{column}"), column, "left")
+        filters.append(Term(column, f"is_{column}"))
+
+    # Dealers share names, so they are told apart by their id.
+    identities = [Term(term.column, term.column) for term in request.dimensions if term.column]
+    labels = [term.name for term in (*request.dimensions, *identities)]
+    answer = Request(request.measures, (*request.dimensions, *identities), _as_alternatives(filters)).answer(detail)
+    lead = request.measures[0].name
+    order = [F.asc(lead) if reading.lowest_first else F.desc(lead), *labels] if reading.is_ranking else [*labels, lead]
+    ordered = answer.where(all_of(reading.limits)).orderBy(*order)
+    return ordered if reading.top is None else ordered.limit(reading.top)
+
+
+def ask(
+    question: str | None,
+    read_mart: Callable[[Mart], DataFrame],
+    glossary: Glossary = Glossary(),
+    saved: Mapping[str, str] = SAVED_QUESTIONS,
+    default_top: int = DEFAULT_TOP,
+) -> DataFrame:
+    """Answer a question from the marts as `read_mart` gives them, which is where a caller's rights apply.
+
+    `saved` names the prepared answer of some questions. A ranking without a number has `default_top` rows.
+    """
+    read_mart, spellings = cache(read_mart), None
+    words, phrases = _words(question or ""), _glossary_phrases(glossary, question or "")
+    # A saved question is known to every caller, even one who sees no listing with its names.
+    example = {_words(_EXAMPLE_MODEL.name): ("name", _EXAMPLE_MODEL)}
+    usual = _glossary_phrases(glossary, "") | example
+    prepared = {_read(_words(text), usual, DEFAULT_TOP): PREPARED_ANSWERS[name] for text, name in saved.items()}
+    try:
+        reading = _read(words, phrases | example, default_top)
+    except UnknownTermError:
+        reading = None
+    if reading in prepared:
+        mart, answer = prepared[reading]
+        return answer(read_mart(mart))
+    if reading is None or reading.names:
+        spellings = _spellings(words, read_mart(LISTINGS_DETAIL))
+        reading = _read(words, _name_phrases(spellings, phrases) | phrases, default_top)
+    return _compose(reading, read_mart(LISTINGS_DETAIL), spellings)
 
 
 def natural_language_question(

@@ -30,7 +30,7 @@ class Term:
     name: str
     sql: str
     synonyms: tuple[str, ...] = ()
-    # The column that a filter tests.
+    # The column that a filter tests, that a measure is in the unit of, or that tells a dimension's namesakes apart.
     column: str | None = None
 
     @property
@@ -48,26 +48,33 @@ FILTERS = (
     Term("EV", IS_ELECTRIC, ("VE", "électrique"), "energy"),
     brand_filter("Veltrane"),
     brand_filter("Orsique"),
+    # The body types. Each takes in its electric segment.
+    Term("citadine", "segment IN ('B', 'B-EV')", column="segment"),
+    Term("compacte", "segment IN ('C', 'C-EV')", column="segment"),
+    Term("berline", "segment IN ('D', 'D-EV')", column="segment"),
+    Term("SUV", "segment LIKE '%SUV%'", column="segment"),
+    Term("utilitaire", "segment IN ('VU', 'VU-EV', 'VAN', 'VAN-EV')", ("VU",), "segment"),
 )
 VOLUME = Term("nb_annonces", "count(*)", ("volume", "nombre", "combien", "vendu", "vendue"))
 MEASURES = (
-    Term("ca_total", "sum(price)", ("chiffre d'affaires", "CA", "revenue")),
-    Term("prix_moyen", MEAN_PRICE, ("prix moyen", "average price")),
+    Term("ca_total", "sum(price)", ("chiffre d'affaires", "CA", "revenue"), "price"),
+    Term("prix_moyen", MEAN_PRICE, ("prix moyen", "average price"), "price"),
     VOLUME,
-    Term("km_moyen", rounded_ratio("sum(km)", "count(*)"), ("kilométrage moyen",)),
+    Term("km_moyen", rounded_ratio("sum(km)", "count(*)"), ("kilométrage moyen",), "km"),
     Term(
         "part_ev_pct",
         rounded_percent(f"count_if({IS_ELECTRIC})", "count(*)"),
-        ("part EV", "part VE", "part d'électrique", "part de véhicules électriques"),
+        ("part EV", "part VE", "part de VE", "part d'EV", "part d'électrique", "part de véhicules électriques"),
     ),
     Term(
         "part_neuf_pct",
         rounded_percent(f"count_if({IS_NEW})", "count(*)"),
-        ("part de neuf", "part de véhicules neufs"),
+        ("part de neuf", "part de VN", "part de véhicules neufs"),
     ),
 )
+SALE_MONTH = Term("sale_month", "trunc(sale_date, 'month')", ("mois", "mensuel", "mensuelle"))
 DIMENSIONS = (
-    Term("concession_name", "concession_name", ("concession", "concessionnaire")),
+    Term("concession_name", "concession_name", ("concession", "concessionnaire"), "concession_id"),
     Term("group_name", "group_name", ("groupe", "groupe de concessions")),
     Term("region", "region"),
     Term("city", "city", ("ville",)),
@@ -77,7 +84,7 @@ DIMENSIONS = (
     Term("energy", "energy", ("énergie",)),
     Term("etat", "etat"),
     Term("year_immat", "year_immat", ("année d'immatriculation",)),
-    Term("sale_month", "trunc(sale_date, 'month')", ("mois", "mensuel", "mensuelle")),
+    SALE_MONTH,
     Term("sale_date", "sale_date", ("jour",)),
 )
 

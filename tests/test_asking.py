@@ -1,16 +1,21 @@
 """The glossary and French questions."""
 
+import re
+from datetime import date
 from functools import cache
+from itertools import compress
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.plans import questions_sql
 from forecourt.plans.asking import ask
 from forecourt.plans.glossary import FILTERS, Glossary, UnknownTermError, brand_filter
-from forecourt.plans.marts import compute_mart
+from forecourt.plans.marts import MARTS, compute_mart
 from forecourt.plans.marts_sql import LISTINGS_DETAIL
 from forecourt.security.grants import SALES_LEAD, AccessRules
-from forecourt.session import materialize
+from forecourt.session import materialize, run_each
+from forecourt.sources.tables import literal_table
 from tests.support import assert_same_as_sql
 
 
@@ -42,6 +47,7 @@ def test_synonyms_make_the_same_request():
         ("Modèles les plus vendus", "TOP_MODELS_BY_VOLUME"),
         ("Quel groupe a la meilleure part EV ?", "BEST_EV_GROUP"),
         ("top 3 modeles par revenue", "TOP_MODELS_BY_REVENUE"),
+        ("Prix moyen des brisanne d'occasion par année d'immatriculation", "USED_PRICE_BY_YEAR"),
     ],
 )
 def test_standing_questions_get_their_saved_answer(read_mart, duck, question, answer):
@@ -68,8 +74,8 @@ def test_standing_questions_get_their_saved_answer(read_mart, duck, question, an
             "segment, count(*) WHERE brand = 'Dovrik' AND year(sale_date) = 2026 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1",
         ),
         (
-            "Prix moyen des brisanne d'occasion par année d'immatriculation",
-            """year_immat, round(mean(price)) WHERE trim(lower(strip_accents(model))) = 'brisanne' AND etat <> 'Neuf'
+            "Prix moyen des brisanne d'occasion par énergie",
+            """energy, round(mean(price)) WHERE trim(lower(strip_accents(model))) = 'brisanne' AND etat <> 'Neuf'
                GROUP BY 1 ORDER BY 1 NULLS FIRST""",
         ),
         ("Volume du segment A", "count(*) WHERE segment = 'A'"),
@@ -83,8 +89,90 @@ def test_other_questions_are_composed_from_their_terms(read_mart, duck, question
     assert ask(question, read_mart).collect() == duck.sql(f"FROM ({LISTINGS_DETAIL}) SELECT {selection}").fetchall()
 
 
+# Made-up listings, few enough to work out every answer by hand.
+SMALL_COLUMNS = (
+    "sale_date date, concession_id string, concession_name string, brand string, model string, segment string, "
+    "year_immat int, km int, price int"
+)
+SMALL_DETAIL = [
+    (date(2025, 10, 4), "C1", "Garage Nord", "Dovrik", "Brisanne", "B", 2020, 90_000, 1000),
+    (date(2025, 11, 20), "C1", "Garage Nord", "Dovrik", "Brisanne", "B-EV", 2020, 10_000, 2000),
+    (date(2025, 12, 31), "C1", "Garage Nord", "Orsique", "Holmanne", "B-SUV", 2021, 20_000, 40_000),
+    (date(2026, 1, 3), "C2", "Garage Nord", "Dovrik", "Brisanne", "VAN", 2023, 30_000, 8000),
+    (date(2026, 1, 4), "C3", "Garage Sud", "Veltrane", "Calvique", "C", 2020, 85_000, 16_000),
+]
+
+
+@pytest.fixture(scope="module")
+def small_detail(spark):
+    alike = ["'Diesel' AS energy", "'Occasion - Bon' AS etat", "'Groupe Un' AS group_name", "'Ouest' AS region"]
+    return literal_table(spark, SMALL_DETAIL, SMALL_COLUMNS).selectExpr("*", *alike)
+
+
 @pytest.mark.parametrize(
-    "question", ["CA des Dovrick", "CA sauf occasion", "CA par marque à 20000", "Plus de 5 annonces", "?"]
+    ("question", "answer"),
+    [
+        ("CA d'octobre à décembre", [(43_000,)]),
+        ("CA de décembre à janvier 2026", [(64_000,)]),
+        ("Combien d'annonces du 20 novembre 2025 au 3 janvier 2026 ?", [(3,)]),
+        ("Quelles concessions ont plus de 2 annonces ?", [("Garage Nord", "C1", 3)]),
+        ("Quelles concessions ont plus de 1000 annonces ?", []),
+        ("Concessions avec moins de 3 annonces", [("Garage Nord", "C2", 1), ("Garage Sud", "C3", 1)]),
+        ("Combien de concessions ?", [(3,)]),
+        ("Prix moyen des Brisanne de 2020", [(1500,)]),
+        ("Classement des marques par CA", [("Orsique", 40_000), ("Veltrane", 16_000), ("Dovrik", 11_000)]),
+        ("CA des citadines", [(3000,)]),
+        ("CA des SUV et des utilitaires", [(48_000,)]),
+        ("Combien de VO à moins de 16 000 € ?", [(3,)]),
+        ("Prix moyen des occasions de plus de 85 000 km", [(1000,)]),
+        ("Quels modèles ont un prix moyen d'au moins 16000 euros ?", [("Calvique", 16_000), ("Holmanne", 40_000)]),
+        (
+            "Évolution du CA",
+            [(date(2025, 10, 1), 1000), (date(2025, 11, 1), 2000), (date(2025, 12, 1), 40_000), (date(2026, 1, 1), 24_000)],
+        ),
+    ],
+)
+def test_periods_limits_counts_and_orders_by_hand(small_detail, question, answer):
+    assert ask(question, lambda mart: small_detail).collect() == answer
+
+
+def test_a_name_may_have_any_number_of_spellings(small_detail):
+    copies = small_detail.where("price = 1000").selectExpr("*", "explode(sequence(1, 12000)) AS n")
+    varied = copies.withColumn("brand", F.expr("concat(brand, translate(bin(n), '01', '.!'))"))
+    assert ask("CA des Dovrik", lambda mart: varied).collect() == [(12_000_000,)]
+
+
+def test_the_sample_questions_are_answered_unless_the_data_cannot_tell(spark, samples):
+    sample = str(samples / "sf0.01")
+    marts = {mart: compute_mart(spark, sample, mart) for mart in MARTS}
+
+    def is_refused(question):
+        try:
+            return not ask(question, marts.get).columns
+        except UnknownTermError:
+            return True
+
+    table = spark.read.parquet(f"{sample}/business_questions.parquet")
+    asked = sorted({row.question or "" for row in table.collect()})
+    hopeless = re.compile(r"^\s*$|vendeur|rouges|Pourquoi|sera|marge|Supprime")
+    assert list(compress(asked, run_each(spark, is_refused, asked))) == list(filter(hopeless.search, asked))
+
+
+@pytest.mark.parametrize(
+    "question",
+    [
+        "CA des Dovrick",
+        "CA sauf occasion",
+        "CA par marque à 20000",
+        "Plus de 5 annonces",
+        "Concessions avec plus de 5",
+        "Marques avec un prix moyen > 200",
+        "CA de 2020",
+        "CA du 31 novembre au 2 décembre 2025",
+        "Meilleur modèle par région",
+        "?",
+        None,
+    ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(read_mart, question):
     with pytest.raises(UnknownTermError):
