@@ -2,9 +2,11 @@
 
 Spark's CSV reader takes columns by position under one schema for all files, so it silently swaps
 `km` and `price` when a file orders them differently. These expressions give a line's fields as an
-array instead, to be matched with the header of the line's own file. Each takes and returns SQL.
+array instead, to be matched with the header of the line's own file. All but `header_names` take and return SQL.
 """
 
+import re
+
 # A field with the comma before it: either enclosed in double quotes, inner quotes doubled, or bare.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _UNQUOTE = """_field -> if(_field LIKE '"%"', replace(substring(_field, 2, length(_field) - 2), '""', '"'), _field)"""
@@ -21,13 +23,23 @@ def field_at(fields: str, position: str) -> str:
     return f"nullif(get({fields}, {position}), '')"
 
 
-def hide_line_breaks(text: str) -> str:
-    """The text with each line break written as its Unicode control picture.
+def header_names(line: str) -> list[str]:
+    """`split_fields` for a single Python string."""
+    fields = re.findall(_FIELD.replace(r"\z", r"\Z"), f",{line}")
+    return [name[1:-1].replace('""', '"') if len(name) > 1 and name[0] == name[-1] == '"' else name for name in fields]
+
+
+def has_line_break(text: str) -> str:
+    return rf"contains({text}, '\n') OR contains({text}, '\r')"
+
+
+def escape_line_breaks(text: str) -> str:
+    """The text with line breaks and percent signs percent-encoded.
 
     No landed field spans lines, which is what lets Spark split a large file between tasks.
     """
-    return rf"replace(replace({text}, '\n', '␊'), '\r', '␍')"
+    return rf"replace(replace(replace({text}, '%', '%25'), '\n', '%0A'), '\r', '%0D')"
 
 
-def restore_line_breaks(text: str) -> str:
-    return rf"replace(replace({text}, '␊', '\n'), '␍', '\r')"
+def unescape_line_breaks(text: str) -> str:
+    return rf"replace(replace(replace({text}, '%0D', '\r'), '%0A', '\n'), '%25', '%')"

@@ -91,7 +91,7 @@ def replace_delivered_days(landing: LandingFolder, delivery: DataFrame) -> DataF
     """Replace or add every day that `delivery` has a validly dated row for.
 
     Returns the totals of all folders as read back, with the `outcome` `replaced`, `added` or `kept`.
-    If a replaced day was loaded before, follow with a full refresh: an update would add its new files to its old rows.
+    The next update of a warehouse on this folder drops the replaced days' earlier rows.
     """
     existed = F.col("sale_date").isin(landing.days())
     delivered = F.col("sale_date").isin(landing.replace_days(with_sale_date(delivery)))

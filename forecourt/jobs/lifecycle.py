@@ -1,4 +1,4 @@
-"""The two jobs that run the warehouse: the initial setup and the daily update. A failed step stops those after it."""
+"""The jobs that run the warehouse: setup, daily update and replacing days. A failed step stops those after it."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,7 +12,8 @@ from forecourt.jobs.refresh import load_and_refresh
 from forecourt.jobs.serving import publish_snapshots, set_up_roles
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
-from forecourt.plans.marts import MARTS
+from forecourt.plans.listings import with_sale_date
+from forecourt.plans.marts import MARTS, MONTH_OF_SALE
 from forecourt.sources.tables import read_table
 from forecourt.streaming.layers import Layers
 from forecourt.warehouse import Warehouse
@@ -25,6 +26,16 @@ def update(warehouse: Warehouse, full_refresh: bool = False) -> Layers:
     return layers
 
 
+def replace_days(warehouse: Warehouse, delivery: DataFrame) -> list[date]:
+    """Replace or add every day that `delivery` has a validly dated line for, in the landing folder and all tables.
+
+    A day's earlier rows go even if all its new lines fail the rules. After a stop, any update finishes the work.
+    """
+    days = warehouse.landing.replace_days(with_sale_date(delivery))
+    update(warehouse)
+    return days
+
+
 def load_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None = None) -> None:
     """Publish the dimensions, land the listing history, and build every table from those files."""
     publish_dimensions(warehouse, data_dir, calendar_end=calendar_end)
@@ -41,20 +52,25 @@ def set_up(
     set_up_roles(warehouse, read_table(warehouse.spark, data_dir, "sp_group_mapping"))
 
 
-def table_totals(warehouse: Warehouse) -> DataFrame:
-    """The rows and revenue of bronze, silver, the marts and the snapshots, as they are stored at this moment."""
+def table_totals(warehouse: Warehouse, by_month: bool = False) -> DataFrame:
+    """The rows and revenue of bronze, silver, the marts and the snapshots, as they are stored at this moment.
+
+    With `by_month` there is a row for each `sale_month` that has rows, which is null for the undated ones.
+    """
 
-    def totals(name: str, rows: DataFrame, revenue: str) -> DataFrame:
-        sums = summarize(rows, [], nb_rows="count(*)", revenue=f"coalesce(sum({revenue}), 0)")
+    def totals(name: str, rows: DataFrame, revenue: str = "price", month: str = MONTH_OF_SALE) -> DataFrame:
+        figures = rows.selectExpr(f"{month} AS sale_month", f"{revenue} AS amount")
+        sums = summarize(figures, ["sale_month"] * by_month, nb_rows="count(*)", revenue="coalesce(sum(amount), 0)")
         return sums.selectExpr(f"{quoted(name)} AS table_name", "*")
 
     layers = warehouse.layers()
     tables = [
-        totals("bronze_listings", layers.bronze.read(), "price"),
-        totals("silver_listings", layers.silver.read(), "price"),
+        totals("bronze_listings", with_sale_date(layers.bronze.read())),
+        totals("silver_listings", layers.silver.read()),
     ]
     for mart in MARTS:
-        tables += [totals(name, warehouse.read(name), mart.revenue) for name in (mart.name, mart.snapshot_name)]
+        names = (mart.name, mart.snapshot_name)
+        tables += [totals(name, warehouse.read(name), mart.revenue, mart.layout.period) for name in names]
     return union_all(tables)
 
 

@@ -1,15 +1,23 @@
 """The totals of a warehouse's ten tables in DuckDB SQL."""
 
 from forecourt.jobs.exports_sql import LANDED_HISTORY
-from forecourt.plans.listings_sql import bronze, clean
+from forecourt.plans.listings_sql import bronze, clean, valid_date
 from forecourt.plans.marts_sql import marts, revenue, snapshots
 
 
-def table_totals(landed: str) -> str:
+def _month(table: str) -> str:
+    if table.startswith(("model", "group")):
+        return "printf('%04d-%02d', year, month)"
+    return f"strftime({valid_date('sale_date::VARCHAR')}, '%Y-%m')"
+
+
+def table_totals(landed: str, by_month: bool = False) -> str:
     tables = {"bronze_listings": bronze("FROM landed"), "silver_listings": "FROM silver"} | marts("FROM silver")
     tables |= {f"{name}_synced": rows for name, rows in snapshots("FROM silver").items()}
     totals = " UNION ALL ".join(
-        f"SELECT '{name}' AS table_name, count(*) AS nb_rows, {revenue(name)} AS revenue FROM ({rows})"
+        f"""SELECT '{name}' AS table_name, {f"{_month(name)} AS sale_month," * by_month}
+                   count(*) AS nb_rows, {revenue(name)} AS revenue
+            FROM ({rows}) {"GROUP BY sale_month" * by_month}"""
         for name, rows in tables.items()
     )
     return f"WITH landed AS MATERIALIZED ({landed}), silver AS MATERIALIZED ({clean('FROM landed')}) {totals}"

@@ -2,15 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.parsing import PARSERS
 from forecourt.functions.sql_text import quoted
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
-from forecourt.plans.deliveries import TYPE_HINTS, added_columns, infer_schema
+from forecourt.plans.deliveries import infer_schema
 from forecourt.plans.marts import MARTS, Mart
-from forecourt.session import materialize, run_each
+from forecourt.session import run_each
 from forecourt.streaming.layers import Layers
 from forecourt.warehouse import Warehouse
 
@@ -26,32 +27,36 @@ def store_marts(warehouse: Warehouse, listings: DataFrame) -> None:
     run_each(warehouse.spark, lambda mart: warehouse.mart(mart).replace(_build(warehouse, mart, listings)), MARTS)
 
 
-def refresh_mart(warehouse: Warehouse, mart: Mart) -> list[str] | None:
-    """Bring one mart up to date with silver. Returns the months rewritten, or None if all were.
+def refresh_mart(warehouse: Warehouse, mart: Mart, append: bool = False) -> list[str] | None:
+    """Bring one mart up to date with silver. Returns the months that changed, or None if all were rebuilt.
 
     Medians, distinct counts and ranks cannot be updated from new rows alone, so every month that
-    has new rows is computed again. Each version of a mart notes what it was built from: a refresh
-    that stops midway resumes with the marts still behind, and a new load or dimension rebuilds all months.
+    has new rows is computed again. With `append`, a mart with a row per listing only gets the new rows.
+    Each version of a mart notes what it was built from: a refresh that stops midway resumes with the
+    marts still behind, and a new load or dimension rebuilds all months.
     """
     table, layers = warehouse.mart(mart), warehouse.layers()
     basis = {"load": warehouse.load_number(), **{name: warehouse.table(name).number() for name in mart.dimensions}}
-    last_batch, notes = layers.silver.last_batch(), table.notes()
-    if notes and notes["basis"]["load"] != basis["load"] and not layers.has_caught_up():
+    silver, built = layers.silver.current(), table.notes()
+    if built and built["basis"]["load"] != basis["load"] and not layers.has_caught_up():
         raise RuntimeError(f"Silver is being loaded anew; finish the update before {mart.name} is rebuilt from it")
-    months = layers.silver.periods_after(notes["silver_batch"]) if notes.get("basis") == basis else None
+    months = silver.changed_since(built["silver"]) if built.get("basis") == basis else None
+    notes = {"basis": basis, "silver": silver.periods}
     if months == []:
         # An earlier run may have stopped between writing the mart and telling the catalog.
         table.register()
+    elif months and append and mart.row_per_listing:
+        new_rows = layers.silver.read(version=silver.added_since(built["silver"]))
+        table.extend(_build(warehouse, mart, new_rows), silver.rewritten_since(built["silver"]), notes)
     else:
         log.info("Rewriting %s for %s", mart.name, months or "all months")
-        rows = _build(warehouse, mart, layers.silver.read(months))
-        table.replace(rows, months, notes={"basis": basis, "silver_batch": last_batch})
+        table.replace(_build(warehouse, mart, layers.silver.read(months, silver)), months, notes)
     return months
 
 
-def refresh_marts(warehouse: Warehouse) -> dict[Mart, list[str] | None]:
-    """Refresh the four marts side by side, and return what each rewrote."""
-    return dict(zip(MARTS, run_each(warehouse.spark, lambda mart: refresh_mart(warehouse, mart), MARTS)))
+def refresh_marts(warehouse: Warehouse, append: bool = False) -> dict[Mart, list[str] | None]:
+    """Refresh the four marts side by side, and return the months that changed in each."""
+    return dict(zip(MARTS, run_each(warehouse.spark, lambda mart: refresh_mart(warehouse, mart, append), MARTS)))
 
 
 def load_and_refresh(warehouse: Warehouse, full_refresh: bool = False) -> Layers:
@@ -60,24 +65,29 @@ def load_and_refresh(warehouse: Warehouse, full_refresh: bool = False) -> Layers
         warehouse.start_new_load()
     layers = warehouse.layers()
     layers.load_landed(warehouse.landing)
-    warehouse.register_layers()
-    refresh_marts(warehouse)
+    if not layers.silver_counts.nb_added:
+        warehouse.register_layers()
+    refresh_marts(warehouse, append=True)
     return layers
 
 
 def adopt_landed_schema(warehouse: Warehouse) -> DataFrame:
-    """Infer and store the schema of the landed files. Later loads then keep the columns that files have added.
+    """Infer and store the schema of the landed files.
 
-    A column keeps the type it was first adopted with, since stored rows have it. A full refresh
-    fills the added columns in for the files that were loaded before.
+    From then on, loads keep any number of columns beyond a listing's as text in the map `added`.
+    A full refresh fills it in for the files that were loaded before.
     """
     table = warehouse.table("landing_schema")
-    adopted = table.notes().get("added_columns", {})
-    inferred = materialize(infer_schema(warehouse.landing.read_files(), TYPE_HINTS | adopted))
-    table.replace(inferred, notes={"added_columns": adopted | added_columns(inferred)})
+    table.replace(infer_schema(warehouse.landing.read_fields()))
     return table.read()
 
 
+def added_column(warehouse: Warehouse, name: str) -> Column:
+    """An added column of bronze or silver, in the type that was last adopted for it. Values that misfit are null."""
+    adopted = warehouse.read("landing_schema").where(F.col("column_name") == name).first()
+    return PARSERS[adopted.final_type if adopted else "string"](f"added[{quoted(name)}]").alias(name)
+
+
 def after_takeover(dealers: DataFrame, buyer_id: str, bought_id: str, new_name: str) -> DataFrame:
     """The dealer table once one group has bought another and both trade under a new name."""
     merged = F.col("group_id").isin(buyer_id, bought_id)

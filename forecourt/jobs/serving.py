@@ -12,8 +12,8 @@ from forecourt.plans.marts import LISTINGS_DETAIL, MARTS, Mart, compute_mart
 from forecourt.security.mapping import create_mapping_if_absent, upsert_grants
 from forecourt.security.roles import totals_per_role
 from forecourt.security.views import create_views, role_snapshots
-from forecourt.session import materialize, run_each
-from forecourt.sources.stored import Layout, Version
+from forecourt.session import broadcast_if_small, materialize, run_each
+from forecourt.sources.stored import Layout, Periods, Version
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 
@@ -21,37 +21,52 @@ from forecourt.warehouse import Warehouse
 def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
     """Replace `<mart>_synced` by the current mart. Rows with a null or shared key go to `<mart>_refused` instead.
 
-    Readers switch from the whole old snapshot to the whole new one, but the two share the files of
-    the months in which nothing differs. The bad keys are found first, from the key columns alone.
-    They are normally few enough to be broadcast, and full rows are then copied without a shuffle.
+    Readers switch from the whole old snapshot to the whole new one, but the two share every file in
+    which nothing differs. Rows that the mart has gained are added. A month is copied again only if the
+    mart rewrote it, or if one of its older rows is now judged otherwise.
     """
-    source, by_month = warehouse.mart(mart), Layout(mart.layout.period)
-    snapshot, set_aside = warehouse.table(mart.snapshot_name, by_month), warehouse.table(mart.refused_name, by_month)
+    source, snapshot = warehouse.mart(mart), warehouse.table(mart.snapshot_name, mart.snapshot_layout)
+    set_aside = warehouse.table(mart.refused_name, Layout(mart.layout.period))
     version, copied = source.current(), snapshot.notes()
-    months = version.changed_since(copied["mart_periods"]) if copied else None
-    if months == []:
+    notes = {"mart_periods": version.periods}
+    if copied == notes:
         snapshot.register()
         return
-    if set_aside.notes() != copied:
-        # An earlier run stopped between its two writes, so the refused rows no longer describe the snapshot.
-        months = None
-
-    violations = materialize(key_violations(source.read(None if mart.key_spans_months else months), mart.key))
-    if months and mart.key_spans_months:
-        months = sorted({*months, *_months_with_other_verdicts(mart, source.read(), violations, set_aside.read())})
-    accepted, refused = split_by_violations(source.read(months), violations, mart.key)
-    notes = {"mart_periods": version.periods}
-    set_aside.replace(refused, months, notes)
-    snapshot.replace(accepted, months, notes)
-
-
-def _months_with_other_verdicts(mart: Mart, rows: DataFrame, violations: DataFrame, before: DataFrame) -> list[str]:
-    """The months in which other keys are refused than `before`, as when a new row repeats an old row's id."""
-    _, now = split_by_violations(rows, violations, mart.key)
-    columns = [f"{mart.layout.period} AS _month", *mart.key]
-    refusals = now.selectExpr(*columns, "true AS _now").unionByName(before.selectExpr(*columns, "false AS _now"))
-    per_key = summarize(refusals, ["_month", *mart.key], both_times="bool_or(_now) AND bool_or(NOT _now)")
-    return [row[0] for row in per_key.where("NOT both_times").select("_month").distinct().collect()]
+    # If an earlier run stopped between its two writes, the refused rows no longer describe the snapshot.
+    if not copied or set_aside.notes() != copied:
+        months, rows = None, source.read()
+        violations = materialize(key_violations(rows, mart.key))
+    elif not mart.key_spans_months:
+        months = version.changed_since(copied["mart_periods"])
+        rows = source.read(months)
+        violations = materialize(key_violations(rows, mart.key))
+    else:
+        months, rows, violations = _changes_across_months(warehouse, mart, version, copied["mart_periods"])
+    accepted, refused = split_by_violations(rows, violations, mart.key)
+    set_aside.extend(refused, months, notes)
+    snapshot.extend(accepted, months, notes)
+
+
+def _changes_across_months(
+    warehouse: Warehouse, mart: Mart, version: Version, copied: Periods
+) -> tuple[set[str], DataFrame, DataFrame]:
+    """The months to copy again, the rows to write, and the bad keys among those, where a key may recur in any month.
+
+    Only the keys of new rows, and of refused rows that may be gone, can change their verdict. Stored
+    keys are probed with those, so an update of ordinary size shuffles no key of an untouched row.
+    """
+    source, set_aside, key = warehouse.mart(mart), warehouse.table(mart.refused_name), list(mart.key)
+    rewritten, added = version.rewritten_since(copied), version.added_since(copied)
+    touched = source.read(version=added).select(key).union(set_aside.read(rewritten).select(key))
+    touched = broadcast_if_small(touched.distinct())
+    violations = broadcast_if_small(key_violations(source.read().join(touched, key, "left_semi"), key).select(key))
+
+    standing = copied.keys() - rewritten
+    evicted = warehouse.table(mart.snapshot_name).read(standing).join(violations, key, "left_semi")
+    cleared = set_aside.read(standing).join(touched, key, "left_semi").join(violations, key, "left_anti")
+    months = {*rewritten, *mart.layout.periods_in(evicted.unionByName(cleared))}
+    rows = source.read(months).unionByName(source.read(added.periods.keys() - months, added))
+    return months, rows, materialize(violations.union(set_aside.read(months).join(touched, key, "left_anti").select(key)))
 
 
 def publish_snapshots(warehouse: Warehouse, keep_existing: bool = False) -> None:

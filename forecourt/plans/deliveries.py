@@ -19,7 +19,6 @@ from forecourt.sources.stored import scratch_table
 from forecourt.sources.tables import read_table
 
 TYPE_HINTS = dict.fromkeys(INTEGER_COLUMNS, "int")
-MAX_ADDED_COLUMNS = 100
 
 
 def aligned_listings(files: DataFrame) -> DataFrame:
@@ -29,17 +28,19 @@ def aligned_listings(files: DataFrame) -> DataFrame:
     return file_listings(files).selectExpr("file_path", "line_no", *LISTING_COLUMNS, f"{extras} AS extra_fields")
 
 
-def infer_schema(files: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> DataFrame:
-    """Per column name: the narrowest type that fits every value, the type after `hints`, and what misfits that."""
+def infer_schema(lines: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> DataFrame:
+    """Per column name: the narrowest type that fits every value, the type after `hints`, and what misfits that.
+
+    `lines` has each line's `header` and `fields`, and for each file one line without fields.
+    """
     if unknown := set(hints.values()) - PARSERS.keys():
         raise ValueError(f"Hints must be among {list(PARSERS)}, not {sorted(unknown)}")
     cells = (
-        file_lines(files.select("file_path", "content"))
-        .selectExpr("line_no", "header", "fields", "posexplode_outer(header) AS (position, column_name)")
+        lines.selectExpr("header", "fields", "posexplode_outer(header) AS (position, column_name)")
         .where("position IS NOT NULL")
         .selectExpr(
             "column_name",
-            "line_no = 0 AND array_position(header, column_name) = position + 1 AS is_heading",
+            "fields IS NULL AND array_position(header, column_name) = position + 1 AS is_heading",
             f"{field_at('fields', 'position')} AS text",
         )
         .withColumns({f"as_{kind}": parse("text") for kind, parse in PARSERS.items()})
@@ -60,15 +61,6 @@ def infer_schema(files: DataFrame, hints: Mapping[str, str] = TYPE_HINTS) -> Dat
     )
 
 
-def added_columns(inferred: DataFrame) -> dict[str, str]:
-    """The types of the inferred columns that are not a listing's. A table cannot tell names apart by case alone."""
-    others = inferred.where(f"NOT {one_of('column_name', [*LISTING_COLUMNS, ''])}").select("column_name", "final_type")
-    types = dict(sorted(others.limit(MAX_ADDED_COLUMNS + 1).collect()))
-    if len(types) > MAX_ADDED_COLUMNS or len({name.lower() for name in types}) < len(types):
-        raise ValueError(f"Too many added columns, or some that differ only in case: {list(types)}")
-    return types
-
-
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its layout, its lines and ragged lines, its delay, and the earlier file that it repeats."""
 
@@ -111,7 +103,7 @@ def csv_align_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema for all landed files, stored as a table for later loads."""
     table = scratch_table(spark, "landing_schema")
-    table.replace(infer_schema(read_table(spark, data_dir, "landing_files")))
+    table.replace(infer_schema(file_lines(read_table(spark, data_dir, "landing_files"))))
     return table.read()
 
 

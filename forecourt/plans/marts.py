@@ -144,6 +144,7 @@ class Mart:
     """What jobs need to know about a mart. No mart row depends on listings of more than one month."""
 
     name: str
+    description: str
     # Takes the clean listings, then the tables named in `dimensions`.
     build: Callable[..., DataFrame]
     dimensions: tuple[str, ...]
@@ -155,11 +156,19 @@ class Mart:
     volume: str = "nb_listings"
     # Whether rows have a `group_id`, and so are hidden from other groups.
     secured: bool = True
+    # Whether each row comes from one listing alone, so that new listings only add rows.
+    row_per_listing: bool = False
 
     @property
     def key_spans_months(self) -> bool:
         return not {"sale_date", "month"} & set(self.key)
 
+    @property
+    def snapshot_layout(self) -> Layout:
+        """Roles read one group in the order of the key, so each file of a month covers one range of both."""
+        order = ("group_id", *self.key) if self.secured else self.key
+        return Layout(self.layout.period, tuple(dict.fromkeys(order)), ranged=True)
+
     @property
     def snapshot_name(self) -> str:
         return f"{self.name}_synced"
@@ -171,15 +180,18 @@ class Mart:
 
 LISTINGS_DETAIL = Mart(
     "listings_detail",
+    "Clean listings with their dealer and calendar attributes. One row per listing of a known dealer.",
     build_listings_detail,
     dimensions=("dim_concession", "dim_date"),
     key=("listing_id",),
     layout=Layout(MONTH_OF_SALE, ("concession_id", "sale_date")),
     revenue="price",
     volume="1",
+    row_per_listing=True,
 )
 DAILY_KPIS = Mart(
     "concession_daily_kpis",
+    "Volume, revenue, vehicle profile and energy mix. One row per dealer and day with listings.",
     build_daily_kpis,
     dimensions=("dim_concession", "dim_date"),
     key=("concession_id", "sale_date"),
@@ -187,6 +199,7 @@ DAILY_KPIS = Mart(
 )
 MODEL_PERFORMANCE = Mart(
     "model_performance",
+    "Volume, revenue, mean and median price over the whole network. One row per model version and month.",
     build_model_performance,
     dimensions=(),
     key=("brand", "model", "version", "year", "month"),
@@ -195,6 +208,7 @@ MODEL_PERFORMANCE = Mart(
 )
 GROUP_SCORECARD = Mart(
     "group_scorecard",
+    "Totals, electric and new shares, and network-wide ranks. One row per dealer group and month.",
     build_group_scorecard,
     dimensions=("dim_concession",),
     key=("group_id", "year", "month"),

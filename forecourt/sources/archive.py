@@ -6,7 +6,7 @@ They are read by the same rules as the files of a landing folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv import restore_line_breaks, split_fields
+from forecourt.functions.csv import split_fields
 from forecourt.sources.landing import FOLDER_DATE, positions_in_header, with_listing_columns
 
 _LINES_PER_CHUNK = 1000
@@ -33,7 +33,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
     return (
         chunks.selectExpr("*", "posexplode_outer(lines) AS (index, line)")
-        .withColumns({"line_no": F.expr("start + coalesce(index, 0)"), "line": F.expr(restore_line_breaks("line"))})
+        .withColumn("line_no", F.expr("start + coalesce(index, 0)"))
         .withColumn("fields", F.expr(f"if(line_no > 0, {split_fields('line')}, NULL)"))
         .drop("start", "lines", "index", "line")
     )

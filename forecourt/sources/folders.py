@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can write to. Nothing here deletes or overwrites."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -51,6 +52,19 @@ class Folder:
         """What follows `prefix` in the names that start with it."""
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def files_like(self, pattern: str) -> list[str]:
+        """The files below the folder that match a glob pattern, as relative paths."""
+        own = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        found = self._file_system.globStatus(Folder(self.spark, own)._hadoop_path(pattern)) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found if entry.isFile()]
+
+    def copy(self, name: str, new_name: str) -> None:
+        """Copy a file to a name that is still free. The copy appears whole."""
+        files, utilities = self._file_system, getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        with self.staged(new_name) as hidden:
+            utilities.copy(files, self._hadoop_path(name), files, hidden._hadoop_path(), False, files.getConf())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free. Both names may lead through existing subfolders."""
         if self.holds(new_name):

@@ -3,23 +3,29 @@
 A file's first non-empty line is its header. Fields go to columns by exact name; empty fields,
 absent columns and missing trailing fields are null. The sale date always comes from the folder.
 
+Delivered text is never altered. An export puts the rare rows with a line break in files of their own,
+named `escaped-part-*`, and only those are percent-encoded.
+
 Landed files may be a dealer's only copy, so an export never deletes them. What it replaces is
 kept under `_replaced-<id>/`, where no load looks.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS, listing_schema
-from forecourt.functions.csv import field_at, hide_line_breaks, restore_line_breaks, split_fields
-from forecourt.functions.parsing import PARSERS
-from forecourt.functions.sql_text import identifier, quoted
-from forecourt.session import broadcast_if_small, session_settings
+from forecourt.functions.csv import escape_line_breaks, field_at, has_line_break, split_fields, unescape_line_breaks
+from forecourt.functions.sql_text import quoted
+from forecourt.session import session_settings
 from forecourt.sources.folders import Folder, unique_name
+from forecourt.sources.headers import located_lines, with_file_columns
 from forecourt.sources.tables import FILE_STREAM_OPTIONS
 
 # The two column orders that the exports use.
@@ -38,44 +44,57 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _DATE_FOLDER = "(?:^|/)sale_date=([^/]*)/"
 FOLDER_DATE = f"if(file_path RLIKE '{_DATE_FOLDER}', regexp_extract(file_path, '{_DATE_FOLDER}'), NULL)"
+ADDED_COLUMN = "added map<string,string>"
 
-
-def positions_in_header(added_names: Iterable[str] = ()) -> str:
-    """SQL for where the listing columns, and then any others, stand in a `header` array: from 0, or -1 if absent."""
-    positions = [f"int(array_position(header, {quoted(name)})) - 1" for name in (*HISTORY_LAYOUT, *added_names)]
-    return f"array({', '.join(positions)})"
+_ESCAPED_FILE = "escaped-part-"
+# Spark never lists a name that starts with a dot or an underscore, so such a file is read from a copy beside it.
+_VISIBLE_COPY = "copy-of="
+_REPLACING, _REPLACED = "_replacing-days-", "_replaced-days-"
 
 
-def _field(index: int) -> str:
-    return field_at("fields", f"positions[{index}]")
+def positions_in_header() -> str:
+    """SQL for where the listing columns stand in a `header` array: from 0, or -1 if absent."""
+    positions = [f"int(array_position(header, {quoted(name)})) - 1" for name in HISTORY_LAYOUT]
+    return f"array({', '.join(positions)})"
 
 
 def with_listing_columns(lines: DataFrame) -> DataFrame:
     """Add the 14 listing columns, as text, to lines that have their `fields` and their header's `positions`."""
-    return lines.selectExpr("*", *[f"{_field(index)} AS {name}" for index, name in enumerate(HISTORY_LAYOUT)])
+    columns = [field_at("fields", f"positions[{index}]") + f" AS {name}" for index, name in enumerate(HISTORY_LAYOUT)]
+    return lines.selectExpr("*", *columns)
 
 
-def with_added_struct(schema: str, added_columns: Mapping[str, str]) -> str:
-    """A DDL schema followed by the struct `added`, if there are any added columns."""
-    fields = ", ".join(f"{identifier(name)}: {kind}" for name, kind in added_columns.items())
-    return f"{schema}, added struct<{fields}>" if fields else schema
+def _describe_file(root_depth: int, uri: str, header: list[str]) -> dict:
+    *folders, name = re.sub("^[^/]*(//[^/]*)?/", "", uri).split("/")[root_depth:]
+    path = "/".join([*folders, name.removeprefix(_VISIBLE_COPY)])
+    first_places = {column: place for place, column in reversed(list(enumerate(header)))}
+    return {
+        "file_path": path,
+        "sale_date": next(iter(re.findall(_DATE_FOLDER, path)), None),
+        "is_escaped": name.startswith(_ESCAPED_FILE),
+        "header": header,
+        "positions": [first_places.get(column, -1) for column in HISTORY_LAYOUT],
+        "added": sorted(item for item in first_places.items() if item[0] not in ("", *LISTING_COLUMNS)),
+    }
 
 
 class LandingFolder:
-    """Reads ignore columns beyond a listing's, except `added_columns` (name and type), which form a struct `added`."""
+    """Reads ignore columns beyond a listing's, unless `keep_added` gathers them in a map `added` of name to text."""
 
-    def __init__(self, folder: Folder, added_columns: Mapping[str, str] | None = None) -> None:
+    def __init__(self, folder: Folder, keep_added: bool = False) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.sales = folder / "sales"
-        self.added_columns = dict(added_columns or {})
+        self.keep_added = keep_added
 
     def days(self) -> list[date]:
         """The dates that have a folder, even an empty one."""
+        self.finish_replacements()
         return _days_in(self.sales)
 
     def replace_all(self, listings: DataFrame) -> int:
         """Make the listings the whole content of `sales/`, and count them. Null dates share one folder."""
+        self.finish_replacements()
         with self.folder.staged("sales") as staging:
             nb_rows = _write_by_day(listings, staging)
             if self.folder.holds("sales"):
@@ -83,49 +102,76 @@ class LandingFolder:
         return nb_rows
 
     def replace_days(self, listings: DataFrame) -> list[date]:
-        """Replace or add the days that have listings, and return them. The files of other days are left alone."""
-        aside = unique_name("_replaced")
-        _write_by_day(listings.where("sale_date IS NOT NULL"), self.folder / aside / "incoming")
-        days = _days_in(self.folder / aside / "incoming")
-        self.sales.create()
-        for name in (f"sale_date={day}" for day in days):
-            if self.sales.holds(name):
-                self.folder.rename(f"sales/{name}", f"{aside}/{name}")
-            self.folder.rename(f"{aside}/incoming/{name}", f"sales/{name}")
+        """Replace or add the days that have listings, and return them. The files of other days are left alone.
+
+        All new days are written before any is moved into place. From then on the replacement counts:
+        if it stops, the next use of the folder finishes it.
+        """
+        self.finish_replacements()
+        with self.folder.staged(unique_name(_REPLACING.rstrip("-"))) as record:
+            _write_by_day(listings.where("sale_date IS NOT NULL"), record / "incoming")
+            days = _days_in(record / "incoming")
+            record.write_json("days.json", list(map(str, days)))
+        self.finish_replacements()
         return days
 
+    def finish_replacements(self) -> None:
+        """Move the days of an unfinished replacement into place."""
+        for identity in self.folder.suffixes(_REPLACING):
+            record = _REPLACING + identity
+            for name in (f"sale_date={day}" for day in _days_in(self.folder / record / "incoming")):
+                if self.sales.create().holds(name):
+                    self.folder.rename(f"sales/{name}", f"{record}/{unique_name(name)}")
+                self.folder.rename(f"{record}/incoming/{name}", f"sales/{name}")
+            self.folder.rename(record, _REPLACED + identity)
+
+    def replacements(self, known: Iterable[str]) -> dict[str, list[str]]:
+        """The days of each replacement whose id is not `known` yet. A load must drop its older rows of those."""
+        self.finish_replacements()
+        new = set(self.folder.suffixes(_REPLACED)).difference(known)
+        return {identity: (self.folder / (_REPLACED + identity)).read_json("days.json") for identity in new}
+
     def add_day(self, listings: DataFrame, day: date) -> None:
         """Write a new day's folder in the daily layout. It appears whole, so a stream never loads half a day."""
         with self.sales.staged(f"sale_date={day}") as staging:
-            _as_text(listings, DAILY_LAYOUT).hint("rebalance").write.options(**_CSV_OPTIONS).csv(staging.path)
+            _write(_as_text(listings, DAILY_LAYOUT), staging)
 
     def read_history(self) -> DataFrame:
         """The listings as text, through Spark's own CSV reader. Fails unless every file has the history layout."""
         reader = self.spark.read.schema(listing_schema()).options(**_CSV_OPTIONS, enforceSchema=False)
+        self._expose_files()
         with self.small_file_settings():
             rows = reader.csv(self.sales.create().path)
-        return rows.selectExpr(*[f"{restore_line_breaks(name)} AS {name}" for name in LISTING_COLUMNS])
+        marked = rows.withColumn("is_escaped", F.col("_metadata.file_name").startswith(_ESCAPED_FILE))
+        return marked.selectExpr(*[f"{_decoded(name)} AS {name}" for name in LISTING_COLUMNS])
 
     def read(self) -> DataFrame:
         """The `file_path` and the listing columns of every data line, as text, whatever the layouts."""
-        with self.small_file_settings():
-            text = self.spark.read.options(**_TEXT_OPTIONS).text(self.folder.create().path)
-        return self._align(_located(text), broadcast_if_small)
+        return self.align(self._lines())
 
-    def read_files(self) -> DataFrame:
-        """One row per file, with its `file_path` and `content`, like an archive of landed files. Up to 2 GB each."""
-        with self.small_file_settings():
-            text = self.spark.read.text(self.folder.create().path, wholetext=True, recursiveFileLookup=True)
-        return text.selectExpr(f"{self._relative('_metadata.file_path')} AS file_path", "value AS content")
+    def read_fields(self) -> DataFrame:
+        """Every line's `header` and `fields`. A header's own line has no fields."""
+        lines = with_file_columns(self._lines(), "header array<string>, is_escaped boolean", self._describer())
+        return lines.selectExpr("header", f"if(is_header, NULL, {split_fields(_decoded('line'))}) AS fields")
 
     def stream_lines(self) -> DataFrame:
-        """The lines of files not seen before. Turn each micro-batch into listings with `align_batch`."""
+        """The lines of files not seen before. Turn each micro-batch into listings with `align`."""
+        self._expose_files()
         reader = self.spark.readStream.options(**_TEXT_OPTIONS, **FILE_STREAM_OPTIONS)
-        return _located(reader.text(self.folder.create().path))
+        return located_lines(reader.text(self.folder.create().path))
 
-    def align_batch(self, lines: DataFrame) -> DataFrame:
-        """The broadcast is a path and a few positions per file, and a micro-batch has a bounded number of files."""
-        return self._align(lines, F.broadcast)
+    def align(self, lines: DataFrame) -> DataFrame:
+        """Match the fields of each line with the names in its file's header."""
+        per_file = "file_path string, sale_date string, is_escaped boolean, positions array<int>, added map<string,int>"
+        data = (
+            with_file_columns(lines, per_file, self._describer())
+            .where("NOT is_header")
+            .withColumn("line", F.expr(_decoded("line")))
+            .withColumn("fields", F.expr(split_fields("line")))
+        )
+        added = f"transform_values(added, (name, place) -> {field_at('fields', 'place')})"
+        extra = [f"map_filter({added}, (name, text) -> text IS NOT NULL) AS added"] if self.keep_added else []
+        return with_listing_columns(data).selectExpr("file_path", *LISTING_COLUMNS, *extra)
 
     @contextmanager
     def small_file_settings(self) -> Iterator[None]:
@@ -138,60 +184,56 @@ class LandingFolder:
         with session_settings(self.spark, settings):
             yield
 
-    def _relative(self, uri: str) -> str:
-        """SQL for a file's path inside the landing folder, from its URI."""
-        root = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{self.folder.depth()}}}/"
-        return f"url_decode(replace(regexp_replace({uri}, r'{root}', ''), '+', '%2B'))"
-
-    def _align(self, text: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Match lines with their file's header. `share` hands the headers to the tasks, so lines are not shuffled."""
-        # A task reads a split from start to end, so this id orders the lines of a split, also when the task is rerun.
-        lines = text.withColumn("row_id", F.monotonically_increasing_id()).where("line != ''")
-        headers = (
-            lines.groupBy("uri")
-            .agg(F.expr("min(struct(split_start, row_id, line)) AS first"))
-            .selectExpr("*", f"{split_fields('first.line')} AS header", f"{self._relative('uri')} AS file_path")
-            .selectExpr(
-                "uri",
-                "file_path",
-                "first.row_id AS header_id",
-                f"{FOLDER_DATE} AS sale_date",
-                f"{positions_in_header(self.added_columns)} AS positions",
-            )
-        )
-        data = (
-            lines.join(share(headers), "uri")
-            .where("row_id != header_id")
-            .withColumn("line", F.expr(restore_line_breaks("line")))
-            .withColumn("fields", F.expr(split_fields("line")))
-        )
-        columns = ["file_path", *LISTING_COLUMNS]
-        if self.added_columns:
-            numbered = enumerate(self.added_columns.items(), start=len(HISTORY_LAYOUT))
-            added = [PARSERS[kind](_field(index)).alias(name) for index, (name, kind) in numbered]
-            columns.append(F.struct(*added).alias("added"))
-        return with_listing_columns(data).select(*columns)
+    def _describer(self) -> partial:
+        return partial(_describe_file, self.folder.depth())
+
+    def _lines(self) -> DataFrame:
+        self._expose_files()
+        with self.small_file_settings():
+            return located_lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.folder.create().path))
 
+    def _expose_files(self) -> None:
+        """Put every landed CSV file within Spark's sight. If one cannot be copied, the error names it."""
+        self.finish_replacements()
+        for path in self.sales.files_like("sale_date=*/[_.]*.csv"):
+            day, name = path.split("/")
+            if not (self.sales / day).holds(_VISIBLE_COPY + name):
+                try:
+                    (self.sales / day).copy(name, _VISIBLE_COPY + name)
+                except Py4JJavaError as error:
+                    raise OSError(f"The landed file {self.sales.path}/{path} cannot be loaded") from error
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
+
+def _decoded(text: str) -> str:
+    return f"if(is_escaped, {unescape_line_breaks(text)}, {text})"
 
 
 def _as_text(listings: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return listings.selectExpr(*[hide_line_breaks(f"string({name})") + f" AS {name}" for name in columns])
+    return listings.selectExpr(*[f"string({name}) AS {name}" for name in columns])
+
+
+def _write(rows: DataFrame, folder: Folder, partition: Sequence[str] = ()) -> int:
+    """Write text columns as CSV and count the rows. Only if some hold a line break are they read again, for those."""
+
+    def save(part: DataFrame, target: Folder) -> None:
+        part.write.partitionBy(*partition).options(**_CSV_OPTIONS).csv(target.path)
+
+    is_broken, seen = has_line_break(f"concat_ws('', {', '.join(rows.columns)})"), Observation()
+    counted = rows.hint("rebalance", *partition).withColumn("_broken", F.expr(is_broken))
+    counted = counted.observe(seen, F.expr("count(*) AS nb_rows"), F.expr("count_if(_broken) AS nb_broken"))
+    save(counted.where("NOT _broken").drop("_broken"), folder)
+    if seen.get["nb_broken"]:
+        escaped = rows.where(is_broken).selectExpr(*[f"{escape_line_breaks(name)} AS {name}" for name in rows.columns])
+        save(escaped.hint("rebalance", *partition), folder / "_escaped")
+        for path in (folder / "_escaped").files_like("*/" * len(partition) + "part-*"):
+            (folder / path.rpartition("/")[0]).create()
+            folder.rename(f"_escaped/{path}", path.replace("part-", _ESCAPED_FILE, 1))
+    return seen.get["nb_rows"]
 
 
 def _write_by_day(listings: DataFrame, folder: Folder) -> int:
     """Write one file per day, or several where a day is large, and count the rows."""
-    rows = _as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE}).hint("rebalance", "sale_date")
-    written = Observation()
-    counted = rows.observe(written, F.expr("count(*) AS nb_rows"))
-    counted.write.partitionBy("sale_date").options(**_CSV_OPTIONS).csv(folder.path)
-    return written.get["nb_rows"]
+    return _write(_as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE}), folder, ["sale_date"])
 
 
 def _days_in(sales: Folder) -> list[date]:

@@ -4,17 +4,20 @@ Every write is an ordinary Spark write to a new folder, which counts only once i
 No file is ever changed or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.sql_text import identifier
+from forecourt.functions.sql_text import identifier, quoted
 from forecourt.sources.folders import Folder, scratch_folder, unique_name
 from forecourt.sources.tables import FILE_STREAM_OPTIONS, literal_table
 
+# The folders that hold each period's rows. A table without periods has the one period "".
+Periods = Mapping[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,56 +25,77 @@ class Layout:
 
     `period` is SQL for the subfolder of a row, such as its month; it must give non-null text that
     is safe in a path. Rows are sorted by `sort_by`, so that reads on those columns skip row groups.
+    With `ranged`, which suits columns that are nearly unique, the files of a write do not overlap in them.
     """
 
     period: str | None = None
     sort_by: tuple[str, ...] = ()
+    ranged: bool = False
 
     def write(self, df: DataFrame, folder: Folder) -> None:
         partition = []
         if self.period:
             df, partition = df.withColumn("period", F.expr(self.period)), ["period"]
-        if self.sort_by:
+        order = [*partition, *self.sort_by]
+        if self.ranged:
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif self.sort_by:
             # Unlike a repartition, a rebalance splits a hot value over several tasks.
-            df = df.hint("rebalance", *partition, self.sort_by[0]).sortWithinPartitions(*partition, *self.sort_by)
+            df = df.hint("rebalance", *partition, self.sort_by[0]).sortWithinPartitions(*order)
         df.write.partitionBy(*partition).parquet(folder.path)
 
     def periods_in(self, df: DataFrame) -> list[str]:
         return sorted(row[0] for row in df.selectExpr(self.period).distinct().collect())
 
 
+@dataclass(frozen=True)
+class CatalogEntry:
+    """The name under which SQL users find a table, and what the catalog tells them about it."""
+
+    name: str
+    description: str = ""
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder written for it, the folder that holds each period, and its writer's notes."""
+    """One state of a table: its columns, its folders, and its writer's notes."""
 
     number: int
     schema: dict
-    folder: str
-    periods: dict[str, str]
+    periods: Periods
     notes: dict
 
     def paths(self, periods: Collection[str] | None = None) -> list[str]:
-        if periods is None and set(self.periods.values()) <= {self.folder}:
-            return [self.folder]
         chosen = self.periods.keys() if periods is None else self.periods.keys() & set(periods)
-        return [f"{self.periods[period]}/period={period}" for period in sorted(chosen)]
+        return [path for period in sorted(chosen) for path in self.periods[period]]
 
-    def changed_since(self, earlier: Mapping[str, str]) -> list[str]:
-        """The periods that were added, rewritten or emptied since an earlier version's `periods`."""
-        return sorted({period for period, _ in self.periods.items() ^ earlier.items()})
+    def changed_since(self, earlier: Periods) -> list[str]:
+        """The periods whose rows differ from those of an earlier version's `periods`."""
+        return sorted(period for period in {*self.periods, *earlier} if self.periods.get(period) != earlier.get(period))
+
+    def rewritten_since(self, earlier: Periods) -> list[str]:
+        """The changed periods that have not merely grown."""
+        return sorted(period for period, paths in earlier.items() if not set(paths) <= set(self.periods.get(period, ())))
+
+    def added_since(self, earlier: Periods) -> "Version":
+        """The part of this version that an earlier one did not have."""
+        old = {path for paths in earlier.values() for path in paths}
+        new = {period: [path for path in paths if path not in old] for period, paths in self.periods.items()}
+        return Version(self.number, self.schema, new, self.notes)
 
 
 class VersionedTable:
     """A table that is replaced whole or by period. The highest `version-<n>` file names its current folders.
 
-    With `catalog_name`, a catalog view of that name follows the current version.
+    With an `entry`, a catalog view follows the current version.
     """
 
-    def __init__(self, folder: Folder, layout: Layout = Layout(), catalog_name: str | None = None) -> None:
+    def __init__(self, folder: Folder, layout: Layout = Layout(), entry: CatalogEntry | None = None) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.layout = layout
-        self.catalog_name = catalog_name
+        self.entry = entry
 
     def number(self) -> int:
         """The current version's number, or 0 before the first write."""
@@ -89,114 +113,114 @@ class VersionedTable:
         return self.current().notes if self.exists() else {}
 
     def read(self, periods: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not change the returned DataFrame."""
+        """The rows of a version, by default the current one. Later writes do not change the returned DataFrame.
+
+        Given `periods`, the folders of the others are not even listed.
+        """
         version = version or self.current()
-        return _read(self.folder, version.paths(periods), StructType.fromJson(version.schema))
+        schema, paths = StructType.fromJson(version.schema), version.paths(periods)
+        if not paths:
+            return literal_table(self.spark, [], schema.toNullable().toDDL())
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[(self.folder / path).path for path in paths])
 
     def replace(self, df: DataFrame, periods: Collection[str] | None = None, notes: Mapping | None = None) -> None:
         """Make `df` the whole table, rows and columns, or the whole content of `periods`."""
-        number, kept = self.number() + 1, {}
-        if number > 1 and periods is not None:
-            kept = {period: folder for period, folder in self.current().periods.items() if period not in periods}
-
-        name = unique_name("data")
-        self.layout.write(df, self.folder / name)
-        written = dict.fromkeys((self.folder / name).suffixes("period="), name) if self.layout.period else {}
+        written = self._write(df)
         if periods is not None and not written.keys() <= set(periods):
             raise ValueError(f"Rows for {sorted(written)} were given to replace only {sorted(periods)}")
+        self._switch(df.schema, written, periods, notes)
 
-        version = Version(number, df.schema.jsonValue(), name, kept | written, dict(notes or {}))
-        self.folder.write_json(f"version-{number}", vars(version))
-        self.register()
+    def extend(self, df: DataFrame, replacing: Collection[str] | None = (), notes: Mapping | None = None) -> None:
+        """Empty the periods `replacing`, or all for None, and add `df` in the same step."""
+        self._switch(df.schema, self._write(df), replacing, notes)
 
     def register(self) -> None:
-        """Point the catalog view at the current version."""
-        if self.catalog_name:
-            version = self.current()
-            is_empty = not version.periods and not (self.folder / version.folder).suffixes("part-")
-            folders = [] if is_empty else [self.folder / path for path in version.paths()]
-            _create_view(self.spark, self.catalog_name, folders, StructType.fromJson(version.schema))
+        """Point the catalog entry at the current version.
+
+        It is a view, which is resolved on every read. A catalog table would be cached by other sessions.
+        """
+        if not self.entry:
+            return
+        version = self.current()
+        fields = StructType.fromJson(version.schema)
+        nulls = ", ".join(f"NULL::{column.dataType.simpleString()} AS {identifier(column.name)}" for column in fields)
+        # Files written before a map of added columns was adopted lack it, so views leave maps out.
+        columns = ", ".join(identifier(column.name) for column in fields if column.dataType.typeName() != "map")
+        files = identifier(f"{self.folder.absolute_path()}/{{{','.join(version.paths())}}}")
+        source = f"parquet.{files}" if version.paths() else f"(SELECT {nulls} WHERE false)"
+        pairs = ", ".join(f"{quoted(name)} = {quoted(value)}" for name, value in self.entry.properties.items())
+        about = f"COMMENT {quoted(self.entry.description)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.entry.name} {about} AS SELECT {columns} FROM {source}")
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current version does not use, those of failed and running writes included."""
-        version = self.current()
-        in_use = {version.folder, *version.periods.values()}
-        unused = {name for name in self.folder.names() if name.startswith("data-")} - in_use
+        paths = set(self.current().paths())
+        in_use = {path.partition("/")[0] for path in paths}
+        unused = {f"data-{name}" for name in self.folder.suffixes("data-")} - in_use
         for name in in_use:
-            periods = (self.folder / name).suffixes("period=")
-            unused |= {f"{name}/period={period}" for period in periods if version.periods.get(period) != name}
+            unused |= {f"{name}/period={period}" for period in (self.folder / name).suffixes("period=")} - paths
         return sorted((self.folder / name).path for name in unused)
 
+    def _write(self, df: DataFrame) -> Periods:
+        name = unique_name("data")
+        self.layout.write(df, self.folder / name)
+        return self._periods_of(name)
+
+    def _periods_of(self, name: str) -> Periods:
+        if self.layout.period:
+            return {period: [f"{name}/period={period}"] for period in (self.folder / name).suffixes("period=")}
+        return {"": [name]} if (self.folder / name).suffixes("part-") else {}
+
+    def _switch(self, schema: StructType, added: Periods, emptied: Collection[str] | None, notes: Mapping | None) -> None:
+        number, kept = self.number() + 1, {}
+        if number > 1 and emptied is not None:
+            kept = {period: paths for period, paths in self.current().periods.items() if period not in emptied}
+        periods = kept | {period: [*kept.get(period, ()), *paths] for period, paths in added.items()}
+        self.folder.write_json(f"version-{number}", vars(Version(number, schema.jsonValue(), periods, dict(notes or {}))))
+        self.register()
+
 
 def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) -> VersionedTable:
     """A new, empty table in the session's shared folder, for work that has no warehouse."""
     return VersionedTable(scratch_folder(spark, name), layout)
 
 
-class AppendOnlyTable:
-    """A table that grows by numbered `batch=<n>` folders, and can itself be read as a stream."""
+class StreamTable(VersionedTable):
+    """A table that grows by numbered micro-batches, and can itself be read as a stream. It starts out empty."""
 
-    def __init__(self, folder: Folder, schema: str, layout: Layout = Layout()) -> None:
-        self.spark = folder.spark
-        self.folder = folder
+    def __init__(self, folder: Folder, schema: str, layout: Layout = Layout(), entry: CatalogEntry | None = None) -> None:
+        super().__init__(folder, layout, entry)
         self.schema = StructType.fromDDL(schema)
-        self.layout = layout
+        self._batches = folder / "batches"
+
+    def current(self) -> Version:
+        stored = super().current() if self.exists() else Version(0, {}, {}, {})
+        return Version(stored.number, self.schema.jsonValue(), stored.periods, stored.notes)
 
     def last_batch(self) -> int:
         """The highest batch number, or -1 for an empty table."""
-        return max(map(int, self.folder.suffixes("batch=")), default=-1)
-
-    def periods_after(self, batch_id: int) -> list[str]:
-        """The periods that later batches added rows to. This lists folders and reads no data."""
-        return sorted({period for _, period in self._period_folders(after=batch_id)})
+        return self.notes().get("batch", -1)
 
     def append(self, df: DataFrame, batch_id: int, before_commit: Callable[[], None] = lambda: None) -> None:
         """Add a batch, unless an earlier attempt already did. Suits `foreachBatch`."""
-        if not self.folder.holds(f"batch={batch_id}"):
-            with self.folder.staged(f"batch={batch_id}") as staging:
+        if not self._batches.holds(str(batch_id)):
+            with self._batches.staged(str(batch_id)) as staging:
                 self.layout.write(df, staging)
                 before_commit()
+        self._adopt(batch_id)
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows so far, or those of some periods. Later batches do not change the returned DataFrame.
-
-        The folders are named one by one. Two reads of the table's root would look like the same
-        scan to Spark, and a query that held an older and a newer one would get the same rows twice.
-        """
-        if periods is None:
-            return _read(self.folder, self._batch_folders(), self.schema)
-        paths = [f"{batch}/period={period}" for batch, period in self._period_folders() if period in periods]
-        return _read(self.folder, paths, self.schema)
+    def remove(self, condition: str, periods: Collection[str]) -> None:
+        """Rewrite `periods` without the rows that meet `condition`. A stream of the table does not see this."""
+        self._adopt(self.last_batch() + 1)
+        if self.current().paths(periods):
+            self.replace(self.read(periods).where(f"({condition}) IS NOT TRUE"), periods, self.notes())
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-        return reader.parquet(self.folder.create().path)
-
-    def register(self, catalog_name: str) -> None:
-        """Make a catalog view of the table, without struct columns, whose fields may differ between batches."""
-        schema = StructType([field for field in self.schema if not isinstance(field.dataType, StructType)])
-        has_files = any(name[0] != "_" for batch in self._batch_folders() for name in (self.folder / batch).names())
-        _create_view(self.spark, catalog_name, [self.folder] if has_files else [], schema)
-
-    def _batch_folders(self, after: int = -1) -> list[str]:
-        return [f"batch={number}" for number in self.folder.suffixes("batch=") if int(number) > after]
-
-    def _period_folders(self, after: int = -1) -> list[tuple[str, str]]:
-        batches = self._batch_folders(after)
-        return [(batch, period) for batch in batches for period in (self.folder / batch).suffixes("period=")]
-
-
-def _read(folder: Folder, paths: Collection[str], schema: StructType) -> DataFrame:
-    if not paths:
-        return literal_table(folder.spark, [], schema.toNullable().toDDL())
-    reader = folder.spark.read.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(*[(folder / path).path for path in paths])
-
+        return reader.parquet(self._batches.create().path)
 
-def _create_view(spark: SparkSession, name: str, folders: Iterable[Folder], schema: StructType) -> None:
-    """A view is resolved on every read. A catalog table would be cached, and other sessions would keep old grants."""
-    columns = ", ".join(map(identifier, schema.names))
-    reads = [f"SELECT {columns} FROM parquet.{identifier(folder.absolute_path())}" for folder in folders]
-    nulls = ", ".join(f"NULL::{field.dataType.simpleString()} AS {identifier(field.name)}" for field in schema)
-    query = " UNION ALL ".join(reads) or f"SELECT {nulls} WHERE false"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    def _adopt(self, batch_id: int) -> None:
+        """Make a written batch part of the table, if it is not yet."""
+        if batch_id > self.last_batch() and self._batches.holds(str(batch_id)):
+            self._switch(self.schema, self._periods_of(f"batches/{batch_id}"), (), {"batch": batch_id})

@@ -1,40 +1,45 @@
 """Streams that repeat themselves or arrive out of order: resent listings, and changes to the access mapping."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS, listing_schema
 from forecourt.operators.keyed import join_null_safe, replace_by_key
 from forecourt.security.mapping import GRANT_COLUMNS, GRANT_KEY, create_mapping_if_absent, latest_changes
-from forecourt.session import materialize
+from forecourt.session import broadcast_if_small, materialize
 from forecourt.sources.folders import Folder, scratch_folder
-from forecourt.sources.stored import AppendOnlyTable, Layout, VersionedTable, scratch_table
+from forecourt.sources.stored import Layout, StreamTable, VersionedTable, scratch_table
 from forecourt.sources.tables import literal_table, read_table, stream_table
 from forecourt.streaming.runs import drain
 
-# The month that a raw row claims. Copies are equal as text, so they always share it.
-_CLAIMED_MONTH = r"if(sale_date RLIKE r'\A20[0-9]{2}-[01][0-9]', substring(sale_date, 1, 7), 'other')"
+# The day that a raw row claims. Copies are equal as text, so they always share it.
+_CLAIMED_DAY = r"if(sale_date RLIKE r'\A20[0-9]{2}-[01][0-9]-[0-3][0-9]', substring(sale_date, 1, 10), 'other')"
+
+
+def _unseen(rows: DataFrame, table: StreamTable) -> DataFrame:
+    """Stored hashes are probed on the days that `rows` claim. Whole rows are compared only where a hash is found."""
+    hashes = broadcast_if_small(rows.select("row_hash"))
+    stored = table.read(table.layout.periods_in(rows)).select("row_hash", "sale_date")
+    found = broadcast_if_small(stored.join(hashes, "row_hash", "left_semi"))
+    twins = table.read(table.layout.periods_in(found)).join(found, "row_hash", "left_semi")
+    return join_null_safe(rows, materialize(twins), LISTING_COLUMNS, "left_anti")
 
 
 def append_unseen_listings(raw: DataFrame, folder: Folder) -> DataFrame:
     """Append the rows of a stream that the table in `folder` does not hold yet, and return the table.
 
     Copies may be any time apart, so the memory of seen rows can never be trimmed. It is the table
-    itself, of which a batch reads only the months it has rows for. Unlike a streaming
-    `dropDuplicates`, this also collapses a flood of copies before they are shuffled to one task.
+    itself, kept by day with a hash of each row. Unlike a streaming `dropDuplicates`, this also
+    collapses a flood of copies before they are shuffled to one task.
     """
-    table = AppendOnlyTable(folder, listing_schema(), Layout(_CLAIMED_MONTH))
+    table = StreamTable(folder, f"{listing_schema()}, row_hash bigint", Layout(_CLAIMED_DAY, ("sale_date", "row_hash")))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
-        if table.last_batch() >= 0:
-            rows = materialize(rows)
-            # The table is probed by the batch first, so that a batch of ordinary size never makes it shuffle.
-            seen = join_null_safe(table.read(table.layout.periods_in(rows)), rows, LISTING_COLUMNS, "left_semi")
-            rows = join_null_safe(rows, seen, LISTING_COLUMNS, "left_anti")
-        table.append(rows, batch_id)
+        rows = batch.distinct().withColumn("row_hash", F.xxhash64(*LISTING_COLUMNS))
+        table.append(_unseen(materialize(rows), table) if table.exists() else rows, batch_id)
 
     drain(raw.select(*LISTING_COLUMNS), folder / "_checkpoint", append)
-    return table.read()
+    return table.read().drop("row_hash")
 
 
 def apply_mapping_changes(changes: DataFrame, mapping: VersionedTable) -> None:

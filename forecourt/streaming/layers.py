@@ -2,19 +2,20 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.domain import INTEGER_COLUMNS, listing_schema
+from forecourt.functions.sql_text import one_of
 from forecourt.operators.rules import REPORT_SCHEMA, RuleSet
 from forecourt.plans.listings import BRONZE_RULES, SILVER_RULES, with_date_and_age, with_integers, with_sale_date
 from forecourt.plans.marts import MONTH_OF_SALE
 from forecourt.sources.folders import Folder, scratch_folder
-from forecourt.sources.landing import LandingFolder, with_added_struct
-from forecourt.sources.stored import AppendOnlyTable, Layout
+from forecourt.sources.landing import ADDED_COLUMN, LandingFolder
+from forecourt.sources.stored import CatalogEntry, Layout, StreamTable
 from forecourt.sources.tables import stream_table
 from forecourt.streaming.runs import drain
 
@@ -25,6 +26,9 @@ BRONZE_SCHEMA = listing_schema(**_INTEGERS)
 TYPED_SCHEMA = listing_schema(sale_date="date", **_INTEGERS)
 SILVER_SCHEMA = f"{TYPED_SCHEMA}, age int, _ingestion_ts timestamp"
 
+# The month that a bronze row's date claims, which is still text.
+_CLAIMED_MONTH = r"if(sale_date RLIKE r'\A[0-9]{4}-[01][0-9]', substring(sale_date, 1, 7), 'other')"
+
 
 @dataclass
 class RunCounts:
@@ -41,23 +45,33 @@ class Layers:
     """
 
     def __init__(
-        self, folder: Folder, silver_rules: RuleSet = SILVER_RULES, added_columns: Mapping[str, str] | None = None
+        self,
+        folder: Folder,
+        silver_rules: RuleSet = SILVER_RULES,
+        keep_added: bool = False,
+        entry_of: Callable[[str], CatalogEntry | None] = lambda name: None,
     ) -> None:
-        bronze_schema = with_added_struct(BRONZE_SCHEMA, added_columns or {})
-        silver_schema = with_added_struct(SILVER_SCHEMA, added_columns or {})
+        def table(name: str, schema: str, month: str) -> StreamTable:
+            columns = f"{schema}, {ADDED_COLUMN}" if keep_added else schema
+            return StreamTable(folder / name, columns, Layout(month), entry_of(name))
+
         self.folder = folder
         self.silver_rules = silver_rules
-        self.bronze = AppendOnlyTable(folder / "bronze_listings", bronze_schema)
-        self.silver = AppendOnlyTable(folder / "silver_listings", silver_schema, Layout(MONTH_OF_SALE))
+        self.bronze = table("bronze_listings", BRONZE_SCHEMA, _CLAIMED_MONTH)
+        self.silver = table("silver_listings", SILVER_SCHEMA, MONTH_OF_SALE)
         self.run_id = uuid.uuid4().hex
         self.bronze_counts, self.silver_counts = RunCounts(), RunCounts()
 
     def load_landed(self, landing: LandingFolder) -> None:
-        """Take the files not loaded before through bronze and silver. A file is known by its path."""
+        """Take the files not loaded before through bronze and silver. A file is known by its path.
+
+        Days that have been replaced in the landing folder lose their earlier rows first.
+        """
 
         def append(lines: DataFrame, batch_id: int) -> None:
-            self.append_bronze(landing.align_batch(lines), batch_id)
+            self.append_bronze(landing.align(lines), batch_id)
 
+        self._forget_replaced_days(landing)
         with landing.small_file_settings():
             drain(landing.stream_lines(), self.folder / "checkpoints/bronze", append)
         self.load_silver()
@@ -66,7 +80,7 @@ class Layers:
         drain(raw, self.folder / "checkpoints/bronze", self.append_bronze)
 
     def load_silver(self) -> None:
-        drain(self.bronze.stream(), self.folder / "checkpoints/silver", self.append_silver)
+        self._drain_bronze()
         if not self.has_caught_up():
             self.folder.write_json("caught_up.json", {"run_id": self.run_id})
 
@@ -86,8 +100,23 @@ class Layers:
         reader = self.folder.spark.read.schema(f"run_id string, batch_id bigint, {REPORT_SCHEMA}")
         return reader.json((self.folder / "rule_counts").create().path)
 
+    def _drain_bronze(self) -> None:
+        drain(self.bronze.stream(), self.folder / "checkpoints/silver", self.append_silver)
+
+    def _forget_replaced_days(self, landing: LandingFolder) -> None:
+        """This is recorded as done before any new file is read, so repeating it after a stop removes no new row."""
+        handled = self.folder / "replacements"
+        due = landing.replacements(known=handled.names())
+        if days := sorted({day for days in due.values() for day in days}):
+            # Old rows that are still on their way must reach silver before they can be removed from it.
+            self._drain_bronze()
+            for table in (self.bronze, self.silver):
+                table.remove(one_of("string(sale_date)", days), {day[:7] for day in days})
+        for identity, replaced in due.items():
+            handled.write_json(identity, replaced)
+
     def _append_checked(
-        self, typed: DataFrame, batch_id: int, table: AppendOnlyTable, rules: RuleSet, counts: RunCounts
+        self, typed: DataFrame, batch_id: int, table: StreamTable, rules: RuleSet, counts: RunCounts
     ) -> None:
         """The rules are counted by the tasks that write the rows, and recorded before those rows appear."""
         observation = Observation()
@@ -108,10 +137,10 @@ class Layers:
 
 def ingest_landed(landing: LandingFolder, folder: Folder) -> DataFrame:
     """Append every line of the new landed files to the table in `folder`, typed but unfiltered, and return it."""
-    table = AppendOnlyTable(folder, with_added_struct(f"file_path string, {TYPED_SCHEMA}", landing.added_columns))
+    table = StreamTable(folder, f"file_path string, {TYPED_SCHEMA}" + f", {ADDED_COLUMN}" * landing.keep_added)
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        table.append(with_sale_date(with_integers(landing.align_batch(lines))), batch_id)
+        table.append(with_sale_date(with_integers(landing.align(lines))), batch_id)
 
     with landing.small_file_settings():
         drain(landing.stream_lines(), folder / "_checkpoint", append)

@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.sql_text import identifier, quoted
 from forecourt.operators.rules import RuleSet
 from forecourt.plans.listings import SILVER_RULES
-from forecourt.plans.marts import Mart
+from forecourt.plans.marts import MARTS, Mart
 from forecourt.session import new_work_folder, run_each
 from forecourt.sources.folders import Folder
 from forecourt.sources.landing import LandingFolder
-from forecourt.sources.stored import Layout, VersionedTable
+from forecourt.sources.stored import CatalogEntry, Layout, VersionedTable
 from forecourt.streaming.layers import Layers
 
+# What the catalog says of the main tables: quality tier, description, and the columns that their files are sorted by.
+DOCUMENTED_TABLES = {
+    "bronze_listings": ("bronze", "Listings as delivered, with typed numbers. One row per line with a price.", ()),
+    "silver_listings": ("silver", "Clean, dated listings with the vehicle's age. One row per accepted line.", ()),
+    **{mart.name: ("gold", mart.description, mart.layout.sort_by) for mart in MARTS},
+}
+
 
 class Warehouse:
     """The folders under `root`. With a `schema`, each table is also a view of that name in the catalog."""
@@ -47,11 +54,12 @@ class Warehouse:
 
     @property
     def landing(self) -> LandingFolder:
-        return LandingFolder(self._landing, self._added_columns())
+        return LandingFolder(self._landing, self._keeps_added_columns())
 
     def layers(self) -> Layers:
         """The current bronze and silver tables."""
-        return Layers(self.root / f"loads/load-{self.load_number()}", self.silver_rules, self._added_columns())
+        folder = self.root / f"loads/load-{self.load_number()}"
+        return Layers(folder, self.silver_rules, self._keeps_added_columns(), self._entry)
 
     def load_number(self) -> int:
         return max(map(int, (self.root / "loads").suffixes("load-")), default=0)
@@ -61,7 +69,7 @@ class Warehouse:
         (self.root / f"loads/load-{self.load_number() + 1}").create()
 
     def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
-        return VersionedTable(self.root / "tables" / name, layout, self.sql_name(name) if self.schema else None)
+        return VersionedTable(self.root / "tables" / name, layout, self._entry(name))
 
     def mart(self, mart: Mart) -> VersionedTable:
         return self.table(mart.name, mart.layout)
@@ -80,10 +88,9 @@ class Warehouse:
         return f"{identifier(self.schema)}.{identifier(name)}"
 
     def register_layers(self) -> None:
-        if self.schema:
-            layers = self.layers()
-            layers.bronze.register(self.sql_name("bronze_listings"))
-            layers.silver.register(self.sql_name("silver_listings"))
+        layers = self.layers()
+        layers.bronze.register()
+        layers.silver.register()
 
     def register_tables(self) -> None:
         """Enter all tables in the catalog, for a session whose catalog does not outlive it."""
@@ -96,5 +103,13 @@ class Warehouse:
         old_loads = [(loads / name).path for name in loads.names() if name != current]
         return old_loads + [folder for table in self.tables().values() for folder in table.superseded_folders()]
 
-    def _added_columns(self) -> dict[str, str]:
-        return self.table("landing_schema").notes().get("added_columns", {})
+    def _entry(self, name: str) -> CatalogEntry | None:
+        if not self.schema:
+            return None
+        if name not in DOCUMENTED_TABLES:
+            return CatalogEntry(self.sql_name(name))
+        quality, description, order = DOCUMENTED_TABLES[name]
+        return CatalogEntry(self.sql_name(name), description, {"quality": quality, "layout_columns": ",".join(order)})
+
+    def _keeps_added_columns(self) -> bool:
+        return self.table("landing_schema").exists()

@@ -15,7 +15,7 @@ NUMBERS += ["2147483647", "2147483648", "-2147483648"]
 DATES = ["2025-02-30", "2025-1-5", " 2025-10-04", "2025-10-04\n", "0000-01-01", ""]
 DATES += ["2024-02-29", "2025-09-28", "2026-01-18"]
 TEXTS = ['a,"b"', '"', '""', "back\\slash\\", "two\nlines", "cr\r", "# hash", " padded "]
-TEXTS += ["", "NULL", "l'été", "🚗", "ｚ", None]
+TEXTS += ["", "NULL", "l'été", "🚗", "ｚ", None, "x␊y␍", "50%0A", "%0D␊%25\n"]
 
 
 def _listings() -> list[dict]:
@@ -36,6 +36,8 @@ def _files() -> list[dict]:
     contents = {
         "sale_date=2026-01-20/blank start.csv": f"\n\r\n{header}\n\n{line}\r\n \n,\n",
         "sale_date=2026-01-20/header+again%20é.csv": f"{header}\n{header}\n{line}\n9100,10,LATE-1",
+        "sale_date=2026-01-20/_resent.csv": f"{header},brand\n{line},x␊y%0A",
+        "sale_date=2026-01-20/.resent.csv": f"{header}\n{line}",
         "sale_date=2026-01-20/quoted.csv": (
             '"price","km","listing_id","a ""b""",brand\n"1","2","x,""y""","z,",""\n3,4,"""",,"a"'
         ),

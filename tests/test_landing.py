@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS
 from forecourt.jobs import exports
+from forecourt.plans.deliveries import infer_schema
 from forecourt.plans.listings import with_sale_date
 from forecourt.session import session_settings
 from forecourt.sources.archive import file_listings
+from forecourt.sources.folders import Folder
 from forecourt.sources.landing import DAILY_LAYOUT, HISTORY_LAYOUT, LandingFolder
 from forecourt.sources.tables import read_table
+from forecourt.streaming.layers import ingest_landed
 from forecourt.warehouse import Warehouse
 from tests.odd_rows import TEXTS
-from tests.support import frame, land, listing, rows
+from tests.support import frame, land, listing, plan_of, rows
 
 
 @pytest.fixture
@@ -52,7 +55,30 @@ def test_any_text_survives_an_export(spark, landing):
     without_empty_text = raw.select(*[F.nullif(name, F.lit("")).alias(name) for name in LISTING_COLUMNS])
     expected = without_empty_text.fillna({"sale_date": "unknown"})
     assert rows(landing.read_history()) == rows(landing.read().drop("file_path")) == rows(expected)
-    assert [text.splitlines()[0] for text in files_of(landing, "2025-10-04").values()] == [",".join(HISTORY_LAYOUT)]
+    headers = [(name.partition("-")[0], text.splitlines()[0]) for name, text in files_of(landing, "2025-10-04").items()]
+    assert sorted(headers) == [("escaped", ",".join(HISTORY_LAYOUT)), ("part", ",".join(HISTORY_LAYOUT))]
+
+
+def test_every_delivered_file_is_streamed_once_and_its_text_untouched(landing, folder):
+    names = [".resent.csv", "_resent.csv", "plain.csv"]
+    land(landing, {f"sales/sale_date=2026-01-02/{name}": "brand\nx␊y%0A" for name in names})
+    for _ in range(2):
+        loaded = ingest_landed(landing, folder / "table").select("file_path", "brand")
+        assert rows(loaded) == [(f"sales/sale_date=2026-01-02/{name}", "x␊y%0A") for name in names]
+
+
+def test_landed_lines_are_scanned_once_and_never_sorted_or_shuffled(landing):
+    land(landing, {"sales/sale_date=2026-01-02/a.csv": "price\n1"})
+    tree = plan_of(landing.read()).partition("\n\n")[0]
+    assert tree.count("Scan text") == 1 and "Sort" not in tree and "Exchange" not in tree
+
+
+def test_a_schema_is_inferred_from_a_file_of_several_splits(spark, landing):
+    land(landing, {"sales/sale_date=2026-01-02/a.csv": "remise,note\n" + "1,\n" * 5000 + "2.5,ok"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = landing.read_fields()
+        assert lines.select(F.spark_partition_id()).distinct().count() > 4
+        assert rows(infer_schema(lines)) == [("note", 1, 1, "string", "string", 0), ("remise", 1, 5001, "double", "double", 0)]
 
 
 def test_only_delivered_days_are_replaced(spark, landing):
@@ -68,6 +94,22 @@ def test_only_delivered_days_are_replaced(spark, landing):
     assert files_of(landing, "2025-10-01") == untouched
 
 
+def test_a_replacement_that_stops_between_two_moves_is_finished(spark, landing, monkeypatch):
+    landing.replace_all(with_sale_date(on_days(spark, "2025-10-01")))
+    delivery, rename = on_days(spark, "2025-10-01", "2025-10-01"), Folder.rename
+
+    def stop_before_moving_in(folder, name, new_name):
+        if "/incoming/" in name:
+            raise InterruptedError
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_before_moving_in)
+        exports.replace_delivered_days(landing, delivery)
+    assert not landing.sales.holds("sale_date=2025-10-01")
+    assert rows(exports.replace_delivered_days(landing, delivery).select("nb_rows", "outcome")) == [(2, "replaced")]
+
+
 def test_replaced_files_are_kept_and_a_failed_export_changes_nothing(spark, landing):
     land(landing, {f"sales/sale_date=2025-10-0{day}/own-{day}.csv": "price\n1" for day in (1, 2)})
     failing = with_sale_date(on_days(spark, "2025-10-01")).withColumn("km", F.raise_error("km").cast("string"))

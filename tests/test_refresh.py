@@ -2,15 +2,18 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.jobs import lifecycle, refresh, serving
 from forecourt.plans.calendar import build_calendar
+from forecourt.plans.listings import with_sale_date
 from forecourt.plans.marts import GROUP_SCORECARD, LISTINGS_DETAIL, MARTS, MODEL_PERFORMANCE
-from forecourt.sources.stored import Layout
+from forecourt.session import session_settings
+from forecourt.sources.stored import Layout, StreamTable
 from forecourt.sources.tables import literal_table
 from forecourt.warehouse import Warehouse
-from tests.support import dealer, frame, land, rows
+from tests.support import dealer, frame, land, listing, rows, stopping_after
 
 
 def land_day(warehouse, day, *listings):
@@ -108,8 +111,8 @@ def test_a_snapshot_rewrites_only_the_months_in_which_it_differs(spark, monkeypa
     mart, snapshot = warehouse.mart(LISTINGS_DETAIL), warehouse.table(LISTINGS_DETAIL.snapshot_name)
 
     def set_month(month, ids):
-        listed = [(listing_id, date(2025, month, 1), "CON-1") for listing_id in ids]
-        table = literal_table(spark, listed, "listing_id string, sale_date date, concession_id string")
+        listed = [(listing_id, date(2025, month, 1), "CON-1", "GRP-1") for listing_id in ids]
+        table = literal_table(spark, listed, "listing_id string, sale_date date, concession_id string, group_id string")
         mart.replace(table, [f"2025-{month}"])
 
     def publish():
@@ -146,6 +149,57 @@ def test_added_columns_reach_silver_once_their_schema_is_adopted(spark):
 
     assert "added" not in load("a", "listing_id,price,km,nb portes\nA,1,0,3", adopt=False).columns
     load("b", "listing_id,price,km,nb portes\nB,1,0,5", adopt=True)
-    silver = load("c", "listing_id,remise,price,km,nb portes\nC,2.5,1,0,cinq", adopt=True)
-    assert silver.select("added.*").dtypes == [("nb portes", "int"), ("remise", "double")]
-    assert rows(silver.select("listing_id", "added.*")) == [("A", None, None), ("B", 5, None), ("C", None, 2.5)]
+    silver = load("c", "listing_id,remise,price,km,Remise\nC,2.5,1,0,oui", adopt=True)
+    typed = silver.select("listing_id", *[refresh.added_column(warehouse, n) for n in ("nb portes", "remise")])
+    assert typed.dtypes[1:] == [("nb portes", "int"), ("remise", "double")]
+    assert rows(typed) == [("A", None, None), ("B", 5, None), ("C", None, 2.5)]
+
+    many = {f"option {number}": str(number) for number in range(150)}
+    silver = load("d", f"listing_id,price,km,{','.join(many)}\nD,1,0,{','.join(many.values())}", adopt=True)
+    assert silver.where("listing_id = 'D'").first().added == many
+
+
+def test_a_small_update_adds_rows_and_counts_only_the_ids_that_it_touches(warehouse, monkeypatch):
+    tables = (LISTINGS_DETAIL.name, LISTINGS_DETAIL.snapshot_name)
+    october = {name: set(warehouse.table(name).read(["2025-10"]).inputFiles()) for name in tables}
+    counted, key_violations = [], serving.key_violations
+
+    def watch(df, key):
+        counted.extend(rows(df.select(*key)) if list(key) == ["listing_id"] else [])
+        return key_violations(df, key)
+
+    monkeypatch.setattr(serving, "key_violations", watch)
+    land_day(warehouse, "2025-10-06", ("C", 900, 1), ("D", 400, 2))
+    lifecycle.update(warehouse)
+    assert counted == [("C",), ("C",), ("D",)]
+    assert all(october[name] < set(warehouse.table(name).read(["2025-10"]).inputFiles()) for name in tables)
+    assert rows(warehouse.read(LISTINGS_DETAIL.snapshot_name).select("listing_id")) == [("A",), ("B",), ("D",)]
+
+
+def test_replaced_days_lose_their_old_rows_even_after_a_stop(spark, warehouse):
+    land_day(warehouse, "2025-10-06", ("A", 700, 1))
+    lifecycle.update(warehouse)
+    new_lines = [listing(concession_id="CON-1", price="5", segment=None), listing(sale_date="2025-11-04", price="0")]
+    delivery = frame(spark, "car_listings", new_lines)
+    with stopping_after(StreamTable, "remove"), pytest.raises(InterruptedError):
+        lifecycle.replace_days(warehouse, delivery)
+    lifecycle.update(warehouse)
+    totals = rows(lifecycle.table_totals(warehouse, by_month=True))
+    assert len(totals) == 10 and {(month, revenue) for _, month, _, revenue in totals} == {("2025-10", 705)}
+
+    warehouse.landing.replace_days(with_sale_date(delivery))
+    lifecycle.update(warehouse)
+    assert rows(lifecycle.table_totals(warehouse, by_month=True)) == totals
+
+
+def test_a_group_or_a_month_lies_in_few_files_of_a_snapshot(spark):
+    warehouse = Warehouse.scratch(spark)
+    columns = ["string(id) AS listing_id", "make_date(2025, 10 + id % 3, 1) AS sale_date", "string(id % 8) AS group_id"]
+    warehouse.mart(LISTINGS_DETAIL).replace(spark.range(4800).selectExpr(*columns, "string(id % 7) AS concession_id"))
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with session_settings(spark, many_files):
+        serving.publish_snapshot(warehouse, LISTINGS_DETAIL)
+    snapshot = warehouse.table(LISTINGS_DETAIL.snapshot_name)
+    bounds = [pq.read_metadata(path).row_group(0).column(2).statistics for path in snapshot.read().inputFiles()]
+    assert sum(bound.min <= "3" <= bound.max for bound in bounds) <= 9 < 24 <= len(bounds)
+    assert len(snapshot.read(["2025-11"]).inputFiles()) <= 10

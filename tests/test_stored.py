@@ -2,7 +2,7 @@
 
 import pytest
 
-from forecourt.sources.stored import AppendOnlyTable, Layout, VersionedTable
+from forecourt.sources.stored import CatalogEntry, Layout, StreamTable, VersionedTable
 from forecourt.sources.tables import literal_table
 from tests.support import rows
 
@@ -40,7 +40,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
 
 
 def test_periods_are_replaced_added_and_emptied_alone(spark, folder):
-    table = VersionedTable(folder, BY_MONTH, "default.by_month")
+    table = VersionedTable(folder, BY_MONTH, CatalogEntry("default.by_month"))
     table.replace(months(spark, ("a", 1), ("b", 2), ("c", 3)))
     untouched = table.read(["a"]).inputFiles()
     table.replace(months(spark, ("b", 20), ("d", 40)), ["b", "c", "d"])
@@ -63,14 +63,25 @@ def test_the_second_of_two_writers_is_refused(folder):
 
 
 def test_a_batch_is_appended_whole_and_once(spark, folder):
-    table = AppendOnlyTable(folder, "month string, n int", BY_MONTH)
+    table = StreamTable(folder, "month string, n int", BY_MONTH)
     assert rows(table.read()) == []
     table.append(months(spark, ("a", 1)), 0)
-    earlier = table.read()
+    earlier, first = table.read(), table.current()
     with pytest.raises(ZeroDivisionError):
         table.append(months(spark, ("b", 2)), 1, before_commit=lambda: 1 / 0)
     assert rows(table.read()) == [("a", 1)]
     for _ in range(2):
         table.append(months(spark, ("b", 2)), 1)
-    assert rows(table.read()) == [("a", 1), ("b", 2)] and table.periods_after(0) == ["b"]
+    assert rows(table.read()) == [("a", 1), ("b", 2)] and table.current().changed_since(first.periods) == ["b"]
     assert rows(earlier.selectExpr("count(*)").union(table.read().selectExpr("count(*)"))) == [(1,), (2,)]
+
+
+def test_a_version_tells_periods_that_grew_from_those_rewritten(spark, folder):
+    table = VersionedTable(folder, BY_MONTH)
+    table.replace(months(spark, ("a", 1), ("b", 2), ("c", 3)))
+    before = table.current().periods
+    table.extend(months(spark, ("a", 10), ("b", 20)), replacing=["b"])
+    after = table.current()
+    assert rows(table.read()) == [("a", 1), ("a", 10), ("b", 20), ("c", 3)]
+    assert (after.changed_since(before), after.rewritten_since(before)) == (["a", "b"], ["b"])
+    assert rows(table.read(version=after.added_since(before))) == [("a", 10), ("b", 20)]

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from forecourt.plans.listings_sql import QUALITY_RULE_REPORT
 from forecourt.security.mapping import create_mapping_if_absent
 from forecourt.sources.landing import LandingFolder
-from forecourt.sources.stored import AppendOnlyTable, VersionedTable
+from forecourt.sources.stored import StreamTable, VersionedTable
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import changes, changes_sql, layers_sql, totals, totals_sql
 from forecourt.streaming.layers import Layers, RunCounts, ingest_landed
@@ -43,7 +43,7 @@ def test_layers_hold_each_row_and_each_rule_count_once(in_waves, folder, duck):
         layers.load_silver()
         return layers.silver.read().where("_ingestion_ts IS NOT NULL").drop("_ingestion_ts")
 
-    assert_same_as_sql(in_waves("car_listings", run, AppendOnlyTable, "append"), duck, layers_sql.SILVER_LISTINGS)
+    assert_same_as_sql(in_waves("car_listings", run, StreamTable, "append"), duck, layers_sql.SILVER_LISTINGS)
     counts = Layers(folder).rule_counts().groupBy("layer", "rule_name", "action").sum("nb_checked", "nb_failed")
     assert rows(counts) == sorted(duck.sql(QUALITY_RULE_REPORT).fetchall())
 
@@ -67,7 +67,7 @@ def test_hourly_cost(spark, data_dir, in_waves, folder, duck):
 
 def test_copies_are_remembered_across_runs(in_waves, folder, duck):
     run = partial(changes.append_unseen_listings, folder=folder)
-    result = in_waves("car_listings", run, AppendOnlyTable, "append")
+    result = in_waves("car_listings", run, StreamTable, "append")
     assert_same_as_sql(result, duck, changes_sql.STREAM_DEDUPE_LISTINGS)
 
 
