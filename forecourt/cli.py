@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from forecourt.domain import HISTORY_END, LATEST_REGISTRATION_YEAR
-from forecourt.jobs import access, cost_reports, exports, lifecycle, monitoring, refresh, serving
+from forecourt.jobs import access, catalog, cost_reports, exports, extracts, lifecycle, monitoring, refresh, serving
 from forecourt.plans.asking import ask
 from forecourt.plans.cost import CostScope
 from forecourt.plans.dashboard import dashboard_datasets
 from forecourt.plans.glossary import UnknownTermError
 from forecourt.plans.listings import silver_rules
-from forecourt.plans.marts import DAILY_KPIS, MODEL_PERFORMANCE
+from forecourt.plans.marts import DAILY_KPIS, MARTS, MODEL_PERFORMANCE
 from forecourt.security.views import CallerViews, role_snapshots
 from forecourt.session import build_session
+from forecourt.sources.folders import Folder
+from forecourt.sources.landing import LandingFolder
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming.changes import apply_mapping_changes
 from forecourt.warehouse import Warehouse
@@ -37,6 +39,12 @@ def _update(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return f"Read {layers.bronze_counts.nb_checked} lines and added {layers.silver_counts.nb_added} clean listings"
 
 
+def _replace_days(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    """Replace the days that a delivery holds, in the landing folder and in every table."""
+    delivery = LandingFolder(Folder(warehouse.spark, options.delivery)).read()
+    return f"Replaced or added {len(lifecycle.replace_days(warehouse, delivery))} days"
+
+
 def _totals(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     """Count the rows and revenue of bronze, silver, the marts and the snapshots."""
     return lifecycle.table_totals(warehouse)
@@ -76,6 +84,16 @@ def _refresh_serving(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     return serving.refresh_snapshots(warehouse)
 
 
+def _page(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show one page of a snapshot as a service role sees it, with the exact number of rows that the role sees."""
+    warehouse.register_tables()
+    mart = next(mart for mart in MARTS if mart.name == options.mart)
+    page, total = extracts.read_page(
+        warehouse, options.role, mart, options.page_no, options.show, options.columns, options.after
+    )
+    return page.selectExpr("*", f"{total} AS total_visible")
+
+
 def _setup_access(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Merge the grants, create the secured views, and verify them as the first admin."""
     warehouse.register_tables()
@@ -91,10 +109,10 @@ def _apply_grants(warehouse: Warehouse, options: argparse.Namespace) -> str:
 
 
 def _refresh_dashboard(warehouse: Warehouse, _: argparse.Namespace) -> str:
-    """Store the dashboard's datasets for every directory user."""
+    """Store the dashboard's datasets for every directory user and every other holder of a grant."""
     kpis, models = warehouse.read(DAILY_KPIS.name), warehouse.read(MODEL_PERFORMANCE.name)
-    table = warehouse.table("dashboard")
-    table.replace(dashboard_datasets(kpis, models, access.stored_rules(warehouse)))
+    table, rules = warehouse.table("dashboard"), access.stored_rules(warehouse)
+    table.replace(dashboard_datasets(kpis, models, rules, rules.viewers()))
     return f"The dashboard has {table.read().count()} rows"
 
 
@@ -119,17 +137,30 @@ def _rule_counts(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     return warehouse.layers().rule_counts().orderBy(["batch_id", "layer", "rule_name"], ascending=[False, True, True])
 
 
+def _tables(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Register bronze, silver and the marts in the catalog, and show their descriptions and sizes."""
+    warehouse.register_tables()
+    return catalog.describe_tables(warehouse)
+
+
+def _publish_questions(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Publish the question catalog, and answer its example and benchmark questions as a caller."""
+    warehouse.register_tables()
+    catalog.publish_questions(warehouse)
+    return catalog.check_questions(warehouse, callers=[options.caller])
+
+
 def _ask(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Answer a French business question as a caller."""
-    rules = access.stored_rules(warehouse)
-    return ask(options.text, lambda mart: rules.secured(mart, warehouse.read(mart.name), options.caller))
+    rules, known = access.stored_rules(warehouse), catalog.stored_questions(warehouse)
+    return ask(options.text, lambda mart: rules.secured(mart, warehouse.read(mart.name), options.caller), *known)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a query in which the views v_<mart> and v_<mart>_synced show what a caller would see."""
+    """Run a query in which v_<mart>, v_<mart>_synced and may_see(group_id) show what a caller would see."""
     warehouse.register_tables()
     CallerViews(warehouse, role_snapshots)
-    CallerViews(warehouse).act_as(options.caller)
+    CallerViews(warehouse).with_rule().act_as(options.caller)
     return warehouse.spark.sql(options.text)
 
 
@@ -153,18 +184,26 @@ _OPTIONS = {
     "--project-tag": {"default": CostScope.project_tag},
     "--policy-tag": {"default": CostScope.policy_tag},
     "--caller": {"required": True},
+    "--delivery": {"required": True, "help": "a folder of CSV files under sales/sale_date=<date>/"},
+    "--role": {"required": True},
+    "--mart": {"required": True, "choices": [mart.name for mart in MARTS]},
+    "--page-no": {"type": int, "default": 1, "help": "pages have as many rows as --show"},
+    "--after": {"nargs": "+", "help": "start after this key instead, which is as fast at any depth"},
+    "--columns": {"nargs": "+", "default": ["*"]},
     "text": {},
 }
 _COMMON_OPTIONS = ("--warehouse", "--landing", "--schema", "--latest-year", "--show")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "setup": (_setup, ("--input", "--admin", "--calendar-end")),
     "update": (_update, ("--full-refresh",)),
+    "replace-days": (_replace_days, ("--delivery",)),
     "export-history": (_export_history, ("--input", "--calendar-end")),
     "export-next-day": (_export_next_day, ("--input",)),
     "adopt-schema": (_adopt_schema, ()),
     "publish-dimensions": (_publish_dimensions, ("--input", "--calendar-end")),
     "setup-serving": (_setup_serving, ("--input",)),
     "refresh-serving": (_refresh_serving, ()),
+    "page": (_page, ("--role", "--mart", "--page-no", "--after", "--columns")),
     "setup-access": (_setup_access, ("--input", "--admin")),
     "apply-grants": (_apply_grants, ("--input",)),
     "refresh-dashboard": (_refresh_dashboard, ()),
@@ -173,6 +212,8 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "cost-report": (_cost_report, ("--input", "--as-of", "--lookback-days", "--project-tag", "--policy-tag")),
     "totals": (_totals, ()),
     "rule-counts": (_rule_counts, ()),
+    "tables": (_tables, ()),
+    "publish-questions": (_publish_questions, ("--caller",)),
     "ask": (_ask, ("--caller", "text")),
     "sql": (_sql, ("--caller", "text")),
     "superseded": (_superseded, ()),

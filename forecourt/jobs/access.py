@@ -1,6 +1,7 @@
 """Setting up row-level security, and proving that it works."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from forecourt.operators.aggregates import summarize
 from forecourt.plans.marts import LISTINGS_DETAIL
 from forecourt.security.grants import ADMIN, AccessRules
 from forecourt.security.mapping import create_mapping_if_absent, grant_rows, reassign_grants, upsert_grants
-from forecourt.security.views import CallerViews, create_views, secured_marts
+from forecourt.security.views import CallerViews, create_views, publish_rule, secured_marts
 from forecourt.session import run_each
 from forecourt.sources.tables import literal_table, read_table
 from forecourt.warehouse import Warehouse
@@ -33,6 +34,7 @@ def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = D
     """Grant each dealer group to its directory group `dir-<group id>`, name the admins, and create the secured views.
 
     Other entries of the stored mapping stay. If there is none yet, it starts from the input table.
+    The access rule is also published as a SQL function.
     """
     spark = warehouse.spark
     warehouse.table("directory_members").replace(read_table(spark, data_dir, "directory_members"))
@@ -43,7 +45,7 @@ def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = D
     )
     admin_grants = grant_rows(spark, *[(name, None, None, True) for name in set(admins)])
     upsert_grants(mapping, directory_grants.unionByName(admin_grants))
-    create_views(warehouse, secured_marts)
+    run_each(spark, lambda step: step(warehouse), [partial(create_views, definitions=secured_marts), publish_rule])
 
 
 def verify_access(warehouse: Warehouse, operator: str = OPERATOR, groups: Sequence[str] = TRIAL_GROUPS) -> DataFrame:

@@ -25,14 +25,14 @@ _SUMS = {name: f"sum({name})" for name in _MEASURES}
 _ENTRY = ("page", "dataset", "label")
 
 
-def dashboard_datasets(kpis: DataFrame, models: DataFrame, rules: AccessRules) -> DataFrame:
-    """One row per directory user and dashboard entry, over the groups that the user may see.
+def dashboard_datasets(kpis: DataFrame, models: DataFrame, rules: AccessRules, viewers: DataFrame) -> DataFrame:
+    """One row per `principal` of `viewers` and dashboard entry, over the groups that the viewer may see.
 
     `place` is set in the top lists only. The model mart has no groups, so even a user without a grant gets that page.
     """
     dealer_days = kpis.withColumn("sale_month", F.expr(MONTH_OF_SALE))
     monthly = materialize(summarize(dealer_days, ["group_id", *DEALER_LABEL, "sale_month"], **_SUMS))
-    profiles = materialize(user_profiles(rules, monthly))
+    profiles = materialize(user_profiles(rules, viewers, monthly))
 
     entries = monthly.selectExpr(
         "*",
@@ -46,7 +46,7 @@ def dashboard_datasets(kpis: DataFrame, models: DataFrame, rules: AccessRules) -
     )
     secured = hand_out(profiles, breakdowns.unionByName(top_dealers, allowMissingColumns=True))
 
-    return secured.unionByName(_top_models_for(rules.users(), models)).selectExpr(
+    return secured.unionByName(_top_models_for(viewers, models)).selectExpr(
         "principal AS viewer",
         *_ENTRY,
         "place",
@@ -73,6 +73,7 @@ def _top_models_for(viewers: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales dashboard's datasets for every directory user."""
+    """The sales dashboard's datasets for every directory user and every other holder of a grant."""
     models = build_model_totals(read_clean_listings(spark, data_dir))
-    return dashboard_datasets(compute_mart(spark, data_dir, DAILY_KPIS), models, AccessRules.read(spark, data_dir))
+    rules = AccessRules.read(spark, data_dir)
+    return dashboard_datasets(compute_mart(spark, data_dir, DAILY_KPIS), models, rules, rules.viewers())

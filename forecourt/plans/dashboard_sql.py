@@ -8,9 +8,15 @@ _SUMS = ", ".join(f"sum({name})::BIGINT AS {name}" for name in _MEASURES)
 _DEALER_MONTHS = f"""
     SELECT group_id, concession_name, region, group_name, strftime(sale_date, '%Y-%m') AS sale_month, {_SUMS}
     FROM ({CONCESSION_DAILY_KPIS}) GROUP BY ALL"""
+_VIEWERS = f"""
+    SELECT user_or_group AS caller FROM user_group_mapping
+    WHERE caller IS NOT NULL AND (is_admin OR group_id IS NOT NULL)
+    EXCEPT SELECT directory_group FROM directory_members
+    EXCEPT SELECT member_name FROM directory_members WHERE member_type <> 'user'
+    UNION {USERS}"""
 
 DASHBOARD_REFRESH = f"""
-    WITH seen AS ({visible(_DEALER_MONTHS, USERS)}),
+    WITH seen AS ({visible(_DEALER_MONTHS, _VIEWERS)}),
     top_models AS (
         SELECT *, row_number() OVER (ORDER BY total_revenue DESC, brand NULLS FIRST, model NULLS FIRST) AS place
         FROM (SELECT brand, model, {_SUMS} FROM ({MODEL_PERFORMANCE}) GROUP BY ALL)
@@ -28,7 +34,7 @@ DASHBOARD_REFRESH = f"""
         QUALIFY place <= 10
         UNION ALL BY NAME
         SELECT *, 'models' AS page, 'top_models' AS dataset, concat_ws(' ', brand, model) AS label,
-               unnest((SELECT list(caller) FROM ({USERS}))) AS caller
+               unnest((SELECT list(caller) FROM ({_VIEWERS}))) AS caller
         FROM top_models)
     SELECT caller AS viewer, page, dataset, label, place::INTEGER AS place, nb_listings, total_revenue,
            ((2 * total_revenue + nb_listings) // (2 * nb_listings))::DOUBLE AS prix_moyen,

@@ -41,6 +41,14 @@ class AccessRules:
         """The directory's users, as distinct values of `principal`."""
         return self.members.where("member_type = 'user'").selectExpr("member_name AS principal").distinct()
 
+    def viewers(self) -> DataFrame:
+        """Everyone who may call: the directory's users, and all names but its groups that hold a grant of their own."""
+        holders = self.mapping.where("is_admin OR group_id IS NOT NULL").selectExpr("user_or_group AS principal")
+        groups = self.members.selectExpr(
+            "explode(array(directory_group, if(member_type = 'user', NULL, member_name))) AS principal"
+        )
+        return holders.dropna().join(groups.distinct(), "principal", "left_anti").union(self.users()).distinct()
+
     def grants(self) -> DataFrame:
         """Distinct (principal, group_id, is_admin), with at least one row for every known name.
 
@@ -65,7 +73,7 @@ class AccessRules:
 
     def visible_to_each(self, df: DataFrame, callers: Sequence[str]) -> DataFrame:
         """Each row of `df` once for every one of `callers` who may see it, named in the column `caller`."""
-        grants = self.grants().where(one_of("principal", callers))
+        grants = self.grants().where(one_of("principal", [caller for caller in callers if caller is not None]))
         few = grants.limit(MAX_GRANTS_IN_FILTER + 1).collect()
         if len(few) > MAX_GRANTS_IN_FILTER:
             return _join_grants(df, materialize(grants))

@@ -20,12 +20,12 @@ from forecourt.session import broadcast_if_small, materialize, spread
 _ADMIN_PROFILE = "cast(array() AS array<string>)"
 
 
-def user_profiles(rules: AccessRules, figures: DataFrame) -> DataFrame:
-    """(principal, profile) for the directory's users who may see any `group_id` of `figures`."""
+def user_profiles(rules: AccessRules, users: DataFrame, figures: DataFrame) -> DataFrame:
+    """(principal, profile) for those of `users` who may see any `group_id` of `figures`."""
     present = figures.select("group_id").distinct().withColumn("present", F.lit(True))
     grants = rules.grants().join(present, "group_id", "left").where("is_admin OR present")
     profile = f"if(bool_or(is_admin), {_ADMIN_PROFILE}, sort_array(collect_set(group_id)))"
-    return summarize(grants, ["principal"], profile=profile).join(rules.users(), "principal", "left_semi")
+    return summarize(grants, ["principal"], profile=profile).join(users, "principal", "left_semi")
 
 
 def _under_profiles(profiles: DataFrame, figures: DataFrame, for_admins: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def leading_dealers_per_user(kpis: DataFrame, rules: AccessRules, k: int = 10) -
     figures = materialize(
         summarize(kpis, ["group_id", *DEALER_LABEL], ca="sum(total_revenue)", nb_annonces="sum(nb_listings)")
     )
-    profiles = materialize(user_profiles(rules, figures))
+    profiles = materialize(user_profiles(rules, rules.users(), figures))
     leaders = top_per_profile(profiles, figures, DEALER_LABEL, ["ca", "nb_annonces"], k)
     return hand_out(profiles, leaders).selectExpr("principal AS caller", "place", *DEALER_LABEL, "ca", "nb_annonces")
 

@@ -40,8 +40,9 @@ def pages_per_role(
 def page_after(view: DataFrame, key: Sequence[str], last_seen: Sequence | None, limit: int) -> DataFrame:
     """The next `limit` rows after the key `last_seen`, or the first. A page costs the same at any depth."""
     if last_seen is not None:
-        seen = F.struct(*[F.lit(value).alias(name) for name, value in zip(key, last_seen, strict=True)])
-        view = view.where(F.col(key[0]) >= last_seen[0]).where(F.struct(*key) > seen)
+        pairs = zip(key, last_seen, strict=True)
+        seen = [F.lit(value).cast(view.schema[name].dataType).alias(name) for name, value in pairs]
+        view = view.where(F.col(key[0]) >= seen[0]).where(F.struct(*key) > F.struct(*seen))
     return view.orderBy(*key).limit(limit)
 
 

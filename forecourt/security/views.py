@@ -1,7 +1,8 @@
 """SQL views whose rows depend on who reads them.
 
 `v_<mart>` applies the access rule to a mart, and `v_<mart>_synced` the role rule to its snapshot.
-They look up the stored grants on every read, so a change of grants needs no rebuilding.
+They look up the stored grants on every read, so a change of grants needs no rebuilding. The SQL
+function `may_see(group_id)` is the same access rule, for securing views of one's own.
 
 The catalog views take the caller from `current_user()`, for deployments where every reader has a
 session of their own. An application that reads on behalf of others opens `CallerViews`, which are
@@ -22,9 +23,9 @@ Definitions = Callable[[Warehouse, str], dict[str, str]]
 _CALLER_VARIABLE = "session.forecourt_caller"
 
 
-def secured_marts(warehouse: Warehouse, caller: str) -> dict[str, str]:
-    """The caller's rights are reduced to one value first, so the mart is only filtered and never joined."""
-    rights = f"""
+def _rights(warehouse: Warehouse, caller: str) -> str:
+    """A query for the caller's rights as one value, so that a table is only filtered by them and never joined."""
+    return f"""
         SELECT struct(bool_or(is_own AND is_admin) AS sees_all, collect_set(granted.group_id) AS groups)
         FROM {warehouse.sql_name("user_group_mapping")} AS granted
         JOIN (SELECT {caller} AS user_or_group, true AS is_own
@@ -32,6 +33,17 @@ def secured_marts(warehouse: Warehouse, caller: str) -> dict[str, str]:
               SELECT directory_group, false FROM {warehouse.sql_name("directory_members")} WHERE member_name = {caller})
         USING (user_or_group)"""
 
+
+def _rule_function(warehouse: Warehouse, caller: str) -> str:
+    """The signature and body of `may_see`, which is true or false and never null."""
+    rights = f"({_rights(warehouse, caller)})"
+    return f"""(row_group_id string) RETURNS boolean COMMENT 'Whether the caller may see rows of this dealer group'
+        RETURN coalesce({rights}.sees_all OR array_contains({rights}.groups, row_group_id), false)"""
+
+
+def secured_marts(warehouse: Warehouse, caller: str) -> dict[str, str]:
+    rights = _rights(warehouse, caller)
+
     def definition(mart: Mart) -> str:
         if not mart.secured:
             return f"SELECT * FROM {warehouse.sql_name(mart.name)}"
@@ -61,16 +73,27 @@ def create_views(warehouse: Warehouse, definitions: Definitions) -> None:
     run_each(warehouse.spark, warehouse.spark.sql, statements)
 
 
+def publish_rule(warehouse: Warehouse) -> None:
+    """Create or replace the function `may_see` in the warehouse's schema."""
+    definition = _rule_function(warehouse, "current_user()")
+    warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {warehouse.sql_name('may_see')}{definition}")
+
+
 class CallerViews:
     """Temporary views for reading as a named caller. Like the session variable, they serve one thread at a time."""
 
     def __init__(self, warehouse: Warehouse, definitions: Definitions = secured_marts) -> None:
-        self.spark = warehouse.spark
+        self.spark, self.warehouse = warehouse.spark, warehouse
         self.spark.sql(f"DECLARE OR REPLACE VARIABLE {_CALLER_VARIABLE} string")
         queries = definitions(warehouse, _CALLER_VARIABLE)
         statements = [f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}" for name, query in queries.items()]
         run_each(self.spark, self.spark.sql, statements)
 
+    def with_rule(self) -> "CallerViews":
+        """Also let the unqualified name `may_see` follow the named caller."""
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION may_see{_rule_function(self.warehouse, _CALLER_VARIABLE)}")
+        return self
+
     def act_as(self, caller: str | None) -> None:
         """Set the caller for the SQL statements that follow. Without one, the secured views are empty."""
         self.spark.sql(f"SET VARIABLE {_CALLER_VARIABLE} = :caller", {"caller": caller})

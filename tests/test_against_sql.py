@@ -11,6 +11,8 @@ from forecourt.jobs import (
     cost_reports_sql,
     exports,
     exports_sql,
+    extracts,
+    extracts_sql,
     lifecycle,
     lifecycle_sql,
     serving,
@@ -68,6 +70,7 @@ IN_ORDER = {
     questions.used_price_by_year: questions_sql.USED_PRICE_BY_YEAR,
 }
 IN_ANY_ORDER = {
+    extracts.role_extract_job: extracts_sql.ROLE_EXTRACT_JOB,
     access.access_setup_job: access_sql.ACCESS_SETUP_JOB,
     audits.dimension_integrity_audit: audits_sql.DIMENSION_INTEGRITY_AUDIT,
     audits.mart_reconciliation: audits_sql.MART_RECONCILIATION,

@@ -4,7 +4,10 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.plans.marts_sql import KEYS
+from forecourt.sources.folders import Folder
+from forecourt.sources.landing import LandingFolder
 from forecourt.warehouse import Warehouse
+from tests.support import land, rows
 
 
 def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
@@ -28,6 +31,9 @@ def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
     assert f"seen={total}|" in run("sql", count, "--caller", "boss")
     assert "seen=0|" in run("sql", count, "--caller", "nobody")
     assert "Jumeaux" in run("ask", "Top 10 concessions par CA", "--caller", "boss")
+    own = "SELECT concat('seen=', count(*)) FROM first_days.listings_detail WHERE may_see(group_id)"
+    assert f"seen={total}|" in run("sql", own, "--caller", "boss")
+    assert "total_visible" in run("page", "--role", "any", "--mart", "model_performance", "--columns", "brand")
     assert "cost_daily_trend" in run("cost-report", *inputs, "--as-of", "2026-02-05")
     assert "hourly_cost" in run("monitor", *inputs)
     assert "audit_prices" in run("audit")
@@ -37,6 +43,12 @@ def test_from_setup_to_daily_use(spark, data_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="sauf"):
         run("ask", "CA sauf occasion", "--caller", "boss")
 
+    delivery = LandingFolder(Folder(spark, tmp_path / "delivery"))
+    land(delivery, {"sales/sale_date=2025-10-04/a.csv": "listing_id,price,km\nNEW,7,0"})
+    assert run("replace-days", "--delivery", delivery.folder.path) == "Replaced or added 1 days\n"
+    assert rows(spark.table("first_days.silver_listings").where("sale_date = '2025-10-04'").select("price")) == [(7,)]
+    assert "Clean, dated listings" in run("tables")
+
     run("export-history", *inputs)
     assert spark.table("first_days.dim_date").selectExpr("string(max(date_key))").first()[0] == "2026-12-31"
     assert "user_group_mapping/data-" in run("superseded")

@@ -2,9 +2,12 @@
 
 import pytest
 
-from forecourt.jobs import access, serving
+from forecourt.jobs import access, extracts, serving
+from forecourt.jobs.exports import publish_dimensions
 from forecourt.jobs.refresh import store_marts
 from forecourt.plans.calendar import build_calendar
+from forecourt.plans.dashboard import dashboard_refresh
+from forecourt.plans.marts import DAILY_KPIS
 from forecourt.security import grants, views
 from forecourt.security.mapping import add_grants, grant_rows, reassign_grants
 from forecourt.security.roles import page_after, pages_per_role
@@ -69,6 +72,27 @@ def test_each_caller_sees_its_groups_once(warehouse, monkeypatch, grants_in_filt
     assert rows(rules.visible_to(detail, "stranger")) == []
 
 
+def test_the_sql_function_agrees_with_the_rule_and_is_never_null(spark, warehouse):
+    opened = views.CallerViews(warehouse).with_rule()
+    detail = warehouse.sql_name("listings_detail")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW verdicts AS SELECT group_id, may_see(group_id) AS shown FROM {detail}")
+    for caller in ("admin", "two groups", "deputy", None):
+        assert rows(opened.read("verdicts", caller)) == [(group, group in SEES.get(caller, [])) for group in GROUPS]
+
+
+def test_the_catalogs_function_secures_a_view_for_the_sessions_user(spark):
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    warehouse.table("user_group_mapping").replace(frame(spark, "user_group_mapping", MAPPING))
+    warehouse.table("directory_members").replace(frame(spark, "directory_members", MEMBERS))
+    views.publish_rule(warehouse)
+    own, rule = warehouse.sql_name("own"), warehouse.sql_name("may_see")
+    spark.sql(f"CREATE VIEW {own} AS SELECT * FROM VALUES 'GRP-01', 'GRP-02', NULL AS t(group_id) WHERE {rule}(group_id)")
+    assert groups_in(spark.table(own)) == []
+    joined = member(spark.sql("SELECT current_user()").first()[0], "dir-GRP-02")
+    warehouse.table("directory_members").replace(frame(spark, "directory_members", [joined]))
+    assert groups_in(spark.table(own)) == ["GRP-02"]
+
+
 def test_views_agree_with_the_rule(spark, warehouse):
     opened = views.CallerViews(warehouse)
     assert {caller: groups_in(opened.read("v_listings_detail", caller)) for caller in SEES} == SEES
@@ -119,3 +143,33 @@ def test_pages_neither_overlap_nor_skip(spark):
     while page := page_after(snapshot, ["a", "b"], walked[-1][:2] if walked else None, limit=10).collect():
         walked += page
     assert walked == rows(snapshot)
+
+
+@pytest.fixture(scope="module")
+def sample_warehouse(spark, data_dir):
+    warehouse = serving.warehouse_of_marts(spark, data_dir)
+    publish_dimensions(warehouse, data_dir, ["user_group_mapping", "directory_members", "sp_group_mapping"])
+    return warehouse
+
+
+def test_each_kind_of_viewer_gets_the_totals_of_their_own_view(spark, data_dir, duck, sample_warehouse):
+    [(outside_directory,)] = duck.sql(
+        """SELECT min(user_or_group) FROM user_group_mapping WHERE group_id = 'GRP-01' AND user_or_group LIKE '%@%'
+           AND user_or_group NOT IN (SELECT member_name FROM directory_members)"""
+    ).fetchall()
+    months = dashboard_refresh(spark, data_dir).where("dataset = 'months'")
+    shown = {viewer: totals for viewer, *totals in months.groupBy("viewer").sum("nb_listings", "total_revenue").collect()}
+    opened = views.CallerViews(sample_warehouse)
+    for viewer in (grants.ADMIN, outside_directory, grants.SALES_LEAD):
+        own = opened.read("v_concession_daily_kpis", viewer).groupBy().sum("nb_listings", "total_revenue")
+        assert shown[viewer] == list(own.first())
+
+
+def test_a_page_and_its_total_come_from_the_stored_role_view(sample_warehouse):
+    serving.publish_snapshots(sample_warehouse)
+    role = min(sample_warehouse.read("sp_group_mapping").where("group_id = 'GRP-01'").collect()).sp_role
+    keys = rows(sample_warehouse.read(DAILY_KPIS.snapshot_name).where("group_id = 'GRP-01'").select(*DAILY_KPIS.key))
+    for start in ({"page_no": 3}, {"after": list(map(str, keys[9]))}):
+        page, total = extracts.read_page(sample_warehouse, role, DAILY_KPIS, page_size=5, columns=DAILY_KPIS.key, **start)
+        assert (page.collect(), total) == (keys[10:15], len(keys))
+    assert extracts.read_page(sample_warehouse, "stranger", DAILY_KPIS)[1] == 0
