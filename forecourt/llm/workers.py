@@ -1,26 +1,20 @@
 """Running this package's numeric helpers on Arrow batches inside Spark's Python workers."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.session import share_package
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Let workers import the package from where this process found it, and keep their batches small.
-
-    Where executors do not see that folder, the package must be installed or given with `--py-files`.
-    A batch size that the session has set is left alone.
-    """
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    """Let workers import the package, and keep their batches small unless the session has chosen a size."""
+    share_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
