@@ -10,12 +10,14 @@ texts and null arrays count as empty. A piece may be of any length.
 """
 
 import base64
+import math
 import os
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,36 +30,54 @@ from forecourt.llm.workers import batch_udf, valid_text
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_TOKEN = -1
-# A worker remembers the ids of this many short pieces, and starts afresh when it has more.
-_CACHED_PIECES, _CACHED_LENGTH = 500_000, 64
+# A worker remembers the ids of this many short pieces, and the verdicts on as many pairs of tokens.
+_REMEMBERED, _SHORT_PIECE = 600_000, 64
+
+
+class _Memo(dict):
+    """A function's results by argument. When full it forgets the later half, since frequent arguments come early."""
+
+    def __init__(self, compute: Callable, is_worth_keeping: Callable = bool) -> None:
+        self.compute, self.is_worth_keeping = compute, is_worth_keeping
+
+    def __missing__(self, argument: Hashable) -> object:
+        result = self.compute(argument)
+        if len(self) >= _REMEMBERED:
+            for _ in range(_REMEMBERED // 2):
+                self.popitem()
+        if self.is_worth_keeping(argument):
+            self[argument] = result
+        return result
 
 
 class Vocabulary:
-    """Ranked tokens, each the merge of two of lower rank. A token's rank is its id."""
+    """Ranked tokens: all single bytes, and merges of two tokens of lower rank. A token's rank is its id."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        if sum(len(token) == 1 for token in ranks) != 256:
+            raise ValueError("A byte-level vocabulary needs a token for every byte")
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # Every ending of a token, with the id of the token that it is itself.
-        self._endings = {bytes([byte]): ranks[bytes([byte])] for byte in range(256)}
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._merges: dict[tuple[int, int], int] = {}
+        self._finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._finder.make_automaton()
+
+        # A token's two parts are its encoding by the tokens before it.
+        self._parts: dict[int, tuple[int, ...]] = {}
+        self._merges: dict[tuple[int, ...], int] = {}
+        self._valid_pairs = _Memo(self._may_follow)
         for rank, token in sorted(self.tokens.items()):
             if len(token) > 1:
-                self._add(rank, token)
+                parts = tuple(self.spell(self.extend([], token, below=rank)))
+                if len(parts) != 2:
+                    raise ValueError(f"Token {rank} is not a merge of two tokens of lower rank")
+                self._parts[rank], self._merges[parts] = parts, rank
+                self._valid_pairs.clear()
 
-    def _add(self, rank: int, token: bytes) -> None:
-        parts = tuple(self.spell(self.extend([], token)))
-        if len(parts) != 2:
-            raise ValueError(f"Token {rank} is not a merge of two tokens of lower rank")
-        self._parts[rank], self._merges[parts], self._endings[token] = parts, rank, rank
-        for start in range(1, len(token)):
-            self._endings.setdefault(token[start:], _NO_TOKEN)
-
-    def _may_follow(self, left: int, right: int) -> bool:
+    def _may_follow(self, pair: int) -> bool:
         """Undo the merges of both tokens, latest first, and see whether one across their border came before."""
         parts, merges = self._parts, self._merges
-        limit = float("inf")
+        left, right, limit = pair >> 32, pair & 0xFFFFFFFF, math.inf
         while merges.get((left, right), limit) >= limit:
             if left in parts and (left > right or right not in parts):
                 limit, left = left, parts[left][1]
@@ -68,20 +88,14 @@ class Vocabulary:
                 return True
         return False
 
-    def extend(self, table: list[int], piece: bytes) -> list[int]:
-        """Complete `table`, which holds the last tokens of the first prefixes of `piece`."""
-        endings = self._endings
-        for end in range(len(table) + 1, len(piece) + 1):
-            start, candidates = end - 1, []
-            while start >= 0 and (token := endings.get(piece[start:end])) is not None:
-                if token != _NO_TOKEN:
-                    candidates.append((start, token))
-                start -= 1
-            # Exactly one candidate is valid, most often the longest, so the last one left needs no test.
-            start, token = candidates.pop()
-            while start and candidates and not self._may_follow(table[start - 1], token):
-                start, token = candidates.pop()
-            table.append(token)
+    def extend(self, table: list[int], piece: bytes, below: int = 1 << 31) -> list[int]:
+        """Complete `table`, which holds the last tokens of the first prefixes of `piece`, with merges `below` a rank."""
+        valid, done = self._valid_pairs, len(table)
+        for last, (token, length) in self._finder.iter(piece.decode("latin-1")):
+            if last == done and (token < below or length == 1):
+                if length > last or valid[table[last - length] << 32 | token]:
+                    table.append(token)
+                    done += 1
         return table
 
     def spell(self, table: Sequence[int]) -> list[int]:
@@ -93,22 +107,23 @@ class Vocabulary:
         return ids[::-1]
 
 
-class _Encoder(dict):
-    """Splits texts into pieces. As a dictionary it maps a piece to its ids, packed as 32-bit integers."""
+def _is_short(piece: str) -> bool:
+    return len(piece) <= _SHORT_PIECE
+
+
+class _Encoder:
+    """Splits texts into pieces and encodes those. Ids are packed as 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
+        self._known = _Memo(self._piece_ids, _is_short)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.vocabulary.spell(self.vocabulary.extend([], piece.encode()))).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_LENGTH:
-            self[piece] = ids
-        return ids
+    def _piece_ids(self, piece: str) -> bytes:
+        return array("i", self.vocabulary.spell(self.vocabulary.extend([], piece.encode()))).tobytes()
 
     def packed_ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pattern.findall(text)))
+        # Left to itself, the matcher gives up and takes back the interpreter's lock at every match.
+        return b"".join(map(self._known.__getitem__, self.pattern.findall(text, concurrent=False)))
 
     def _pieces(self, text: str) -> dict[int, bytes]:
         pieces = [piece.encode() for piece in self.pattern.findall(text)]
@@ -160,7 +175,7 @@ class Tokenizer:
             known = encoder.value.vocabulary.tokens
             tokens = pa.array([known.get(token) for token in range(max(known) + 2)], pa.binary())
             for lists in batches:
-                flat = lists.flatten().fill_null(_NO_TOKEN).to_numpy()
+                flat = lists.flatten().fill_null(-1).to_numpy()
                 pieces = tokens.take(np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat))
                 offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
                 yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
