@@ -89,7 +89,7 @@ class Vocabulary:
         return False
 
     def extend(self, table: list[int], piece: bytes, below: int = 1 << 31) -> list[int]:
-        """Complete `table`, which holds the last tokens of the first prefixes of `piece`, with merges `below` a rank."""
+        """Complete `table`, the last tokens of the first prefixes of `piece`, using merges `below` a rank."""
         valid, done = self._valid_pairs, len(table)
         for last, (token, length) in self._finder.iter(piece.decode("latin-1")):
             if last == done and (token < below or length == 1):
@@ -111,19 +111,36 @@ def _is_short(piece: str) -> bool:
     return len(piece) <= _SHORT_PIECE
 
 
-class _Encoder:
-    """Splits texts into pieces and encodes those. Ids are packed as 32-bit integers."""
+def _packed(ids: Sequence[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def _id_lists(packed: Sequence[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+
+
+class _Codec:
+    """Splits batches of texts into pieces and encodes those, and decodes batches of ids."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
         self._known = _Memo(self._piece_ids, _is_short)
+        self._tokens = pa.array(map(vocabulary.tokens.get, range(max(vocabulary.tokens) + 2)), pa.binary())
 
     def _piece_ids(self, piece: str) -> bytes:
-        return array("i", self.vocabulary.spell(self.vocabulary.extend([], piece.encode()))).tobytes()
+        return _packed(self.vocabulary.spell(self.vocabulary.extend([], piece.encode())))
 
-    def packed_ids(self, text: str) -> bytes:
+    def encode(self, texts: pa.Array) -> pa.Array:
         # Left to itself, the matcher gives up and takes back the interpreter's lock at every match.
-        return b"".join(map(self._known.__getitem__, self.pattern.findall(text, concurrent=False)))
+        pieces = (self.pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        return _id_lists([b"".join(map(self._known.__getitem__, own)) for own in pieces])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        flat, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        pieces = self._tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
 
     def _pieces(self, text: str) -> dict[int, bytes]:
         pieces = [piece.encode() for piece in self.pattern.findall(text)]
@@ -141,17 +158,12 @@ class _Encoder:
         return table
 
 
-def _id_lists(packed: Sequence[bytes]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
-
-
 class Tokenizer:
     """Column functions for one vocabulary, which is broadcast once. There are no special tokens."""
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         """`pattern` must match every character and have no capturing group. Each match is encoded by itself."""
-        self._encoder = spark.sparkContext.broadcast(_Encoder(Vocabulary(ranks), pattern))
+        self._codec = spark.sparkContext.broadcast(_Codec(Vocabulary(ranks), pattern))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -160,27 +172,23 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text."""
-        encoder = self._encoder
-
-        def compute(texts: pa.Array) -> pa.Array:
-            return _id_lists([encoder.value.packed_ids(text) for text in texts.to_pylist()])
-
-        return batch_udf(compute, "array<int>", valid_text(text))
+        codec = self._codec
+        return batch_udf(lambda texts: codec.value.encode(texts), "array<int>", valid_text(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null if one of them is null or unknown."""
-        encoder = self._encoder
+        codec = self._codec
+        return batch_udf(lambda lists: codec.value.decode(lists), "binary", ids)
 
-        def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = encoder.value.vocabulary.tokens
-            tokens = pa.array([known.get(token) for token in range(max(known) + 2)], pa.binary())
-            for lists in batches:
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                pieces = tokens.take(np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat))
-                offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and what they are `decoded` to. It takes one Python worker a task, not two."""
+        codec = self._codec
+
+        def compute(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
 
-        return batch_udf(compute, "binary", ids)
+        return batch_udf(compute, "struct<ids:array<int>,decoded:binary>", valid_text(text))
 
     def prefix_table(self, text: Column, old_table: Column | None = None) -> Column:
         """For each byte of a text, the last token of its piece up to that byte.
@@ -188,20 +196,20 @@ class Tokenizer:
         Store it for texts that will change. Given as `old_table` after an append or an edit, it spares
         the work on all that is unchanged, and the result is the same as without it.
         """
-        encoder = self._encoder
+        codec = self._codec
 
         def compute(texts: pa.Array, tables: pa.Array) -> pa.Array:
             rows = zip(texts.to_pylist(), tables, strict=True)
-            return _id_lists([array("i", encoder.value.table(text, old.as_py() or [])).tobytes() for text, old in rows])
+            return _id_lists([_packed(codec.value.table(text, old.as_py() or [])) for text, old in rows])
 
         return batch_udf(compute, "array<int>", valid_text(text), F.lit(old_table).cast("array<int>"))
 
     def spell(self, table: Column) -> Column:
         """The token ids that a prefix table holds."""
-        encoder = self._encoder
+        codec = self._codec
 
         def compute(tables: pa.Array) -> pa.Array:
-            return _id_lists([array("i", encoder.value.vocabulary.spell(row.as_py() or [])).tobytes() for row in tables])
+            return _id_lists([_packed(codec.value.vocabulary.spell(row.as_py() or [])) for row in tables])
 
         return batch_udf(compute, "array<int>", table)
 

@@ -101,13 +101,13 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     tokenizer = bpe.Tokenizer.from_file(docs.sparkSession, path)
-    ids = F.col("token_ids")
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids")).select(
+    ids = F.col("coded.ids")
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("coded")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
-        ids,
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        ids.alias("token_ids"),
     )
 
 
