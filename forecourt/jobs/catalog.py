@@ -49,8 +49,12 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 def publish_questions(
     warehouse: Warehouse, glossary: Glossary = Glossary(), saved: Mapping[str, str] = SAVED_QUESTIONS
 ) -> None:
-    """Replace the table `question_catalog`: filters, measures and dimensions with their synonyms, and saved questions."""
-    entries = [(kind, t.name, t.sql, list(t.synonyms), t.column) for kind, terms in vars(glossary).items() for t in terms]
+    """Replace the table `question_catalog`: the glossary's terms with their synonyms, and the saved questions."""
+    entries = [
+        (kind, term.name, term.sql, list(term.synonyms), term.column)
+        for kind, terms in vars(glossary).items()
+        for term in terms
+    ]
     entries += [("questions", text, answer, [], None) for text, answer in saved.items()]
     numbered = [(number, *entry) for number, entry in enumerate(entries, start=1)]
     warehouse.table("question_catalog").replace(literal_table(warehouse.spark, numbered, _ENTRY_SCHEMA))

@@ -66,7 +66,8 @@ def _changes_across_months(
     cleared = set_aside.read(standing).join(touched, key, "left_semi").join(violations, key, "left_anti")
     months = {*rewritten, *mart.layout.periods_in(evicted.unionByName(cleared))}
     rows = source.read(months).unionByName(source.read(added.periods.keys() - months, added))
-    return months, rows, materialize(violations.union(set_aside.read(months).join(touched, key, "left_anti").select(key)))
+    still_refused = set_aside.read(months).join(touched, key, "left_anti").select(key)
+    return months, rows, materialize(violations.union(still_refused).distinct())
 
 
 def publish_snapshots(warehouse: Warehouse, keep_existing: bool = False) -> None:

@@ -131,9 +131,10 @@ def _name_phrases(spellings: DataFrame, known: Phrases) -> Phrases:
     Only one row per column and run of the question's words is collected, however many spellings there are.
     """
     found = spellings.groupBy("column_name", "name").agg(F.sum("nb_listings").alias("nb_listings")).collect()
+    dimensions = {title: term.name for title, (role, term) in known.items() if role.startswith("dimension")}
     phrases = {}
     for column, name, _ in sorted(found, key=lambda row: (-row.nb_listings, row)):
-        titles = [title for title, (role, term) in known.items() if role.startswith("dimension") and term.name == column]
+        titles = [title for title, titled in dimensions.items() if titled == column]
         if known.get(_words(name), ("name",))[0] != "filler":
             for title, form in product([(), *titles], [name, f"{name}s"]):
                 phrases.setdefault(title + _words(form), ("name", Term(name, name, column=column)))
@@ -159,7 +160,7 @@ def _terms(words: Words, phrases: Phrases) -> Iterator[tuple[str, Term]]:
 def _in_context(before: tuple[str, Term], role: str, term: Term) -> tuple[str, Term]:
     """A year or a limit takes its meaning from the term before it."""
     about_vehicles = before[0] in ("vehicle", "filter", "name") and before[1].column not in ("sale_date", "year")
-    if role == "vintage" and not (about_vehicles and before[1].column not in ("region", "group_name", "concession_name")):
+    if role == "vintage" and (not about_vehicles or before[1].column in questions.DEALER_LABEL):
         raise UnknownTermError(f"Say 'en {term.name}' for the year of sale, or 'immatriculés en {term.name}'")
     if role != "limit":
         return role.replace("vintage", "filter"), term
@@ -193,7 +194,7 @@ def _read(words: Words, phrases: Phrases, default_top: int) -> Reading:
     if not (measures or dimensions or found["filter"] or found["name"]):
         raise UnknownTermError("The question names no measure, dimension or filter")
     if (found["ranking"] or found["order"] or found["limit"]) and not dimensions:
-        raise UnknownTermError("A ranking or a limit on a measure needs something to compare, as in 'top 5 des marques'")
+        raise UnknownTermError("A ranking or a limit needs something to compare, as in 'top 5 des marques'")
     if len(found["number"]) > bool(found["ranking"]) or len(set(found["ranking"])) > 1:
         raise UnknownTermError("A number is understood only in one ranking, or in a limit with its unit")
     if found["ranking"] and len(dimensions) > 1:

@@ -159,7 +159,8 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that keep mart rows out of the serving snapshots."""
     keys = ["listing_id", "sale_date", "concession_id", "group_id", *MODEL_COLUMNS]
-    return mart_key_violations(_compute_marts(spark, data_dir, _stored_once(read_clean_listings(spark, data_dir), keys)))
+    listings = _stored_once(read_clean_listings(spark, data_dir), keys)
+    return mart_key_violations(_compute_marts(spark, data_dir, listings))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

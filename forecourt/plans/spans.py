@@ -31,7 +31,8 @@ def _period(*parts: str | None) -> tuple[str, Term]:
     start_year = int(first_year or int(last_year) - (first > last))
     end_year = int(last_year or start_year + (first > last))
     try:
-        start, end = date(start_year, *first), date(end_year, last[0], int(last_day or monthrange(end_year, last[0])[1]))
+        start = date(start_year, *first)
+        end = date(end_year, last[0], int(last_day or monthrange(end_year, last[0])[1]))
     except ValueError as error:
         raise UnknownTermError("The question names a day that does not exist") from error
     return "filter", Term("period", f"sale_date BETWEEN DATE '{start}' AND DATE '{end}'", column="sale_date")

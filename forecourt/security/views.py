@@ -91,7 +91,8 @@ class CallerViews:
 
     def with_rule(self) -> "CallerViews":
         """Also let the unqualified name `may_see` follow the named caller."""
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION may_see{_rule_function(self.warehouse, _CALLER_VARIABLE)}")
+        definition = _rule_function(self.warehouse, _CALLER_VARIABLE)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION may_see{definition}")
         return self
 
     def act_as(self, caller: str | None) -> None:

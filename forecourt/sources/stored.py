@@ -76,7 +76,8 @@ class Version:
 
     def rewritten_since(self, earlier: Periods) -> list[str]:
         """The changed periods that have not merely grown."""
-        return sorted(period for period, paths in earlier.items() if not set(paths) <= set(self.periods.get(period, ())))
+        in_use = set(self.paths())
+        return sorted(period for period, paths in earlier.items() if not in_use.issuperset(paths))
 
     def added_since(self, earlier: Periods) -> "Version":
         """The part of this version that an earlier one did not have."""
@@ -172,12 +173,15 @@ class VersionedTable:
             return {period: [f"{name}/period={period}"] for period in (self.folder / name).suffixes("period=")}
         return {"": [name]} if (self.folder / name).suffixes("part-") else {}
 
-    def _switch(self, schema: StructType, added: Periods, emptied: Collection[str] | None, notes: Mapping | None) -> None:
+    def _switch(
+        self, schema: StructType, added: Periods, emptied: Collection[str] | None, notes: Mapping | None
+    ) -> None:
         number, kept = self.number() + 1, {}
         if number > 1 and emptied is not None:
             kept = {period: paths for period, paths in self.current().periods.items() if period not in emptied}
         periods = kept | {period: [*kept.get(period, ()), *paths] for period, paths in added.items()}
-        self.folder.write_json(f"version-{number}", vars(Version(number, schema.jsonValue(), periods, dict(notes or {}))))
+        version = Version(number, schema.jsonValue(), periods, dict(notes or {}))
+        self.folder.write_json(f"version-{number}", vars(version))
         self.register()
 
 
@@ -189,7 +193,9 @@ def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) ->
 class StreamTable(VersionedTable):
     """A table that grows by numbered micro-batches, and can itself be read as a stream. It starts out empty."""
 
-    def __init__(self, folder: Folder, schema: str, layout: Layout = Layout(), entry: CatalogEntry | None = None) -> None:
+    def __init__(
+        self, folder: Folder, schema: str, layout: Layout = Layout(), entry: CatalogEntry | None = None
+    ) -> None:
         super().__init__(folder, layout, entry)
         self.schema = StructType.fromDDL(schema)
         self._batches = folder / "batches"

@@ -128,7 +128,12 @@ def small_detail(spark):
         ("Quels modèles ont un prix moyen d'au moins 16000 euros ?", [("Calvique", 16_000), ("Holmanne", 40_000)]),
         (
             "Évolution du CA",
-            [(date(2025, 10, 1), 1000), (date(2025, 11, 1), 2000), (date(2025, 12, 1), 40_000), (date(2026, 1, 1), 24_000)],
+            [
+                (date(2025, 10, 1), 1000),
+                (date(2025, 11, 1), 2000),
+                (date(2025, 12, 1), 40_000),
+                (date(2026, 1, 1), 24_000),
+            ],
         ),
     ],
 )

@@ -49,7 +49,8 @@ def test_publishing_again_replaces_the_question_catalog(spark):
 
 def test_the_catalog_describes_six_readable_tables(spark, data_dir, duck):
     tables = catalog.table_catalog_job(spark, data_dir)
-    assert_same_as_sql(tables.select("table_name", "nb_rows", "revenue").toArrow(), duck, catalog_sql.CATALOG_TABLE_TOTALS)
+    totals = tables.select("table_name", "nb_rows", "revenue")
+    assert_same_as_sql(totals.toArrow(), duck, catalog_sql.CATALOG_TABLE_TOTALS)
     assert rows(tables.select("table_name", "quality", "layout_columns")) == [
         ("bronze_listings", "bronze", []),
         ("concession_daily_kpis", "gold", ["concession_id", "sale_date"]),

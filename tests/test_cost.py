@@ -57,7 +57,11 @@ EXPECTED = {
     cost.cost_all_sources: [("DLT", 20, 100), ("SQL", 18, 32)],
     cost.cost_by_policy_sku: [("SQL", "A", 2011, 5532), ("SQL", "B", 7, None)],
     cost.cost_by_policy_product: [("SQL", 2018, 5532)],
-    cost.cost_daily_trend: [(at(1).date(), "SQL", 1, 2), (at(2).date(), "SQL", 17, 30), (at(5).date(), "SQL", 2000, 5500)],
+    cost.cost_daily_trend: [
+        (at(1).date(), "SQL", 1, 2),
+        (at(2).date(), "SQL", 17, 30),
+        (at(5).date(), "SQL", 2000, 5500),
+    ],
     cost.usage_by_sku: [("A", 50_111), ("B", 7)],
     cost.price_coverage_audit: [
         ("A", "overlap", 1, 1000, at(5), at(5)),

@@ -78,7 +78,8 @@ def test_a_schema_is_inferred_from_a_file_of_several_splits(spark, landing):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = landing.read_fields()
         assert lines.select(F.spark_partition_id()).distinct().count() > 4
-        assert rows(infer_schema(lines)) == [("note", 1, 1, "string", "string", 0), ("remise", 1, 5001, "double", "double", 0)]
+        inferred = rows(infer_schema(lines))
+    assert inferred == [("note", 1, 1, "string", "string", 0), ("remise", 1, 5001, "double", "double", 0)]
 
 
 def test_only_delivered_days_are_replaced(spark, landing):

@@ -47,7 +47,8 @@ def test_copies_of_one_listing_draw_independently_under_any_partitioning(spark,
         for _ in range(n_files):
             copies = [listing(etat=None, energy=None)] * (10_000 // n_files)
             deliver(tmp_path / str(n_files), "car_listings", arrow_table("car_listings", copies))
-        return rows(vehicles.weighted_category(spark, str(tmp_path / str(n_files))).select("etat_filled", "energy_filled"))
+        result = vehicles.weighted_category(spark, str(tmp_path / str(n_files)))
+        return rows(result.select("etat_filled", "energy_filled"))
 
     filled = fill(1)
     conditions, energies = zip(*filled)
@@ -58,7 +59,8 @@ def test_copies_of_one_listing_draw_independently_under_any_partitioning(spark,
 
 def test_copies_are_numbered_across_chunks(spark):
     copies = literal_table(spark, [("a",)] * 7 + [(None,)] * 3, "name string")
-    assert rows(number_copies(copies, "copy", chunk=3)) == [(None, n) for n in (1, 2, 3)] + [("a", n) for n in range(1, 8)]
+    numbered = rows(number_copies(copies, "copy", chunk=3))
+    assert numbered == [(None, n) for n in (1, 2, 3)] + [("a", n) for n in range(1, 8)]
 
 
 def test_the_plan_reports_its_totals(spark, data_dir):

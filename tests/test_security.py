@@ -86,7 +86,8 @@ def test_the_catalogs_function_secures_a_view_for_the_sessions_user(spark):
     warehouse.table("directory_members").replace(frame(spark, "directory_members", MEMBERS))
     views.publish_rule(warehouse)
     own, rule = warehouse.sql_name("own"), warehouse.sql_name("may_see")
-    spark.sql(f"CREATE VIEW {own} AS SELECT * FROM VALUES 'GRP-01', 'GRP-02', NULL AS t(group_id) WHERE {rule}(group_id)")
+    groups = "VALUES 'GRP-01', 'GRP-02', NULL AS t(group_id)"
+    spark.sql(f"CREATE VIEW {own} AS SELECT * FROM {groups} WHERE {rule}(group_id)")
     assert groups_in(spark.table(own)) == []
     joined = member(spark.sql("SELECT current_user()").first()[0], "dir-GRP-02")
     warehouse.table("directory_members").replace(frame(spark, "directory_members", [joined]))
@@ -157,8 +158,8 @@ def test_each_kind_of_viewer_gets_the_totals_of_their_own_view(spark, data_dir,
         """SELECT min(user_or_group) FROM user_group_mapping WHERE group_id = 'GRP-01' AND user_or_group LIKE '%@%'
            AND user_or_group NOT IN (SELECT member_name FROM directory_members)"""
     ).fetchall()
-    months = dashboard_refresh(spark, data_dir).where("dataset = 'months'")
-    shown = {viewer: totals for viewer, *totals in months.groupBy("viewer").sum("nb_listings", "total_revenue").collect()}
+    months = dashboard_refresh(spark, data_dir).where("dataset = 'months'").groupBy("viewer")
+    shown = {viewer: totals for viewer, *totals in months.sum("nb_listings", "total_revenue").collect()}
     opened = views.CallerViews(sample_warehouse)
     for viewer in (grants.ADMIN, outside_directory, grants.SALES_LEAD):
         own = opened.read("v_concession_daily_kpis", viewer).groupBy().sum("nb_listings", "total_revenue")
@@ -170,6 +171,7 @@ def test_a_page_and_its_total_come_from_the_stored_role_view(sample_warehouse):
     role = min(sample_warehouse.read("sp_group_mapping").where("group_id = 'GRP-01'").collect()).sp_role
     keys = rows(sample_warehouse.read(DAILY_KPIS.snapshot_name).where("group_id = 'GRP-01'").select(*DAILY_KPIS.key))
     for start in ({"page_no": 3}, {"after": list(map(str, keys[9]))}):
-        page, total = extracts.read_page(sample_warehouse, role, DAILY_KPIS, page_size=5, columns=DAILY_KPIS.key, **start)
+        options = {"page_size": 5, "columns": DAILY_KPIS.key, **start}
+        page, total = extracts.read_page(sample_warehouse, role, DAILY_KPIS, **options)
         assert (page.collect(), total) == (keys[10:15], len(keys))
     assert extracts.read_page(sample_warehouse, "stranger", DAILY_KPIS)[1] == 0
