@@ -59,8 +59,8 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All keys of the fingerprints (as int64), and beside each key the fingerprint that it belongs to."""
     segments = [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]
     indices = [_nearby_indices(segment) for segment in segments]
-    first, second, third = indices
-    triples = first[:, :, None, None] << 2 * _INDEX_BITS | second[:, None, :, None] << _INDEX_BITS | third[:, None, None]
+    doubles = indices[0][:, :, None] << _INDEX_BITS | indices[1][:, None]
+    triples = doubles[..., None] << _INDEX_BITS | indices[2][:, None, None]
     pairs = [
         table << 3 * _INDEX_BITS | segments[exact][:, None] << _INDEX_BITS | indices[fuzzy]
         for table, (exact, fuzzy) in enumerate(permutations(range(3), 2), start=1)

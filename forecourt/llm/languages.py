@@ -127,18 +127,18 @@ class LanguageModel:
     def identify_batch(self, texts: pa.Array, penalty: float) -> pa.Array:
         known = texts.drop_null() if self.languages else []
         verdicts = self._verdicts(known, penalty) if len(known) else iter(())
-        rows = [next(verdicts) if valid and self.languages else (UNDETERMINED, 0.0, []) for valid in texts.is_valid().tolist()]
+        nothing = (UNDETERMINED, 0.0, [])
+        rows = [next(verdicts, nothing) if valid else nothing for valid in texts.is_valid().tolist()]
         fields = {"lang": pa.string(), "score": pa.float64(), "mixture": pa.map_(pa.string(), pa.float64())}
         return pa.array(rows, pa.struct(fields))
 
     def _span_likelihoods(self, padded: bytes) -> np.ndarray:
         """Relative to the span's best language. The orders overlap, so their evidence is averaged and not summed."""
-        logs = np.hstack(
-            [
-                [table.take(buckets).mean(axis=0).reshape(-1, SPAN_BYTES).sum(axis=1) for table in self.log_probabilities]
-                for buckets in (part.astype(np.intp) for part in _buckets(padded))
-            ]
-        ).T.astype(np.float64)
+        slices = []
+        for buckets in (part.astype(np.intp) for part in _buckets(padded)):
+            per_byte = (table.take(buckets).mean(axis=0) for table in self.log_probabilities)
+            slices.append([evidence.reshape(-1, SPAN_BYTES).sum(axis=1) for evidence in per_byte])
+        logs = np.hstack(slices).T.astype(np.float64)
         return np.maximum(np.exp(logs - logs.max(axis=1, keepdims=True)), _LEAST_LIKELIHOOD)
 
     def _verdicts(self, texts: pa.Array, penalty: float) -> Iterator[tuple]:

@@ -64,8 +64,8 @@ def _wordings() -> dict[str, list[str]]:
     for terms in _CC_LICENSES:
         name = "-".join(_CC_TERMS[term] for term in terms.split("-"))
         for version in ("3.0", "4.0"):
-            short = f"CC {terms} {version}"
-            wordings[f"CC-{terms}-{version}"] = [f"Creative Commons {name} {version}", f"under {short}", f"License: {short}"]
+            spdx, short = f"CC-{terms}-{version}", f"CC {terms} {version}"
+            wordings[spdx] = [f"Creative Commons {name} {version}", f"under {short}", f"License: {short}"]
     tagged = {spdx: [*texts, f"SPDX-License-Identifier: {spdx}"] for spdx, texts in wordings.items()}
     return {**tagged, "All-Rights-Reserved": ["All rights reserved"]}
 

@@ -81,7 +81,7 @@ class _Substrings:
         return np.arange(len(self.lows)) << self.widths.max() | values
 
     def probes(self, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The table and the bits to flip of each probe. A code that escapes all of them differs in over `radius` bits."""
+        """The table and the bits to flip of each probe. A code that escapes them all is over `radius` bits away."""
         reach, spare = divmod(radius, len(self.widths))
         flips = [
             np.flatnonzero(np.bitwise_count(np.arange(1 << width)) < reach + (table <= spare))
@@ -99,8 +99,8 @@ def _segment(batches: list[pa.RecordBatch], hasher: Hasher) -> pa.RecordBatch:
     buckets = substrings.buckets(codes)
     postings = (np.argsort(buckets, axis=None) // buckets.shape[1]).astype(np.int32)
     starts = np.cumsum([0, *np.bincount(buckets.ravel(), minlength=substrings.n_buckets)], dtype=np.int32)
-    columns = {"ids": rows["id"], "numbers": numbers, "codes": codes.view(np.int64), "postings": postings, "starts": starts}
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(column)], column) for name, column in columns.items()})
+    parts = dict(ids=rows["id"], numbers=numbers, codes=codes.view(np.int64), postings=postings, starts=starts)
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
 
 
 def _search_segment(pair: pa.StructScalar, hasher: Hasher, k: int, radius: int) -> pa.RecordBatch:
@@ -158,8 +158,9 @@ class MultiIndex:
 
         A query that finds fewer is asked again with a wider radius, until it has `k` or has seen every row.
         """
-        usable = _usable(queries, self.id_column, self.vector_column).filter(F.size("vector") == len(self.hasher.centre))
-        pending = materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+        usable = _usable(queries, self.id_column, self.vector_column)
+        fitting = usable.filter(F.size("vector") == len(self.hasher.centre))
+        pending = materialize(fitting.groupBy("id").agg(F.min("vector").alias("vector")))
         answers = []
         while radius < self.hasher.bits and not (answers and pending.isEmpty()):
             hits = materialize(self.within(pending, k, radius))

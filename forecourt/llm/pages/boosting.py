@@ -34,7 +34,8 @@ class BoostedTrees:
 
 def _best_cut(cells: np.ndarray, n_leaves: int, gradient: np.ndarray, curvature: np.ndarray) -> tuple[float, int]:
     """The greatest gain from cutting all leaves after the same bin of one feature, and that bin."""
-    pull, mass = (np.bincount(cells, w, n_leaves * _BINS).reshape(-1, _BINS).cumsum(axis=1) for w in (gradient, curvature))
+    sums = (np.bincount(cells, weights, n_leaves * _BINS) for weights in (gradient, curvature))
+    pull, mass = (per_cell.reshape(-1, _BINS).cumsum(axis=1) for per_cell in sums)
     gains = (pull**2 / (mass + _RIDGE) + (pull[:, -1:] - pull) ** 2 / (mass[:, -1:] - mass + _RIDGE)).sum(axis=0)
     return gains[:-1].max(), gains[:-1].argmax()
 

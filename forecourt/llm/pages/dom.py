@@ -17,7 +17,14 @@ _UNSHOWN_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROL_TAGS = frozenset({"button", "input", "select", "textarea"})
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in tag names, ids, classes and roles, by what they hint at.
 CUES = {
@@ -25,7 +32,9 @@ CUES = {
     "header": "header head masthead topbar top logo brand",
     "menu": "nav navigation navbar menu menus breadcrumb breadcrumbs crumbs pagination pager links",
     "footer": "footer foot contentinfo copyright legal bottom colophon",
-    "side": "aside sidebar side complementary rail widget related recommended popular trending teaser share social tags",
+    "side": (
+        "aside sidebar side complementary rail widget related recommended popular trending teaser share social tags"
+    ),
     "notice": "notice cookie cookies consent gdpr alert modal popup dialog newsletter subscribe signup disclaimer",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo banner",
     "form": "form fieldset label search login",

@@ -39,7 +39,8 @@ def decode_tree(parents: Sequence[int], log_odds: Sequence[float]) -> list[bool]
                 best_child[parent] = node
     kept: list[bool] = []
     for node, parent in enumerate(parents):
-        kept.append(gain[node] > 0 if parent == node else kept[parent] and (gain[node] > 0 or best_child[parent] == node))
+        pays = gain[node] > 0
+        kept.append(pays if parent == node else kept[parent] and (pays or best_child[parent] == node))
     return kept
 
 
@@ -67,7 +68,8 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pages = [dom.parse(html) for html in batch["html"].to_pylist()]
         wanted = [set(text.split("\n")) - {""} for text in batch["main_text"].to_pylist()]
         forest = Forest(pages)
-        labels = forest.subtree([node.text in lines for page, lines in zip(pages, wanted, strict=True) for node in page])
+        is_main = [node.text in lines for page, lines in zip(pages, wanted, strict=True) for node in page]
+        labels = forest.subtree(is_main)
         columns = node_features(forest)
         rows = pa.ListArray.from_arrays(np.arange(len(labels) + 1, dtype=np.int32) * len(columns), columns.T.ravel())
         yield pa.record_batch([rows, labels > 0], ["features", "label"])
@@ -95,4 +97,5 @@ def drawn_pages(spark: SparkSession, n_pages: int = TRAINING_PAGES, first_seed:
             pages = map(layouts.labelled_page, batch["id"].to_pylist())
             yield pa.record_batch([*map(pa.array, zip(*pages, strict=True))], ["html", "main_text"])
 
-    return materialize(map_batches(spark.range(first_seed, first_seed + n_pages), draw, "html string, main_text string"))
+    seeds = spark.range(first_seed, first_seed + n_pages)
+    return materialize(map_batches(seeds, draw, "html string, main_text string"))

@@ -77,7 +77,8 @@ class _Page:
 
     def footer(self) -> str:
         owner = self.random.choice(["&copy; ", ""]) + self.words(3, 30)
-        return self.box("footer", "".join([*self.maybe(0.3, self.links, lambda: self.plain(self.remark(8, 70))), owner]))
+        parts = self.maybe(0.3, self.links, lambda: self.plain(self.remark(8, 70)))
+        return self.box("footer", "".join([*parts, owner]))
 
     def notice(self) -> str:
         return self.box("notice", self.remark(8, 70) + "<button>OK</button>" * self.chance(0.5))
@@ -97,7 +98,8 @@ class _Page:
             return self.plain(f"<h3>{self.link(8)}</h3><p>{self.words(8, 50)}</p>", tag)
 
         tag = "article" if self.chance(0.3 * self.semantic_rate) else "div"
-        parts = self.maybe(0.5, self.links, self.advert, lambda: self.remark(10, 90), lambda: self.several(2, 5, teaser))
+        prose = (lambda: self.remark(10, 90), lambda: self.several(2, 5, teaser))
+        parts = self.maybe(0.5, self.links, self.advert, *prose)
         return self.box("side", self.caption() + ("".join(parts) or self.links(8)))
 
     def comments(self) -> str:
@@ -154,14 +156,15 @@ class _Page:
         def passages(most: int) -> str:
             return self.several(1, most, lambda: self.passage(tag, variety, clutter))
 
-        section = self.random.choice(["section", "div"])
-        body = self.several(2, 4, lambda: f"<{section}>{passages(5)}</{section}>") if self.chance(0.15) else passages(14)
+        section = self.random.choice(["<section>{}</section>", "<div>{}</div>"])
+        body = self.several(2, 4, lambda: section.format(passages(5))) if self.chance(0.15) else passages(14)
         body = self.box("content", body) if self.chance(0.25) else body
         title = self.main(self.random.choice(["h1"] * 7 + ["h2"]), 1, 16) if self.chance(0.88) else ""
         title = self.box("header", title) if title and self.chance(0.15) else title
         outside, inside = (title, "") if self.chance(0.08) else ("", title)
         inner = "".join([inside, body, *self.maybe(0.15 * (self.named_rate == 1), self.comments, self.footer)])
-        return outside + (f"<article>{inner}</article>" if self.chance(0.85 * self.semantic_rate) else self.box("content", inner))
+        is_semantic = self.chance(0.85 * self.semantic_rate)
+        return outside + (f"<article>{inner}</article>" if is_semantic else self.box("content", inner))
 
     def wrap(self, inner: str, rate: float) -> str:
         if self.chance(0.2 * rate):
@@ -176,13 +179,14 @@ class _Page:
         if self.chance(0.15 * (1 - self.semantic_rate)):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = self.maybe(0.6, self.header, self.menu) + self.maybe(0.3, self.notice, self.advert)
-        bottom = self.maybe(0.1, self.comments, self.advert) + self.maybe(0.9, self.footer) + self.maybe(0.15, self.notice)
+        bottom = self.maybe(0.1, self.comments, self.advert) + self.maybe(0.9, self.footer)
+        bottom += self.maybe(0.15, self.notice)
         page = "".join([*top, self.wrap("".join(columns), 0.4), *bottom])
         return self.wrap(page, 0.3)
 
 
 def labelled_page(seed: int) -> tuple[str, str]:
-    """The `html` and the lines of the `main_text` of the page that `seed` draws. A few have no furniture or no article."""
+    """The `html` and `main_text` of the page that `seed` draws. A few have no furniture or no article."""
     page = _Page(seed)
     if page.chance(0.04):
         html = page.several(1, 4, lambda: page.passage(page.random.choice(["p", "p", "div", ""]), 0.3, 0))

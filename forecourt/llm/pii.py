@@ -171,7 +171,8 @@ def _scored_spans(proposals: Column) -> Column:
 
     def span(match: Column, i: Column, end: Column) -> Column:
         nearby = F.concat_ws(" ", F.right(gaps[i], F.lit(CHARS_BEFORE)), F.left(gaps[i + 1], F.lit(CHARS_AFTER)))
-        lean = F.rlike(nearby, proposals["support"]).cast("int") - F.rlike(nearby, _any_word(IMPERSONAL_WORDS)).cast("int")
+        supported, opposed = F.rlike(nearby, proposals["support"]), F.rlike(nearby, _any_word(IMPERSONAL_WORDS))
+        lean = supported.cast("int") - opposed.cast("int")
         score = F.round(F.least(proposals["score"] + CONTEXT_WEIGHT * lean, F.lit(1.0)), 4)
         fields = {"start": end - F.length(match), "end": end, "kind": proposals["kind"], "score": score}
         return F.when(proposals["valid"][i], F.struct(*(value.alias(name) for name, value in fields.items())))

@@ -56,10 +56,10 @@ def _repeated_starts(windows: Column) -> Column:
     """The places, in order, of the windows that occur more than once. Sorting brings equal ones together."""
 
     def with_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, i: (own["text"] == F.get(ordered, i - 1)["text"]) | (own["text"] == F.get(ordered, i + 1)["text"]),
-        )
+        def is_twin(own: Column, place: Column) -> Column:
+            return own["text"] == F.get(ordered, place)["text"]
+
+        return F.filter(ordered, lambda own, i: is_twin(own, i - 1) | is_twin(own, i + 1))
 
     placed = F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("place")))
     return F.sort_array(let(F.sort_array(placed), with_twin)["place"])

@@ -120,7 +120,8 @@ def _group(work: DataFrame, max_distance: int) -> DataFrame:
     roots = connected_components(fingerprint_links(rows, max_distance)).withColumnRenamed("node", "fingerprint")
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row")
     copies = rows.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("n_rows"))
-    members = materialize(copies.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = copies.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = materialize(rooted)
     groups = members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n_rows").alias("n_rows"))
     leaders = groups.filter(F.col("n_rows") > 1).select("root", "leader")
     led = look_up(members, leaders, "root", spread_by="fingerprint").select("fingerprint", "leader").dropna()
@@ -140,5 +141,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group, one with its smallest `doc_id`, with all columns unchanged whatever their names."""
+    """Exactly one row of each group, one with its smallest `doc_id`. All columns stay, whatever their names."""
     return restore(_group(set_aside(docs, **_inputs(shingle_words)), max_distance).filter("is_first"), docs)

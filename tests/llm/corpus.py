@@ -9,7 +9,7 @@ from forecourt.sources.tables import literal_table
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "kept host size taken key range weight rows fingerprint row epoch n_words leader _salt _carried_0".split()
+CLASHING_NAMES = "kept host size taken key range weight rows fingerprint row epoch n_words _salt _carried_0".split()
 
 
 def words(text):

@@ -25,7 +25,8 @@ LAYOUTS = [
     <div class="ad-slot">Insure your car from 9 euros a month.</div></div><div class="comment-list">
     <div><b>Sam</b><p>{COMMENT * 5}</p></div></div></div><div class="site-footer">Imprint and terms</div>""",
     f"""<div>{MENU}</div><div><div>{BODY}</div><div><h4>Most read</h4>{MENU}</div></div>
-    <form><label>Your email</label><input><button>Join</button></form><div>&copy; Motor News, all rights reserved</div>""",
+    <form><label>Your email</label><input><button>Join</button></form>
+    <div>&copy; Motor News, all rights reserved</div>""",
     f"<table><tr><td>{MENU}<td>{BODY}</table>",
     BODY,
 ]
@@ -71,7 +72,8 @@ def test_odd_pages(spark, extractor):
 
 
 def test_blocks_of_untidy_markup():
-    assert blocks("<title>t</title><p>a <b>b\n c<br>d<p>&lt;e&#233;&amp;amp;<script>x</script>f") == ["a b c d", "<eé&amp;f"]
+    assert blocks("<title>t</title><p>a <b>b\n c<br>d<p>e") == ["a b c d", "e"]
+    assert blocks("&lt;e&#233;&amp;amp;<script>x</script>f") == ["<eé&amp;f"]
     assert blocks("a<div>b<br> <br>c</span></div>d<p hidden>e</p><![x]><i style='display: none'>f</i>") == list("abcd")
     assert blocks("<div>" * 20_000 + "deep") == ["deep"]
 

@@ -17,7 +17,8 @@ def test_held_out_documents_get_their_language(spark, corpus_dir, documents):
 
 def test_mixed_documents_get_their_set_and_proportions(spark, corpus_dir, documents):
     model = languages.fit_languages(spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 500"))
-    unseen = {row.lang: row.text for key, row in sorted(documents.items()) if key >= 500 and len(set(row.text.split())) > 500}
+    varied = [row for _, row in sorted(documents.items()) if len(set(row.text.split())) > 500]
+    unseen = {row.lang: row.text for row in varied if row.doc_id >= 500}
     recipes = [{"en": 3000}, {"en": 2100, "fr": 900}, {"de": 1500, "es": 1200, "fr": 300}]
     texts = [" ".join(unseen[lang][100 : 100 + size] for lang, size in recipe.items()) for recipe in recipes]
     for recipe, verdict in zip(recipes, apply_to(spark, model.identify, texts), strict=True):

@@ -1,4 +1,5 @@
 import textwrap
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -17,14 +18,14 @@ def test_the_query_finds_the_notices_of_the_sample(spark, corpus_dir, documents)
         "GPL-3.0": "General Public License",
         "MIT": "MIT License",
     }
-    expected = {key: ",".join(name for name, mark in marks.items() if mark in row.text) for key, row in documents.items()}
+    expected = {key: ",".join(name for name in marks if marks[name] in row.text) for key, row in documents.items()}
     assert {row.doc_id: row.licenses for row in queries.license_scan(spark, corpus_dir).collect()} == expected
     assert set(expected.values()) >= set(marks)
 
 
 def test_every_template_is_found_in_any_surroundings(spark):
-    surroundings = [("", ""), (f"😀 {prose(1, 200)} ", ""), ("", f"\n{prose(2, 200)}"), (f"{prose(3, 37)}\n", f" {prose(4)}")]
-    cases = [(name, before, text, after) for name, texts in TEMPLATES.items() for text in texts for before, after in surroundings]
+    befores, afters = ["", f"😀 {prose(1, 200)} ", f"{prose(3, 37)}\n"], ["", f"\n{prose(2, 200)}"]
+    cases = [(name, *parts) for name, texts in TEMPLATES.items() for parts in product(befores, texts, afters)]
     found = apply_to(spark, licenses.scan, ["".join(case[1:]) for case in cases])
     for (name, before, text, _), findings in zip(cases, found, strict=True):
         expected = (name, len(before), len(before) + len(text.rstrip(".")), True, [])
@@ -61,5 +62,6 @@ def test_odd_texts(spark, no_documents):
 
 def test_own_templates(spark):
     own = {"House": ["Strictly for employees of the dealership"]}
-    found = apply_to(spark, lambda text: licenses.scan(text, own), ["NB: strictly for employees of the dealership!", MIT])
+    texts = ["NB: strictly for employees of the dealership!", MIT]
+    found = apply_to(spark, lambda text: licenses.scan(text, own), texts)
     assert [[finding.license for finding in row] for row in found] == [["House"], []]

@@ -36,7 +36,8 @@ def assert_standard_mix(plan):
 def odd_documents(spark):
     sources = ["hot"] * 6 + ["Zed", "été", "small", None]
     rows = [(i, prose(i, 1 + i % 40), sources[i % 10]) for i in range(200)]
-    return document_table(spark, [*rows, *rows[:3], (None, "a\tb\nc ", "hot"), (900, None, "void"), (901, prose(1, 9000), "hot")])
+    odd = [(None, "a\tb\nc ", "hot"), (900, None, "void"), (901, prose(1, 9000), "hot")]
+    return document_table(spark, [*rows, *rows[:3], *odd])
 
 
 def test_every_source_meets_its_target(spark, corpus_dir, documents):

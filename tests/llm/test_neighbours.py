@@ -33,7 +33,7 @@ def test_probing_retrieves_exactly_the_codes_in_the_radius(spark, length, radius
     table = literal_table(spark, enumerate(vectors.tolist()), SCHEMA).repartition(3)
     index = neighbours.build_index(table, segment_bytes=1)
     codes = index.hasher.codes(vectors)
-    expected = {(a, b) for a in range(30) for b in np.flatnonzero(np.bitwise_count(codes ^ codes[a]) <= radius) if a != b}
+    expected = {(a, b) for a, b in np.argwhere(np.bitwise_count(codes[:30, None] ^ codes) <= radius) if a != b}
     found = index.within(table.where("vec_id < 30").toDF("id", "vector"), 400, radius).collect()
     assert {(row.query_id, row.id) for row in found} == expected and len(found) == len(expected) > 0
 

@@ -27,8 +27,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    rules = PLAIN_RULES.items()
-    return [(kind, *m.span()) for kind, (pattern, valid) in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
 
 
 def masked(spark, texts):
@@ -48,7 +52,8 @@ def test_the_query_equals_plain_expressions(spark, corpus_dir, documents):
 
 def test_core_spans_equal_plain_expressions_on_tangled_text(spark):
     draw = random.Random(3)
-    parts = ["4111 1111 1111 1111", "a@b.co", "10.0.0.1", "+1 (555) 010-9999", "256", "0000007", " version ", *"@.+- 19a_😀\n"]
+    parts = ["4111 1111 1111 1111", "a@b.co", "10.0.0.1", "+1 (555) 010-9999"]
+    parts += ["256", "0000007", " version ", *"@.+- 19a_😀\n"]
     texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(1, 14))) for _ in range(3000))]
     found = apply_to(spark, pii.find_spans, texts)
     core = [[(span.kind, span.start, span.end) for span in spans if span.kind in PLAIN_RULES] for spans in found]

@@ -57,14 +57,15 @@ def test_a_large_bad_host_is_rejected_and_a_small_unlucky_one_is_not(spark):
 
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     draw = random.Random(2)
-    sizes = [draw.randint(1, 80) for _ in range(4000)]
-    hosts = [(size, sum(draw.random() < rate for _ in range(size))) for size in sizes for rate in [draw.betavariate(2, 8)]]
+    drawn = [(draw.randint(1, 80), draw.betavariate(2, 8)) for _ in range(4000)]
+    hosts = [(size, sum(draw.random() < rate for _ in range(size))) for size, rate in drawn]
     prior = quality.beta_prior(literal_table(spark, hosts, "n_documents long, n_failed long"))
     assert prior == pytest.approx((2, 8), rel=0.12)
 
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark, corpus_dir):
-    labelled = queries.host_quality(spark, corpus_dir).join(spark.read.parquet(f"{corpus_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet")
+    labelled = queries.host_quality(spark, corpus_dir).join(labels, "doc_id")
     rates = dict(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert rates[0] < 0.05 and rates[1] > 0.995
 

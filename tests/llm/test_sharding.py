@@ -12,7 +12,8 @@ from tests.llm.corpus import document_table, prose, with_clashing_columns
 
 def assert_runs_of_the_curve(rows):
     rows = sorted(rows, key=lambda row: (row.shard, row.slot))
-    assert [row.slot for row in rows] == [slot for n in Counter(row.shard for row in rows).values() for slot in range(n)]
+    sizes = Counter(row.shard for row in rows).values()
+    assert [row.slot for row in rows] == [slot for n in sizes for slot in range(n)]
     assert [row.curve for row in rows] == sorted(row.curve for row in rows)
 
 
@@ -27,7 +28,8 @@ def test_the_curve_visits_every_cell_in_unit_steps(n_axes, bits):
 def test_shards_hold_every_text_and_near_equal_bytes(spark, corpus_dir, documents):
     rows = queries.hilbert_shards(spark, corpus_dir).collect()
     texts = {key: row.text.encode() for key, row in documents.items()}
-    assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items())
+    expected = sorted((key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items())
+    assert sorted(row[:3] for row in rows) == expected
     assert_runs_of_the_curve(rows)
     loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(loads) == 24 and np.abs(loads - loads.mean()).max() <= max(row.size for row in rows)
@@ -43,7 +45,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, folder):
 
 
 def test_odd_rows_and_a_crowded_cell_are_dealt_evenly(spark, folder):
-    rows = [(i, "copy") for i in range(60)] + [(7, "copy")] * 3 + [(None, None, None, None), (70, ""), (71, prose(1, 9000))]
+    rows = [(i, "copy") for i in range(60)] + [(7, "copy")] * 3
+    rows += [(None, None, None, None), (70, ""), (71, prose(1, 9000))]
     docs = with_clashing_columns(document_table(spark, rows))
     shards = sharding.write_shards(docs.withColumn("Shard", F.lit("old")), folder.path, queries.SHARD_DIMENSIONS, 7)
     stored = shards.read()

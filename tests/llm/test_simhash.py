@@ -38,7 +38,8 @@ def test_the_query_equals_brute_force(spark, corpus_dir, documents):
 
 def test_odd_texts_have_the_plain_fingerprint(spark):
     texts = [None, "", " \t", "One", "ÉA b\x1cc d", "a b c d", "a\x0bb\x0cc\rd", prose(1, 70_000)]
-    assert [value % 2**64 for value in apply_to(spark, simhash.fingerprint, texts)] == list(map(plain_fingerprint, texts))
+    found = apply_to(spark, simhash.fingerprint, texts)
+    assert [value % 2**64 for value in found] == list(map(plain_fingerprint, texts))
 
 
 @pytest.mark.parametrize("centre", [0, -1, *np.random.default_rng(1).integers(-(2**63), 2**63, 3).tolist()])
