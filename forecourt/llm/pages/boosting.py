@@ -41,7 +41,7 @@ def _best_cut(cells: np.ndarray, n_leaves: int, gradient: np.ndarray, curvature:
 
 
 def fit_trees(
-    columns: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 6, rate: float = 0.3
+    columns: np.ndarray, labels: np.ndarray, n_trees: int = 120, depth: int = 6, rate: float = 0.3
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps. Each level picks its question among a random part of the features."""
     random = np.random.default_rng(0)

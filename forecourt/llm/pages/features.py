@@ -97,7 +97,9 @@ def _columns(forest: Forest) -> Iterator[np.ndarray]:
     title = forest.best_of_page(is_title * (plain + 1))
     titled = forest.nearest(plain > plain[title] + 40)[title]
     loose = ~furniture[forest.nearest(furniture)] | forest.holds(forest.nearest(furniture), title)
-    core = forest.best_of_page(np.bincount(parent, own_plain * np.where(loose, 1, 0.05), len(place)))
+    # Wrappers around a single block do not count as its container.
+    container = forest.nearest((blocks > 1) | (forest.cues > 0))[parent]
+    core = forest.best_of_page(np.bincount(container, own_plain * np.where(loose, 1, 0.05), len(place)))
     yield is_title[title]
     for landmark in (title, parent[title], titled, core):
         yield from (forest.holds(landmark, place), forest.holds(place, landmark), np.sign(place - landmark))
@@ -111,12 +113,14 @@ def _columns(forest: Forest) -> Iterator[np.ndarray]:
         for value in (depth - depth[above], page_share[above], forest.holds(above, title), forest.holds(above, core)):
             yield np.where(marked[above], value, _ABSENT)
 
-    # Siblings, parent and grandparent.
+    # Siblings, the parent, and the container above that.
     previous, following, look = _siblings(forest)
     n_alike, n_siblings = np.bincount(look)[look], np.bincount(parent)[parent]
     alike_share = np.bincount(look, chars)[look] / np.maximum(chars[parent], 1)
     yield from (n_siblings, n_alike, alike_share, chars / np.maximum(chars[parent], 1))
-    for other in (previous, following, parent, parent[parent]):
+    outermost = forest.nearest(n_siblings > 1)
+    yield from (container == core, container == container[title], n_alike[outermost], alike_share[outermost])
+    for other in (previous, following, parent, container[parent]):
         for value in (forest.kind, link_share, block_chars, blocks, page_share, n_alike, forest.holds(place, title)):
             yield np.where(other == _ABSENT, _ABSENT, value[other])
 

@@ -49,6 +49,7 @@ class _Page:
         tag = _SEMANTIC_TAGS.get(kind, "div") if self.chance(self.semantic_rate) else "div"
         inner = self.plain(inner) if self.chance(0.15) else inner
         if self.chance(self.named_rate * (1 if tag == "div" else 0.4)):
+            tag = "p" if "<" not in inner and self.chance(0.25) else tag
             return f'<{tag} class="{self.random.choice(CUES[kind].split())}">{inner}</{tag}>'
         return self.plain(inner, tag)
 
@@ -133,7 +134,7 @@ class _Page:
         self.named_rate = page_rate
         return html
 
-    def passage(self, tag: str, variety: float, clutter: float) -> str:
+    def passage(self, tag: str, variety: float, clutter: float, frame: str = "{}") -> str:
         def row() -> str:
             return f"<tr>{self.several(2, 3, lambda: self.main('td', 1, 6))}</tr>"
 
@@ -147,17 +148,21 @@ class _Page:
             lambda: f"<table>{self.several(1, 4, row)}</table>",
         ]
         parts = [self.main(tag, self.random.choice([1, 15, 15]), 200), *self.maybe(variety / len(extras), *extras)]
-        return "".join(self.random.sample(parts, len(parts)) + self.maybe(clutter, self.insert))
+        return "".join([*map(frame.format, self.random.sample(parts, len(parts))), *self.maybe(clutter, self.insert)])
 
     def article(self) -> str:
         tag = self.random.choice(["p"] * 8 + ["div", ""])
         variety, clutter = self.random.choice([0, 0.3, 0.9]), self.random.choice([0, 0, 0.2])
+        frame = self.random.choice(["{}"] * 10 + [self.plain("{}"), self.plain(self.plain("{}"))])
+        part = self.random.choice(["<section>{}</section>", "<div>{}</div>"])
 
         def passages(most: int) -> str:
-            return self.several(1, most, lambda: self.passage(tag, variety, clutter))
+            return self.several(1, most, lambda: self.passage(tag, variety, clutter, frame))
 
-        section = self.random.choice(["<section>{}</section>", "<div>{}</div>"])
-        body = self.several(2, 4, lambda: section.format(passages(5))) if self.chance(0.15) else passages(14)
+        def section() -> str:
+            return "".join([part.format(passages(5)), *self.maybe(2 * clutter, self.insert)])
+
+        body = self.several(2, 4, section) if self.chance(0.15) else passages(14)
         body = self.box("content", body) if self.chance(0.25) else body
         title = self.main(self.random.choice(["h1"] * 7 + ["h2"]), 1, 16) if self.chance(0.88) else ""
         title = self.box("header", title) if title and self.chance(0.15) else title
@@ -176,14 +181,23 @@ class _Page:
         centre = "".join([*self.maybe(0.15, self.menu, self.advert), self.article(), *after])
         centre = f"<main>{centre}</main>" if self.chance(0.4 * self.semantic_rate) else self.wrap(centre, 0.4)
         columns = [*self.maybe(0.2, self.sidebar), centre, *self.maybe(0.4, self.sidebar)]
-        if self.chance(0.15 * (1 - self.semantic_rate)):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = self.maybe(0.6, self.header, self.menu) + self.maybe(0.3, self.notice, self.advert)
         bottom = self.maybe(0.1, self.comments, self.advert) + self.maybe(0.9, self.footer)
         bottom += self.maybe(0.15, self.notice)
         page = "".join([*top, self.wrap("".join(columns), 0.4), *bottom])
         return self.wrap(page, 0.3)
 
+    def table_layout(self) -> str:
+        """A page of the old kind, whose cells hold the article and the furniture without any wrapper."""
+        title = self.main("h1", 1, 16) if self.chance(0.6) else ""
+        article = title + self.several(1, 14, lambda: self.passage("p", 0.3, 0))
+        rows = [
+            self.maybe(0.5, self.links, self.link),
+            [*self.maybe(0.7, self.links), article, *self.maybe(0.3, self.links, lambda: self.remark(3, 25))],
+            self.maybe(0.8, lambda: self.random.choice(["&copy; ", ""]) + self.words(3, 20)),
+        ]
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
+
 
 def labelled_page(seed: int) -> tuple[str, str]:
     """The `html` and `main_text` of the page that `seed` draws. A few have no furniture or no article."""
@@ -194,6 +208,8 @@ def labelled_page(seed: int) -> tuple[str, str]:
         html = page.article()
     elif page.chance(0.04) and page.named_rate == 1:
         html = "".join(page.maybe(0.5, page.header, page.menu, page.advert, page.sidebar, page.comments, page.footer))
+    elif page.chance(0.06):
+        html = page.table_layout()
     else:
         html = page.html()
     return html, "\n".join(page.main_blocks)

@@ -28,6 +28,7 @@ LAYOUTS = [
     <form><label>Your email</label><input><button>Join</button></form>
     <div>&copy; Motor News, all rights reserved</div>""",
     f"<table><tr><td>{MENU}<td>{BODY}</table>",
+    f"<div>{MENU}</div><div>{BODY.replace('<p>', '<div class=block><div><p>').replace('</p>', '</div></div>')}</div>",
     BODY,
 ]
 
