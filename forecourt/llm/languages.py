@@ -33,6 +33,7 @@ _EM_STEPS = 30
 # One stray span, such as a name or a link, cannot count against a language by more than this factor.
 _LEAST_LIKELIHOOD = 1e-6
 _BYTES_AT_ONCE = 4096 * SPAN_BYTES
+_LIKELIHOODS_AT_ONCE = 2_000_000
 _BLANK_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
@@ -126,7 +127,9 @@ class LanguageModel:
 
     def identify_batch(self, texts: pa.Array, penalty: float) -> pa.Array:
         known = texts.drop_null() if self.languages else []
-        verdicts = self._verdicts(known, penalty) if len(known) else iter(())
+        step = len(known) // (texts.nbytes // SPAN_BYTES * len(self.languages) // _LIKELIHOODS_AT_ONCE + 1) + 1
+        parts = (known[start : start + step] for start in range(0, len(known), step))
+        verdicts = (verdict for part in parts for verdict in self._verdicts(part, penalty))
         nothing = (UNDETERMINED, 0.0, [])
         rows = [next(verdicts, nothing) if valid else nothing for valid in texts.is_valid().tolist()]
         fields = {"lang": pa.string(), "score": pa.float64(), "mixture": pa.map_(pa.string(), pa.float64())}
