@@ -1,7 +1,6 @@
 """Setting up row-level security, and proving that it works."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from forecourt.plans.marts import LISTINGS_DETAIL
 from forecourt.security.grants import ADMIN, AccessRules
 from forecourt.security.mapping import create_mapping_if_absent, grant_rows, reassign_grants, upsert_grants
 from forecourt.security.views import CallerViews, create_views, publish_rule, secured_marts
-from forecourt.session import run_each
+from forecourt.session import run_each, together
 from forecourt.sources.tables import literal_table, read_table
 from forecourt.warehouse import Warehouse
 
@@ -30,11 +29,10 @@ def stored_rules(warehouse: Warehouse) -> AccessRules:
     return AccessRules(warehouse.read("user_group_mapping"), warehouse.read("directory_members"))
 
 
-def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = DEFAULT_ADMINS) -> None:
-    """Grant each dealer group to its directory group `dir-<group id>`, name the admins, and create the secured views.
+def store_grants(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = DEFAULT_ADMINS) -> None:
+    """Store the directory, grant each dealer group to its directory group `dir-<group id>`, and name the admins.
 
     Other entries of the stored mapping stay. If there is none yet, it starts from the input table.
-    The access rule is also published as a SQL function.
     """
     spark = warehouse.spark
     warehouse.table("directory_members").replace(read_table(spark, data_dir, "directory_members"))
@@ -45,7 +43,17 @@ def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = D
     )
     admin_grants = grant_rows(spark, *[(name, None, None, True) for name in set(admins)])
     upsert_grants(mapping, directory_grants.unionByName(admin_grants))
-    run_each(spark, lambda step: step(warehouse), [partial(create_views, definitions=secured_marts), publish_rule])
+
+
+def secure_marts(warehouse: Warehouse) -> None:
+    """Create the secured views, and publish the access rule as a SQL function."""
+    together(warehouse.spark, lambda: create_views(warehouse, secured_marts), lambda: publish_rule(warehouse))
+
+
+def set_up_access(warehouse: Warehouse, data_dir: str, admins: Sequence[str] = DEFAULT_ADMINS) -> None:
+    """Store the grants and secure the marts by them."""
+    store_grants(warehouse, data_dir, admins)
+    secure_marts(warehouse)
 
 
 def verify_access(warehouse: Warehouse, operator: str = OPERATOR, groups: Sequence[str] = TRIAL_GROUPS) -> DataFrame:

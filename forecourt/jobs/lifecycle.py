@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.sql_text import quoted
-from forecourt.jobs.access import DEFAULT_ADMINS, set_up_access
+from forecourt.jobs.access import DEFAULT_ADMINS, secure_marts, store_grants
 from forecourt.jobs.exports import export_history, publish_dimensions
 from forecourt.jobs.refresh import load_and_refresh
-from forecourt.jobs.serving import publish_snapshots, set_up_roles
+from forecourt.jobs.serving import publish_snapshots, store_roles
 from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
 from forecourt.plans.listings import with_sale_date
 from forecourt.plans.marts import MARTS, MONTH_OF_SALE
+from forecourt.security.views import create_views, role_snapshots
+from forecourt.session import together
 from forecourt.sources.tables import read_table
 from forecourt.streaming.layers import Layers
 from forecourt.warehouse import Warehouse
@@ -36,20 +38,36 @@ def replace_days(warehouse: Warehouse, delivery: DataFrame) -> list[date]:
     return days
 
 
+def _land_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None) -> None:
+    together(
+        warehouse.spark,
+        lambda: publish_dimensions(warehouse, data_dir, calendar_end=calendar_end),
+        lambda: export_history(warehouse, read_table(warehouse.spark, data_dir, "car_listings")),
+    )
+
+
 def load_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None = None) -> None:
     """Publish the dimensions, land the listing history, and build every table from those files."""
-    publish_dimensions(warehouse, data_dir, calendar_end=calendar_end)
-    export_history(warehouse, read_table(warehouse.spark, data_dir, "car_listings"))
+    _land_history(warehouse, data_dir, calendar_end)
     update(warehouse)
 
 
 def set_up(
     warehouse: Warehouse, data_dir: str, calendar_end: date | None = None, admins: Sequence[str] = DEFAULT_ADMINS
 ) -> None:
-    """Build the whole warehouse from the input tables, with its grants and views. It needs a catalog schema."""
-    load_history(warehouse, data_dir, calendar_end)
-    set_up_access(warehouse, data_dir, admins)
-    set_up_roles(warehouse, read_table(warehouse.spark, data_dir, "sp_group_mapping"))
+    """Build the whole warehouse from the input tables, with its grants and views. It needs a catalog schema.
+
+    Grants are stored while the listings load. The views come last, and only if both have succeeded.
+    """
+    spark = warehouse.spark
+
+    def store_access() -> None:
+        store_grants(warehouse, data_dir, admins)
+        store_roles(warehouse, read_table(spark, data_dir, "sp_group_mapping"))
+
+    _land_history(warehouse, data_dir, calendar_end)
+    together(spark, lambda: update(warehouse), store_access)
+    together(spark, lambda: secure_marts(warehouse), lambda: create_views(warehouse, role_snapshots))
 
 
 def table_totals(warehouse: Warehouse, by_month: bool = False) -> DataFrame:

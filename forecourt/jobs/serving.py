@@ -102,12 +102,17 @@ def _changes(warehouse: Warehouse, mart: Mart, before: Version) -> DataFrame:
     )
 
 
-def set_up_roles(warehouse: Warehouse, roles: DataFrame) -> None:
-    """Store the service roles, give each the same group in the access mapping, and create the role views."""
+def store_roles(warehouse: Warehouse, roles: DataFrame) -> None:
+    """Store the service roles, and give each the same group in the access mapping."""
     warehouse.table("sp_group_mapping").replace(roles)
     named = roles.join(warehouse.read("dim_concession_group").select("group_id", "group_name"), "group_id", "left")
     grants = named.selectExpr("sp_role AS user_or_group", "group_id", "group_name", "false AS is_admin")
     upsert_grants(warehouse.table("user_group_mapping"), grants)
+
+
+def set_up_roles(warehouse: Warehouse, roles: DataFrame) -> None:
+    """Store the service roles and create their views."""
+    store_roles(warehouse, roles)
     create_views(warehouse, role_snapshots)
 
 

@@ -105,6 +105,11 @@ def run_each(spark: SparkSession, task: Callable[[Item], Result], items: Iterabl
     return [call.result() for call in calls]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """`run_each` for different steps that do not depend on each other."""
+    return run_each(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""
