@@ -106,7 +106,7 @@ def _glossary_phrases(glossary: Glossary, question: str) -> Phrases:
         for words, (role, term) in singular.items()
     }
     counts = {
-        (lead, of, *words): ("measure", Term(f"nb_{term.name}", f"count(DISTINCT {term.column or term.sql})"))
+        (lead, of, *words): ("measure", Term("_".join(["nb", *words]), f"count(DISTINCT {term.column or term.sql})"))
         for words, (role, term) in (plural | singular).items()
         for lead in ("combien", "nombre")
         for of in ("de", "d")

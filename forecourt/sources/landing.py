@@ -47,7 +47,8 @@ FOLDER_DATE = f"if(file_path RLIKE '{_DATE_FOLDER}', regexp_extract(file_path, '
 ADDED_COLUMN = "added map<string,string>"
 
 _ESCAPED_FILE = "escaped-part-"
-# Spark never lists a name that starts with a dot or an underscore, so such a file is read from a copy beside it.
+# Spark never lists such a name, so the file is read from a copy beside it.
+_HIDDEN_NAME = r"\.|_[^=]*$"
 _VISIBLE_COPY = "copy-of="
 _REPLACING, _REPLACED = "_replacing-days-", "_replaced-days-"
 
@@ -66,7 +67,7 @@ def with_listing_columns(lines: DataFrame) -> DataFrame:
 
 def _describe_file(root_depth: int, uri: str, header: list[str]) -> dict:
     *folders, name = re.sub("^[^/]*(//[^/]*)?/", "", uri).split("/")[root_depth:]
-    path = "/".join([*folders, name.removeprefix(_VISIBLE_COPY)])
+    path = "/".join([*folders, re.sub(f"^{_VISIBLE_COPY}(?={_HIDDEN_NAME})", "", name)])
     first_places = {column: place for place, column in reversed(list(enumerate(header)))}
     return {
         "file_path": path,
@@ -197,7 +198,7 @@ class LandingFolder:
         self.finish_replacements()
         for path in self.sales.files_like("sale_date=*/[_.]*.csv"):
             day, name = path.split("/")
-            if not (self.sales / day).holds(_VISIBLE_COPY + name):
+            if re.match(_HIDDEN_NAME, name) and not (self.sales / day).holds(_VISIBLE_COPY + name):
                 try:
                     (self.sales / day).copy(name, _VISIBLE_COPY + name)
                 except Py4JJavaError as error:

@@ -60,7 +60,7 @@ def test_any_text_survives_an_export(spark, landing):
 
 
 def test_every_delivered_file_is_streamed_once_and_its_text_untouched(landing, folder):
-    names = [".resent.csv", "_resent.csv", "plain.csv"]
+    names = [".resent.csv", "_part=2.csv", "_resent.csv", "copy-of=plain.csv", "plain.csv"]
     land(landing, {f"sales/sale_date=2026-01-02/{name}": "brand\nx␊y%0A" for name in names})
     for _ in range(2):
         loaded = ingest_landed(landing, folder / "table").select("file_path", "brand")

@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.plans.listings import with_sale_date
 from forecourt.plans.listings_sql import QUALITY_RULE_REPORT
 from forecourt.security.mapping import create_mapping_if_absent
 from forecourt.sources.landing import LandingFolder
-from forecourt.sources.stored import StreamTable, VersionedTable
+from forecourt.sources.stored import Layout, StreamTable, VersionedTable
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import changes, changes_sql, layers_sql, totals, totals_sql
 from forecourt.streaming.layers import Layers, RunCounts, ingest_landed
-from tests.support import arrow_table, assert_same_as_sql, deliver, land, rows, stopping_after
+from tests.support import arrow_table, assert_same_as_sql, deliver, frame, land, listing, rows, stopping_after
 
 
 @pytest.fixture
@@ -113,3 +114,15 @@ def test_a_delivery_of_empty_files_loads_nothing(folder):
     layers.load_landed(landing)
     assert layers.bronze_counts == layers.silver_counts == RunCounts(0, 0)
     assert rows(layers.silver.read()) == []
+
+
+@pytest.mark.parametrize(("writer", "method"), [(Layout, "write"), (StreamTable, "append")])
+def test_a_day_replaced_while_its_load_was_stopped_counts_once(spark, folder, writer, method):
+    landing = LandingFolder(folder / "landing")
+    land(landing, {f"sales/sale_date=2025-10-0{day}/a.csv": f"listing_id,km,price\nOLD,0,{day}" for day in (3, 4)})
+    with stopping_after(writer, method), pytest.raises(StreamingQueryException):
+        Layers(folder).load_landed(landing)
+    landing.replace_days(with_sale_date(frame(spark, "car_listings", [listing(sale_date="2025-10-04", price="9")])))
+    layers = Layers(folder)
+    layers.load_landed(landing)
+    assert rows(layers.bronze.read().select("price")) == rows(layers.silver.read().select("price")) == [(3,), (9,)]
