@@ -13,7 +13,7 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from itertools import accumulate
 from pathlib import Path
 

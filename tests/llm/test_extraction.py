@@ -11,7 +11,7 @@ from tests.llm.corpus import apply_to, prose
 
 # The pages, readers and comments below are made up.
 TITLE = "Winter tyres: when to change them"
-FIRST = "Below seven degrees, summer tyres harden and lose their grip. Most drivers notice only at the first frost."
+FIRST = "Below seven degrees, summer tyres harden and lose their grip. Most motorists notice only at the first frost."
 SECOND = "Garages fill up in November, so book early. A set lasts about four seasons, if it is stored in the dark."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/cars">Used cars</a><li><a href="/about">About us</a></ul>'
 COMMENT = "I changed mine far too late last year, and slid straight into a hedge. Thanks for the reminder, all of you."
