@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import first_words, uniform_key, word_count
-from forecourt.llm.frames import carried, restore, set_aside
-from forecourt.llm.prefix_sums import prefix_sums, range_count, range_offsets, sort_range
-from forecourt.session import materialize
+from forecourt.llm.frames import carried, restore, set_aside, shuffle_partitions
+from forecourt.llm.prefix_sums import prefix_sums, range_offsets, sort_range
+from forecourt.session import broadcast_if_small, materialize
+
+# Ranges are dealt to tasks by hash, which loads them evenly only if each gets several.
+_RANGES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -74,13 +77,13 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _cut(docs: DataFrame, recipe: Recipe) -> DataFrame:
     key = uniform_key(F.lit(recipe.seed), F.col("doc_id"))
     # Keys are uniform, so equal slices of [0, 1) are even ranges and split a hot source over all tasks.
-    ranges = sort_range(F.floor(key * range_count(docs)), group=F.col("source"))
+    ranges = sort_range(F.floor(key * _RANGES_PER_TASK * shuffle_partitions(docs)), group=F.col("source"))
     work = set_aside(docs, doc_id=F.col("doc_id"), key=key, range=ranges, size=word_count(F.col("text")))
 
     offsets = materialize(range_offsets(work, ["size"]))
     sources = offsets.select(F.col("range.group").alias("source"), F.col("size_total").alias("source_size")).distinct()
     budgets = offsets.join(source_targets(sources, recipe), F.col("range.group").eqNullSafe(F.col("source")))
-    placed = prefix_sums(work, budgets, ["size"], ["key", "doc_id", "size"])
+    placed = prefix_sums(work, broadcast_if_small(budgets), ["size"], ["key", "doc_id", "size"])
 
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     last_epoch = F.least(F.greatest(budget % epoch - F.col("size_before"), F.lit(0)), "size")

@@ -9,14 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import shuffle_partitions
-from forecourt.session import broadcast_if_small, materialize
-
-
-def range_count(df: DataFrame) -> int:
-    """How many ranges to cut an order into: several per task, so that hashing them out loads tasks evenly."""
-    return 8 * shuffle_partitions(df)
-
 
 def sort_range(index: Column, group: Column | None = None) -> Column:
     """The `range` of a row. `index` may not decrease along the order; sums start again in each `group`."""
@@ -38,14 +30,6 @@ def range_offsets(rows: DataFrame, weights: Sequence[str]) -> DataFrame:
 def prefix_sums(rows: DataFrame, offsets: DataFrame, weights: Sequence[str], order: Sequence[str]) -> DataFrame:
     """`rows` with the columns of `offsets`, in which `<weight>_before` now sums all earlier rows of the group."""
     earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.join(broadcast_if_small(offsets), "range").withColumns(
+    return rows.join(offsets, "range").withColumns(
         {f"{w}_before": F.col(f"{w}_before") + F.coalesce(F.sum(w).over(earlier), F.lit(0)) for w in weights}
     )
-
-
-def distribution(rows: DataFrame, value: str, weight: Column) -> DataFrame:
-    """The exact distribution of a sortable column: `value`, its `mass`, `mass_before` and `mass_total`."""
-    masses = rows.groupBy(F.col(value).alias("value")).agg(F.sum(weight).alias("mass"))
-    # Spark samples the bounds of its ranges anew in every job, so they are fixed by storing them.
-    ranged = materialize(masses.repartitionByRange("value").withColumn("range", sort_range(F.spark_partition_id())))
-    return prefix_sums(ranged, range_offsets(ranged, ["mass"]), ["mass"], ["value"]).drop("range")

@@ -5,10 +5,14 @@ sorted by the curve index of their cells, and the sorted run is cut into shards
 The layout is planned on a narrow copy of the metadata; the full rows are shuffled once. A shard is a
 folder that many tasks write, and a crowded cell is spread over tasks by a hash of the key.
 
-Null sorts first in every dimension and lies in no range that a reader asks for. Rows in one cell are
-ordered by their hashed key, and repeated rows get consecutive slots. An empty table gives no files.
+Dimensions are numbers, times or texts. Texts are quantised by the six bytes after the start that all of
+them share, so a host is a better dimension than a URL. Null sorts first and lies in no range that a
+reader asks for. Rows in one cell are ordered by their hashed key, and repeated rows get consecutive
+slots. An empty table gives no files.
 """
 
+import math
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,17 +21,22 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import uniform_key
-from forecourt.llm.frames import restore, set_aside
-from forecourt.llm.prefix_sums import distribution, prefix_sums, range_count, range_offsets, sort_range
+from forecourt.llm.frames import restore, set_aside, shuffle_partitions
+from forecourt.llm.prefix_sums import prefix_sums, range_offsets, sort_range
 from forecourt.llm.workers import batch_udf
-from forecourt.session import broadcast_if_small, materialize, run_each
+from forecourt.session import broadcast_if_small, materialize
+from forecourt.sources.tables import literal_table
 
 MAX_BITS = 10
 
+_WEIGHTS = ("weight", "rows")
+_SAMPLES_PER_RUN = 50
+
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place on the Hilbert curve of each row of coordinates below 2**bits.
@@ -51,29 +60,52 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _curve(cells: Sequence[Column], bits: int) -> Column:
-    n_axes = len(cells)
+def _coordinates(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
+    """Each dimension as a number in the order of its values."""
+    kinds = {name: kind for name, (_, kind) in zip(dimensions, docs.select(*dimensions).dtypes, strict=True)}
+    texts = {name: F.col(name).cast("binary") for name in dimensions if kinds[name] == "string"}
+    extremes = docs.agg(F.count("*"), *(F.array(F.min(raw), F.max(raw)) for raw in texts.values())).first()[1:]
+    numbers = {name: F.col(name).cast("timestamp") for name in dimensions if kinds[name].startswith(("date", "time"))}
+    for (name, raw), ends in zip(texts.items(), extremes, strict=True):
+        shared = len(os.path.commonprefix([bytes(end or b"") for end in ends]))
+        numbers[name] = F.conv(F.rpad(F.hex(F.substring(raw, shared + 1, 6)), 12, "0"), 16, 10)
+    return [F.coalesce(numbers.get(name, F.col(name)).cast("double"), F.lit(-math.inf)) for name in dimensions]
+
+
+def _curve(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
+    """The curve index of a row.
+
+    Cells end at quantiles, from a sketch that every row enters. A value that fills several cells gets the middle one.
+    """
+    coordinates = _coordinates(docs, dimensions)
+    shares = F.expr(f"array({', '.join(f'{cell / (1 << bits):e}' for cell in range(1, 1 << bits))})")
+    quantiles = docs.agg(*(F.approx_percentile(value, shares) for value in coordinates)).first()
+    edges = [np.array(own or []) for own in quantiles]
 
     def compute(points: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(points.flatten().to_numpy().reshape(-1, n_axes), bits))
+        axes = zip(edges, points.flatten().to_numpy().reshape(-1, len(edges)).T, strict=True)
+        cells = [(own.searchsorted(values, "left") + own.searchsorted(values, "right")) // 2 for own, values in axes]
+        return pa.array(hilbert_index(np.column_stack(cells), bits))
 
-    return batch_udf(compute, "long", F.array(*cells))
+    return batch_udf(compute, "long", F.array(*coordinates))
 
 
-def _quantiser(rows: DataFrame, axis: str, bits: int) -> Column:
-    """The cell of column `axis`, by the exact middle rank of its value. At most 2**bits edges are collected."""
-    cell = F.floor((F.col("mass_before") + F.col("mass") / 2) / F.col("mass_total") * (1 << bits))
-    ranked = distribution(rows, axis, F.lit(1)).filter(F.col("value").isNotNull())
-    edges = sorted(ranked.groupBy(cell.alias("cell")).agg(F.min("value")).collect(), key=lambda edge: edge.cell)
-    kind = rows.schema[axis].dataType
+def _in_ranges(rows: DataFrame, bounds: Sequence[float]) -> DataFrame:
+    """Add `range`: how many of the bounds a row's `position`, which is never negative, has reached."""
+    cutter = Bucketizer(splits=[-math.inf, -1.0, *bounds, math.inf], inputCol="position", outputCol="range")
+    return cutter.transform(rows).withColumn("range", F.col("range").cast("int") - 1)
 
-    def search(part: Sequence[tuple]) -> Column:
-        if len(part) == 1:
-            return F.lit(part[0][0])
-        half = len(part) // 2
-        return F.when(F.col(axis) >= F.lit(part[half][1]).cast(kind), search(part[half:])).otherwise(search(part[:half]))
 
-    return search([(0, None), *edges])
+def _run_bounds(points: DataFrame) -> list[float]:
+    """Positions that cut the curve into one run per task, of about equal weight. They do not affect any row's place.
+
+    As in Spark's own range partitioning they come from a sample of a few rows per task, but drawn by weight.
+    """
+    n_rows, total = points.agg(F.count("*"), F.sum("weight")).first()
+    n_runs = min(shuffle_partitions(points), n_rows // _SAMPLES_PER_RUN + 1)
+    is_drawn = uniform_key(F.col("position")) * (total or 0) / (n_runs * _SAMPLES_PER_RUN) < F.col("weight")
+    positions = np.sort(points.filter(is_drawn).select("position").distinct().toArrow()["position"].to_numpy())
+    return [part[0].item() for part in np.array_split(positions, n_runs)[1:] if len(part)]
 
 
 @dataclass(frozen=True)
@@ -139,35 +171,29 @@ def write_shards(
     """
     if n_shards < 1 or not 1 <= bits <= MAX_BITS or not 1 <= len(dimensions) * bits <= 62:
         raise ValueError(f"Sharding needs a shard, a dimension, 1 to {MAX_BITS} bits each and at most 62 bits in all")
-    spark, axes = docs.sparkSession, {f"axis_{place}": F.col(name) for place, name in enumerate(dimensions)}
-    weight = F.greatest(F.lit(weight).cast("long"), F.lit(1))
-    inputs = {**axes, "key": F.col(key), "draw": uniform_key(F.col(key)), "weight": weight, "rows": F.lit(1)}
-    work = set_aside(docs, **inputs)
-    metadata = materialize(work.select(*inputs))
-    curve = _curve(run_each(spark, lambda axis: _quantiser(metadata, axis, bits), axes), bits)
-
-    def on_curve(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("curve", curve).drop(*axes)
-
-    points = materialize(on_curve(metadata))
-    cells = broadcast_if_small(distribution(points, "curve", F.col("weight")).withColumnRenamed("value", "curve"))
-
-    def in_ranges(rows: DataFrame) -> DataFrame:
-        """A row's draw estimates its place inside its cell, which gives ranges of even weight."""
-        share = (F.col("mass_before") + F.col("draw") * F.col("mass")) / F.col("mass_total")
-        ranged = rows.join(cells, "curve").withColumn("range", sort_range(F.floor(share * range_count(docs))))
-        return ranged.drop("mass", "mass_before", "mass_total")
-
-    offsets = materialize(range_offsets(in_ranges(points), ["weight", "rows"]))
+    spark = docs.sparkSession
+    inputs = {
+        "curve": _curve(docs, dimensions, bits),
+        "draw": uniform_key(F.col(key)),
+        "key": F.col(key),
+        "weight": F.greatest(F.lit(weight).cast("long"), F.lit(1)),
+        "rows": F.lit(1),
+    }
+    work = set_aside(docs, **inputs).withColumn("position", F.col("curve") + F.col("draw"))
+    points = materialize(work.select(*inputs, "position"))
+    bounds = _run_bounds(points)
+    offsets = range_offsets(_in_ranges(points, bounds).withColumn("range", sort_range(F.col("range"))), _WEIGHTS)
+    offsets = broadcast_if_small(offsets.withColumn("range", F.col("range.index")))
 
     def in_shards(rows: DataFrame) -> DataFrame:
         """A row goes to the shard in which its middle lies."""
-        placed = prefix_sums(in_ranges(rows), offsets, ["weight", "rows"], ["curve", "draw", "key", "weight"])
+        runs = _in_ranges(rows, bounds).repartitionById(len(bounds) + 1, F.col("range"))
+        placed = prefix_sums(runs, offsets, _WEIGHTS, ["curve", "draw", "key", "weight"])
         middle = (2 * F.col("weight_before") + F.col("weight")).cast("decimal(20,0)") * n_shards
         return placed.withColumn("shard", F.call_function("div", middle, 2 * F.col("weight_total")).cast("int"))
 
-    firsts = broadcast_if_small(in_shards(points).groupBy("shard").agg(F.min("rows_before").alias("first")))
-    slotted = in_shards(on_curve(work)).join(firsts, "shard")
+    firsts = in_shards(points).groupBy("shard").agg(F.min("rows_before")).collect()
+    slotted = in_shards(work).join(F.broadcast(literal_table(spark, firsts, "shard int, first long")), "shard")
     shards = Shards(spark, path.rstrip("/"))
     outputs = {"curve": F.col("curve"), "slot": F.col("rows_before") - F.col("first"), "shard": F.col("shard")}
     shards.fill(restore(slotted, docs, **outputs), dimensions)

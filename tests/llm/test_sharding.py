@@ -40,7 +40,9 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, folder):
     shards = sharding.write_shards(points, folder.path, ["x", "y"], n_shards=64)
     for box in ({"x": (10, 13)}, {"y": ("v40", "v43")}):
         assert shards.read(box).count() == 256
-        assert len(shards.read(box).inputFiles()) <= shards.manifest().count() / 8
+        opened = shards.files(box).collect()
+        assert len(shards.read(box).inputFiles()) == len(opened)
+        assert len({file.shard for file in opened}) == 64 / 8 and sum(file.n_rows for file in opened) <= 4096 / 8
     assert shards.read({"x": (90, 99)}).count() == 0
 
 
