@@ -34,7 +34,10 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("forecourt").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Done at once, since workers that were started with another environment are not used again.
+    share_package(spark)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
