@@ -10,6 +10,7 @@ null or empty text has no findings. Every cue of a text is followed, and the wor
 """
 
 import re
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from itertools import pairwise
@@ -58,14 +59,15 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
 
 
 def _joined(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """Each word ends in its checksum. That cannot be compressed, so even a name of two words saves several bytes."""
+    return b"".join(word + zlib.crc32(word).to_bytes(4) for word in map(str.encode, words))
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    # A target length under the fast strategy leaves literals uncoded, so that even a short match shows in the size.
+    # The faster strategies skip positions, and would now and then step over a short name.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=12, window_log=14
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=5, hash_log=12, chain_log=12, window_log=14
     )
     raw.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)

@@ -32,6 +32,12 @@ def test_every_template_is_found_in_any_surroundings(spark):
         assert [(f.license, f.start, f.end, f.confirmed, f.differences) for f in findings] == [expected]
 
 
+def test_the_shortest_names_are_found_at_any_place_in_a_block(spark):
+    texts = [f"{prose(seed, seed % 40)} License: MIT {prose(-seed, seed % 23)} under CC BY 3.0" for seed in range(3000)]
+    found = apply_to(spark, lambda text: licenses.scan(text)["license"], texts)
+    assert found == [["MIT", "CC-BY-3.0"]] * len(texts)
+
+
 def test_wording_differences_decide(spark):
     # These notices are altered on purpose.
     texts = [
