@@ -28,6 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column operation makes building a plan many times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates hundreds of classes. With isolation, each stream would compile its own copies of them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -13,6 +13,7 @@ from forecourt.functions.sql_text import one_of
 from forecourt.operators.rules import REPORT_SCHEMA, RuleSet
 from forecourt.plans.listings import BRONZE_RULES, SILVER_RULES, with_date_and_age, with_integers, with_sale_date
 from forecourt.plans.marts import MONTH_OF_SALE
+from forecourt.session import session_settings
 from forecourt.sources.folders import Folder, scratch_folder
 from forecourt.sources.landing import ADDED_COLUMN, LandingFolder
 from forecourt.sources.stored import CatalogEntry, Layout, StreamTable
@@ -28,6 +29,8 @@ SILVER_SCHEMA = f"{TYPED_SCHEMA}, age int, _ingestion_ts timestamp"
 
 # The month that a bronze row's date claims, which is still text.
 _CLAIMED_MONTH = r"if(sale_date RLIKE r'\A[0-9]{4}-[01][0-9]', substring(sale_date, 1, 7), 'other')"
+# A task's rows span few months, so it keeps a file open for each. Only beyond this many does Spark sort them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass
@@ -132,7 +135,8 @@ class Layers:
                 reports.write_json(name, [origin | row for row in rules.report_rows(counted)])
 
         checked = typed.select(*table.schema.names).observe(observation, *rules.counters())
-        table.append(rules.enforce(checked), batch_id, before_commit=record)
+        with session_settings(checked.sparkSession, _OPEN_FILES):
+            table.append(rules.enforce(checked), batch_id, before_commit=record)
 
 
 def ingest_landed(landing: LandingFolder, folder: Folder) -> DataFrame:
