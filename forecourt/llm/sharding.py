@@ -5,30 +5,30 @@ sorted by the curve index of their cells, and the sorted run is cut into shards
 The layout is planned on a narrow copy of the metadata; the full rows are shuffled once. A shard is a
 folder that many tasks write, and a crowded cell is spread over tasks by a hash of the key.
 
-Dimensions are numbers, times or texts. Texts are quantised by the six bytes after the start that all of
-them share, so a host is a better dimension than a URL. Null sorts first and lies in no range that a
-reader asks for. Rows in one cell are ordered by their hashed key, and repeated rows get consecutive
-slots. An empty table gives no files.
+Dimensions are numbers, times or texts of any length. Their quantiles are exact, so a row's place does
+not depend on how the input is partitioned. Null sorts first and lies in no range that a reader asks
+for. Rows in one cell are ordered by their hashed key, and repeated rows get consecutive slots. An empty
+table gives no files.
 """
 
 import math
-import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from operator import and_
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import uniform_key
 from forecourt.llm.frames import restore, set_aside, shuffle_partitions
 from forecourt.llm.prefix_sums import prefix_sums, range_offsets, sort_range
-from forecourt.llm.workers import batch_udf
+from forecourt.llm.workers import batch_udf, utf8
 from forecourt.session import broadcast_if_small, materialize
 from forecourt.sources.tables import literal_table
 
@@ -60,34 +60,52 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _coordinates(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
-    """Each dimension as a number in the order of its values."""
-    kinds = {name: kind for name, (_, kind) in zip(dimensions, docs.select(*dimensions).dtypes, strict=True)}
-    texts = {name: F.col(name).cast("binary") for name in dimensions if kinds[name] == "string"}
-    extremes = docs.agg(F.count("*"), *(F.array(F.min(raw), F.max(raw)) for raw in texts.values())).first()[1:]
-    numbers = {name: F.col(name).cast("timestamp") for name in dimensions if kinds[name].startswith(("date", "time"))}
-    for (name, raw), ends in zip(texts.items(), extremes, strict=True):
-        shared = len(os.path.commonprefix([bytes(end or b"") for end in ends]))
-        numbers[name] = F.conv(F.rpad(F.hex(F.substring(raw, shared + 1, 6)), 12, "0"), 16, 10)
-    return [F.coalesce(numbers.get(name, F.col(name)).cast("double"), F.lit(-math.inf)) for name in dimensions]
+def _coordinate(name: str, kind: str) -> Column:
+    """A struct of a `number` and a `text`, one of them constant, that sorts as the column does."""
+    number, text = F.lit(None), F.lit(None)
+    if kind == "string":
+        text = F.col(name)
+    else:
+        number = F.col(name).cast("timestamp") if kind.startswith(("date", "time")) else F.col(name)
+    return F.struct(F.coalesce(number.cast("double"), F.lit(-math.inf)).alias("number"), utf8(text).alias("text"))
 
 
-def _curve(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
-    """The curve index of a row.
+def _cells(docs: DataFrame, point: Column, n_cells: int) -> list[Row]:
+    """Each `axis` and `cell` that holds rows, in order, with its `lowest` value.
 
-    Cells end at quantiles, from a sketch that every row enters. A value that fills several cells gets the middle one.
+    Rows are counted per value, and a value belongs to the cell in which the middle of its rows lies.
     """
-    coordinates = _coordinates(docs, dimensions)
-    shares = F.expr(f"array({', '.join(f'{cell / (1 << bits):e}' for cell in range(1, 1 << bits))})")
-    quantiles = docs.agg(*(F.approx_percentile(value, shares) for value in coordinates)).first()
-    edges = [np.array(own or []) for own in quantiles]
+    values = docs.select(F.posexplode(point).alias("axis", "value"))
+    counts = values.groupBy("axis", "value").agg(F.count("*").alias("rows")).repartitionByRange("axis", "value")
+    runs = materialize(counts.withColumn("range", sort_range(F.spark_partition_id(), group=F.col("axis"))))
+    placed = prefix_sums(runs, range_offsets(runs, ["rows"]), ["rows"], ["value"])
+    lowest = placed.groupBy("axis", _part_of_middle("rows", n_cells).alias("cell")).agg(F.min("value").alias("lowest"))
+    return sorted(lowest.collect())
+
+
+def _part_of_middle(weight: str, n_parts: int) -> Column:
+    """Which of `n_parts` equal parts of the total `weight` holds the middle of a row that has its prefix sums."""
+    middle = (2 * F.col(f"{weight}_before") + F.col(weight)).cast("decimal(20,0)") * n_parts
+    return F.call_function("div", middle, 2 * F.col(f"{weight}_total")).cast("int")
+
+
+def _curve(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
+    """The curve index of a row."""
+    kinds = [kind for _, kind in docs.select(*dimensions).dtypes]
+    point = F.array(*map(_coordinate, dimensions, kinds))
+    fields = ["text" if kind == "string" else "number" for kind in kinds]
+    cells = _cells(docs, point, 1 << bits)
+    numbers = [[row.cell for row in cells if row.axis == axis] for axis in range(len(fields))]
+    edges = [[row.lowest[field] for row in cells if row.axis == axis] for axis, field in enumerate(fields)]
+
+    def cell_numbers(axis: int, values: pa.Array) -> np.ndarray:
+        found = values.to_numpy(zero_copy_only=False)
+        return np.take(numbers[axis], np.array(edges[axis][1:], found.dtype).searchsorted(found, "right"))
 
     def compute(points: pa.Array) -> pa.Array:
-        axes = zip(edges, points.flatten().to_numpy().reshape(-1, len(edges)).T, strict=True)
-        cells = [(own.searchsorted(values, "left") + own.searchsorted(values, "right")) // 2 for own, values in axes]
-        return pa.array(hilbert_index(np.column_stack(cells), bits))
+        return pa.array(hilbert_index(np.column_stack(list(starmap(cell_numbers, enumerate(points.flatten())))), bits))
 
-    return batch_udf(compute, "long", F.array(*coordinates))
+    return batch_udf(compute, "long", F.struct(*(point[i][field].alias(f"axis_{i}") for i, field in enumerate(fields))))
 
 
 def _in_ranges(rows: DataFrame, bounds: Sequence[float]) -> DataFrame:
@@ -189,8 +207,7 @@ def write_shards(
         """A row goes to the shard in which its middle lies."""
         runs = _in_ranges(rows, bounds).repartitionById(len(bounds) + 1, F.col("range"))
         placed = prefix_sums(runs, offsets, _WEIGHTS, ["curve", "draw", "key", "weight"])
-        middle = (2 * F.col("weight_before") + F.col("weight")).cast("decimal(20,0)") * n_shards
-        return placed.withColumn("shard", F.call_function("div", middle, 2 * F.col("weight_total")).cast("int"))
+        return placed.withColumn("shard", _part_of_middle("weight", n_shards))
 
     firsts = in_shards(points).groupBy("shard").agg(F.min("rows_before")).collect()
     slotted = in_shards(work).join(F.broadcast(literal_table(spark, firsts, "shard int, first long")), "shard")

@@ -46,6 +46,24 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, folder):
     assert shards.read({"x": (90, 99)}).count() == 0
 
 
+def test_texts_that_differ_only_far_from_their_start_get_cells_of_their_own(spark, folder):
+    url = "format_string('%s://www.site.example/articles/%02d', if(id % 2 = 0, 'http', 'https'), id div 32) AS url"
+    pages = spark.range(1024).selectExpr("id AS doc_id", url)
+    shards = sharding.write_shards(pages, folder.path, ["url"], n_shards=16)
+    assert [row.curve for row in sorted(shards.read().select("url", "curve").distinct().collect())] == list(range(64))
+    wanted = "https://www.site.example/articles/05"
+    assert {file.shard for file in shards.files({"url": (wanted, wanted)}).collect()} == {9}
+
+
+def test_places_do_not_depend_on_the_partitioning(spark, folder):
+    score = "CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') WHEN 2 THEN -0d ELSE hash(id) END AS score"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", score, "date_add(DATE'2024-01-01', int(id % 700)) AS day")
+    first, second = (
+        sharding.write_shards(docs.repartition(n), (folder / str(n)).path, ["score", "day"], 5).read() for n in (1, 7)
+    )
+    assert first.count() == second.count() == 30_000 and first.exceptAll(second).isEmpty()
+
+
 def test_odd_rows_and_a_crowded_cell_are_dealt_evenly(spark, folder):
     rows = [(i, "copy") for i in range(60)] + [(7, "copy")] * 3
     rows += [(None, None, None, None), (70, ""), (71, prose(1, 9000))]
