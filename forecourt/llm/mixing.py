@@ -5,8 +5,8 @@ sums of their sizes tell where each lies in that order. The mix takes the source
 the budget allows, then the start of the order once more, up to the very word at which the budget ends.
 
 A null source is a source like any other. Null and empty texts have size 0 and nothing is taken from
-them. Rows that share a `doc_id`, null included, lie next to each other and count separately. The same
-seed gives the same mix however the input is partitioned.
+them. The key covers id and text, so rows that merely share a `doc_id`, null included, are spread like
+any others. Repeated rows count separately. The same seed gives the same mix however the input is partitioned.
 """
 
 from collections.abc import Mapping, Sequence
@@ -75,7 +75,7 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _cut(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    key = uniform_key(F.lit(recipe.seed), F.col("doc_id"))
+    key = uniform_key(F.lit(recipe.seed), F.col("doc_id"), F.col("text"))
     # Keys are uniform, so equal slices of [0, 1) are even ranges and split a hot source over all tasks.
     ranges = sort_range(F.floor(key * _RANGES_PER_TASK * shuffle_partitions(docs)), group=F.col("source"))
     work = set_aside(docs, doc_id=F.col("doc_id"), key=key, range=ranges, size=word_count(F.col("text")))

@@ -68,5 +68,15 @@ def test_the_mix_holds_exactly_the_planned_words(spark):
     assert found == +planned and {source for source, _ in found} == {"hot", "small"}
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_share_an_id_are_drawn_evenly_and_alike_in_any_order(spark, shared_id):
+    rows = [(shared_id, prose(i, 5 if i % 2 else 15)) for i in range(400)]
+    half = mixing.Recipe(mixing.named_weights({"web": 1}), scale=0.5)
+    mixed = Counter(mixing.mix(document_table(spark, rows), half).collect())
+    assert mixed == Counter(mixing.mix(document_table(spark, rows[::-1]).repartition(5), half).collect())
+    lengths = Counter(len(words(row.text)) for row in mixed)
+    assert 70 < lengths[5] < 130 and 70 < lengths[15] < 130
+
+
 def test_an_empty_table_gives_an_empty_mix(no_documents):
     assert mixing.mix(no_documents, queries.standard_recipe(), epoch_column="epoch").collect() == []
