@@ -30,6 +30,19 @@ from forecourt.llm.workers import batch_udf, valid_text
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16, in order. The tiktoken library splits them off as symbols.
+_RECENT = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 # A worker remembers the ids of this many short pieces, and the verdicts on as many pairs of tokens.
 _REMEMBERED, _SHORT_PIECE = 600_000, 64
 
@@ -131,9 +144,15 @@ class _Codec:
     def _piece_ids(self, piece: str) -> bytes:
         return _packed(self.vocabulary.spell(self.vocabulary.extend([], piece.encode())))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def _split(self, text: str, may_hold_recent: bool = True) -> list[str]:
+        if may_hold_recent:
+            matches = self.pattern.finditer(regex.sub(_RECENT, "\ufffd", text))
+            return [text[match.start() : match.end()] for match in matches]
         # Left to itself, the matcher gives up and takes back the interpreter's lock at every match.
-        pieces = (self.pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        return self.pattern.findall(text, concurrent=False)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pieces = map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _RECENT).to_pylist())
         return _id_lists([b"".join(map(self._known.__getitem__, own)) for own in pieces])
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -143,7 +162,7 @@ class _Codec:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
 
     def _pieces(self, text: str) -> dict[int, bytes]:
-        pieces = [piece.encode() for piece in self.pattern.findall(text)]
+        pieces = [piece.encode() for piece in self._split(text)]
         return dict(zip(accumulate(map(len, pieces), initial=0), pieces, strict=False))
 
     def table(self, text: str, old_table: Sequence[int]) -> list[int]:

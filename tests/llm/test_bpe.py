@@ -45,6 +45,13 @@ def test_odd_texts_equal_tiktoken_and_come_back(spark, tokenizer, library):
     assert decoded == [(text or "").encode() for text in texts]
 
 
+def test_every_code_point_of_the_planes_with_letters_is_split_as_by_tiktoken(spark, tokenizer, library):
+    # A symbol takes the apostrophe into its piece, while a letter or a digit leaves it to the s.
+    probes = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    assert apply_to(spark, tokenizer.encode, texts) == [library.encode_ordinary(text) for text in texts]
+
+
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     lists = [[64], [64, 99_999], [-5], [None], [], None]
     assert apply_to(spark, tokenizer.decode, lists, "array<int>") == [b"a", None, None, None, b"", b""]
