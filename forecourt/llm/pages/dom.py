@@ -46,6 +46,10 @@ _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A generated name such as `c3ad9f` holds words only by accident.
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight significant ones are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 class Node(NamedTuple):
@@ -116,7 +120,8 @@ class _TreeBuilder(HTMLParser):
             self._inline_tags += 1
             self._lead_cues |= 0 if self._pieces or tag in _VOID_TAGS else _cues(names)
             self._link_depth = len(self._open) if tag == "a" and "href" in dict(attrs) else self._link_depth
-        if unshown or tag in BLOCK_TAGS:
+        # An inline element is followed only if it is hidden, or if its end tag could be taken for a hidden one's.
+        if unshown or tag in BLOCK_TAGS or self._open_counts.get(tag):
             self._open.append(_Open(tag, classes, _cues(names), unshown or self._open[-1].unshown))
             self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
@@ -126,6 +131,8 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._link_depth = 0
+        elif tag == "p":
+            self._end_run()
 
     def handle_data(self, data: str) -> None:
         blank = data.isspace()
@@ -134,6 +141,10 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data) if self._link_depth else 0
             self._after_break &= blank
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """A comment ends where browsers end it, at the latest with the page."""
+        return _COMMENT.match(self.rawdata, start).end()
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers read `<![...>` as a comment, where the inherited method raises on most."""
         return self.parse_bogus_comment(start, report)
@@ -173,7 +184,9 @@ class _TreeBuilder(HTMLParser):
         return self._open[depth].node
 
     def close(self) -> None:
-        super().close()
+        """Browsers drop a tag that never ends. The inherited method would show it, and rescan it from every `<`."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         while len(self._open) > 1:
             self._end_element()
         self._end_run()
@@ -186,6 +199,6 @@ def parse(html: str) -> list[Node]:
     such white space, and two in a row end the block. Unclosed and stray tags are tolerated.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.nodes

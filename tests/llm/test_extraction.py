@@ -79,6 +79,27 @@ def test_blocks_of_untidy_markup():
     assert blocks("<div>" * 20_000 + "deep") == ["deep"]
 
 
+def test_a_hidden_element_ends_at_its_own_end_tag():
+    assert blocks("<p>a<span hidden>x<span>y</span>z</span>b<span>c</span>") == ["abc"]
+
+
+def test_the_end_tag_of_a_paragraph_that_a_block_has_closed_still_parts_the_text():
+    assert blocks("<p>a<div>b</div>c</p>d") == list("abcd")
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert blocks(f"a&#{'0' * 5000}66;&#{'1' * 5000};&#{'0' * 5000};c") == ["aB\ufffd\ufffdc"]
+
+
+@pytest.mark.parametrize("start", ["<a ", "<a href='x", "</", "<!--", "<!x", "<?"])
+def test_markup_that_never_ends_is_dropped_however_long(start):
+    assert blocks(f"<p>a{start}") == blocks(f"<p>a{start * 100_001}") == ["a"]
+
+
+def test_text_goes_on_after_odd_comments_and_lone_brackets():
+    assert blocks("a<!-->b<!--->c<!-- <p>x --!>d < e &amp") == ["abcd < e &"]
+
+
 def test_decoding_finds_the_best_consistent_choice():
     draw = random.Random(9)
     for _ in range(200):
