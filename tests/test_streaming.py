@@ -49,6 +49,14 @@ def test_layers_hold_each_row_and_each_rule_count_once(in_waves, folder, duck):
     assert rows(counts) == sorted(duck.sql(QUALITY_RULE_REPORT).fetchall())
 
 
+def test_a_batch_of_more_months_than_open_files_is_stored_by_month(spark, tmp_path, folder):
+    days = [f"2025-{month:02}-04" for month in range(1, 13)]
+    deliver(tmp_path, "car_listings", arrow_table("car_listings", [listing(sale_date=day) for day in days * 3]))
+    layers = Layers(folder)
+    layers.load_bronze(stream_table(spark, tmp_path, "car_listings"))
+    assert [rows(layers.bronze.read([day[:7]]).select("sale_date")) for day in days] == [[(day,)] * 3 for day in days]
+
+
 def test_dealer_totals(spark, data_dir, in_waves, folder, duck):
     dealers = read_table(spark, data_dir, "dim_concession")
     result = in_waves("car_listings", lambda raw: totals.update_dealer_totals(raw, dealers, folder))
