@@ -184,7 +184,7 @@ LISTINGS_DETAIL = Mart(
     build_listings_detail,
     dimensions=("dim_concession", "dim_date"),
     key=("listing_id",),
-    layout=Layout(MONTH_OF_SALE, ("concession_id", "sale_date")),
+    layout=Layout(MONTH_OF_SALE, ("concession_id", "sale_date"), in_place=True),
     revenue="price",
     volume="1",
     row_per_listing=True,
@@ -195,7 +195,7 @@ DAILY_KPIS = Mart(
     build_daily_kpis,
     dimensions=("dim_concession", "dim_date"),
     key=("concession_id", "sale_date"),
-    layout=Layout(MONTH_OF_SALE, ("concession_id", "sale_date")),
+    layout=Layout(MONTH_OF_SALE, ("concession_id", "sale_date"), in_place=True),
 )
 MODEL_PERFORMANCE = Mart(
     "model_performance",

@@ -1,7 +1,9 @@
 """The Spark session, its shared working folder, and running independent writes side by side."""
 
 import os
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +19,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_BROADCAST_BYTES = 32 << 20
+# What one task takes on where it must hold its rows: compressed bytes, and rows of a shuffle partition.
+MAX_TASK_BYTES = 16 << 20
+ROWS_PER_PARTITION = 500_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +38,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Per session and setting, the values of the open `session_settings` blocks, newest first, then the original one.
+_held_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
@@ -118,15 +127,43 @@ def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block. Blocks of several threads may overlap and end in any order."""
+    applied = {}
     try:
+        with _settings_lock:
+            for key, value in settings.items():
+                earlier = _held_settings.get((spark, key)) or [spark.conf.get(key, None)]
+                spark.conf.set(key, value)
+                _held_settings[spark, key], applied[key] = [value, *earlier], value
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in applied.items():
+                values = _held_settings[spark, key]
+                values.remove(value)
+                if len(values) == 1:
+                    del _held_settings[spark, key]
+                if values[0] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, values[0])
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, nb_rows: int = 0) -> Iterator[None]:
+    """Cut the jobs of a block into tasks that can sort or group their rows in memory, however large the table is.
+
+    Spark sizes tasks by compressed bytes, and a listing takes some thirty times those in memory. Given the
+    `nb_rows` to be shuffled, there are also enough partitions for them. A session's finer settings stay.
+    """
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {key: str(min(_as_bytes(spark.conf.get(key)), MAX_TASK_BYTES)) for key in sizes}
+    if (needed := nb_rows // ROWS_PER_PARTITION + 1) >= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(needed)
+    with session_settings(spark, settings):
+        yield
+
+
+def _as_bytes(size: str, default_unit: str = "b") -> int:
+    number, unit = re.match(r"(\d+)([bkmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.sql_text import identifier, quoted
+from forecourt.session import bounded_tasks
 from forecourt.sources.folders import Folder, scratch_folder, unique_name
 from forecourt.sources.tables import FILE_STREAM_OPTIONS, literal_table
 
 # The folders that hold each period's rows. A table without periods has the one period "".
 Periods = Mapping[str, list[str]]
 
+# A row group is the least that a task reads, so it must be well below the size of a bounded task.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 4 << 20}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -26,23 +30,28 @@ class Layout:
     `period` is SQL for the subfolder of a row, such as its month; it must give non-null text that
     is safe in a path. Rows are sorted by `sort_by`, so that reads on those columns skip row groups.
     With `ranged`, which suits columns that are nearly unique, the files of a write do not overlap in them.
+    With `in_place`, which suits large tables, nothing is shuffled: each task sorts and writes the rows it has.
     """
 
     period: str | None = None
     sort_by: tuple[str, ...] = ()
     ranged: bool = False
+    in_place: bool = False
 
     def write(self, df: DataFrame, folder: Folder) -> None:
         partition = []
         if self.period:
             df, partition = df.withColumn("period", F.expr(self.period)), ["period"]
         order = [*partition, *self.sort_by]
-        if self.ranged:
+        if self.in_place:
+            df = df.sortWithinPartitions(*order)
+        elif self.ranged:
             df = df.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.sort_by:
             # Unlike a repartition, a rebalance splits a hot value over several tasks.
             df = df.hint("rebalance", *partition, self.sort_by[0]).sortWithinPartitions(*order)
-        df.write.partitionBy(*partition).parquet(folder.path)
+        with bounded_tasks(df.sparkSession):
+            df.write.partitionBy(*partition).options(**_FILE_OPTIONS).parquet(folder.path)
 
     def periods_in(self, df: DataFrame) -> list[str]:
         return sorted(row[0] for row in df.selectExpr(self.period).distinct().collect())
