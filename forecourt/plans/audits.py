@@ -22,7 +22,7 @@ from forecourt.plans.marts import (
     compute_mart,
     with_sale_month,
 )
-from forecourt.session import materialize
+from forecourt.session import bounded_tasks, materialize
 from forecourt.sources.tables import read_table
 
 _REVENUE_COLUMNS = {
@@ -77,7 +77,10 @@ def dimension_mismatches(listings: DataFrame, dealers: DataFrame, models: DataFr
 
 
 def mart_key_violations(marts: Mapping[Mart, DataFrame]) -> DataFrame:
-    """The null and repeated keys of each mart, written out as text."""
+    """The null and repeated keys of each mart, written out as text.
+
+    Nearly every key is distinct, so a task holds as many as it reads. They are counted at once, in bounded tasks.
+    """
 
     def listed(mart: Mart) -> DataFrame:
         values = ", ".join(f"coalesce(string({name}), '<null>')" for name in mart.key)
@@ -85,7 +88,9 @@ def mart_key_violations(marts: Mapping[Mart, DataFrame]) -> DataFrame:
             f"{quoted(mart.name)} AS mart", f"concat_ws('|', {values}) AS key_text", "nb_rows", "has_null"
         )
 
-    return union_all(map(listed, marts))
+    violations = union_all(map(listed, marts))
+    with bounded_tasks(violations.sparkSession):
+        return materialize(violations)
 
 
 def reconcile(
@@ -159,8 +164,10 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that keep mart rows out of the serving snapshots."""
     keys = ["listing_id", "sale_date", "concession_id", "group_id", *MODEL_COLUMNS]
-    listings = _stored_once(read_clean_listings(spark, data_dir), keys)
-    return mart_key_violations(_compute_marts(spark, data_dir, listings))
+    with bounded_tasks(spark):
+        listings = _stored_once(read_clean_listings(spark, data_dir), keys)
+    with bounded_tasks(spark, listings.count()):
+        return mart_key_violations(_compute_marts(spark, data_dir, listings))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Large tables are neither shuffled whole nor held in few tasks. The listings are made up for the tests."""
 
 from contextlib import ExitStack
+from re import search
 from threading import Lock
 
 import pyarrow.parquet as pq
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt import session
 from forecourt.jobs import refresh
+from forecourt.plans import audits
 from forecourt.plans.calendar import build_calendar
 from forecourt.plans.listings import clean
 from forecourt.plans.marts import DAILY_KPIS, LISTINGS_DETAIL
 from forecourt.session import session_settings
 from forecourt.warehouse import Warehouse
-from tests.support import dealer, frame, listing, plan_of
+from tests.support import arrow_table, dealer, deliver, frame, listing, plan_of, rows
 
 
 @pytest.fixture
@@ -78,3 +80,11 @@ def test_a_setting_lasts_until_the_last_overlapping_block_ends(spark):
         first.close()
         assert spark.conf.get(key, None) == "1"
     assert spark.conf.get(key, None) is None
+
+
+def test_more_keys_are_counted_in_more_partitions(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    deliver(tmp_path, "car_listings", history(spark, 200, listing_id="string(id % 199)").toArrow())
+    deliver(tmp_path, "dim_concession", arrow_table("dim_concession", [dealer("CON-000", "GRP-01")]))
+    assert rows(audits.snapshot_key_violations(spark, tmp_path)) == [("listings_detail", "0", 2, False)]
+    assert search(r"hashpartitioning\(listing_id#\d+, 21\)", last_plan(written, "/step-"))
