@@ -12,7 +12,7 @@ from forecourt.plans.marts import LISTINGS_DETAIL, MARTS, Mart, compute_mart
 from forecourt.security.mapping import create_mapping_if_absent, upsert_grants
 from forecourt.security.roles import totals_per_role
 from forecourt.security.views import create_views, role_snapshots
-from forecourt.session import broadcast_if_small, materialize, run_each
+from forecourt.session import bounded_tasks, broadcast_if_small, materialize, run_each
 from forecourt.sources.stored import Layout, Periods, Version
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
@@ -32,16 +32,17 @@ def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
     if copied == notes:
         snapshot.register()
         return
-    # If an earlier run stopped between its two writes, the refused rows no longer describe the snapshot.
-    if not copied or set_aside.notes() != copied:
-        months, rows = None, source.read()
-        violations = materialize(key_violations(rows, mart.key))
-    elif not mart.key_spans_months:
-        months = version.changed_since(copied["mart_periods"])
-        rows = source.read(months)
-        violations = materialize(key_violations(rows, mart.key))
-    else:
-        months, rows, violations = _changes_across_months(warehouse, mart, version, copied["mart_periods"])
+    with bounded_tasks(warehouse.spark, source.read().count()):
+        # If an earlier run stopped between its two writes, the refused rows no longer describe the snapshot.
+        if not copied or set_aside.notes() != copied:
+            months, rows = None, source.read()
+            violations = materialize(key_violations(rows, mart.key))
+        elif not mart.key_spans_months:
+            months = version.changed_since(copied["mart_periods"])
+            rows = source.read(months)
+            violations = materialize(key_violations(rows, mart.key))
+        else:
+            months, rows, violations = _changes_across_months(warehouse, mart, version, copied["mart_periods"])
     accepted, refused = split_by_violations(rows, violations, mart.key)
     set_aside.extend(refused, months, notes)
     snapshot.extend(accepted, months, notes)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql_text import all_of, any_of
-from forecourt.session import materialize
+from forecourt.operators.sieve import sift_by_keys
+from forecourt.session import fits_broadcast, materialize
 
 _SALTS = 1024
 
@@ -104,11 +105,18 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def split_by_violations(df: DataFrame, violations: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of `df` with a sound key, and the rows behind its `key_violations`."""
-    incomplete = _has_null(key)
+    """The rows of `df` with a sound key, and the rows behind its `key_violations`.
+
+    The bad keys are broadcast. If they are too many for that, only the rows that may have one are shuffled.
+    """
+    incomplete, bad_keys = _has_null(key), violations.select(*key)
     complete = df.where(f"NOT ({incomplete})")
-    accepted = complete.join(violations, list(key), "left_anti")
-    refused = df.where(incomplete).unionByName(complete.join(violations, list(key), "left_semi"))
+    if fits_broadcast(bad_keys):
+        sound, suspects, bad_keys = complete.limit(0), complete, bad_keys.hint("broadcast")
+    else:
+        sound, suspects = sift_by_keys(complete, bad_keys, key)
+    accepted = sound.unionByName(suspects.join(bad_keys, list(key), "left_anti"))
+    refused = df.where(incomplete).unionByName(suspects.join(bad_keys, list(key), "left_semi"))
     return accepted.select(*df.columns), refused
 
 

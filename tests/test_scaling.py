@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt import session
 from forecourt.jobs import refresh
+from forecourt.operators import keyed, sieve
 from forecourt.plans import audits
 from forecourt.plans.calendar import build_calendar
 from forecourt.plans.listings import clean
@@ -88,3 +89,20 @@ def test_more_keys_are_counted_in_more_partitions(spark, tmp_path, written, monk
     deliver(tmp_path, "dim_concession", arrow_table("dim_concession", [dealer("CON-000", "GRP-01")]))
     assert rows(audits.snapshot_key_violations(spark, tmp_path)) == [("listings_detail", "0", 2, False)]
     assert search(r"hashpartitioning\(listing_id#\d+, 21\)", last_plan(written, "/step-"))
+
+
+def test_a_sieve_misses_no_key_and_suspects_few_others(spark):
+    others, suspects = sieve.sift_by_keys(spark.range(200_000), spark.range(0, 200_000, 4), ["id"])
+    assert others.where("id % 4 = 0").isEmpty()
+    assert 50_000 <= suspects.count() == 200_000 - others.count() < 50_100
+
+
+@pytest.mark.parametrize("saturated", [False, True])
+def test_bad_keys_too_many_to_broadcast_are_refused_exactly(spark, monkeypatch, saturated):
+    monkeypatch.setattr(keyed, "fits_broadcast", lambda df: False)
+    if saturated:
+        monkeypatch.setattr(sieve, "_WORD", "(_hash & 1)")
+    table = spark.range(1000).selectExpr("nullif(id % 900, 500) AS key", "id")
+    accepted, refused = keyed.split_by_violations(table, keyed.key_violations(table, ["key"]), ["key"])
+    assert rows(accepted) == [(n, n) for n in range(100, 900) if n != 500]
+    assert rows(refused.select("id")) == list(zip([*range(100), 500, *range(900, 1000)]))
