@@ -61,9 +61,10 @@ def export_history(warehouse: Warehouse, raw: DataFrame) -> int:
     """Replace the landed sales by the latest row of each listing, unvalidated. Returns the number of rows.
 
     A new load starts first, or the next update would add the new files to the rows of the old ones.
+    The files are compressed, since as plain text they would outweigh all tables of the warehouse together.
     """
     warehouse.start_new_load()
-    return warehouse.landing.replace_all(with_sale_date(latest_per_listing(raw)))
+    return warehouse.landing.replace_all(with_sale_date(latest_per_listing(raw)), compressed=True)
 
 
 def publish_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None = None) -> DataFrame:

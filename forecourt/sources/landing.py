@@ -40,6 +40,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# One task reads a compressed file whole, so its length is bounded.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _DATE_FOLDER = "(?:^|/)sale_date=([^/]*)/"
@@ -93,11 +95,14 @@ class LandingFolder:
         self.finish_replacements()
         return _days_in(self.sales)
 
-    def replace_all(self, listings: DataFrame) -> int:
-        """Make the listings the whole content of `sales/`, and count them. Null dates share one folder."""
+    def replace_all(self, listings: DataFrame, compressed: bool = False) -> int:
+        """Make the listings the whole content of `sales/`, and count them. Null dates share one folder.
+
+        If `compressed`, the files are `*.csv.gz`, which every read of the folder takes like plain ones.
+        """
         self.finish_replacements()
         with self.folder.staged("sales") as staging:
-            nb_rows = _write_by_day(listings, staging)
+            nb_rows = _write_by_day(listings, staging, compressed)
             if self.folder.holds("sales"):
                 self.folder.rename("sales", unique_name("_replaced"))
         return nb_rows
@@ -213,11 +218,11 @@ def _as_text(listings: DataFrame, columns: Iterable[str]) -> DataFrame:
     return listings.selectExpr(*[f"string({name}) AS {name}" for name in columns])
 
 
-def _write(rows: DataFrame, folder: Folder, partition: Sequence[str] = ()) -> int:
+def _write(rows: DataFrame, folder: Folder, partition: Sequence[str] = (), compressed: bool = False) -> int:
     """Write text columns as CSV and count the rows. Only if some hold a line break are they read again, for those."""
 
     def save(part: DataFrame, target: Folder) -> None:
-        part.write.partitionBy(*partition).options(**_CSV_OPTIONS).csv(target.path)
+        part.write.partitionBy(*partition).options(**_CSV_OPTIONS, **(_COMPRESSED if compressed else {})).csv(target.path)
 
     is_broken, seen = has_line_break(f"concat_ws('', {', '.join(rows.columns)})"), Observation()
     counted = rows.hint("rebalance", *partition).withColumn("_broken", F.expr(is_broken))
@@ -232,9 +237,10 @@ def _write(rows: DataFrame, folder: Folder, partition: Sequence[str] = ()) -> in
     return seen.get["nb_rows"]
 
 
-def _write_by_day(listings: DataFrame, folder: Folder) -> int:
+def _write_by_day(listings: DataFrame, folder: Folder, compressed: bool = False) -> int:
     """Write one file per day, or several where a day is large, and count the rows."""
-    return _write(_as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE}), folder, ["sale_date"])
+    rows = _as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE})
+    return _write(rows, folder, ["sale_date"], compressed)
 
 
 def _days_in(sales: Folder) -> list[date]:

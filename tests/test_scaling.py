@@ -1,6 +1,8 @@
 """Large tables are neither shuffled whole nor held in few tasks. The listings are made up for the tests."""
 
 from contextlib import ExitStack
+from gzip import decompress
+from pathlib import Path
 from re import search
 from threading import Lock
 
@@ -9,15 +11,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt import session
-from forecourt.jobs import refresh
+from forecourt.jobs import exports, refresh
 from forecourt.operators import keyed, sieve
 from forecourt.plans import audits
 from forecourt.plans.calendar import build_calendar
 from forecourt.plans.listings import clean
 from forecourt.plans.marts import DAILY_KPIS, LISTINGS_DETAIL
 from forecourt.session import session_settings
+from forecourt.sources.landing import HISTORY_LAYOUT
 from forecourt.warehouse import Warehouse
-from tests.support import arrow_table, dealer, deliver, frame, listing, plan_of, rows
+from tests.support import arrow_table, dealer, deliver, frame, land, listing, plan_of, rows
 
 
 @pytest.fixture
@@ -106,3 +109,13 @@ def test_bad_keys_too_many_to_broadcast_are_refused_exactly(spark, monkeypatch,
     accepted, refused = keyed.split_by_violations(table, keyed.key_violations(table, ["key"]), ["key"])
     assert rows(accepted) == [(n, n) for n in range(100, 900) if n != 500]
     assert rows(refused.select("id")) == list(zip([*range(100), 500, *range(900, 1000)]))
+
+
+def test_the_history_lands_compressed_and_loads_beside_plain_files(spark, warehouse):
+    exports.export_history(warehouse, history(spark, 3, brand=r"if(id = 0, 'two\nlines', ' é, ')"))
+    files = Path(warehouse.landing.sales.path).glob("sale_date=2025-10-04/*.csv.gz")
+    assert [decompress(path.read_bytes()).decode().splitlines()[0] for path in files] == [",".join(HISTORY_LAYOUT)] * 2
+    land(warehouse.landing, {"sales/sale_date=2025-10-04/late.csv": "listing_id,price,km\n3,1,0"})
+    warehouse.layers().load_landed(warehouse.landing)
+    loaded = warehouse.layers().silver.read().select("listing_id", "brand")
+    assert rows(loaded) == [("0", "two\nlines"), ("1", " é, "), ("2", " é, "), ("3", None)]
