@@ -45,18 +45,21 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return top_per_key(df, key, order, 1, "_place").drop("_place")
 
 
-def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str, range_rows: int = 200_000) -> DataFrame:
     """Number the rows of each non-null `group` from 1 in `order`, which should be nearly unique, in the column `name`.
 
-    Rows are cut into ranges, and each range numbers its own rows from the count of those before it.
-    No task sees a whole group.
+    Rows are cut into ranges of about `range_rows`, and each range numbers its own rows from the count of
+    those before it. No task sees a whole large group.
     """
+    # Left to itself, Spark merges partitions by their compressed bytes, and sorted keys compress very well.
+    nb_ranges = df.count() // range_rows + 1
     # Spark samples the bounds of its ranges anew in every job, so they are fixed by storing them.
-    ranged = materialize(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(nb_ranges, group, *order).withColumn("_range", F.spark_partition_id()))
     before = F.sum("count").over(Window.partitionBy(group).orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy(group, "_range").count().select(group, "_range", before.alias("_before"))
-    number = F.col("_before") + F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
-    return ranged.join(offsets, [group, "_range"]).withColumn(name, number).drop("_range", "_before")
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    placed = ranged.repartition(nb_ranges, group, "_range").withColumn(name, place).join(offsets, [group, "_range"])
+    return placed.withColumn(name, F.col("_before") + F.col(name)).drop("_range", "_before")
 
 
 def number_copies(df: DataFrame, name: str, chunk: int = 100_000) -> DataFrame:

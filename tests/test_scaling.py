@@ -1,5 +1,6 @@
 """Large tables are neither shuffled whole nor held in few tasks. The listings are made up for the tests."""
 
+from collections import Counter
 from contextlib import ExitStack
 from gzip import decompress
 from pathlib import Path
@@ -119,3 +120,11 @@ def test_the_history_lands_compressed_and_loads_beside_plain_files(spark, wareho
     warehouse.layers().load_landed(warehouse.landing)
     loaded = warehouse.layers().silver.read().select("listing_id", "brand")
     assert rows(loaded) == [("0", "two\nlines"), ("1", " é, "), ("2", " é, "), ("3", None)]
+
+
+def test_more_rows_are_numbered_by_more_tasks(spark):
+    table = spark.range(6000).selectExpr("if(id < 10, 'small', 'large') AS audience", "id")
+    numbered = keyed.number_rows(table, "audience", ["id"], "row_no", range_rows=100)
+    found = rows(numbered.selectExpr("id", "row_no", "spark_partition_id()"))
+    assert [row_no for _, row_no, _ in found] == [*range(1, 11), *range(1, 5991)]
+    assert max(Counter(task for *_, task in found).values()) < 1000
