@@ -32,9 +32,10 @@ def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
     if copied == notes:
         snapshot.register()
         return
+    keeps_months = copied and copied["mart_periods"].keys() - version.rewritten_since(copied["mart_periods"])
     with bounded_tasks(warehouse.spark, source.read().count()):
         # If an earlier run stopped between its two writes, the refused rows no longer describe the snapshot.
-        if not copied or set_aside.notes() != copied:
+        if not keeps_months or set_aside.notes() != copied:
             months, rows = None, source.read()
             violations = materialize(key_violations(rows, mart.key))
         elif not mart.key_spans_months:
@@ -81,7 +82,9 @@ def refresh_snapshots(warehouse: Warehouse) -> DataFrame:
     """Replace the existing snapshots, and report per mart the rows before and after and the keys added and removed."""
     before = {mart: warehouse.table(mart.snapshot_name).current() for mart in MARTS}
     publish_snapshots(warehouse)
-    return union_all(_changes(warehouse, mart, before[mart]) for mart in MARTS)
+    # The comparison groups every key, so it is run here, where its tasks can be kept small.
+    with bounded_tasks(warehouse.spark, warehouse.read(LISTINGS_DETAIL.name).count()):
+        return materialize(union_all(_changes(warehouse, mart, before[mart]) for mart in MARTS))
 
 
 def _changes(warehouse: Warehouse, mart: Mart, before: Version) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt import session
-from forecourt.jobs import exports, refresh
+from forecourt.jobs import exports, refresh, serving
 from forecourt.operators import keyed, sieve
 from forecourt.plans import audits
 from forecourt.plans.calendar import build_calendar
@@ -128,3 +128,14 @@ def test_more_rows_are_numbered_by_more_tasks(spark):
     found = rows(numbered.selectExpr("id", "row_no", "spark_partition_id()"))
     assert [row_no for _, row_no, _ in found] == [*range(1, 11), *range(1, 5991)]
     assert max(Counter(task for *_, task in found).values()) < 1000
+
+
+def test_a_rebuilt_mart_is_checked_once_and_compared_in_enough_partitions(spark, warehouse, written, monkeypatch):
+    refresh.store_marts(warehouse, clean(history(spark, 150)))
+    serving.publish_snapshots(warehouse)
+    refresh.store_marts(warehouse, clean(history(spark, 200, listing_id="string(id % 199)")))
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(serving, "_changes_across_months", lambda *_: pytest.fail("No stored month is left to probe"))
+    assert ("listings_detail", 150, 198, 2, 49, 1) in rows(serving.refresh_snapshots(warehouse))
+    plan = last_plan(written, "/step-")
+    assert "was_in" in plan and search(r"hashpartitioning\(listing_id#\d+, 21\)", plan)
