@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS
 from forecourt.operators.keyed import first_per_key, replace_by_key
+from forecourt.operators.sieve import sift_by_keys
 from forecourt.plans.listings import clean, latest_per_listing
 from forecourt.plans.marts import MONTH_OF_SALE
-from forecourt.session import materialize
+from forecourt.session import bounded_tasks, materialize
 from forecourt.sources.archive import file_listings
 from forecourt.sources.folders import Folder, scratch_folder
 from forecourt.sources.stored import Layout, VersionedTable
@@ -27,15 +28,17 @@ def merge_corrections(table: VersionedTable, files: DataFrame) -> DataFrame:
 
     Of several lines for one id, the last to arrive wins, then the greatest path, then the last line.
     Only the months that gain or lose a row are rewritten. Of the others just the ids are read, and
-    a delivery of ordinary size is broadcast to them.
+    a delivery of ordinary size is broadcast to them. A larger one shuffles only the rows that it may replace.
     """
     latest_first = [F.desc("arrived_at"), F.desc("file_path"), F.desc("line_no")]
     lines = clean(file_listings(files))
-    winners = materialize(first_per_key(lines, ["listing_id"], latest_first).select(*LISTING_COLUMNS))
-    replaced = materialize(table.read().select("listing_id", "sale_date").join(winners, "listing_id", "left_semi"))
+    with bounded_tasks(table.spark, table.read().count()):
+        winners = materialize(first_per_key(lines, ["listing_id"], latest_first).select(*LISTING_COLUMNS))
+        replaced = materialize(table.read().select("listing_id", "sale_date").join(winners, "listing_id", "left_semi"))
 
     months = table.layout.periods_in(replaced.unionByName(winners.select(*replaced.columns)))
-    table.replace(replace_by_key(table.read(months), winners, ["listing_id"]), months)
+    kept, suspects = sift_by_keys(table.read(months), replaced, ["listing_id"])
+    table.replace(kept.unionByName(replace_by_key(suspects, winners, ["listing_id"])), months)
 
     updated = replaced.selectExpr("listing_id", "'updated' AS outcome")
     return winners.select("listing_id").join(updated, "listing_id", "left").fillna({"outcome": "inserted"})

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt import session
-from forecourt.jobs import exports, refresh, serving
+from forecourt.jobs import corrections, exports, refresh, serving
 from forecourt.operators import keyed, sieve
 from forecourt.plans import audits
 from forecourt.plans.calendar import build_calendar
@@ -139,3 +139,18 @@ def test_a_rebuilt_mart_is_checked_once_and_compared_in_enough_partitions(spark,
     assert ("listings_detail", 150, 198, 2, 49, 1) in rows(serving.refresh_snapshots(warehouse))
     plan = last_plan(written, "/step-")
     assert "was_in" in plan and search(r"hashpartitioning\(listing_id#\d+, 21\)", plan)
+
+
+def test_a_merge_joins_only_the_rows_that_it_may_replace(spark, folder, monkeypatch):
+    joined = []
+
+    def watch(target, source, key):
+        joined.extend(rows(target.select(*key)))
+        return keyed.replace_by_key(target, source, key)
+
+    monkeypatch.setattr(corrections, "replace_by_key", watch)
+    table = corrections.current_listings(folder, history(spark, 100))
+    delivery = {"file_path": "sales/sale_date=2025-10-04/a.csv", "content": "listing_id,price,km\n7,1,0\nnew,2,0"}
+    outcomes = corrections.merge_corrections(table, frame(spark, "landing_files", [delivery]))
+    assert rows(outcomes) == [("7", "updated"), ("new", "inserted")] and joined == [("7",)]
+    assert rows(table.read().selectExpr("count(*)", "sum(price)")) == [(101, 990_003)]
