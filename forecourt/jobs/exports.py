@@ -13,6 +13,7 @@ from forecourt.plans.calendar import build_calendar
 from forecourt.plans.listings import latest_per_listing, with_integers, with_sale_date
 from forecourt.session import materialize, run_each
 from forecourt.sources.landing import LandingFolder
+from forecourt.sources.stored import fills_files
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 
@@ -62,9 +63,11 @@ def export_history(warehouse: Warehouse, raw: DataFrame) -> int:
 
     A new load starts first, or the next update would add the new files to the rows of the old ones.
     The files are compressed, since as plain text they would outweigh all tables of the warehouse together.
+    Rows are shuffled by day only if they would otherwise make many tiny files.
     """
     warehouse.start_new_load()
-    return warehouse.landing.replace_all(with_sale_date(latest_per_listing(raw)), compressed=True)
+    in_place = fills_files(raw, "sale_date")
+    return warehouse.landing.replace_all(with_sale_date(latest_per_listing(raw)), compressed=True, in_place=in_place)
 
 
 def publish_history(warehouse: Warehouse, data_dir: str, calendar_end: date | None = None) -> DataFrame:

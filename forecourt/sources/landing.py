@@ -42,6 +42,8 @@ _CSV_OPTIONS = {
 }
 # One task reads a compressed file whole, so its length is bounded.
 _COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 500_000}
+# A task keeps a file open for each of its days. Only beyond this many does Spark sort its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _DATE_FOLDER = "(?:^|/)sale_date=([^/]*)/"
@@ -95,14 +97,15 @@ class LandingFolder:
         self.finish_replacements()
         return _days_in(self.sales)
 
-    def replace_all(self, listings: DataFrame, compressed: bool = False) -> int:
+    def replace_all(self, listings: DataFrame, compressed: bool = False, in_place: bool = False) -> int:
         """Make the listings the whole content of `sales/`, and count them. Null dates share one folder.
 
         If `compressed`, the files are `*.csv.gz`, which every read of the folder takes like plain ones.
+        With `in_place` the rows of a day are not gathered first: each task writes files of its own.
         """
         self.finish_replacements()
         with self.folder.staged("sales") as staging:
-            nb_rows = _write_by_day(listings, staging, compressed)
+            nb_rows = _write_by_day(listings, staging, compressed, in_place)
             if self.folder.holds("sales"):
                 self.folder.rename("sales", unique_name("_replaced"))
         return nb_rows
@@ -218,14 +221,18 @@ def _as_text(listings: DataFrame, columns: Iterable[str]) -> DataFrame:
     return listings.selectExpr(*[f"string({name}) AS {name}" for name in columns])
 
 
-def _write(rows: DataFrame, folder: Folder, partition: Sequence[str] = (), compressed: bool = False) -> int:
+def _write(
+    rows: DataFrame, folder: Folder, partition: Sequence[str] = (), compressed: bool = False, in_place: bool = False
+) -> int:
     """Write text columns as CSV and count the rows. Only if some hold a line break are they read again, for those."""
 
     def save(part: DataFrame, target: Folder) -> None:
-        part.write.partitionBy(*partition).options(**_CSV_OPTIONS, **(_COMPRESSED if compressed else {})).csv(target.path)
+        options = _CSV_OPTIONS | (_COMPRESSED if compressed else {})
+        with session_settings(part.sparkSession, _OPEN_FILES):
+            part.write.partitionBy(*partition).options(**options).csv(target.path)
 
     is_broken, seen = has_line_break(f"concat_ws('', {', '.join(rows.columns)})"), Observation()
-    counted = rows.hint("rebalance", *partition).withColumn("_broken", F.expr(is_broken))
+    counted = (rows if in_place else rows.hint("rebalance", *partition)).withColumn("_broken", F.expr(is_broken))
     counted = counted.observe(seen, F.expr("count(*) AS nb_rows"), F.expr("count_if(_broken) AS nb_broken"))
     save(counted.where("NOT _broken").drop("_broken"), folder)
     if seen.get["nb_broken"]:
@@ -237,10 +244,10 @@ def _write(rows: DataFrame, folder: Folder, partition: Sequence[str] = (), compr
     return seen.get["nb_rows"]
 
 
-def _write_by_day(listings: DataFrame, folder: Folder, compressed: bool = False) -> int:
-    """Write one file per day, or several where a day is large, and count the rows."""
+def _write_by_day(listings: DataFrame, folder: Folder, compressed: bool = False, in_place: bool = False) -> int:
+    """Write one file per day, or several where a day is large or written in place, and count the rows."""
     rows = _as_text(listings, LISTING_COLUMNS).fillna({"sale_date": UNKNOWN_DATE})
-    return _write(rows, folder, ["sale_date"], compressed)
+    return _write(rows, folder, ["sale_date"], compressed, in_place)
 
 
 def _days_in(sales: Folder) -> list[date]:

@@ -21,6 +21,7 @@ Periods = Mapping[str, list[str]]
 
 # A row group is the least that a task reads, so it must be well below the size of a bounded task.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 4 << 20}
+MIN_ROWS_PER_FILE = 2000
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,12 @@ class Layout:
         return sorted(row[0] for row in df.selectExpr(self.period).distinct().collect())
 
 
+def fills_files(df: DataFrame, period: str) -> bool:
+    """Whether tasks that each write their own rows, a file per `period`, would make files of a fair mean size."""
+    files = df.selectExpr("spark_partition_id() AS task", f"{period} AS period").groupBy("task", "period").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
     """The name under which SQL users find a table, and what the catalog tells them about it."""

@@ -154,3 +154,11 @@ def test_a_merge_joins_only_the_rows_that_it_may_replace(spark, folder, monkeypa
     outcomes = corrections.merge_corrections(table, frame(spark, "landing_files", [delivery]))
     assert rows(outcomes) == [("7", "updated"), ("new", "inserted")] and joined == [("7",)]
     assert rows(table.read().selectExpr("count(*)", "sum(price)")) == [(101, 990_003)]
+
+
+@pytest.mark.parametrize(("nb_days", "is_gathered"), [(2, False), (20, True)])
+def test_the_history_is_shuffled_by_day_only_to_avoid_tiny_files(spark, warehouse, written, nb_days, is_gathered):
+    raw = history(spark, 10_000, sale_date=f"concat('2025-10-', 10 + id % {nb_days})")
+    assert exports.export_history(warehouse, raw) == 10_000
+    assert ("REBALANCE" in last_plan(written, "/landing/")) == is_gathered
+    assert rows(warehouse.landing.read_history()) == rows(raw.drop("arrived_at"))
