@@ -11,7 +11,7 @@ from forecourt.operators.aggregates import summarize
 from forecourt.operators.keyed import union_all
 from forecourt.plans.deliveries import infer_schema
 from forecourt.plans.marts import MARTS, Mart
-from forecourt.session import run_each
+from forecourt.session import broadcast_if_room, run_each
 from forecourt.streaming.layers import Layers
 from forecourt.warehouse import Warehouse
 
@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 
 
 def _build(warehouse: Warehouse, mart: Mart, listings: DataFrame) -> DataFrame:
-    return mart.build(listings, *map(warehouse.read, mart.dimensions))
+    """A mart with a row per listing joins whole listings, which stay where they are while the dimensions fit."""
+    dimensions = map(warehouse.read, mart.dimensions)
+    return mart.build(listings, *(map(broadcast_if_room, dimensions) if mart.row_per_listing else dimensions))
 
 
 def store_marts(warehouse: Warehouse, listings: DataFrame) -> None:

@@ -2,8 +2,8 @@
 
 The aggregated marts sum listings per dealer before they join the dealer table, so a dealer with a
 third of all rows costs the join no more than any other. The dealer table grows with the network
-and is never forced into a broadcast: Spark broadcasts it while it is small, and beyond that splits
-a hot dealer in its adaptive skew join.
+and is not forced into a broadcast here: unless the caller has measured and marked it, Spark
+broadcasts it while it is small, and beyond that splits a hot dealer in its adaptive skew join.
 """
 
 from collections.abc import Callable

@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_DIMENSION_BYTES = 512 << 20
 # What one task takes on where it must hold its rows: compressed bytes, and rows of a shuffle partition.
 MAX_TASK_BYTES = 16 << 20
 ROWS_PER_PARTITION = 500_000
@@ -105,6 +106,17 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return stored.hint("broadcast") if fits_broadcast(stored, max_bytes) else stored
 
 
+def broadcast_if_room(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast join if it takes at most a twelfth of the smallest heap.
+
+    This suits a dimension whose join would otherwise shuffle a far larger table.
+    """
+    context = stored.sparkSession.sparkContext
+    holders = ["driver"] if re.fullmatch(r"local(\[.*])?", context.master) else ["driver", "executor"]
+    heap = min(_as_bytes(context.getConf().get(f"spark.{holder}.memory", "1g"), "m") for holder in holders)
+    return stored.hint("broadcast") if fits_broadcast(stored, min(heap // 12, MAX_DIMENSION_BYTES)) else stored
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share out rows that are few bytes now but are about to be multiplied, over all cores."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)

@@ -162,3 +162,16 @@ def test_the_history_is_shuffled_by_day_only_to_avoid_tiny_files(spark, warehous
     assert exports.export_history(warehouse, raw) == 10_000
     assert ("REBALANCE" in last_plan(written, "/landing/")) == is_gathered
     assert rows(warehouse.landing.read_history()) == rows(raw.drop("arrived_at"))
+
+
+@pytest.mark.parametrize("has_room", [True, False])
+def test_listings_are_shuffled_by_dealer_only_if_the_dealers_do_not_fit(
+    spark, warehouse, written, monkeypatch, has_room
+):
+    if not has_room:
+        monkeypatch.setattr(session, "MAX_DIMENSION_BYTES", 10)
+    stored = session.materialize(clean(history(spark, 20)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        refresh.store_marts(warehouse, stored)
+    assert ("hashpartitioning(concession_id" not in last_plan(written, "/listings_detail/")) == has_room
+    assert ("listings_detail", "GRP-01", "Groupe GRP-01", 20, 200_000) in rows(refresh.group_totals(warehouse))
