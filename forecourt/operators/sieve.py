@@ -22,6 +22,13 @@ def sift_by_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[Da
     return _sift(df, key, keys.select(F.xxhash64(*key).alias("_hash")))
 
 
+def sift_repeats(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` surely occurs once, and the suspects. Null equals null. Only hashes are shuffled."""
+    counts = df.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    with bounded_tasks(df.sparkSession, df.count()):
+        return _sift(df, key, counts.where("count > 1"))
+
+
 def _sift(df: DataFrame, key: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     with bounded_tasks(df.sparkSession):
         marks = materialize(hashes.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BITS}) AS _marks")))

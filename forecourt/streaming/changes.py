@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from forecourt.domain import LISTING_COLUMNS, listing_schema
 from forecourt.operators.keyed import join_null_safe, replace_by_key
+from forecourt.operators.sieve import sift_repeats
 from forecourt.security.mapping import GRANT_COLUMNS, GRANT_KEY, create_mapping_if_absent, latest_changes
-from forecourt.session import broadcast_if_small, materialize
+from forecourt.session import bounded_tasks, broadcast_if_small, materialize
 from forecourt.sources.folders import Folder, scratch_folder
-from forecourt.sources.stored import Layout, StreamTable, VersionedTable, scratch_table
+from forecourt.sources.stored import Layout, StreamTable, VersionedTable, fills_files, scratch_table
 from forecourt.sources.tables import literal_table, read_table, stream_table
 from forecourt.streaming.runs import drain
 
@@ -30,16 +31,26 @@ def append_unseen_listings(raw: DataFrame, folder: Folder) -> DataFrame:
 
     Copies may be any time apart, so the memory of seen rows can never be trimmed. It is the table
     itself, kept by day with a hash of each row. Unlike a streaming `dropDuplicates`, this also
-    collapses a flood of copies before they are shuffled to one task.
+    collapses a flood of copies before they are shuffled to one task. Within a batch, only rows that
+    may have a copy are compared. The first batch, which holds the whole backlog, is shuffled by day
+    only if it would otherwise make many tiny files.
     """
-    table = StreamTable(folder, f"{listing_schema()}, row_hash bigint", Layout(_CLAIMED_DAY, ("sale_date", "row_hash")))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("row_hash", F.xxhash64(*LISTING_COLUMNS))
-        table.append(_unseen(materialize(rows), table) if table.exists() else rows, batch_id)
+    def table(in_place: bool = False) -> StreamTable:
+        layout = Layout(_CLAIMED_DAY, ("sale_date", "row_hash"), in_place=in_place)
+        return StreamTable(folder, f"{listing_schema()}, row_hash bigint", layout)
 
-    drain(raw.select(*LISTING_COLUMNS), folder / "_checkpoint", append)
-    return table.read().drop("row_hash")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        single, suspects = sift_repeats(batch, LISTING_COLUMNS)
+        rows = single.unionByName(suspects.distinct()).withColumn("row_hash", F.xxhash64(*LISTING_COLUMNS))
+        if table().exists():
+            table().append(_unseen(materialize(rows), table()), batch_id)
+        else:
+            table(in_place=fills_files(batch, _CLAIMED_DAY)).append(rows, batch_id)
+
+    with bounded_tasks(raw.sparkSession):
+        drain(raw.select(*LISTING_COLUMNS), folder / "_checkpoint", append)
+    return table().read().drop("row_hash")
 
 
 def apply_mapping_changes(changes: DataFrame, mapping: VersionedTable) -> None:

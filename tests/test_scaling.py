@@ -20,6 +20,8 @@ from forecourt.plans.listings import clean
 from forecourt.plans.marts import DAILY_KPIS, LISTINGS_DETAIL
 from forecourt.session import session_settings
 from forecourt.sources.landing import HISTORY_LAYOUT
+from forecourt.sources.tables import stream_table
+from forecourt.streaming import changes
 from forecourt.warehouse import Warehouse
 from tests.support import arrow_table, dealer, deliver, frame, land, listing, plan_of, rows
 
@@ -175,3 +177,11 @@ def test_listings_are_shuffled_by_dealer_only_if_the_dealers_do_not_fit(
         refresh.store_marts(warehouse, stored)
     assert ("hashpartitioning(concession_id" not in last_plan(written, "/listings_detail/")) == has_room
     assert ("listings_detail", "GRP-01", "Groupe GRP-01", 20, 200_000) in rows(refresh.group_totals(warehouse))
+
+
+def test_a_backlog_loses_its_copies_without_being_shuffled_by_day(spark, tmp_path, folder, written):
+    raw = history(spark, 5000, listing_id="string(id % 4990)", price="if(id = 4999, '1', '2')")
+    deliver(tmp_path, "car_listings", raw.toArrow())
+    unique = changes.append_unseen_listings(stream_table(spark, tmp_path, "car_listings"), folder)
+    assert rows(unique) == sorted(set(rows(raw.drop("arrived_at")))) and unique.count() == 4991
+    assert "REBALANCE" not in last_plan(written, "/batches/")
