@@ -10,6 +10,7 @@ from forecourt.functions.parsing import parse_date, parse_integer
 from forecourt.functions.sql_text import all_of, identifier, one_of
 from forecourt.operators.keyed import first_per_key
 from forecourt.operators.rules import Action, Rule, RuleSet, rule_report
+from forecourt.operators.sieve import sift_repeats
 from forecourt.sources.stored import scratch_table
 from forecourt.sources.tables import read_table
 
@@ -95,9 +96,13 @@ def with_warnings(listings: DataFrame) -> DataFrame:
 
 
 def latest_per_listing(raw: DataFrame) -> DataFrame:
-    """The last delivered row of each listing id. Of rows delivered together the smallest survives, column by column."""
+    """The last delivered row of each listing id. Of rows delivered together the smallest survives, column by column.
+
+    The ids are counted at once. Only the rows whose id may repeat are then sorted and shuffled.
+    """
     order = [F.desc("arrived_at"), *LISTING_COLUMNS[1:]]
-    return first_per_key(raw, ["listing_id"], order).select(*LISTING_COLUMNS)
+    single, suspects = sift_repeats(raw, ["listing_id"])
+    return single.unionByName(first_per_key(suspects, ["listing_id"], order)).select(*LISTING_COLUMNS)
 
 
 def sold_within(first_day: date = date.min, last_day: date = date.max) -> str:

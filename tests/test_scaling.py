@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from forecourt import session
 from forecourt.jobs import corrections, exports, refresh, serving
 from forecourt.operators import keyed, sieve
-from forecourt.plans import audits
+from forecourt.plans import audits, listings
 from forecourt.plans.calendar import build_calendar
 from forecourt.plans.listings import clean
 from forecourt.plans.marts import DAILY_KPIS, LISTINGS_DETAIL
@@ -185,3 +185,17 @@ def test_a_backlog_loses_its_copies_without_being_shuffled_by_day(spark, tmp_pat
     unique = changes.append_unseen_listings(stream_table(spark, tmp_path, "car_listings"), folder)
     assert rows(unique) == sorted(set(rows(raw.drop("arrived_at")))) and unique.count() == 4991
     assert "REBALANCE" not in last_plan(written, "/batches/")
+
+
+def test_only_listings_whose_id_repeats_are_sorted(spark, monkeypatch):
+    ranked = []
+
+    def watch(df, key, order):
+        ranked.extend(rows(df.select(*key)))
+        return keyed.first_per_key(df, key, order)
+
+    monkeypatch.setattr(listings, "first_per_key", watch)
+    raw = history(spark, 102, listing_id="nullif(string(id % 100), '0')", price="string(900 - id)")
+    latest = dict(rows(listings.latest_per_listing(raw).select("listing_id", "price")))
+    assert latest == {None: "800", "1": "799"} | {str(n): str(900 - n) for n in range(2, 100)}
+    assert ranked == [(None,), (None,), ("1",), ("1",)]
