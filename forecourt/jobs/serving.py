@@ -1,5 +1,7 @@
 """Serving snapshots: a whole copy of each mart in which the primary key holds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.sql_text import quoted
@@ -17,6 +19,9 @@ from forecourt.sources.stored import Layout, Periods, Version
 from forecourt.sources.tables import read_table
 from forecourt.warehouse import Warehouse
 
+# Beyond this many rows in one copy, a group fills whole pages of each task's file, so its reads need no ranges.
+MAX_RANGED_ROWS = 1_000_000
+
 
 def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
     """Replace `<mart>_synced` by the current mart. Rows with a null or shared key go to `<mart>_refused` instead.
@@ -25,7 +30,7 @@ def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
     which nothing differs. Rows that the mart has gained are added. A month is copied again only if the
     mart rewrote it, or if one of its older rows is now judged otherwise.
     """
-    source, snapshot = warehouse.mart(mart), warehouse.table(mart.snapshot_name, mart.snapshot_layout)
+    source, snapshot = warehouse.mart(mart), warehouse.table(mart.snapshot_name)
     set_aside = warehouse.table(mart.refused_name, Layout(mart.layout.period))
     version, copied = source.current(), snapshot.notes()
     notes = {"mart_periods": version.periods}
@@ -46,7 +51,8 @@ def publish_snapshot(warehouse: Warehouse, mart: Mart) -> None:
             months, rows, violations = _changes_across_months(warehouse, mart, version, copied["mart_periods"])
     accepted, refused = split_by_violations(rows, violations, mart.key)
     set_aside.extend(refused, months, notes)
-    snapshot.extend(accepted, months, notes)
+    layout = replace(mart.snapshot_layout, in_place=rows.count() > MAX_RANGED_ROWS)
+    warehouse.table(mart.snapshot_name, layout).extend(accepted, months, notes)
 
 
 def _changes_across_months(

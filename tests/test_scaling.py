@@ -199,3 +199,16 @@ def test_only_listings_whose_id_repeats_are_sorted(spark, monkeypatch):
     latest = dict(rows(listings.latest_per_listing(raw).select("listing_id", "price")))
     assert latest == {None: "800", "1": "799"} | {str(n): str(900 - n) for n in range(2, 100)}
     assert ranked == [(None,), (None,), ("1",), ("1",)]
+
+
+def test_a_large_snapshot_is_sorted_by_group_and_key_without_a_shuffle(spark, warehouse, written, monkeypatch):
+    monkeypatch.setattr(serving, "MAX_RANGED_ROWS", 100)
+    raw = history(spark, 200, listing_id="string(id % 199)", group_id="string(id % 3)")
+    warehouse.mart(LISTINGS_DETAIL).replace(clean(raw))
+    serving.publish_snapshot(warehouse, LISTINGS_DETAIL)
+    assert not search(r"\bExchange", last_plan(written, "/listings_detail_synced/"))
+    snapshot = warehouse.read(LISTINGS_DETAIL.snapshot_name)
+    assert rows(snapshot.selectExpr("int(listing_id)")) == list(zip(range(1, 199)))
+    for path in snapshot.inputFiles():
+        keys = [(row["group_id"], row["listing_id"]) for row in pq.read_table(path).to_pylist()]
+        assert keys == sorted(keys)
